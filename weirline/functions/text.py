@@ -44,3 +44,8 @@ def fill_template(template: str, *values: Column) -> Column:
     for value, tail in zip(values, tails, strict=True):
         pieces += [F.coalesce(value.cast("string"), F.lit("null")), F.lit(tail)]
     return F.concat(*pieces)
+
+
+def json_object(*columns: str) -> Column:
+    """The columns as a compact JSON object, in the order given and without the null ones."""
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "true"})

@@ -14,6 +14,9 @@ DAY = 24 * HOUR
 # The first and the last millisecond of the years 1 to 9999.
 _EARLIEST_MS = -62_135_596_800_000
 _LATEST_MS = 253_402_300_799_999
+# Times before and after all of those, with room left to add or subtract a duration.
+BEFORE_ALL_MS = -(2**62)
+AFTER_ALL_MS = 2**62
 
 
 def epoch_ms(column: str, unit_ms: int = MILLISECOND) -> Column:

@@ -1,20 +1,39 @@
-"""Adding costly columns so that they are computed once."""
+"""Small building blocks for shaping and stacking tables."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns``, for expressions that later filters will refer to.
+    """Like ``withColumns``, for costly expressions that later filters will refer to.
 
     Catalyst pushes a filter below a projection by copying the expression into every place that
     names it, which would parse a line once per mention. A one-row generator stops that at no
     cost in shuffles or code generation; filters on the other columns still move down.
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(values)))
+    return rows.select("*", F.inline(F.array(values)))
+
+
+def union_all(*tables: DataFrame | None) -> DataFrame:
+    """All rows of the given tables or streams, repeats included.
+
+    Columns are matched by name and are null where a table lacks them. ``None`` stands for a table
+    that does not exist yet.
+    """
+    return reduce(
+        lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True),
+        (table for table in tables if table is not None),
+    )
+
+
+def empty(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, which the optimizer removes from the plans that use it."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*nulls).limit(0)

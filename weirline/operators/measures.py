@@ -82,6 +82,11 @@ def mean(column: str) -> Column:
     return F.try_divide(f"{column}_sum", f"{column}_cnt")
 
 
+def contributions(measures: Measures) -> list[Column]:
+    """What each input row adds to the measures, in columns of their names."""
+    return [measure.value.alias(name) for name, measure in measures.items()]
+
+
 def partials(measures: Measures) -> list[Column]:
     """The aggregates that turn input rows into partial results."""
     return [(m.start or m.merge)(m.value).alias(name) for name, m in measures.items()]

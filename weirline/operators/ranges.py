@@ -1,4 +1,4 @@
-"""Cutting an order into ranges, and finding each row's range without a shuffle."""
+"""Finding the range that each row falls in, without a join or a shuffle."""
 
 from __future__ import annotations
 
@@ -11,47 +11,32 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from weirline.operators.columns import with_computed
 
-# The most ranges an order is cut into. With the sample rate it bounds what is ever collected.
-MAX_RANGES = 32_768
-SAMPLES_PER_RANGE = 24
+# The most cuts that are ever collected and placed in a plan.
+MAX_CUTS = 32_768
 
-_SAMPLE_SEED = 1
 _POSITION = "_position"
 
 
-def sample_positions(positions: DataFrame, total: int, ranges: int) -> list[tuple]:
-    """A sorted sample of ``total`` rows of numbers, just large enough to place ``ranges``.
-
-    Its size depends on ``ranges`` alone. It only decides how work is divided, never a result.
-    """
-    wanted = SAMPLES_PER_RANGE * min(ranges, MAX_RANGES)
-    sample = positions.sample(min(1.0, wanted / max(total, 1)), _SAMPLE_SEED)
-    return sorted(tuple(row) for row in sample.collect() if None not in tuple(row))
-
-
-def even_cuts(sample: Sequence[tuple], ranges: int) -> list[tuple]:
-    """The positions that end all but the last of ``ranges`` equal parts of a sorted sample."""
-    ends = (len(sample) * number // ranges for number in range(1, ranges))
-    return sorted({sample[end - 1] for end in ends if end})
-
-
 def with_range_number(rows: DataFrame, name: str, position: Column, cuts: Sequence) -> DataFrame:
     """Add the number of ``cuts`` that lie strictly below each row's ``position``.
 
-    ``cuts`` are ascending numbers, or tuples if ``position`` is a struct. The lookup is a binary
-    search unrolled into one projection per level, so it runs in generated code.
+    ``cuts`` are ascending numbers, or tuples if ``position`` is a struct; a null position is below
+    them all. The lookup is a binary search unrolled into one column per level, so it runs in
+    generated code.
     """
-    rows = rows.withColumns({_POSITION: position, name: F.lit(0)})
+    rows = rows.withColumn(_POSITION, position)
     kind = rows.schema[_POSITION].dataType
-    number, own = F.col(name), F.col(_POSITION)
+    found, levels = "0", {}
     for level in reversed(range(len(cuts).bit_length())):
-        pivots = array_literal(cuts[2**level - 1 :: 2 ** (level + 1)], kind)
-        rows = rows.withColumn(name, number * 2 + F.when(own > F.get(pivots, number), 1).otherwise(0))
-    return with_computed(rows.drop(_POSITION), {name: number})
+        pivots = array_sql(cuts[2**level - 1 :: 2 ** (level + 1)], kind)
+        levels[f"_level{level}"] = f"{found} * 2 + if({_POSITION} > get({pivots}, {found}), 1, 0)"
+        found = f"_level{level}"
+    rows = rows.selectExpr("*", *(f"{value} AS {level}" for level, value in levels.items()))
+    return with_computed(rows, {name: F.expr(found)}).drop(_POSITION, *levels)
 
 
-def array_literal(values: Sequence, kind: DataType) -> Column:
-    """A constant array of numbers or tuples of numbers, handed to Spark in one piece."""
+def array_sql(values: Sequence, kind: DataType) -> str:
+    """SQL for a constant array of numbers or tuples of numbers, as one literal however long."""
     if isinstance(kind, StructType):
-        values = [dict(zip(kind.names, value)) for value in values]
-    return F.from_json(F.lit(json.dumps(values)), ArrayType(kind).simpleString())
+        values = [dict(zip(kind.names, value, strict=True)) for value in values]
+    return f"from_json('{json.dumps(values)}', '{ArrayType(kind).simpleString()}')"

@@ -48,6 +48,13 @@ def last_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], n: int =
     return leading_rows(rows, by, backwards, n, rank="_from_end").drop("_from_end")
 
 
+def latest_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row of each group in an ``order`` without ties, found by aggregation."""
+    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    others = (F.max_by(name, position).alias(name) for name in rows.columns if name not in by)
+    return rows.groupBy(*by).agg(*others)
+
+
 def top_n(counts: DataFrame, by: Sequence[str], item: str, n: int, count: str = "cnt") -> DataFrame:
     """The ``n`` items with the highest count in each group; ties go to the smaller item.
 
@@ -69,16 +76,16 @@ def top_values(rows: DataFrame, keys: Sequence[str], value: str, n: int) -> Data
         )
         for rank in range(1, n + 1)
     ]
-    return highest.groupBy(*keys).agg(F.array(*ranks).alias("_ranks")).select(*keys, F.inline("_ranks"))
+    gathered = highest.groupBy(*keys).agg(F.array(*ranks).alias("_ranks"))
+    return gathered.select(*keys, F.inline("_ranks"))
 
 
 def ranking_report(
     ranking: DataFrame, window_end: str, item: str, labels: ReportLabels, count: str = "cnt"
 ) -> DataFrame:
     """One text block, ``report``, per window of a :func:`top_n` ranking."""
-    line = fill_template(
-        _REPORT_LINE, F.col(RANK), F.lit(labels.item), F.col(item), F.lit(labels.count), F.col(count)
-    )
+    values = F.col(RANK), F.lit(labels.item), F.col(item), F.lit(labels.count), F.col(count)
+    line = fill_template(_REPORT_LINE, *values)
     lines = F.sort_array(F.collect_list(F.struct(RANK, line.alias("line"))))["line"]
     report = fill_template(
         "{}{}\n{}{}\n\n",

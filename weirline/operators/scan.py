@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from weirline.operators.columns import union_all
 from weirline.operators.measures import Measures, merges
 from weirline.operators.ranking import last_rows
 from weirline.operators.slices import IS_CONTEXT, SLICE, Slices
@@ -51,7 +51,7 @@ class Scan:
         slices = slices or Slices.of(rows, self.keys, self.order)
         rows = self.contributions(rows).withColumn(_IS_EARLIER, F.lit(False))
         if earlier is not None:
-            rows = _stack(rows, earlier.withColumn(_IS_EARLIER, F.lit(True)))
+            rows = union_all(rows, earlier.withColumn(_IS_EARLIER, F.lit(True)))
         rows = slices.with_context(slices.assign(rows), self.preceding)
         if self.totals:
             rows = slices.running(rows, self.totals)
@@ -78,8 +78,4 @@ class Scan:
             parts.append(last_rows(ordered, self.keys, self.order, self.preceding))
         if self.totals:
             parts.append(rows.groupBy(*self.keys).agg(*merges(self.totals)))
-        return reduce(_stack, parts)
-
-
-def _stack(upper: DataFrame, lower: DataFrame) -> DataFrame:
-    return upper.unionByName(lower, allowMissingColumns=True)
+        return union_all(*parts)

@@ -10,29 +10,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from weirline.operators.measures import Measures, merges
-from weirline.operators.ranges import (
-    MAX_RANGES,
-    SAMPLES_PER_RANGE,
-    even_cuts,
-    sample_positions,
-    with_range_number,
-)
+from weirline.operators.ranges import MAX_CUTS, with_range_number
 from weirline.operators.ranking import last_rows
 
 SLICE = "_slice"
 IS_CONTEXT = "_is_context"
 
 MIN_SLICE_ROWS_SETTING = "spark.weirline.minSliceRows"
-_MIN_SLICE_ROWS = 10_000
+_MIN_SLICE_ROWS = 20_000
 # Many slices to a shuffle partition let hashing spread them evenly.
-_SLICES_PER_PARTITION = 16
+_SLICES_PER_PARTITION = 8
+_SAMPLES_PER_SLICE = 64
+_SAMPLE_SEED = 1
 # The slice number of every key that is not cut.
 _WHOLE = -1
 
@@ -44,7 +40,7 @@ class Slices:
     Attributes:
         keys: The grouping columns; none for a single order over the whole table.
         order: Numeric columns that order the rows of a key without ties.
-        cuts: Ascending ``(key hash, *order)`` positions, fewer than ``MAX_RANGES``.
+        cuts: Ascending ``(key hash, *order)`` positions, at most about ``MAX_CUTS``.
     """
 
     keys: Sequence[str]
@@ -53,19 +49,26 @@ class Slices:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
-        """Find the hot keys and their cuts. This reads the key and order columns right away."""
+        """Find the hot keys and their cuts. This reads the key and order columns right away.
+
+        The cuts come from a sample whose size does not depend on the table's. It decides how the
+        work is divided, never a result.
+        """
         total = rows.count()
-        count = _slice_count(rows.sparkSession, total)
-        if count < 2:
+        slices = _slice_count(rows.sparkSession, total)
+        if slices < 2:
             return cls(keys, order)
-        sample = sample_positions(rows.select(_key_hash(keys), *order), total, count)
-        cuts = []
-        for _, group in groupby(sample, key=lambda position: position[0]):
-            positions = list(group)
-            cuts += even_cuts(positions, len(positions) // SAMPLES_PER_RANGE)
-        return cls(keys, order, cuts)
-
-    @property
+        per_slice = min(_SAMPLES_PER_SLICE, total // slices)
+        sample = rows.sample(slices * per_slice / total, _SAMPLE_SEED)
+        number = F.row_number().over(Window.partitionBy("_key_hash").orderBy(*order))
+        cuts = (
+            sample.select(_key_hash(keys), *order)
+            .withColumn("_number", number)
+            .where(f"_number % {per_slice} = 0")
+        )
+        return cls(keys, order, sorted(tuple(row)[:-1] for row in cuts.collect()))
+
+    @cached_property
     def window(self) -> WindowSpec:
         """The rows of one slice, in order."""
         return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
@@ -75,8 +78,9 @@ class Slices:
         if not self.cuts:
             return rows.withColumn(SLICE, F.lit(_WHOLE))
         key_hash = _key_hash(self.keys)
-        rows = with_range_number(rows, SLICE, F.struct(key_hash, *self.order), self.cuts)
         is_hot = key_hash.isin(sorted({cut[0] for cut in self.cuts}))
+        position = F.when(is_hot, F.struct(key_hash, *self.order))
+        rows = with_range_number(rows, SLICE, position, self.cuts)
         return rows.withColumn(SLICE, F.when(is_hot, F.col(SLICE)).otherwise(_WHOLE))
 
     def with_context(self, rows: DataFrame, preceding: int) -> DataFrame:
@@ -116,12 +120,13 @@ class Slices:
             if inclusive and isinstance(rows.schema[name].dataType, DoubleType):
                 # Floating-point sums depend on their order. A slice must end on the very value
                 # that the next one starts from.
+                within["_ends_slice"] = F.lead(SLICE).over(self.window).isNull()
                 handed_on = F.when(F.col("_ends_slice"), F.col(f"_through.{name}"))
                 totals[name] = F.coalesce(handed_on, totals[name])
         # One row per slice of a hot key, so at most twice as many as there are cuts.
         carried = F.broadcast(self._slice_totals(own, measures))
         return (
-            rows.withColumns({**within, "_ends_slice": F.lead(SLICE).over(self.window).isNull()})
+            rows.withColumns(within)
             .join(carried, F.struct(*self.keys, SLICE) == F.col("_slice_key"), "left")
             .withColumns(totals)
             .drop("_slice_key", "_before", "_through", "_ends_slice")
@@ -150,7 +155,7 @@ class Slices:
 
     @staticmethod
     def _hot(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col(SLICE) != _WHOLE)
+        return rows.where(f"{SLICE} != {_WHOLE}")
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -161,4 +166,4 @@ def _slice_count(spark: SparkSession, total: int) -> int:
     """How many slices the whole table would make if it were a single key."""
     min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(total // min_rows, partitions * _SLICES_PER_PARTITION, MAX_RANGES)
+    return min(total // min_rows, partitions * _SLICES_PER_PARTITION, MAX_CUTS)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirline.functions.times import floor_to
+from weirline.functions.times import HOUR, MINUTE, floor_to
 from weirline.operators.measures import Measures, merges, partials, row_count
 
 WINDOW_END = "window_end_ms"
@@ -22,6 +22,8 @@ LAST_END = "last_end_ms"
 COUNT = "cnt"
 
 _BLOCK = "_block_ms"
+# A block is this many windows long, so that few spans reach into a second one.
+_BLOCK_SIZES = 8
 
 
 @dataclass(frozen=True)
@@ -45,15 +47,29 @@ class Windows:
         """The most windows that hold one instant."""
         return -(-self.size_ms // self.slide_ms)
 
+    def latest_end(self, time_ms: Column) -> Column:
+        """The last window end at or before ``time_ms``."""
+        return floor_to(time_ms, self.slide_ms, self.size_ms)
+
     def first_end(self, time_ms: Column) -> Column:
         """The first window end after ``time_ms``."""
-        return floor_to(time_ms, self.slide_ms, self.size_ms) + self.slide_ms
+        return self.latest_end(time_ms) + self.slide_ms
 
     def last_end(self, time_ms: Column) -> Column:
         """The end of the last window that starts at or before ``time_ms``."""
         return floor_to(time_ms, self.slide_ms) + self.size_ms
 
 
+# The last hour, every five minutes.
+LAST_HOUR = Windows(HOUR, 5 * MINUTE)
+
+
+def with_window_end(rows: DataFrame, time_ms: Column, size_ms: int) -> DataFrame:
+    """Add the end of each row's tumbling window. Rows without a time are in no window."""
+    end = Windows.tumbling(size_ms).last_end(time_ms)
+    return rows.withColumn(WINDOW_END, end).where(f"{WINDOW_END} IS NOT NULL")
+
+
 def window_counts(
     rows: DataFrame, keys: Sequence[str], time_ms: Column, windows: Windows
 ) -> DataFrame:
@@ -62,7 +78,7 @@ def window_counts(
     return spread_counts(spans, keys, windows)
 
 
-def window_aggregate(
+def window_measures(
     rows: DataFrame,
     keys: Sequence[str],
     time_ms: Column,
@@ -81,6 +97,18 @@ def window_aggregate(
     return merged.select(*keys, WINDOW_END, *(value.alias(name) for name, value in finish.items()))
 
 
+def with_span(
+    rows: DataFrame, time_ms: Column, windows: Windows, closed_ms: Column | None = None
+) -> DataFrame:
+    """Add the ends of each row's first and last window, and drop the rows that are in none.
+
+    A row misses the windows that end at or before its ``closed_ms``, if that is not null.
+    """
+    after_ms = time_ms if closed_ms is None else F.greatest(time_ms, closed_ms)
+    ends = {FIRST_END: windows.first_end(after_ms), LAST_END: windows.last_end(time_ms)}
+    return rows.withColumns(ends).where(f"{FIRST_END} <= {LAST_END}")
+
+
 def window_spans(
     rows: DataFrame,
     keys: Sequence[str],
@@ -89,50 +117,33 @@ def window_spans(
     measures: Measures,
     closed_ms: Column | None = None,
 ) -> DataFrame:
-    """Partial results per key and run of windows from ``FIRST_END`` to ``LAST_END``.
+    """Partial results per key and run of windows from ``FIRST_END`` to ``LAST_END``."""
+    rows = with_span(rows, time_ms, windows, closed_ms)
+    return rows.groupBy(*keys, FIRST_END, LAST_END).agg(*partials(measures))
 
-    A row misses the windows that end at or before its ``closed_ms``, if that is not null.
-    """
-    after_ms = time_ms if closed_ms is None else F.greatest(time_ms, closed_ms)
-    return (
-        rows.withColumns(
-            {FIRST_END: windows.first_end(after_ms), LAST_END: windows.last_end(time_ms)}
-        )
-        .where(f"{FIRST_END} <= {LAST_END}")
-        .groupBy(*keys, FIRST_END, LAST_END)
-        .agg(*partials(measures))
-    )
 
+def spans_after(spans: DataFrame, windows: Windows, time_ms: int) -> DataFrame:
+    """Restrict spans to the windows that end after ``time_ms``."""
+    first = f"{_latest_end(windows, time_ms) + windows.slide_ms}L"
+    spans = spans.where(f"{LAST_END} >= {first}")
+    return spans.withColumn(FIRST_END, F.expr(f"greatest({FIRST_END}, {first})"))
 
-def merge_spans(spans: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
-    """Merge the spans of a key that cover the same windows."""
-    return spans.groupBy(*keys, FIRST_END, LAST_END).agg(*merges(measures))
 
-
-def clip_spans(
-    spans: DataFrame, windows: Windows, after_ms: int | None = None, through_ms: int | None = None
-) -> DataFrame:
-    """Restrict spans to the windows that end after ``after_ms`` and by ``through_ms``."""
-    if after_ms is not None:
-        first = windows.first_end(F.lit(after_ms).cast("bigint"))
-        spans = spans.where(F.col(LAST_END) >= first)
-        spans = spans.withColumn(FIRST_END, F.greatest(FIRST_END, first))
-    if through_ms is not None:
-        last = windows.first_end(F.lit(through_ms).cast("bigint")) - windows.slide_ms
-        spans = spans.where(F.col(FIRST_END) <= last)
-        spans = spans.withColumn(LAST_END, F.least(LAST_END, last))
-    return spans
+def spans_through(spans: DataFrame, windows: Windows, time_ms: int) -> DataFrame:
+    """Restrict spans to the windows that end at or before ``time_ms``."""
+    last = f"{_latest_end(windows, time_ms)}L"
+    spans = spans.where(f"{FIRST_END} <= {last}")
+    return spans.withColumn(LAST_END, F.expr(f"least({LAST_END}, {last})"))
 
 
 def spread(
     spans: DataFrame, keys: Sequence[str], windows: Windows, measures: Measures
 ) -> DataFrame:
-    """Merge distinct spans into one row per key and window."""
+    """Merge spans into one row per key and window."""
     if windows.overlap == 1:
         return spans.select(*keys, F.col(LAST_END).alias(WINDOW_END), *measures)
     return (
-        _in_blocks(spans, windows)
-        .repartition(*keys, _BLOCK)
+        _in_blocks(spans, keys, windows)
         .withColumn(WINDOW_END, F.explode(F.sequence(FIRST_END, LAST_END, F.lit(windows.slide_ms))))
         .groupBy(*keys, _BLOCK, WINDOW_END)
         .agg(*merges(measures))
@@ -141,40 +152,48 @@ def spread(
 
 
 def spread_counts(spans: DataFrame, keys: Sequence[str], windows: Windows) -> DataFrame:
-    """:func:`spread` for the single measure ``COUNT``, at a cost independent of the overlap.
+    """:func:`spread` for the single measure ``COUNT``, without merging once per window.
 
     A span raises the count at its first window and lowers it after its last. A running sum of
     these changes gives the count for whole stretches of windows.
     """
     if windows.overlap == 1:
         return spans.select(*keys, F.col(LAST_END).alias(WINDOW_END), COUNT)
-    slide = windows.slide_ms
-    changes = _in_blocks(spans, windows).selectExpr(
-        *(f"`{key}`" for key in keys),
-        _BLOCK,
+    slide = f"{windows.slide_ms}L"
+    changes = _in_blocks(spans, keys, windows).selectExpr(
+        "*",
         f"stack(2, {FIRST_END}, {COUNT}, {LAST_END} + {slide}, -{COUNT}) AS (_from_ms, _change)",
     )
     in_time = Window.partitionBy(*keys, _BLOCK).orderBy("_from_ms")
     stretches = changes.withColumns(
         {
             COUNT: F.sum("_change").over(in_time.rowsBetween(Window.unboundedPreceding, 0)),
-            "_to_ms": F.lead("_from_ms").over(in_time) - slide,
+            "_next_ms": F.lead("_from_ms").over(in_time),
         }
-    ).where(f"{COUNT} > 0 AND _from_ms <= _to_ms")
-    ends = F.explode(F.sequence("_from_ms", "_to_ms", F.lit(slide)))
-    return stretches.select(*keys, ends.alias(WINDOW_END), COUNT)
+    ).where(f"{COUNT} > 0 AND _from_ms < _next_ms")
+    ends = F.expr(f"explode(sequence(_from_ms, _next_ms - {slide}, {slide})) AS {WINDOW_END}")
+    return stretches.select(*keys, ends, COUNT)
+
 
+def _latest_end(windows: Windows, time_ms: int) -> int:
+    return time_ms - (time_ms - windows.size_ms) % windows.slide_ms
 
-def _in_blocks(spans: DataFrame, windows: Windows) -> DataFrame:
-    """Cut spans at the borders of blocks of ``overlap`` consecutive windows.
 
-    A span falls into at most two blocks, and a block of one key is a bounded unit of work.
+def _in_blocks(spans: DataFrame, keys: Sequence[str], windows: Windows) -> DataFrame:
+    """Cut spans at the borders of blocks of time, and bring each block of a key to one task.
+
+    A block holds a fixed number of windows, so it is a bounded unit of work for any key.
     """
-    length = windows.overlap * windows.slide_ms
-    first, last = (floor_to(F.col(end), length, windows.size_ms) for end in (FIRST_END, LAST_END))
-    return spans.withColumn(_BLOCK, F.explode(F.sequence(first, last, F.lit(length)))).withColumns(
-        {
-            FIRST_END: F.greatest(FIRST_END, _BLOCK),
-            LAST_END: F.least(LAST_END, F.col(_BLOCK) + (length - windows.slide_ms)),
-        }
+    length = _BLOCK_SIZES * windows.overlap * windows.slide_ms
+    first, last = (
+        f"{end} - pmod({end} - {windows.size_ms}L, {length}L)" for end in (FIRST_END, LAST_END)
+    )
+    ends = {
+        FIRST_END: F.expr(f"greatest({FIRST_END}, {_BLOCK})"),
+        LAST_END: F.expr(f"least({LAST_END}, {_BLOCK} + {length - windows.slide_ms}L)"),
+    }
+    return (
+        spans.selectExpr("*", f"explode(sequence({first}, {last}, {length}L)) AS {_BLOCK}")
+        .withColumns(ends)
+        .repartition(*keys, _BLOCK)
     )

@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -16,11 +18,16 @@ from pyspark.sql.types import (
 )
 
 BIGINT = LongType()
+BINARY = BinaryType()
+BOOLEAN = BooleanType()
 INT = IntegerType()
 DOUBLE = DoubleType()
 STRING = StringType()
 TIMESTAMP = TimestampType()
 
+# A row's unique position in the order of arrival. It has gaps and says nothing about event time.
+SEQ = "seq"
+
 
 def record(**fields: DataType) -> StructType:
     """A schema of nullable fields, in the order given."""
@@ -36,8 +43,8 @@ class Table:
 
 
 def _log(name: str, event: StructType) -> Table:
-    """An event log. ``seq`` is each row's unique position in arrival order."""
-    return Table(name, StructType([StructField("seq", BIGINT), *event]))
+    """An event log: the events with their positions in arrival order."""
+    return Table(name, StructType([StructField(SEQ, BIGINT), *event]))
 
 
 LINE = record(line=STRING)

@@ -10,6 +10,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+from weirline.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -26,11 +28,6 @@ class Folder:
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
 
-    @property
-    def name(self) -> str:
-        """The last part of the path."""
-        return self.path.rpartition("/")[2]
-
     @property
     def parent(self) -> Folder:
         """The folder that holds this one."""
@@ -41,10 +38,6 @@ class Folder:
         """Whether anything is stored at this path."""
         return self._file_system.exists(self._hadoop_path)
 
-    def is_file(self) -> bool:
-        """Whether the path names a single file."""
-        return self._file_system.isFile(self._hadoop_path)
-
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         if not self.exists():
@@ -57,10 +50,6 @@ class Folder:
         matches = (re.fullmatch(rf"{label}=(\d+)", name) for name in self.names())
         return sorted(int(match[1]) for match in matches if match)
 
-    def size(self) -> int:
-        """The bytes stored under this path."""
-        return self._file_system.getContentSummary(self._hadoop_path).getLength()
-
     def make(self) -> None:
         """Create the folder and its parents, if they are missing."""
         self._file_system.mkdirs(self._hadoop_path)
@@ -146,7 +135,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="weirline-"))
     return context.getCheckpointDir()
