@@ -49,10 +49,11 @@ def register_table_function(
 def register_aggregate(
     spark: SparkSession, name: str, function: Callable[..., object], returns: DataType
 ) -> Callable[..., Column]:
-    """Register a Python aggregate over Arrow arrays, and return it for use in ``agg``.
+    """Register a Python aggregate, and return it for use in ``agg``.
 
-    Spark hands such a function its whole group at once. Where a group can be large, let it merge
-    a few partial results instead of reading the rows.
+    The function's type hints must say that it takes ``pyarrow.Array`` values and returns a scalar.
+    Spark hands it a whole group at once, so where a group can be large, let it merge a few partial
+    results instead of reading the rows.
     """
-    spark.udf.register(name, F.arrow_udf(function, returns, F.ArrowUDFType.GROUPED_AGG))
+    spark.udf.register(name, F.arrow_udf(function, returns))
     return lambda *arguments: F.call_function(name, *arguments)

@@ -47,12 +47,13 @@ class Rises:
         rows = union_all(rows.select(*self.keys, *last, *no_rise), earlier)
         rows = slices.with_context(slices.assign(rows), preceding=1).withColumns(
             {
-                "_before": F.lag(self.value).over(slices.window),
+                "_previous": F.lag(self.value).over(slices.window),
                 # One number that orders a key's rows, so that runs can be hash-aggregated.
                 "_place": F.expr(f"{SLICE} * {2**32}") + F.row_number().over(slices.window),
             }
         )
-        rises, falls = F.expr(f"`{self.value}` > _before"), F.expr(f"`{self.value}` < _before")
+        rises = F.col(self.value) > F.col("_previous")
+        falls = F.col(self.value) < F.col("_previous")
         fall_count = row_count(falls)
         rows = rows.where(f"NOT {IS_CONTEXT}").withColumns(
             {

@@ -13,6 +13,11 @@ from string import Template
 _FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def has_expected_sql(name: str) -> bool:
+    """Whether there is a query of that name. Estimates and open-ended outputs have none."""
+    return name in _FILES
+
+
 def expected_sql(name: str) -> str:
     """The query of that name, with the queries that it refers to filled in."""
     return expand(_FILES[name].read_text(encoding="utf-8"))
