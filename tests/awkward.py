@@ -103,7 +103,7 @@ class Maker(Random):
         return ((self.spoiled(event, odd),) for event in self.user_behavior())
 
     def access_log(self) -> Iterator[tuple]:
-        urls = ["/"] * 6 + ["/a", "/B", "/é", "/😀", "/￮", "/a.css", "/a.JS", "/a.js?v=1", ""]
+        urls = ["/"] * 6 + ["/a", "/B", "/é", "/😀", "/\uffee", "/a.css", "/a.JS", "/a.js?v=1", ""]
         for ts in self.times(500, MIDNIGHT - 3600, 20, [-1, 1, 61, 120, 1800, 1861, 2400]):
             time = self.choice(ODD_LOG_TIMES)
             if ts is not None:
@@ -152,7 +152,7 @@ class Maker(Random):
             yield from [(offsets[partition], partition, time, payload)] * copies
 
     def text_lines(self) -> Iterator[tuple]:
-        words = ["the"] * 5 + ["The", "the,", "", "", "é", "é", "😀", "a\tb", " ", "\n"]
+        words = ["the"] * 5 + ["The", "the,", "", "", "é", "e\u0301", "😀", "a\tb", "\u00a0", "\n"]
         for _ in range(150):
             line = " ".join(self.choices(words, k=self.choice([0, 1, 2, 5, 40])))
             yield (self.choices([line, "  ", None], [90, 5, 5])[0],)
@@ -188,7 +188,7 @@ class Maker(Random):
         """The rows with ascending positions that start below zero and have a few huge gaps."""
         seq = -50
         for row in rows:
-            seq += self.choices([1, 3, 2**55], [70, 29, 1])[0]
+            seq += self.choices([1, 3, 2**46], [70, 29, 1])[0]
             yield seq, *row
 
 

@@ -6,6 +6,7 @@ judged against that alone, so it does not depend on timing, batching or the size
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,10 +15,10 @@ from pyspark.sql import functions as F
 
 from weirline.operators.columns import with_computed
 from weirline.operators.measures import max_of
-from weirline.operators.ranges import MAX_CUTS, array_sql, with_range_number
+from weirline.operators.ranges import EXACT_DOUBLES, MAX_CUTS, with_range_number
 from weirline.operators.slices import SLICE, Slices
 from weirline.operators.windows import Windows
-from weirline.schemas import BIGINT, SEQ
+from weirline.schemas import SEQ
 
 HIGH_WATER = "high_water"
 
@@ -75,8 +76,8 @@ class WindowClock:
 
     That decides lateness just as the exact value does, but it changes only a few times per window
     however many rows there are. One small aggregate finds those steps, and each row looks up its
-    own without being shuffled. With more than ``MAX_CUTS`` steps :func:`with_high_water` takes
-    over.
+    own without being shuffled. With more than ``MAX_CUTS`` steps, or positions too large to look
+    up exactly, :func:`with_high_water` takes over.
     """
 
     def __init__(
@@ -99,8 +100,9 @@ class WindowClock:
         if self._steps is None:
             return with_high_water(self._rows, self._moment, self._start_ms, self._order)
         positions, levels = self._steps
-        rows = with_range_number(self._rows, "_step", F.col(self._order), positions)
-        level = F.expr(f"get({array_sql(levels, BIGINT)}, _step)")
+        rows = with_range_number(self._rows, "_step", f"`{self._order}`", positions)
+        # As JSON the levels reach Spark in one piece, and are folded into a constant array.
+        level = F.get(F.from_json(F.lit(json.dumps(levels)), "ARRAY<BIGINT>"), F.col("_step"))
         return with_computed(rows, {HIGH_WATER: level}).drop("_step")
 
     def final_ms(self) -> int | None:
@@ -121,7 +123,8 @@ class WindowClock:
             if levels[-1] is None or moment > levels[-1]:
                 positions.append(position)
                 levels.append(moment)
-        return positions, levels
+        is_exact = all(abs(position) < EXACT_DOUBLES for position in positions)
+        return (positions, levels) if is_exact else None
 
 
 def _had_passed(time_ms: Column) -> Column:

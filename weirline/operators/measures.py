@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# 2^14 registers take 8 KB and give a standard error of 0.8%.
+# 2^14 registers take 16 KB and give a standard error of 0.8%.
 SKETCH_BITS = 14
 
 

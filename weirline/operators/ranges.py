@@ -2,41 +2,79 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
+import math
+from bisect import bisect_right
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
-
-from weirline.operators.columns import with_computed
 
 # The most cuts that are ever collected and placed in a plan.
 MAX_CUTS = 32_768
+# Integers below this magnitude are exact as doubles.
+EXACT_DOUBLES = 2**53
+
+
+def with_range_number(rows: DataFrame, name: str, position: str, cuts: Iterable) -> DataFrame:
+    """Add the number of different ``cuts`` that lie strictly below each row's ``position``.
 
-_POSITION = "_position"
+    ``position`` is a SQL expression. It is compared as a double, so beyond ``EXACT_DOUBLES`` a row
+    next to a cut may land on its other side. The number never falls as the position grows.
+    """
+    borders = sorted({_just_above(cut) for cut in cuts})
+    rows = _bucketed(rows.selectExpr("*", f"{position} AS _position"), {"_position": borders})
+    rows = rows.withColumn(name, F.expr(_bucket("_position")))
+    return rows.drop("_position", "_position_bucket")
 
 
-def with_range_number(rows: DataFrame, name: str, position: Column, cuts: Sequence) -> DataFrame:
-    """Add the number of ``cuts`` that lie strictly below each row's ``position``.
+def with_tuple_range_number(
+    rows: DataFrame, name: str, columns: Sequence[str], cuts: Sequence[tuple]
+) -> DataFrame:
+    """:func:`with_range_number` for positions of several numeric columns, in lexicographic order.
 
-    ``cuts`` are ascending numbers, or tuples if ``position`` is a struct; a null position is below
-    them all. The lookup is a binary search unrolled into one column per level, so it runs in
-    generated code.
+    Each column is reduced to its rank among the cuts' values, and the ranks become the digits of
+    one number. Null is below everything.
     """
-    rows = rows.withColumn(_POSITION, position)
-    kind = rows.schema[_POSITION].dataType
-    found, levels = "0", {}
-    for level in reversed(range(len(cuts).bit_length())):
-        pivots = array_sql(cuts[2**level - 1 :: 2 ** (level + 1)], kind)
-        levels[f"_level{level}"] = f"{found} * 2 + if({_POSITION} > get({pivots}, {found}), 1, 0)"
-        found = f"_level{level}"
-    rows = rows.selectExpr("*", *(f"{value} AS {level}" for level, value in levels.items()))
-    return with_computed(rows, {name: F.expr(found)}).drop(_POSITION, *levels)
-
-
-def array_sql(values: Sequence, kind: DataType) -> str:
-    """SQL for a constant array of numbers or tuples of numbers, as one literal however long."""
-    if isinstance(kind, StructType):
-        values = [dict(zip(kind.names, value, strict=True)) for value in values]
-    return f"from_json('{json.dumps(values)}', '{ArrayType(kind).simpleString()}')"
+    borders: dict[str, list[float]] = {}
+    code, cut_codes, code_limit = "0D", [0.0] * len(cuts), 1
+    for column, values in zip(columns, zip(*map(_comparable, cuts), strict=True), strict=True):
+        if code_limit > EXACT_DOUBLES:
+            break
+        # A value has a bucket to itself, so that the next column decides among its rows.
+        finite = {value for value in values if math.isfinite(value)}
+        borders[column] = sorted(finite | {_just_above(value) for value in finite})
+        base = 2 ** len(borders[column]).bit_length()
+        code = f"({code}) * {base} + {_bucket(column)}"
+        ranks = (bisect_right(borders[column], value) for value in values)
+        cut_codes = [high * base + rank for high, rank in zip(cut_codes, ranks, strict=True)]
+        code_limit *= base
+    numbered = with_range_number(_bucketed(rows, borders), name, code, cut_codes)
+    return numbered.drop(*(f"{column}_bucket" for column in borders))
+
+
+def _comparable(cut: tuple) -> tuple[float, ...]:
+    """The cut as doubles. Past a value that may have been rounded, no column can break a tie."""
+    for place, value in enumerate(cut):
+        if abs(value) >= EXACT_DOUBLES:
+            return (*map(float, cut[: place + 1]), *[math.inf] * (len(cut) - place - 1))
+    return tuple(map(float, cut))
+
+
+def _bucketed(rows: DataFrame, borders: Mapping[str, list[float]]) -> DataFrame:
+    """Add ``<column>_bucket``: how many of the column's borders are at or below its value."""
+    # A bucketizer needs at least one border, and the largest double is above every position.
+    top = math.nextafter(math.inf, 0)
+    return Bucketizer(
+        splitsArray=[[-math.inf, *(values or [top]), math.inf] for values in borders.values()],
+        inputCols=[*borders],
+        outputCols=[f"{column}_bucket" for column in borders],
+    ).transform(rows)
+
+
+def _bucket(column: str) -> str:
+    return f"coalesce(int(`{column}_bucket`), 0)"
+
+
+def _just_above(value: float) -> float:
+    return math.nextafter(value, math.inf)

@@ -44,6 +44,8 @@ def leading_rows(
 
 def last_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], n: int = 1) -> DataFrame:
     """The last ``n`` rows of each group in ``order``."""
+    if n == 1:
+        return latest_rows(rows, by, order)
     backwards = [F.desc(name) for name in order]
     return leading_rows(rows, by, backwards, n, rank="_from_end").drop("_from_end")
 

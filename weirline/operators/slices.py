@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from weirline.operators.measures import Measures, merges
-from weirline.operators.ranges import MAX_CUTS, with_range_number
+from weirline.operators.ranges import MAX_CUTS, with_tuple_range_number
 from weirline.operators.ranking import last_rows
 
 SLICE = "_slice"
@@ -31,6 +31,7 @@ _SAMPLES_PER_SLICE = 64
 _SAMPLE_SEED = 1
 # The slice number of every key that is not cut.
 _WHOLE = -1
+_KEY_HASH = "_key_hash"
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,7 @@ class Slices:
             return cls(keys, order)
         per_slice = min(_SAMPLES_PER_SLICE, total // slices)
         sample = rows.sample(slices * per_slice / total, _SAMPLE_SEED)
-        number = F.row_number().over(Window.partitionBy("_key_hash").orderBy(*order))
+        number = F.row_number().over(Window.partitionBy(_KEY_HASH).orderBy(*order))
         cuts = (
             sample.select(_key_hash(keys), *order)
             .withColumn("_number", number)
@@ -77,11 +78,11 @@ class Slices:
         """Add the column ``SLICE``, which the other methods expect."""
         if not self.cuts:
             return rows.withColumn(SLICE, F.lit(_WHOLE))
-        key_hash = _key_hash(self.keys)
-        is_hot = key_hash.isin(sorted({cut[0] for cut in self.cuts}))
-        position = F.when(is_hot, F.struct(key_hash, *self.order))
-        rows = with_range_number(rows, SLICE, position, self.cuts)
-        return rows.withColumn(SLICE, F.when(is_hot, F.col(SLICE)).otherwise(_WHOLE))
+        rows = rows.select("*", _key_hash(self.keys))
+        rows = with_tuple_range_number(rows, SLICE, [_KEY_HASH, *self.order], self.cuts)
+        hot_keys = ", ".join(f"{key_hash}L" for key_hash in sorted({cut[0] for cut in self.cuts}))
+        own_slice = F.expr(f"if({_KEY_HASH} IN ({hot_keys}), {SLICE}, {_WHOLE})")
+        return rows.withColumn(SLICE, own_slice).drop(_KEY_HASH)
 
     def with_context(self, rows: DataFrame, preceding: int) -> DataFrame:
         """Copy into each slice the ``preceding`` rows before it, marked ``IS_CONTEXT``.
@@ -159,7 +160,8 @@ class Slices:
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
-    return (F.xxhash64(*keys) if keys else F.lit(0)).alias("_key_hash")
+    """A hash short enough to be exact as a double. Keys that share one merely share their cuts."""
+    return (F.shiftright(F.xxhash64(*keys), 12) if keys else F.lit(0)).alias(_KEY_HASH)
 
 
 def _slice_count(spark: SparkSession, total: int) -> int:

@@ -87,10 +87,9 @@ def relay_topic_json(
 
     def relay(readings: DataFrame, batch_id: int) -> None:
         message = json_object(*TEMPERATURES.names).alias("message")
-        selected = readings.where(F.col("id") == sensor_id)
-        sink.write(selected.select(*POSITION, F.lit(topic).alias("topic"), message), batch_id)
+        sink.write(readings.select(*POSITION, F.lit(topic).alias("topic"), message), batch_id)
 
-    consume_readings(job, job.stream(source, SENSOR_MESSAGES), relay)
+    consume_readings(job, job.stream(source, SENSOR_MESSAGES), relay, F.col("id") == sensor_id)
     published = sink.read().withColumn("content", F.from_json("message", TEMPERATURES))
     return published.select(*POSITION, "content.*", "message")
 
@@ -146,12 +145,12 @@ def upsert_search_index(
     is_kept = has("id") if sensor_id is None else F.col("id") == sensor_id
 
     def upsert(readings: DataFrame, batch_id: int) -> None:
-        readings = with_append_micros(readings.where(is_kept))
+        readings = with_append_micros(readings)
         latest.write(readings.select(*TEMPERATURES.names, *TOPIC_ORDER), batch_id)
         touched = latest.read().join(readings.select(*SENSOR).distinct(), [*SENSOR], "semi")
         sink.write(_documents(touched, index, "id", TEMPERATURES.names), batch_id)
 
-    consume_readings(job, job.stream(source, SENSOR_MESSAGES), upsert)
+    consume_readings(job, job.stream(source, SENSOR_MESSAGES), upsert, is_kept)
     return sink.read().select(F.from_json("document", TEMPERATURES).alias("it")).select("it.*")
 
 

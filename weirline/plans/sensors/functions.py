@@ -11,7 +11,6 @@ from collections.abc import Callable
 from typing import Any
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,14 +93,17 @@ def avg_udaf(spark: SparkSession, source: Source, *, sql: bool = False) -> DataF
         readings.withColumn("part", F.spark_partition_id() % _PARTS)
         .groupBy(*SENSOR, "part")
         .agg(F.sum("temperature").alias("total"), F.count("temperature").alias("cnt"))
+        # Left alone, Spark would size the tasks by these few bytes and not by the Python calls.
+        .repartition(spark.sparkContext.defaultParallelism, *SENSOR)
         .groupBy(*SENSOR)
         .agg(avg_temp("total", "cnt").alias("avg_temp"))
     )
 
 
 def _merged_mean(totals: pa.Array, counts: pa.Array) -> float | None:
-    count = pc.sum(counts.filter(totals.is_valid())).as_py()
-    return pc.sum(totals).as_py() / count if count else None
+    parts = zip(totals.to_pylist(), counts.to_pylist(), strict=True)
+    known = [(total, count) for total, count in parts if total is not None]
+    return sum(total for total, _ in known) / sum(count for _, count in known) if known else None
 
 
 def _open_task_log(task_index: int) -> logging.Logger:

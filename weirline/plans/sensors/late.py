@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.functions.times import SECOND
-from weirline.operators.columns import union_all
 from weirline.operators.lateness import Lateness, WindowClock
 from weirline.operators.measures import Measures, highest_row, partials, row_count
 from weirline.operators.scan import Scan
@@ -127,13 +126,15 @@ def window_with_lateness(
     rule, end = Lateness(delay_ms, lateness_ms), F.col(WINDOW_END)
     readings = _judged(spark, source, size_ms, [rule])
     readings = readings.where(has("temperature") & ~rule.has_closed(end))
-    columns = (*_WINDOW, SEQ, "ts", "temperature")
     # The hottest on-time reading stands for them all, and it arrived before any revising one.
-    on_time = readings.where(~rule.has_fired(end)).groupBy(*_WINDOW).agg(*partials(_hottest()))
-    first = _unpack(on_time).selectExpr(*columns, "false AS is_revision")
-    revising = readings.where(rule.has_fired(end)).selectExpr(*columns, "true AS is_revision")
+    revision = F.when(rule.has_fired(end), F.col(SEQ)).alias("revision")
+    causes = (
+        readings.groupBy(*_WINDOW, revision)
+        .agg(*partials(_hottest()))
+        .selectExpr(*_WINDOW, "revision IS NOT NULL AS is_revision", "hottest.*")
+    )
     scan = Scan(_WINDOW, [SEQ], {"firing_no": row_count(), **_hottest()})
-    firings = scan(union_all(first, revising), slices=Slices.of(revising, _WINDOW, [SEQ]))
+    firings = scan(causes, slices=Slices.of(readings.where(rule.has_fired(end)), _WINDOW, [SEQ]))
     return firings.select(
         *_WINDOW, "firing_no", "is_revision", "hottest.seq", "hottest.temperature"
     )

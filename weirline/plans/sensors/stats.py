@@ -138,7 +138,8 @@ def export_stats_single_file(
     """
     file = job_folder(spark, output, "export_stats_single_file") / "sensor_stats.csv"
     write_single_csv(sensor_stats(stored_readings(spark, source, "id")), file)
-    return read_csv(spark, file.path, STATS, line_breaks=True)
+    written = read_csv(spark, file.path, record(**_STATS | {"avg_temp": STRING}), line_breaks=True)
+    return written.withColumn("avg_temp", F.col("avg_temp").try_cast(DOUBLE))
 
 
 def top_two_per_key(spark: SparkSession, source: Source) -> DataFrame:

@@ -14,6 +14,7 @@ from weirline.sinks.tables import AppendTable
 from weirline.sources.catalog import create_table, create_table_like, declare_view, unused_name
 from weirline.sources.parsing import REJECTED_LINES, accepted, parse_delimited, rejected
 from weirline.sources.tables import InputFormat, Source, load
+from weirline.sources.text import KEEP_EMPTY_STRINGS
 from weirline.storage import job_folder
 from weirline.streaming.job import WHOLE_TABLE, RunOptions, StreamJob
 
@@ -58,7 +59,7 @@ def export_sensor_csv(
         create_table(table, TEMPERATURES, folder, stored_as="csv")
     readings = stored_readings(spark, source).where(F.col("id") == sensor_id)
     readings.select(*TEMPERATURES.names).write.insertInto(table)
-    return spark.table(table)
+    return spark.read.options(**KEEP_EMPTY_STRINGS).table(table)
 
 
 def sql_on_view(

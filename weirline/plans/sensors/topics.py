@@ -7,6 +7,7 @@ invalid messages to ``quarantine``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,29 +37,42 @@ ALERT_FEED = record(
 
 # The order of messages across partitions, after `with_append_micros`.
 TOPIC_ORDER = ("append_micros", *POSITION)
+_APPEND_MICROS = "unix_micros(append_time)"
 
 
 def with_append_micros(messages: DataFrame) -> DataFrame:
     """Add the broker's time as a number."""
-    return messages.withColumn("append_micros", _append_micros())
+    return messages.selectExpr("*", f"{_APPEND_MICROS} AS append_micros")
 
 
 def consume_readings(
-    job: StreamJob, messages: DataFrame, handle: BatchHandler, strict: bool = False
+    job: StreamJob,
+    messages: DataFrame,
+    handle: BatchHandler,
+    wanted: Column | None = None,
+    strict: bool = False,
 ) -> AppendTable:
-    """Give ``handle`` the decoded readings of each batch's new messages. Return the quarantine."""
+    """Give ``handle`` the ``wanted`` readings of each batch's new messages, by default all of them.
+
+    Returns the quarantine.
+    """
     quarantine = AppendTable(job.folder / "quarantine", MESSAGES)
 
+    def read(batch: DataFrame) -> DataFrame:
+        decoded = decode(batch, SENSOR_READING)
+        if strict:
+            decoded = refuse_invalid(decoded, MESSAGES)
+        return decoded if wanted is None else decoded.where(~F.col(IS_VALID) | wanted)
+
     def sort_out(new: DataFrame, batch_id: int) -> None:
-        decoded = decode(new, SENSOR_READING)
-        with cached(refuse_invalid(decoded, MESSAGES) if strict else decoded) as checked:
+        with cached(new):
             together(
                 new.sparkSession,
-                lambda: handle(accepted(checked), batch_id),
-                lambda: quarantine.write(rejected(checked, MESSAGES), batch_id),
+                lambda: handle(accepted(new), batch_id),
+                lambda: quarantine.write(rejected(new, MESSAGES), batch_id),
             )
 
-    job.run(messages, _once_each(job, sort_out), order=_append_micros())
+    job.run(messages, _once_each(job, sort_out, read), order=_APPEND_MICROS)
     return quarantine
 
 
@@ -91,7 +105,8 @@ def ingest_sensor_topic(
     """
     job = StreamJob(spark, "ingest_sensor_topic", output, options)
     readings = AppendTable(job.folder / "readings", DECODED_READINGS)
-    quarantine = consume_readings(job, job.stream(source, SENSOR_MESSAGES), readings.write, strict)
+    messages = job.stream(source, SENSOR_MESSAGES)
+    quarantine = consume_readings(job, messages, readings.write, strict=strict)
     return union_all(
         quarantine.read().selectExpr(*POSITION, f"false AS {IS_VALID}"),
         readings.read().selectExpr("*", f"true AS {IS_VALID}"),
@@ -136,7 +151,7 @@ def partition_running_count(
             counter(positions, batch_id)
 
     messages = job.log(source, SENSOR_MESSAGES).drop("payload")
-    job.run(messages, _once_each(job, count), order=F.col("msg_offset"))
+    job.run(messages, _once_each(job, count), order="msg_offset")
     return counts.read()
 
 
@@ -166,16 +181,13 @@ def sensor_alert_feed(
     watch = CarriedScan(scan, job.state / "temperatures", alerts.write)
 
     def check(readings: DataFrame, batch_id: int) -> None:
-        readings = with_append_micros(readings).where(has("id", "temperature"))
-        watch(readings.select(*TOPIC_ORDER, "id", "temperature"), batch_id)
+        watch(with_append_micros(readings).select(*TOPIC_ORDER, "id", "temperature"), batch_id)
 
-    consume_readings(job, job.log(source, SENSOR_MESSAGES), check)
+    consume_readings(job, job.log(source, SENSOR_MESSAGES), check, has("id", "temperature"))
     return alerts.read()
 
 
-def _once_each(job: StreamJob, handle: BatchHandler) -> BatchHandler:
-    return NewMessages(job.state / "messages", handle, job.options.redelivery_ms)
-
-
-def _append_micros() -> Column:
-    return F.unix_micros("append_time")
+def _once_each(
+    job: StreamJob, handle: BatchHandler, narrow: Callable[[DataFrame], DataFrame] | None = None
+) -> BatchHandler:
+    return NewMessages(job.state / "messages", handle, job.options.redelivery_ms, narrow)

@@ -39,11 +39,12 @@ def write_text_blocks(rows: DataFrame, column: str, folder: Folder) -> None:
 def write_single_csv(rows: DataFrame, file: Folder) -> None:
     """Write a small result as exactly one headerless CSV file, replacing its earlier content.
 
-    Only the writing happens in one task; what leads up to it stays parallel.
+    Only the writing happens in one task; what leads up to it stays parallel. Every field is
+    quoted, so that no text can be taken for a comment or a byte order mark; a null is ``""``.
     """
     scratch = run_folder(file.spark, "single-file")
     try:
-        options = {**CSV_OPTIONS, "lineSep": "\n"}
+        options = {**CSV_OPTIONS, "lineSep": "\n", "quoteAll": "true"}
         rows.repartition(1).write.options(**options).csv(scratch.path)
         (part,) = (name for name in scratch.names() if name.startswith("part-"))
         scratch.copy_file(part, file)

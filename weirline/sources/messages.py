@@ -3,31 +3,32 @@
 Spark's JSON reader forgives much: it takes single quotes, ignores whatever follows the first value
 and turns any value into a string. Here a payload must be exactly one standard JSON object, and each
 declared member must be null, absent or of its type. Of repeated members the last counts.
+
+Nearly all payloads are *plain*: nothing but declared members with ordinary values. One pattern
+proves those valid, and only the others get the slower, exact inspection.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DoubleType,
-    IntegralType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import StructField, StructType
 
 from weirline.operators.columns import with_computed
-from weirline.schemas import BIGINT, STRING, TIMESTAMP, record
+from weirline.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, TIMESTAMP, record
 from weirline.sources.parsing import IS_VALID
 
 POSITION = ("partition_no", "msg_offset")
 MESSAGES = record(partition_no=BIGINT, msg_offset=BIGINT, append_time=TIMESTAMP, payload=STRING)
 VERDICT = "verdict"
 
+_IS_PLAIN = "_is_plain"
 _IS_OBJECT = "_is_object"
 _IS_TYPED = "_is_typed"
+_SPACE = r"[ \t\r\n]*+"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -35,6 +36,26 @@ _STANDARD_JSON = {
 }
 
 
+@dataclass(frozen=True)
+class _MemberType:
+    """A pattern for a type's ordinary values, and SQL for whether a ``value`` of ``kind`` fits."""
+
+    ordinary: str
+    fits: str
+
+
+_MEMBER_TYPES = {
+    STRING: _MemberType(r'"[^"\\\x00-\x1f]*+"', "{kind} = 'STRING'"),
+    BOOLEAN: _MemberType("true|false", "{kind} = 'BOOLEAN'"),
+    INT: _MemberType(r"-?(?:0|[1-9]\d{0,8}+)", "{kind} = 'BIGINT'"),
+    BIGINT: _MemberType(r"-?(?:0|[1-9]\d{0,17}+)", "{kind} = 'BIGINT'"),
+    DOUBLE: _MemberType(
+        r"-?(?:0|[1-9]\d{0,17}+)(?:\.\d{1,20}+)?",
+        "{kind} NOT IN ('STRING', 'BOOLEAN') AND abs({value}) < double('inf')",
+    ),
+}
+
+
 def decode(messages: DataFrame, schema: StructType) -> DataFrame:
     """Turn ``payload`` into the schema's members as columns, and add ``IS_VALID``.
 
@@ -53,6 +74,7 @@ def with_verdict(messages: DataFrame, schema: StructType) -> DataFrame:
     declared = ", ".join(f"'{name}'" for name in schema.names)
     verdict = f"""
         CASE
+            WHEN {_IS_PLAIN} THEN 'ok'
             WHEN NOT {_IS_OBJECT} THEN 'malformed'
             WHEN size(array_except(json_object_keys(payload), array({declared}))) > 0
                 THEN 'unknown_member'
@@ -64,47 +86,61 @@ def with_verdict(messages: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _inspect(messages: DataFrame, schema: StructType) -> DataFrame:
-    """Parse each payload once, and add its members and what is wrong with it.
-
-    The payload is parsed as the middle of three array items. Both neighbours carry its hash, which
-    it cannot imitate, so they stay in place only if it is a single, complete value. Members are
-    read as variants, which remember their JSON type.
-    """
-    seal = "concat('{\"_seal\":\"', _seal, '\"}')"
-    wrapped = F.expr(f"concat('{{\"items\":[', {seal}, ',', payload, ',', {seal}, ']}}')")
-    members = ", ".join(f"`{name}` VARIANT" for name in schema.names)
-    shape = f"items ARRAY<STRUCT<_seal STRING, {members}>>, error STRING"
-    rows = messages.selectExpr("*", "CAST(xxhash64(payload) AS STRING) AS _seal")
-    rows = with_computed(rows, {"_parsed": F.from_json(wrapped, shape, _STANDARD_JSON)})
-
-    document = "get(_parsed.items, 1)"
+    """Parse each payload once, and add its members and what is wrong with it."""
+    payload, is_plain = F.col("payload"), F.col(_IS_PLAIN)
+    rows = messages.withColumn(_IS_PLAIN, payload.rlike(_plain_pattern(schema)).eqNullSafe(True))
+    has_braces = payload.rlike(rf"(?s)\A{_SPACE}\{{.*\}}{_SPACE}\z")
+    parsed = {
+        "_plain": F.from_json(F.when(is_plain, payload), schema),
+        "_sealed": F.when(~is_plain & has_braces, _parse_sealed(schema)),
+    }
+    document = "get(_sealed.items, 1)"
     is_object = f"""
-        _parsed.error IS NULL AND array_size(_parsed.items) <=> 3 AND {document} IS NOT NULL
-        AND get(_parsed.items, 0)._seal <=> _seal AND get(_parsed.items, 2)._seal <=> _seal
+        {_IS_PLAIN} OR array_size(_sealed.items) <=> 3
+            AND _sealed.error IS NULL AND {document} IS NOT NULL
+            AND get(_sealed.items, 0)._seal <=> string(xxhash64(payload))
+            AND get(_sealed.items, 2)._seal <=> string(xxhash64(payload))
     """
     variants = {name: f"{document}.`{name}`" for name in schema.names}
-    values = {field.name: F.expr(_typed(variants[field.name], field)) for field in schema}
-    rows = with_computed(rows, {_IS_OBJECT: F.expr(is_object), **values})
+    values = {field.name: _value(field, variants[field.name]) for field in schema}
     is_typed = " AND ".join(
         f"(`{name}` IS NOT NULL OR {variant} IS NULL OR is_variant_null({variant}))"
         for name, variant in variants.items()
     )
-    return rows.withColumn(_IS_TYPED, F.expr(is_typed))
+    rows = with_computed(rows.withColumns(parsed), {_IS_OBJECT: F.expr(is_object), **values})
+    return with_computed(rows, {_IS_TYPED: F.expr(is_typed)})
+
+
+def _plain_pattern(schema: StructType) -> str:
+    forms = (
+        rf'"{re.escape(field.name)}"{_SPACE}:{_SPACE}(?:{_member_type(field).ordinary}|null)'
+        for field in schema
+    )
+    member = f"{_SPACE}(?:{'|'.join(forms)}){_SPACE}"
+    return rf"\A\{{{member}(?:,{member}){{0,{len(schema) - 1}}}\}}\z"
+
+
+def _parse_sealed(schema: StructType) -> Column:
+    """Parse the payload as the middle of three array items, with its members as variants.
 
+    Both neighbours carry the payload's hash, which it cannot imitate, so they stay in place only if
+    it is a single, complete value. Variants remember their JSON type.
+    """
+    seal = """concat('{"_seal":"', xxhash64(payload), '"}')"""
+    wrapped = F.expr(f"""concat('{{"items":[', {seal}, ',', payload, ',', {seal}, ']}}')""")
+    members = ", ".join(f"`{name}` VARIANT" for name in schema.names)
+    shape = f"items ARRAY<STRUCT<_seal STRING, {members}>>, error STRING"
+    return F.from_json(wrapped, shape, _STANDARD_JSON)
 
-def _typed(variant: str, field: StructField) -> str:
-    """SQL for a variant's value if its JSON type is the field's, and otherwise null."""
-    json_type = f"schema_of_variant({variant})"
+
+def _value(field: StructField, variant: str) -> Column:
+    """A member's value if its JSON type is the field's, and otherwise null."""
     value = f"try_cast({variant} AS {field.dataType.simpleString()})"
-    match field.dataType:
-        case StringType():
-            fits = f"{json_type} = 'STRING'"
-        case BooleanType():
-            fits = f"{json_type} = 'BOOLEAN'"
-        case IntegralType():
-            fits = f"{json_type} = 'BIGINT'"
-        case DoubleType():
-            fits = f"{json_type} NOT IN ('STRING', 'BOOLEAN') AND abs({value}) < double('inf')"
-        case _:
-            raise ValueError(f"member {field.name} has an unsupported type")
-    return f"if({fits}, {value}, NULL)"
+    fits = _member_type(field).fits.format(kind=f"schema_of_variant({variant})", value=value)
+    return F.expr(f"CASE WHEN {_IS_PLAIN} THEN _plain.`{field.name}` WHEN {fits} THEN {value} END")
+
+
+def _member_type(field: StructField) -> _MemberType:
+    if field.dataType not in _MEMBER_TYPES:
+        raise ValueError(f"member {field.name} has an unsupported type")
+    return _MEMBER_TYPES[field.dataType]

@@ -17,6 +17,9 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Spark reads a field that equals its null marker as null, by default also `""`. With a marker that
+# no field equals, only a field of nothing at all is null.
+KEEP_EMPTY_STRINGS = {"nullValue": uuid.uuid4().hex}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -48,8 +51,7 @@ def read_csv(
     A row that does not fit the schema fails the read. With ``line_breaks`` quoted fields may span
     lines, at the price of one task per file.
     """
-    # Spark reads every field that equals its null marker as null, so no field may equal it.
-    options = {**CSV_OPTIONS, "nullValue": uuid.uuid4().hex, "mode": "FAILFAST"}
+    options = {**CSV_OPTIONS, **KEEP_EMPTY_STRINGS, "mode": "FAILFAST"}
     if line_breaks:
         options |= {"multiLine": "true", "lineSep": "\n"}
     return spark.read.schema(schema).options(**options).csv(str(path))

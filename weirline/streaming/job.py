@@ -10,8 +10,7 @@ from dataclasses import dataclass
 from itertools import islice
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from weirline.functions.times import SECOND
@@ -31,6 +30,13 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a local disk, Spark's default way to write a checkpoint starts several processes per file.
+_LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -99,11 +105,11 @@ class StreamJob:
         rows: DataFrame,
         handle: BatchHandler,
         at_end: Callable[[], None] | None = None,
-        order: Column | None = None,
+        order: str = SEQ,
     ) -> None:
         """Give every batch to ``handle``, and call ``at_end`` once the input has ended.
 
-        Rows that are not a stream yet are replayed by ``order``, a number that defaults to ``seq``.
+        Rows that are not a stream yet are replayed by ``order``, a numeric SQL expression.
         """
 
         def handle_batch(batch: DataFrame, batch_id: int) -> None:
@@ -113,7 +119,7 @@ class StreamJob:
 
         if rows.isStreaming:
             self._await(rows.writeStream.foreachBatch(handle_batch))
-        elif not self._replay(rows, F.col(SEQ) if order is None else order, handle_batch):
+        elif not self._replay(rows, order, handle_batch):
             return
         if at_end and self.options.until == "ended":
             (self.folder / _ENDED).make()
@@ -141,7 +147,7 @@ class StreamJob:
         settings = dict(_STATE_SETTINGS)
         if is_local(self.spark):
             cores = self.spark.sparkContext.defaultParallelism
-            settings["spark.sql.shuffle.partitions"] = str(cores)
+            settings |= {"spark.sql.shuffle.partitions": str(cores), **_LOCAL_SETTINGS}
         if interval_ms is None:
             writer = writer.trigger(availableNow=True)
         else:
@@ -149,7 +155,7 @@ class StreamJob:
         with default_settings(self.spark, settings):
             return writer.option("checkpointLocation", self._checkpoint).start()
 
-    def _replay(self, rows: DataFrame, order: Column, handle: BatchHandler) -> bool:
+    def _replay(self, rows: DataFrame, order: str, handle: BatchHandler) -> bool:
         """Stream a table's stretches, each in a query of its own. Return whether none is left."""
         replay = Replay(rows, order, self.options.batches, self.folder / "replay")
         writer = replay.stream.writeStream.foreachBatch(handle)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,19 +23,28 @@ class NewMessages:
 
     Copies of a message are equal rows. Unlike the streaming ``dropDuplicates``, this merges them
     before the shuffle and remembers a bit per message rather than a row. Messages may come in any
-    order. With ``memory_ms``, those that much older than the newest are forgotten.
+    order. With ``memory_ms``, those that much older than the newest are forgotten. ``narrow`` can
+    decode or filter the messages row by row first, so that less is shuffled.
     """
 
-    def __init__(self, folder: Folder, handle: BatchHandler, memory_ms: int | None = None):
+    def __init__(
+        self,
+        folder: Folder,
+        handle: BatchHandler,
+        memory_ms: int | None = None,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         self._seen = SnapshotTable(folder)
         self._handle = handle
         self._memory_ms = memory_ms
+        self._narrow = narrow
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         seen = self._seen.before(batch_id)
+        messages = self._narrow(batch) if self._narrow else batch
         together(
             batch.sparkSession,
-            lambda: self._handle(_without(batch.distinct(), seen), batch_id),
+            lambda: self._handle(_without(messages.distinct(), seen), batch_id),
             lambda: self._seen.replace(self._remembered(seen, batch), batch_id),
         )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirline.operators.ranges import with_range_number
@@ -24,7 +24,7 @@ class Replay:
     later run on the same folder carries on with the stretches that are left.
     """
 
-    def __init__(self, rows: DataFrame, order: Column, parts: int, folder: Folder):
+    def __init__(self, rows: DataFrame, order: str, parts: int, folder: Folder):
         self._rows = rows
         self._waiting, self._delivered = folder / "waiting", folder / "delivered"
         files = hashlib.sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()
@@ -66,11 +66,11 @@ class Replay:
             (self._own_copy / "delivered").remove()
 
 
-def _write_parts(rows: DataFrame, order: Column, parts: int, folder: Folder) -> None:
+def _write_parts(rows: DataFrame, order: str, parts: int, folder: Folder) -> None:
     cuts = []
     if parts > 1:
         shares = [number / parts for number in range(1, parts)]
-        quantiles = F.percentile_approx(order, shares, _QUANTILE_ACCURACY * parts)
+        quantiles = F.percentile_approx(F.expr(order), shares, _QUANTILE_ACCURACY * parts)
         cuts = sorted(set(rows.agg(quantiles).first()[0] or ()))
     # With a writer open for every part, a task need not sort its rows by part.
     open_writers = {"spark.sql.maxConcurrentOutputFileWriters": str(parts + 1)}
