@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from weirline import plans
@@ -44,9 +46,11 @@ def test_a_lateral_call_is_not_a_join(spark, sample, plan_of):
     assert "Join" not in plan_of(plans.split_id(spark, sample, sql=True))
 
 
-def test_a_line_is_split_once_however_often_its_fields_are_used(spark, sample, plan_of):
-    views = accepted(parsed_lines(spark, sample, "parquet")).where("behavior = 'pv' AND ts > 0")
-    assert plan_of(views).count("split(") == 1
+def test_filters_on_parsed_fields_do_not_parse_a_line_again(spark, sample, plan_of):
+    events = accepted(parsed_lines(spark, sample, "parquet"))
+    views = events.where("behavior = 'pv' AND ts > 0")
+    assert plan_of(views).count("split(") == plan_of(events).count("split(")
+    assert not re.search(r"Condition :.*split\(", plan_of(views))
 
 
 def test_text_files_are_not_numbered_for_a_job_that_ignores_order(spark, tmp_path, plan_of):

@@ -188,6 +188,17 @@ def test_a_rise_alerts_only_after_event_time_has_passed_its_deadline(feed):
     assert_same(readings((4, None, 11_500, None)), [(1, "a", 10_500)])
 
 
+def test_sql_over_the_stream_emits_a_window_once_the_watermark_passes_it(feed):
+    query = """
+        SELECT id, unix_millis(window.end) AS window_end_ms, avg(temperature) AS avg_temp
+        FROM sensor GROUP BY id, window(event_time, '5 seconds')
+    """
+    readings = [(1, "a", 0, 1.0, 0), (2, "a", 4999, 2.0, 0), (3, "a", 9999, 9.0, 0)]
+    assert_same(feed(plans.sql_on_view, SENSOR_READINGS, readings, query=query), [])
+    later = feed(plans.sql_on_view, SENSOR_READINGS, [(4, "b", 10_000, 0.0, 0)], query=query)
+    assert_same(later, [("a", 5000, 1.5)])
+
+
 def test_a_late_event_joins_two_stored_sessions(feed):
     def events(*rows):
         return feed(plans.user_sessions_stream, USER_BEHAVIOR, rows)

@@ -17,7 +17,14 @@ from weirline.operators.measures import Measure, max_of, row_count
 from weirline.operators.ranking import ReportLabels, ranking_report, top_n, top_values
 from weirline.operators.records import from_maps, to_maps
 from weirline.operators.sessions import sessions
-from weirline.operators.windows import Windows, window_counts, window_measures
+from weirline.operators.windows import (
+    WINDOW_END,
+    Windows,
+    rank_counts,
+    window_counts,
+    window_measures,
+    window_spans,
+)
 from weirline.schemas import BIGINT, DOUBLE, MARKETING_EVENTS, SENSOR_READING, STRING, record
 from weirline.session import default_settings
 from weirline.sources.literals import from_records
@@ -46,6 +53,14 @@ def test_windows_match_a_count_of_every_window(spark, size, slide):
     )
 
 
+def test_dropping_items_early_does_not_change_a_ranking(spark):
+    random = Random(1)
+    events = [(str(int(random.paretovariate(0.7))), random.randrange(200)) for _ in range(3000)]
+    arguments = from_records(spark, events, EVENTS), ["key"], F.col("ts"), Windows(12, 3)
+    expected = top_n(window_counts(*arguments), [WINDOW_END], "key", 9)
+    assert_same(rank_counts(window_spans(*arguments), "key", Windows(12, 3), 9), expected)
+
+
 def test_a_pause_of_exactly_the_gap_continues_a_session(spark):
     rows = from_records(spark, [("a", ts) for ts in (-10, 0, 0, 10, 21, None)], EVENTS)
     found = sessions(rows, ["key"], F.col("ts"), 10, {"cnt": row_count()})

@@ -34,8 +34,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = getattr(plans, name)
     parameters = inspect.signature(job).parameters
     if "options" in parameters:
-        names = (field.name for field in dataclasses.fields(RunOptions))
-        values["options"] = RunOptions(**{name: values.pop(name) for name in names})
+        fields = (field.name for field in dataclasses.fields(RunOptions))
+        values["options"] = RunOptions(**{field: values.pop(field) for field in fields})
 
     spark = build_session(f"weirline {name}")
     if "output" in parameters:
@@ -55,7 +55,10 @@ def build_parser() -> argparse.ArgumentParser:
     for name in plans.__all__:
         job = getattr(plans, name)
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        background = inspect.getdoc(inspect.getmodule(job))
+        command = commands.add_parser(
+            name, help=about.splitlines()[0], description=about, epilog=background
+        )
         command.add_argument("source", help="a data set, plain files or kafka://servers/topic")
         command.add_argument("output", nargs="?", help="the folder to write to")
         command.add_argument("--show", type=int, metavar="ROWS", help="print rows of the result")

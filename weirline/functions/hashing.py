@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from weirline.functions.numbers import long_array_sql
+
 # The seed and width of the slots that stand for visitors.
 SLOT_SEED = 3421
 SLOT_BITS = 29
@@ -46,26 +50,28 @@ def text_slot(column: str, seed: int = SLOT_SEED, bits: int = SLOT_BITS) -> Colu
 def integer_slot(column: str, seed: int = SLOT_SEED, bits: int = SLOT_BITS) -> Column:
     """The hash slot of an integer column's plain decimal text.
 
-    It equals :func:`text_slot` of that text, but is a sum of weighted digits, which stays in
-    generated code and builds no strings.
+    It equals :func:`text_slot` of that text, but is several times faster. The hash is a weighted
+    sum of the characters, so it can be put together from a lookup for each pair of digits and one
+    for what the sign and as many zeros as there are digits contribute.
     """
     mask = _mask(bits)
     value = f"CAST(`{column}` AS BIGINT)"
     weights = [pow(seed, place, mask + 1) for place in range(_LONG_DIGITS + 1)]
-    digits = " + ".join(
-        f"abs({value} div {10**place}L % 10) * {weights[place]}L" for place in range(_LONG_DIGITS)
-    )
-
-    def zeros_and_sign(length: int) -> str:
-        zeros, sign = ord("0") * sum(weights[:length]), ord("-") * weights[length]
-        return f"if({value} < 0, {zeros + sign}L, {zeros}L)"
-
-    by_length = " ".join(
-        f"WHEN {value} div {10**length}L = 0 THEN {zeros_and_sign(length)}"
-        for length in range(1, _LONG_DIGITS)
-    )
-    rest = f"CASE {by_length} ELSE {zeros_and_sign(_LONG_DIGITS)} END"
-    return F.expr(f"({digits} + {rest}) & {mask}L")
+
+    def lookup(table: Iterable[int], index: str) -> str:
+        return f"get({long_array_sql([entry & mask for entry in table])}, int({index}))"
+
+    def digit_pair(place: int) -> str:
+        ones, tens = weights[place : place + 2]
+        table = (pair % 10 * ones + pair // 10 * tens for pair in range(100))
+        return lookup(table, f"abs({value} div {10**place}L % 100)")
+
+    zeros = [ord("0") * sum(weights[:digits]) for digits in range(_LONG_DIGITS + 1)]
+    signed = (total + ord("-") * weight for total, weight in zip(zeros, weights, strict=True))
+    length = f"length(string({value}))"
+    rest = f"if({value} < 0, {lookup(signed, f'{length} - 1')}, {lookup(zeros, length)})"
+    pairs = " + ".join(digit_pair(place) for place in range(0, _LONG_DIGITS, 2))
+    return F.expr(f"({pairs} + {rest}) & {mask}L")
 
 
 def _mask(bits: int) -> int:

@@ -1,11 +1,14 @@
-"""Strict conversion of text to numbers.
+"""Numbers: strict conversion from text, and constant lookup tables.
 
 Spark's casts are lenient: they take padded integers, ``NaN``, hexadecimal and suffixed doubles.
-These functions give null for anything but plain decimal notation, and never fail.
+The conversions here give null for anything but plain decimal notation, and never fail.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType
@@ -14,6 +17,11 @@ _INTEGER = r"\A[+-]?\d++\z"
 _DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 
+def long_array_sql(values: Sequence[int | None]) -> str:
+    """SQL for a constant array. As one JSON literal it stays cheap to plan however long it is."""
+    return f"from_json('{json.dumps(values)}', 'ARRAY<BIGINT>')"
+
+
 def finite(number: Column) -> Column:
     """The number, or null if it is infinite or NaN."""
     return F.when(F.abs(number) < float("inf"), number)

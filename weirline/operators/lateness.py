@@ -6,13 +6,13 @@ judged against that alone, so it does not depend on timing, batching or the size
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weirline.functions.numbers import long_array_sql
 from weirline.operators.columns import with_computed
 from weirline.operators.measures import max_of
 from weirline.operators.ranges import EXACT_DOUBLES, MAX_CUTS, with_range_number
@@ -101,8 +101,7 @@ class WindowClock:
             return with_high_water(self._rows, self._moment, self._start_ms, self._order)
         positions, levels = self._steps
         rows = with_range_number(self._rows, "_step", f"`{self._order}`", positions)
-        # As JSON the levels reach Spark in one piece, and are folded into a constant array.
-        level = F.get(F.from_json(F.lit(json.dumps(levels)), "ARRAY<BIGINT>"), F.col("_step"))
+        level = F.expr(f"get({long_array_sql(levels)}, _step)")
         return with_computed(rows, {HIGH_WATER: level}).drop("_step")
 
     def final_ms(self) -> int | None:

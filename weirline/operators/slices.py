@@ -8,6 +8,7 @@ few rows. Ordinary keys stay whole, and results are exact wherever the cuts fall
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -24,9 +25,11 @@ SLICE = "_slice"
 IS_CONTEXT = "_is_context"
 
 MIN_SLICE_ROWS_SETTING = "spark.weirline.minSliceRows"
-_MIN_SLICE_ROWS = 20_000
+_MIN_SLICE_ROWS = 1_000
 # Many slices to a shuffle partition let hashing spread them evenly.
 _SLICES_PER_PARTITION = 8
+# A key is hot if it would fill a partition by itself, or holds this share of the table.
+_HOT_SHARE = 1 / 8
 _SAMPLES_PER_SLICE = 64
 _SAMPLE_SEED = 1
 # The slice number of every key that is not cut.
@@ -62,12 +65,15 @@ class Slices:
         per_slice = min(_SAMPLES_PER_SLICE, total // slices)
         sample = rows.sample(slices * per_slice / total, _SAMPLE_SEED)
         number = F.row_number().over(Window.partitionBy(_KEY_HASH).orderBy(*order))
-        cuts = (
+        slice_ends = (
             sample.select(_key_hash(keys), *order)
             .withColumn("_number", number)
             .where(f"_number % {per_slice} = 0")
         )
-        return cls(keys, order, sorted(tuple(row)[:-1] for row in cuts.collect()))
+        cuts = sorted(tuple(row)[:-1] for row in slice_ends.collect())
+        cuts_per_key = Counter(cut[0] for cut in cuts)
+        hot_from = min(_SLICES_PER_PARTITION, slices * _HOT_SHARE)
+        return cls(keys, order, [cut for cut in cuts if cuts_per_key[cut[0]] >= hot_from])
 
     @cached_property
     def window(self) -> WindowSpec:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from weirline.functions.times import HOUR, MINUTE, floor_to
 from weirline.operators.measures import Measures, merges, partials, row_count
+from weirline.operators.ranking import top_n
 
 WINDOW_END = "window_end_ms"
 FIRST_END = "first_end_ms"
@@ -74,8 +75,7 @@ def window_counts(
     rows: DataFrame, keys: Sequence[str], time_ms: Column, windows: Windows
 ) -> DataFrame:
     """The number of rows per key and window. Rows without a time are in no window."""
-    spans = window_spans(rows, keys, time_ms, windows, {COUNT: row_count()})
-    return spread_counts(spans, keys, windows)
+    return spread_counts(window_spans(rows, keys, time_ms, windows), keys, windows)
 
 
 def window_measures(
@@ -114,12 +114,15 @@ def window_spans(
     keys: Sequence[str],
     time_ms: Column,
     windows: Windows,
-    measures: Measures,
+    measures: Measures | None = None,
     closed_ms: Column | None = None,
 ) -> DataFrame:
-    """Partial results per key and run of windows from ``FIRST_END`` to ``LAST_END``."""
+    """Partial results per key and run of windows from ``FIRST_END`` to ``LAST_END``.
+
+    By default they are the number of rows, ``COUNT``.
+    """
     rows = with_span(rows, time_ms, windows, closed_ms)
-    return rows.groupBy(*keys, FIRST_END, LAST_END).agg(*partials(measures))
+    return rows.groupBy(*keys, FIRST_END, LAST_END).agg(*partials(measures or {COUNT: row_count()}))
 
 
 def spans_after(spans: DataFrame, windows: Windows, time_ms: int) -> DataFrame:
@@ -143,8 +146,7 @@ def spread(
     if windows.overlap == 1:
         return spans.select(*keys, F.col(LAST_END).alias(WINDOW_END), *measures)
     return (
-        _in_blocks(spans, keys, windows)
-        .withColumn(WINDOW_END, F.explode(F.sequence(FIRST_END, LAST_END, F.lit(windows.slide_ms))))
+        _each_window(_in_blocks(spans, keys, windows), windows)
         .groupBy(*keys, _BLOCK, WINDOW_END)
         .agg(*merges(measures))
         .drop(_BLOCK)
@@ -152,27 +154,50 @@ def spread(
 
 
 def spread_counts(spans: DataFrame, keys: Sequence[str], windows: Windows) -> DataFrame:
-    """:func:`spread` for the single measure ``COUNT``, without merging once per window.
+    """:func:`spread` for the single measure ``COUNT``, without merging once per window."""
+    stretches = _steady_counts(spans, keys, windows)
+    return _each_window(stretches, windows).select(*keys, WINDOW_END, COUNT)
+
+
+def rank_counts(
+    spans: DataFrame, item: str, windows: Windows, n: int, within: Sequence[str] = ()
+) -> DataFrame:
+    """The ``n`` items with the highest ``COUNT`` per window and value of the ``within`` columns.
+
+    An item that ``n`` others beat over the very same stretch of windows ranks in none of them, so
+    most items are dropped before they are spread over their windows.
+    """
+    stretches = _steady_counts(spans, [*within, item], windows)
+    contenders = top_n(stretches, [FIRST_END, LAST_END, *within], item, n)
+    counts = _each_window(contenders, windows).select(WINDOW_END, *within, item, COUNT)
+    return top_n(counts, [WINDOW_END, *within], item, n)
+
+
+def _steady_counts(spans: DataFrame, keys: Sequence[str], windows: Windows) -> DataFrame:
+    """Turn a key's overlapping spans into disjoint ones, each with the full count of its windows.
 
     A span raises the count at its first window and lowers it after its last. A running sum of
-    these changes gives the count for whole stretches of windows.
+    these changes gives the count from one change to the next.
     """
     if windows.overlap == 1:
-        return spans.select(*keys, F.col(LAST_END).alias(WINDOW_END), COUNT)
+        return spans
     slide = f"{windows.slide_ms}L"
     changes = _in_blocks(spans, keys, windows).selectExpr(
         "*",
         f"stack(2, {FIRST_END}, {COUNT}, {LAST_END} + {slide}, -{COUNT}) AS (_from_ms, _change)",
     )
     in_time = Window.partitionBy(*keys, _BLOCK).orderBy("_from_ms")
-    stretches = changes.withColumns(
-        {
-            COUNT: F.sum("_change").over(in_time.rowsBetween(Window.unboundedPreceding, 0)),
-            "_next_ms": F.lead("_from_ms").over(in_time),
-        }
-    ).where(f"{COUNT} > 0 AND _from_ms < _next_ms")
-    ends = F.expr(f"explode(sequence(_from_ms, _next_ms - {slide}, {slide})) AS {WINDOW_END}")
-    return stretches.select(*keys, ends, COUNT)
+    return changes.select(
+        *keys,
+        F.col("_from_ms").alias(FIRST_END),
+        (F.lead("_from_ms").over(in_time) - windows.slide_ms).alias(LAST_END),
+        F.sum("_change").over(in_time.rowsBetween(Window.unboundedPreceding, 0)).alias(COUNT),
+    ).where(f"{COUNT} > 0 AND {FIRST_END} <= {LAST_END}")
+
+
+def _each_window(spans: DataFrame, windows: Windows) -> DataFrame:
+    ends = f"sequence({FIRST_END}, {LAST_END}, {windows.slide_ms}L)"
+    return spans.selectExpr("*", f"explode({ends}) AS {WINDOW_END}")
 
 
 def _latest_end(windows: Windows, time_ms: int) -> int:

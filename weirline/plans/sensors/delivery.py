@@ -6,7 +6,7 @@ one, a table in the output folder stands in for it. The job returns what the des
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.functions.text import fill_template, json_object
@@ -114,7 +114,7 @@ def append_search_index(
         AppendTable(job.folder / "index", DOCUMENTS),
     )
     readings = job.stream(source, SENSOR_READINGS).select(*READINGS.names)
-    job.run(_documents(readings, index, SEQ, SENSOR_READING.names), sink.write)
+    job.run(_documents(readings, index, F.col(SEQ), SENSOR_READING.names), sink.write)
     return sink.read().selectExpr(f"bigint(document_id) AS {SEQ}", "index_name", "document")
 
 
@@ -148,7 +148,9 @@ def upsert_search_index(
         readings = with_append_micros(readings)
         latest.write(readings.select(*TEMPERATURES.names, *TOPIC_ORDER), batch_id)
         touched = latest.read().join(readings.select(*SENSOR).distinct(), [*SENSOR], "semi")
-        sink.write(_documents(touched, index, "id", TEMPERATURES.names), batch_id)
+        # An index refuses an empty document id, and a sensor's id may be empty.
+        key = fill_template("sensor:{}", F.col("id"))
+        sink.write(_documents(touched, index, key, TEMPERATURES.names), batch_id)
 
     consume_readings(job, job.stream(source, SENSOR_MESSAGES), upsert, is_kept)
     return sink.read().select(F.from_json("document", TEMPERATURES).alias("it")).select("it.*")
@@ -209,6 +211,6 @@ def upsert_relational_table(
     return sink.read()
 
 
-def _documents(rows: DataFrame, index: str, key: str, members: list[str]) -> DataFrame:
-    columns = F.lit(index), F.col(key).cast("string"), json_object(*members)
+def _documents(rows: DataFrame, index: str, key: Column, members: list[str]) -> DataFrame:
+    columns = F.lit(index), key.cast("string"), json_object(*members)
     return rows.select(*columns).toDF(*DOCUMENTS.names)

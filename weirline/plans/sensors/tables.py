@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirline.functions.times import SECOND, event_time
 from weirline.plans.sensors.readings import READINGS, stored_readings
 from weirline.schemas import DOUBLE, SENSOR_LINES, SENSOR_READING, SENSOR_READINGS, STRING, record
 from weirline.session import together
@@ -69,15 +70,18 @@ def sql_on_view(
     *,
     query: str = ONE_SENSOR_QUERY,
     sensor_id: str = "1001",
+    delay_ms: int = 5 * SECOND,
     options: RunOptions = WHOLE_TABLE,
 ) -> DataFrame:
     """Run SQL over the stream of readings, named ``sensor``, and append its rows to ``result``.
 
     The default query follows the sensor ``:sensor_id``. Spark refuses a query that would have to
-    change a row it has already written.
+    change a row it has already written. A query may aggregate windows of the column
+    ``event_time``, which carries a watermark of ``delay_ms``.
     """
     job = StreamJob(spark, "sql_on_view", output, options)
-    declare_view("sensor", job.stream(source, SENSOR_READINGS))
+    readings = job.stream(source, SENSOR_READINGS).withColumn("event_time", event_time("ts"))
+    declare_view("sensor", readings.withWatermark("event_time", f"{delay_ms} milliseconds"))
     return job.append(spark.sql(query, {"sensor_id": sensor_id}), "result")
 
 

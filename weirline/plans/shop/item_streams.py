@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from weirline.operators.changelog import table_changes
 from weirline.operators.lateness import Lateness
-from weirline.operators.measures import merges, row_count
 from weirline.operators.ranking import latest_rows, top_n
 from weirline.operators.windows import (
     COUNT,
@@ -15,7 +14,7 @@ from weirline.operators.windows import (
     LAST_END,
     LAST_HOUR,
     WINDOW_END,
-    spread_counts,
+    rank_counts,
     window_spans,
 )
 from weirline.plans.shop.events import is_view, time_ms
@@ -54,7 +53,7 @@ def hot_items_stream(
         windows=LAST_HOUR,
         lateness=Lateness(delay_ms),
         counted=is_view("item_id"),
-        finish=lambda counts: top_n(counts, [WINDOW_END], "item_id", ranks),
+        ranks=ranks,
     )
     rankings = AppendTable(job.folder / "rankings", RANKINGS)
     windows = WindowStream(query, job.state, rankings)
@@ -78,20 +77,17 @@ def hot_items_rank_changelog(
     as ``hot_items_sql`` computes it. That ranking is also kept in ``rankings``.
     """
     job = StreamJob(spark, "hot_items_rank_changelog", output, options)
-    count = {COUNT: row_count()}
     spans = MergedTable(
         job.state,
         _VIEW_SPANS,
-        lambda rows: rows.groupBy("item_id", FIRST_END, LAST_END).agg(*merges(count)),
+        lambda rows: rows.groupBy("item_id", FIRST_END, LAST_END).agg(F.sum(COUNT).alias(COUNT)),
     )
     rankings = UpsertTable(job.folder / "rankings", RANKINGS, [WINDOW_END])
     changes = AppendTable(job.folder / "changes", RANK_CHANGES)
 
     def rank_again(views: DataFrame, batch_id: int) -> None:
-        new_spans = window_spans(views, ["item_id"], time_ms(), LAST_HOUR, count)
-        spans.write(new_spans, batch_id)
-        counts = _counts_in_windows_of(views, spans.read())
-        rankings.write(top_n(counts, [WINDOW_END], "item_id", ranks), batch_id)
+        spans.write(window_spans(views, ["item_id"], time_ms(), LAST_HOUR), batch_id)
+        rankings.write(_rank_windows_of(views, spans.read(), ranks), batch_id)
         changed = table_changes(rankings.before(batch_id), rankings.read())
         changes.write(changed.selectExpr(f"{batch_id}L AS batch_no", "*"), batch_id)
 
@@ -131,8 +127,8 @@ def rank_count_updates(
     return rankings.read()
 
 
-def _counts_in_windows_of(views: DataFrame, spans: DataFrame) -> DataFrame:
-    """The item counts of the windows that hold any of ``views``, from the spans they need."""
+def _rank_windows_of(views: DataFrame, spans: DataFrame, ranks: int) -> DataFrame:
+    """Rank the windows that hold any of ``views``, from just the spans that reach into them."""
     slide, reach = LAST_HOUR.slide_ms, LAST_HOUR.size_ms - LAST_HOUR.slide_ms
     firsts = views.select(LAST_HOUR.first_end(time_ms()).alias("first")).distinct()
 
@@ -141,5 +137,5 @@ def _counts_in_windows_of(views: DataFrame, spans: DataFrame) -> DataFrame:
         return firsts.select(F.explode(ends).alias(name)).distinct()
 
     needed = spans.join(ends_from(f"first - {reach}", FIRST_END), FIRST_END, "semi")
-    counts = spread_counts(needed, ["item_id"], LAST_HOUR)
-    return counts.join(ends_from("first", WINDOW_END), WINDOW_END, "semi")
+    ranking = rank_counts(needed, "item_id", LAST_HOUR, ranks)
+    return ranking.join(ends_from("first", WINDOW_END), WINDOW_END, "semi")

@@ -9,8 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from weirline.functions.times import SECOND, event_time
-from weirline.operators.ranking import ReportLabels, ranking_report, top_n
-from weirline.operators.windows import LAST_HOUR, WINDOW_END, window_counts
+from weirline.operators.ranking import ReportLabels, ranking_report
+from weirline.operators.windows import (
+    LAST_HOUR,
+    WINDOW_END,
+    rank_counts,
+    window_counts,
+    window_spans,
+)
 from weirline.plans.shop.events import is_view, parsed_lines, time_ms
 from weirline.schemas import SHOP_EVENT, USER_BEHAVIOR, Table
 from weirline.sinks.files import save, save_all, write_text_blocks
@@ -21,18 +27,39 @@ from weirline.storage import job_folder
 
 RANKS = 5
 
-# Views are counted per five minutes first, so that only these counts fan out to twelve windows.
 HOT_ITEMS_QUERY = """
     WITH panes AS (
-        SELECT item_id, window.start AS pane_start, count(*) AS cnt
+        SELECT item_id, unix_millis(window.end) AS pane_end_ms, count(*) AS cnt
         FROM IDENTIFIER(:table)
         WHERE behavior = 'pv' AND item_id IS NOT NULL
         GROUP BY item_id, window(event_time, '5 minutes')
     ),
-    counts AS (
-        SELECT unix_millis(window.end) AS window_end_ms, item_id, sum(cnt) AS cnt
+    -- A pane's views enter the hourly count when the pane ends, and leave it an hour later.
+    changes AS (
+        SELECT item_id, stack(2, pane_end_ms, cnt, pane_end_ms + 3600000, -cnt) AS (from_ms, change)
         FROM panes
-        GROUP BY item_id, window(pane_start, '1 hour', '5 minutes')
+    ),
+    steady_counts AS (
+        SELECT
+            item_id,
+            from_ms,
+            lead(from_ms) OVER in_time - 300000 AS to_ms,
+            sum(change) OVER in_time AS cnt
+        FROM changes
+        WINDOW in_time AS (PARTITION BY item_id ORDER BY from_ms)
+    ),
+    -- Only the leaders of a stretch of windows can rank in any of them.
+    contenders AS (
+        SELECT
+            *,
+            row_number() OVER (PARTITION BY from_ms, to_ms ORDER BY cnt DESC, item_id) AS place
+        FROM steady_counts
+        WHERE cnt > 0 AND from_ms <= to_ms
+    ),
+    counts AS (
+        SELECT explode(sequence(from_ms, to_ms, 300000)) AS window_end_ms, item_id, cnt
+        FROM contenders
+        WHERE place <= :ranks
     ),
     ranked AS (
         SELECT
@@ -49,8 +76,8 @@ HOT_ITEMS_QUERY = """
 def item_ranking(events: DataFrame, ranks: int = RANKS, within: tuple[str, ...] = ()) -> DataFrame:
     """Rank the items of typed shop events per window, and per value of the ``within`` columns."""
     keys = [*within, "item_id"]
-    counts = window_counts(events.where(is_view(*keys)), keys, time_ms(), LAST_HOUR)
-    return top_n(counts, [WINDOW_END, *within], "item_id", ranks)
+    spans = window_spans(events.where(is_view(*keys)), keys, time_ms(), LAST_HOUR)
+    return rank_counts(spans, "item_id", LAST_HOUR, ranks, within)
 
 
 def hot_items(

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts, seq) > 60, true) AS opens
+    SELECT *,
+           coalesce(ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts, seq) > 60, true) AS opens
     FROM user_behavior WHERE user_id IS NOT NULL AND ts IS NOT NULL
 ),
 numbered AS (

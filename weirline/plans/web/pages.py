@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from weirline.functions.text import ends_with_any
 from weirline.functions.times import MINUTE, SECOND
 from weirline.operators.lateness import HIGH_WATER, Lateness, WindowClock
-from weirline.operators.measures import row_count
-from weirline.operators.ranking import ReportLabels, ranking_report, top_n
-from weirline.operators.windows import COUNT, WINDOW_END, Windows, spread_counts, window_spans
+from weirline.operators.ranking import ReportLabels, ranking_report
+from weirline.operators.windows import WINDOW_END, Windows, rank_counts, window_spans
 from weirline.schemas import ACCESS_LOG, BIGINT, INT, STRING, record
 from weirline.session import cached, together
 from weirline.sinks.files import save, write_text_blocks
@@ -64,7 +63,7 @@ def hot_pages(
         windows=LAST_HALF_HOUR,
         lateness=Lateness(delay_ms, lateness_ms),
         counted=is_page_request(),
-        finish=lambda counts: top_n(counts, [WINDOW_END], "url", ranks),
+        ranks=ranks,
     )
     rankings = AppendTable(job.folder / "rankings", RANKINGS)
     quarantine = AppendTable(job.folder / "quarantine", REJECTED_LINES)
@@ -129,9 +128,8 @@ def hot_pages_report(
     lateness = Lateness(delay_ms, lateness_ms)
     requests = _marked_requests(load(spark, source, ACCESS_LOG, input_format), lateness)
     closed_ms = F.col(HIGH_WATER) - lateness.total_ms
-    count = {COUNT: row_count()}
-    spans = window_spans(requests, ["url"], F.col("ts"), LAST_HALF_HOUR, count, closed_ms)
-    ranking = top_n(spread_counts(spans, ["url"], LAST_HALF_HOUR), [WINDOW_END], "url", ranks)
+    spans = window_spans(requests, ["url"], F.col("ts"), LAST_HALF_HOUR, closed_ms=closed_ms)
+    ranking = rank_counts(spans, "url", LAST_HALF_HOUR, ranks)
     labels = ReportLabels(heading, url_label, count_label)
     folder = job_folder(spark, output, "hot_pages_report")
     reports = save(ranking_report(ranking, WINDOW_END, "url", labels), folder / "reports")

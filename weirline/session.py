@@ -49,7 +49,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
     The lineage is kept, so partitions lost with an executor are computed again.
     """
-    rows.persist()
+    if rows.is_cached:
+        yield rows
+        return
+    # Without this, a cached shuffle keeps all its partitions however little they hold.
+    may_coalesce = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with default_settings(rows.sparkSession, may_coalesce):
+        rows.persist()
     try:
         yield rows
     finally:

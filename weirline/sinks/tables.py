@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirline.operators.columns import empty, union_all
+from weirline.session import cached
 from weirline.storage import Folder, OwnFolder, publish
 
 _NOTES = "_notes.json"
@@ -123,7 +124,10 @@ class UpsertTable(SnapshotTable):
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Update the keys that the table has and insert the others. Null is a key like any."""
         stored = self.before(batch_id)
-        if stored is not None:
-            key = F.struct(*self._keys)
-            stored = stored.join(rows.select(key.alias("_key")), key == F.col("_key"), "anti")
-        self.replace(union_all(stored, rows), batch_id)
+        if stored is None:
+            self.replace(rows, batch_id)
+            return
+        key = F.struct(*self._keys)
+        with cached(rows):
+            untouched = stored.join(rows.select(key.alias("_key")), key == F.col("_key"), "anti")
+            self.replace(union_all(untouched, rows), batch_id)

@@ -6,6 +6,9 @@ whether they can be used.
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,27 +17,41 @@ from weirline.functions.numbers import parse_as
 from weirline.functions.text import split_fields
 from weirline.functions.times import parse_log_time
 from weirline.operators.columns import with_computed
-from weirline.schemas import BIGINT, STRING, record
+from weirline.schemas import BIGINT, DOUBLE, INT, STRING, record
 
 IS_VALID = "is_valid"
 REJECTED_LINES = record(seq=BIGINT, line=STRING)
 
+# Patterns for the ordinary fields of each type, all of which are valid.
+_ORDINARY_FIELDS = {
+    STRING: "[^,]*+",
+    INT: r"\d{1,9}+",
+    BIGINT: r"\d{1,18}+",
+    DOUBLE: r"-?\d{1,18}+(?:\.\d++)?",
+}
 # Where the parts of a request stand among the space-separated fields of an access log line.
 _LOG_FIELDS = {"ip": 0, "user_id": 1, "ts": 3, "http_method": 5, "url": 6}
 
 
-def parse_delimited(lines: DataFrame, schema: StructType, separator: str = ",") -> DataFrame:
-    """Split ``line`` into the schema's fields by position, without quoting or trimming.
+def parse_delimited(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Split ``line`` at commas into the schema's fields, without quoting or trimming.
 
-    A line is valid if every field is there and of its type. Extra fields are ignored.
+    A line is valid if every field is there and of its type. Extra fields are ignored. One pattern
+    proves nearly all lines valid, and only the others are checked field by field.
     """
-    lines = lines.withColumn("_fields", split_fields(F.col("line"), separator, len(schema) + 1))
+    line, kinds = F.col("line"), [field.dataType for field in schema]
+    fields = split_fields(line, ",", len(schema) + 1)
+    converts = (parse_as(F.get(fields, n), kind).isNotNull() for n, kind in enumerate(kinds))
+    is_valid = reduce(operator.and_, converts)
+    if all(kind in _ORDINARY_FIELDS for kind in kinds):
+        ordinary = ",".join(_ORDINARY_FIELDS[kind] for kind in kinds)
+        is_valid = F.when(line.rlike(rf"\A{ordinary}(?:,|\z)"), True).otherwise(is_valid)
     values = {
-        field.name: parse_as(F.get("_fields", position), field.dataType)
+        field.name: F.when(F.col(IS_VALID), F.get("_fields", position).try_cast(field.dataType))
         for position, field in enumerate(schema)
     }
-    is_valid = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in schema.names))
-    return with_computed(lines, values).withColumn(IS_VALID, is_valid).drop("_fields")
+    checked = with_computed(lines, {IS_VALID: is_valid})
+    return with_computed(checked.withColumn("_fields", fields), values).drop("_fields")
 
 
 def parse_access_log(lines: DataFrame, zone: str = "UTC") -> DataFrame:

@@ -22,6 +22,7 @@ from weirline.operators.windows import (
     FIRST_END,
     LAST_END,
     Windows,
+    rank_counts,
     spans_after,
     spans_through,
     spread,
@@ -45,7 +46,8 @@ class WindowQuery:
         lateness: How long a window waits for rows after its end.
         counted: Which rows go into the windows.
         measures: What is aggregated; by default the number of rows, as ``COUNT``.
-        finish: Turns the rows of complete windows into the output, for example a ranking.
+        ranks: If given, only that many values of the last key, those with the most rows, are kept.
+        finish: Turns the rows of complete windows into the output.
     """
 
     keys: Sequence[str]
@@ -54,6 +56,7 @@ class WindowQuery:
     lateness: Lateness
     counted: Column
     measures: Measures | None = None
+    ranks: int | None = None
     finish: Callable[[DataFrame], DataFrame] | None = None
 
 
@@ -124,7 +127,10 @@ class WindowStream:
 
     def _finished(self, spans: DataFrame) -> DataFrame:
         query = self._query
-        if query.measures is None:
+        if query.ranks is not None:
+            *within, item = query.keys
+            per_window = rank_counts(spans, item, query.windows, query.ranks, within)
+        elif query.measures is None:
             per_window = spread_counts(spans, query.keys, query.windows)
         else:
             per_window = spread(spans, query.keys, query.windows, query.measures)
