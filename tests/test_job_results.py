@@ -21,7 +21,7 @@ def results(request, spark):
         return getattr(plans, job)(spark.newSession(), source).toArrow()
 
     tests = [item for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(8)
     yield {
         (case["job"], case["data_set"]): pool.submit(
             run, case["job"], request.getfixturevalue(case["data_set"])

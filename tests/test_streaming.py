@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import apply_changes, assert_same, duck, rows_of, write_table
 from weirline import plans
+from weirline.functions.times import DAY, HOUR
 from weirline.plans.shop.item_streams import COUNT_UPDATES, rank_count_updates
 from weirline.schemas import (
     ACCESS_LOG,
@@ -217,10 +218,43 @@ def test_a_message_delivered_again_after_a_restart_is_archived_once(feed):
 
 def test_old_messages_can_be_forgotten(feed, folder):
     messages = [message(0, "old", second=0), message(1000, "new", second=100)]
-    feed(plans.archive_topic_text, SENSOR_MESSAGES, messages, replace(LIVE, redelivery_ms=60_000))
+    feed(plans.archive_topic_text, SENSOR_MESSAGES, messages, replace(LIVE, retention_ms=60_000))
     assert newest(folder / "state" / "messages").count() == 1
 
 
+def test_settled_sessions_stay_in_the_result_but_leave_the_state(feed, folder):
+    def events(*times):
+        rows = [(ts, 7, 1, 1, "buy", ts) for ts in times]
+        options = replace(LIVE, retention_ms=600_000)
+        visits = feed(plans.user_sessions_stream, USER_BEHAVIOR, rows, options)
+        return visits.select("session_start_ms", "cnt")
+
+    assert_same(events(0, 1000), [(0, 1), (1_000_000, 1)])
+    assert_same(events(10, 1010), [(0, 1), (10_000, 1), (1_000_000, 2)])
+    assert newest(folder / "sessions").count() == 1
+
+
+@pytest.mark.parametrize("job", ["payment_reconciliation", "ad_click_cap_alerts"])
+def test_a_retention_longer_than_any_delay_changes_no_result(spark, sample, tmp_path, output, job):
+    options = RunOptions(batches=3, retention_ms=DAY)
+    result = getattr(plans, job)(spark, sample, output, options=options)
+    assert_same(result, duck(sample, f"FROM ${job}"))
+    assert not spark.read.parquet(str(next(tmp_path.rglob("settled")))).isEmpty()
+
+
+def test_rankings_of_settled_windows_are_final(spark):
+    rows = [(1, 0, 1, 9), (2, 100, 1, 1), (3, 0, 2, 20), (4, 100, 2, 5)]
+    updates = from_records(spark, rows, COUNT_UPDATES)
+    ranking = rank_count_updates(updates, ranks=1, options=RunOptions(retention_ms=50))
+    assert_same(ranking, [(0, 1, 1, 9, 1), (100, 1, 2, 5, 4)])
+
+    views = [(1, 1, 0), (2, 1, 7200), (3, 0, 0), (4, 0, 7200)]
+    rows = [(seq, 1, item, 1, "pv", ts) for seq, item, ts in views]
+    events, options = from_records(spark, rows, USER_BEHAVIOR.schema), RunOptions(retention_ms=HOUR)
+    changes = plans.hot_items_rank_changelog(spark, events, ranks=1, options=options)
+    assert [item for _, _, item, _ in apply_changes(changes, "batch_no")] == [1] * 12 + [0] * 12
+
+
 def test_a_newer_count_replaces_the_older_even_if_it_is_lower(spark, folder):
     rows = [(1, 0, 1, 9), (2, 0, 2, 5), (3, 60, 1, 4), (4, 0, 3, 3), (5, 0, 2, 6), (6, 0, 1, 1)]
     updates = from_records(spark, rows, COUNT_UPDATES)

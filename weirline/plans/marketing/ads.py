@@ -9,7 +9,7 @@ from weirline.operators.sequences import numbering
 from weirline.operators.windows import COUNT, LAST_HOUR, WINDOW_END, window_counts, with_window_end
 from weirline.schemas import AD_CLICK_LOG, BIGINT, SEQ, record
 from weirline.session import cached, together
-from weirline.sinks.tables import AppendTable
+from weirline.sinks.tables import AppendTable, SnapshotTable
 from weirline.sources.tables import Source, load
 from weirline.streaming.job import WHOLE_TABLE, RunOptions, StreamJob
 from weirline.streaming.scans import CarriedScan
@@ -53,7 +53,8 @@ def ad_click_cap_alerts(
 
     clicks = job.log(source, AD_CLICK_LOG).where("user_id IS NOT NULL AND ad_id IS NOT NULL")
     clicks = with_window_end(clicks, epoch_ms("ts", SECOND), DAY)
-    counter = CarriedScan(numbering([*_CLICKER], [SEQ]), job.state, split, _CLICK_COUNTS)
+    counts = SnapshotTable(job.state, _CLICK_COUNTS, job.retention("day_end_ms"))
+    counter = CarriedScan(numbering([*_CLICKER], [SEQ]), counts, split)
     job.run(clicks.withColumnRenamed(WINDOW_END, "day_end_ms"), counter)
-    excess = counter.summaries.read().selectExpr(*_CLICKER, f"{COUNT} - {cap} AS excess_cnt")
+    excess = counts.read().selectExpr(*_CLICKER, f"{COUNT} - {cap} AS excess_cnt")
     return alerts.read().join(excess.where("excess_cnt > 0"), [*_CLICKER])

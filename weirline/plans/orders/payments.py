@@ -68,8 +68,9 @@ def payment_reconciliation(
     'no_receipt', 'no_payment' or 'out_of_time'.
     """
     job = StreamJob(spark, "payment_reconciliation", output, options)
-    matched = SnapshotTable(job.folder / "matched", TRANSACTIONS)
-    unmatched = SnapshotTable(job.folder / "unmatched", TRANSACTIONS)
+    retention = job.retention("try_multiply(greatest(paid_ts, receipt_ts), 1000)")
+    matched = SnapshotTable(job.folder / "matched", TRANSACTIONS, retention)
+    unmatched = SnapshotTable(job.folder / "unmatched", TRANSACTIONS, retention)
 
     def reconcile(events: DataFrame, batch_id: int) -> None:
         known = union_all(events, matched.before(batch_id), unmatched.before(batch_id))

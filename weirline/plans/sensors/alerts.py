@@ -19,7 +19,7 @@ from weirline.plans.sensors.readings import (
     time_ms,
 )
 from weirline.schemas import BIGINT, DOUBLE, SENSOR_READINGS, SEQ, STRING, record
-from weirline.sinks.tables import AppendTable
+from weirline.sinks.tables import AppendTable, SnapshotTable
 from weirline.sources.tables import Source
 from weirline.streaming.clock import ClockTimers, run_by_clock
 from weirline.streaming.job import WHOLE_TABLE, RunOptions, StreamJob
@@ -49,7 +49,8 @@ def jump_alerts(
     job = StreamJob(spark, "jump_alerts", output, options)
     alerts = AppendTable(job.folder / "alerts", JUMP_ALERTS)
     scan = jumps(SENSOR, [SEQ], "temperature", threshold)
-    job.run(temperature_log(job, source), CarriedScan(scan, job.state, alerts.write))
+    carried = CarriedScan(scan, SnapshotTable(job.state), alerts.write)
+    job.run(temperature_log(job, source), carried)
     return alerts.read()
 
 

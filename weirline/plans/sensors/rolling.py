@@ -25,7 +25,7 @@ from weirline.plans.sensors.readings import (
     temperature_log,
 )
 from weirline.schemas import BIGINT, DOUBLE, SENSOR_READINGS, SEQ, STRING, record
-from weirline.sinks.tables import AppendTable, MergedTable
+from weirline.sinks.tables import AppendTable, MergedTable, SnapshotTable
 from weirline.sources.tables import Source
 from weirline.streaming.job import WHOLE_TABLE, RunOptions, StreamJob
 from weirline.streaming.scans import CarriedScan
@@ -53,7 +53,8 @@ def running_count(
     job = StreamJob(spark, "running_count", output, options)
     counts = AppendTable(job.folder / "counts", RUNNING_COUNTS)
     readings = job.log(source, SENSOR_READINGS).where(has("id")).select(SEQ, "id")
-    job.run(readings, CarriedScan(numbering(SENSOR, [SEQ]), job.state, counts.write))
+    carried = CarriedScan(numbering(SENSOR, [SEQ]), SnapshotTable(job.state), counts.write)
+    job.run(readings, carried)
     return counts.read()
 
 
@@ -78,7 +79,8 @@ def rolling_max_by(
         ),
     )
     hottest = AppendTable(job.folder / "hottest", HOTTEST_SO_FAR)
-    job.run(temperature_log(job, source, "ts"), CarriedScan(scan, job.state, hottest.write))
+    carried = CarriedScan(scan, SnapshotTable(job.state), hottest.write)
+    job.run(temperature_log(job, source, "ts"), carried)
     return hottest.read()
 
 
@@ -105,7 +107,8 @@ def sliding_count_window(
     job = StreamJob(spark, "sliding_count_window", output, options)
     scan = sliding_count_windows(SENSOR, [SEQ], "temperature", size, slide, "avg_temp")
     means = AppendTable(job.folder / "means", COUNT_WINDOWS)
-    job.run(temperature_log(job, source), CarriedScan(scan, job.state, means.write))
+    carried = CarriedScan(scan, SnapshotTable(job.state), means.write)
+    job.run(temperature_log(job, source), carried)
     return means.read()
 
 

@@ -29,7 +29,7 @@ from weirline.schemas import (
     record,
 )
 from weirline.sinks.files import write_single_csv
-from weirline.sinks.tables import AppendTable, MergedTable, UpsertTable
+from weirline.sinks.tables import AppendTable, MergedTable, SnapshotTable, UpsertTable
 from weirline.sources.tables import Source
 from weirline.sources.text import read_csv
 from weirline.storage import job_folder
@@ -190,7 +190,7 @@ def moving_stats_stream(
     stats = AppendTable(job.folder / "stats", MOVING_STATS)
     smooth = CarriedScan(
         _smoothing(preceding),
-        job.state / "recent",
+        SnapshotTable(job.state / "recent"),
         lambda rows, batch_id: stats.write(_with_event_time(rows), batch_id),
     )
     in_order = EventTimeOrder(

@@ -7,7 +7,6 @@ invalid messages to ``quarantine``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +18,7 @@ from weirline.plans.sensors.readings import HIGH_TEMPERATURE, JUMP_DEGREES, SENS
 from weirline.schemas import BIGINT, DOUBLE, SENSOR_MESSAGES, SENSOR_READING, STRING, record
 from weirline.session import cached, together
 from weirline.sinks.files import save_all
-from weirline.sinks.tables import AppendTable
+from weirline.sinks.tables import AppendTable, SnapshotTable
 from weirline.sources.messages import MESSAGES, POSITION, VERDICT, decode, with_verdict
 from weirline.sources.parsing import IS_VALID, accepted, refuse_invalid, rejected
 from weirline.sources.tables import Source, load
@@ -72,7 +71,7 @@ def consume_readings(
                 lambda: quarantine.write(rejected(new, MESSAGES), batch_id),
             )
 
-    job.run(messages, _once_each(job, sort_out, read), order=_APPEND_MICROS)
+    job.run(messages, NewMessages(job, sort_out, read), order=_APPEND_MICROS)
     return quarantine
 
 
@@ -86,7 +85,7 @@ def archive_topic_text(
     """Append every message to ``archive`` once, with its position and its text untouched."""
     job = StreamJob(spark, "archive_topic_text", output, options)
     archive = AppendTable(job.folder / "archive", MESSAGES)
-    job.run(job.stream(source, SENSOR_MESSAGES), _once_each(job, archive.write))
+    job.run(job.stream(source, SENSOR_MESSAGES), NewMessages(job, archive.write))
     return archive.read()
 
 
@@ -144,14 +143,14 @@ def partition_running_count(
     job = StreamJob(spark, "partition_running_count", output, options)
     counts = AppendTable(job.folder / "counts", MESSAGE_COUNTS)
     scan = numbering(["partition_no"], ["msg_offset"])
-    counter = CarriedScan(scan, job.state / "counters", counts.write)
+    counter = CarriedScan(scan, SnapshotTable(job.state / "counters"), counts.write)
 
     def count(new: DataFrame, batch_id: int) -> None:
         with cached(new.select(*POSITION)) as positions:
             counter(positions, batch_id)
 
     messages = job.log(source, SENSOR_MESSAGES).drop("payload")
-    job.run(messages, _once_each(job, count), order="msg_offset")
+    job.run(messages, NewMessages(job, count), order="msg_offset")
     return counts.read()
 
 
@@ -178,16 +177,10 @@ def sensor_alert_feed(
         with_previous(SENSOR, TOPIC_ORDER, "temperature"),
         finish=lambda rows: rows.withColumn("alert", F.explode(raised)).where(has("alert")),
     )
-    watch = CarriedScan(scan, job.state / "temperatures", alerts.write)
+    watch = CarriedScan(scan, SnapshotTable(job.state / "temperatures"), alerts.write)
 
     def check(readings: DataFrame, batch_id: int) -> None:
         watch(with_append_micros(readings).select(*TOPIC_ORDER, "id", "temperature"), batch_id)
 
     consume_readings(job, job.log(source, SENSOR_MESSAGES), check, has("id", "temperature"))
     return alerts.read()
-
-
-def _once_each(
-    job: StreamJob, handle: BatchHandler, narrow: Callable[[DataFrame], DataFrame] | None = None
-) -> BatchHandler:
-    return NewMessages(job.state / "messages", handle, job.options.redelivery_ms, narrow)

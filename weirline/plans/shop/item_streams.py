@@ -81,13 +81,15 @@ def hot_items_rank_changelog(
         job.state,
         _VIEW_SPANS,
         lambda rows: rows.groupBy("item_id", FIRST_END, LAST_END).agg(F.sum(COUNT).alias(COUNT)),
+        job.retention(LAST_END),
     )
     rankings = UpsertTable(job.folder / "rankings", RANKINGS, [WINDOW_END])
     changes = AppendTable(job.folder / "changes", RANK_CHANGES)
 
     def rank_again(views: DataFrame, batch_id: int) -> None:
         spans.write(window_spans(views, ["item_id"], time_ms(), LAST_HOUR), batch_id)
-        rankings.write(_rank_windows_of(views, spans.read(), ranks), batch_id)
+        ranking = _rank_windows_of(views, spans.written_by(batch_id), ranks)
+        rankings.write(_still_open(ranking, spans, batch_id), batch_id)
         changed = table_changes(rankings.before(batch_id), rankings.read())
         changes.write(changed.selectExpr(f"{batch_id}L AS batch_no", "*"), batch_id)
 
@@ -114,12 +116,15 @@ def rank_count_updates(
         job.folder / "counts",
         COUNT_UPDATES,
         lambda rows: latest_rows(rows, [WINDOW_END, "item_id"], [SEQ]),
+        job.retention(WINDOW_END),
     )
     rankings = UpsertTable(job.folder / "rankings", REVISED_RANKINGS, [WINDOW_END])
 
     def rank_again(batch: DataFrame, batch_id: int) -> None:
+        batch = _still_open(batch, counts, batch_id)
         counts.write(batch, batch_id)
-        touched = counts.read().join(batch.select(WINDOW_END).distinct(), WINDOW_END, "semi")
+        windows = batch.select(WINDOW_END).distinct()
+        touched = counts.written_by(batch_id).join(windows, WINDOW_END, "semi")
         ranking = top_n(touched, [WINDOW_END], "item_id", ranks)
         rankings.write(ranking.withColumnRenamed(SEQ, "last_seq"), batch_id)
 
@@ -127,6 +132,11 @@ def rank_count_updates(
     return rankings.read()
 
 
+def _still_open(rows: DataFrame, counts: MergedTable, batch_id: int) -> DataFrame:
+    """The rows of the windows whose counts had not been settled when the batch began."""
+    return rows.where(F.col(WINDOW_END) >= counts.horizon_before(batch_id))
+
+
 def _rank_windows_of(views: DataFrame, spans: DataFrame, ranks: int) -> DataFrame:
     """Rank the windows that hold any of ``views``, from just the spans that reach into them."""
     slide, reach = LAST_HOUR.slide_ms, LAST_HOUR.size_ms - LAST_HOUR.slide_ms

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from weirline.functions.times import MINUTE
 from weirline.operators.lateness import HIGH_WATER, with_high_water
 from weirline.operators.measures import row_count
-from weirline.operators.sessions import join_sessions, session_pieces
+from weirline.operators.sessions import SESSION_END, join_sessions, session_pieces
 from weirline.operators.windows import COUNT
 from weirline.plans.shop.events import is_view, time_ms
 from weirline.schemas import BIGINT, SEQ, USER_BEHAVIOR, record
@@ -67,7 +67,10 @@ def user_sessions_stream(
     job = StreamJob(spark, "user_sessions_stream", output, options)
     user, measures = ["user_id"], {COUNT: row_count(), "pv_cnt": row_count(is_view())}
     visits = MergedTable(
-        job.folder / "sessions", VISITS, lambda pieces: join_sessions(pieces, user, measures)
+        job.folder / "sessions",
+        VISITS,
+        lambda pieces: join_sessions(pieces, user, measures),
+        job.retention(SESSION_END),
     )
 
     def extend(events: DataFrame, batch_id: int) -> None:

@@ -14,7 +14,7 @@ from weirline.operators.sequences import numbering
 from weirline.operators.windows import COUNT
 from weirline.schemas import BIGINT, INT, SEQ, STRING, TEXT_LINES, record
 from weirline.sinks.files import save
-from weirline.sinks.tables import AppendTable
+from weirline.sinks.tables import AppendTable, SnapshotTable
 from weirline.sources.tables import InputFormat, Source, load
 from weirline.storage import job_folder
 from weirline.streaming.job import WHOLE_TABLE, RunOptions, StreamJob
@@ -53,7 +53,7 @@ def running_word_count(
     """For every word as it arrives, append to ``counts`` how often it has occurred so far."""
     job = StreamJob(spark, "running_word_count", output, options)
     counts = AppendTable(job.folder / "counts", RUNNING_COUNTS)
-    counter = CarriedScan(numbering(["word"], [SEQ, "pos"]), job.state, counts.write)
+    counter = CarriedScan(numbering(["word"], [SEQ, "pos"]), SnapshotTable(job.state), counts.write)
     lines = job.log(source, TEXT_LINES, input_format)
     job.run(lines, lambda batch, batch_id: counter(words(batch), batch_id))
     return counts.read()

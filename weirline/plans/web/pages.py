@@ -19,7 +19,7 @@ from weirline.schemas import ACCESS_LOG, BIGINT, INT, STRING, record
 from weirline.session import cached, together
 from weirline.sinks.files import save, write_text_blocks
 from weirline.sinks.tables import AppendTable, SnapshotTable
-from weirline.sources.parsing import REJECTED_LINES, accepted, parse_access_log, rejected
+from weirline.sources.parsing import IS_VALID, REJECTED_LINES, accepted, parse_access_log, rejected
 from weirline.sources.tables import InputFormat, Source, load
 from weirline.storage import job_folder
 from weirline.streaming.job import WHOLE_TABLE, RunOptions, StreamJob
@@ -76,7 +76,8 @@ def hot_pages(
     )
 
     def rank(lines: DataFrame, batch_id: int) -> None:
-        with cached(parse_access_log(lines)) as parsed:
+        parsed = parse_access_log(lines).withColumn("line", F.when(~F.col(IS_VALID), F.col("line")))
+        with cached(parsed):
             together(
                 lines.sparkSession,
                 lambda: windows(accepted(parsed), batch_id),

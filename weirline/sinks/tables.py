@@ -8,17 +8,21 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from weirline.functions.times import BEFORE_ALL_MS
 from weirline.operators.columns import empty, union_all
+from weirline.operators.lateness import final_high_water
 from weirline.session import cached
 from weirline.storage import Folder, OwnFolder, publish
 
 _NOTES = "_notes.json"
+_HORIZON = "horizon_ms"
 
 
 class AppendTable:
@@ -41,16 +45,31 @@ class AppendTable:
         return spark.read.schema(self.schema).parquet(self.folder.path, recursiveFileLookup=True)
 
 
+@dataclass(frozen=True)
+class Retention:
+    """Rows stay open to change while their ``time_ms`` is within ``keep_ms`` of the newest."""
+
+    time_ms: Column
+    keep_ms: int
+
+
 class SnapshotTable:
     """A table that every batch replaces: ``version=N`` holds its content after batch N.
 
     The two newest versions are kept, since a batch that is run again starts from the one before.
     Without a ``schema`` the table takes that of its rows, and cannot be read before it has any.
+
+    With a ``retention``, older rows move to the append-only subfolder ``settled``. They are still
+    part of :meth:`read`, but later batches neither see nor rewrite them, so the cost of a batch
+    stops growing with the history.
     """
 
-    def __init__(self, folder: Folder, schema: StructType | None = None):
+    def __init__(
+        self, folder: Folder, schema: StructType | None = None, retention: Retention | None = None
+    ):
         self.folder = folder
         self.schema = schema
+        self._retention = retention
         self._written: list[OwnFolder] = []
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
@@ -63,20 +82,22 @@ class SnapshotTable:
             self.schema = rows.schema
         if batch_id < self.next_batch_id():
             return
-
-        def fill(pending: Folder) -> None:
-            rows.select(*self.schema.names).write.parquet(pending.path)
-            if notes:
-                pending.write_text(_NOTES, json.dumps(notes))
-
-        self._written.append(publish(self.folder / f"version={batch_id}", fill))
-        while len(self._written) > 2:
-            self._written.pop(0).remove()
+        if self._retention is None:
+            self._store(rows, batch_id, notes)
+            return
+        time_ms, keep_ms = self._retention.time_ms, self._retention.keep_ms
+        with cached(rows):
+            horizon_ms = final_high_water(rows, time_ms - keep_ms, self.horizon_before(batch_id))
+            is_old = (time_ms < horizon_ms).eqNullSafe(True)
+            self._settled().write(rows.where(is_old), batch_id)
+            self._store(rows.where(~is_old), batch_id, notes | {_HORIZON: horizon_ms})
 
     def read(self) -> DataFrame:
         """The newest content."""
-        newest = self.before(self.next_batch_id())
-        return empty(self.folder.spark, self.schema) if newest is None else newest
+        newest, settled = self.before(self.next_batch_id()), self._settled()
+        if newest is not None and not settled.folder.exists():
+            return newest
+        return union_all(newest, settled.read())
 
     def before(self, batch_id: int) -> DataFrame | None:
         """The content that a batch starts from; none before the first."""
@@ -86,15 +107,39 @@ class SnapshotTable:
         reader = self.folder.spark.read
         return (reader if self.schema is None else reader.schema(self.schema)).parquet(version.path)
 
+    def written_by(self, batch_id: int) -> DataFrame:
+        """The content that a batch left, including the rows that this very batch settled."""
+        settled_now = AppendTable(self._settled().folder / f"batch={batch_id}", self.schema)
+        return union_all(self.before(batch_id + 1), settled_now.read())
+
     def note_before(self, batch_id: int, name: str, initial: Any) -> Any:
         """A value stored with the content that a batch starts from, or ``initial``."""
         version = self._version_before(batch_id)
-        return initial if version is None else json.loads(version.read_text(_NOTES))[name]
+        if version is None or not (version / _NOTES).exists():
+            return initial
+        return json.loads(version.read_text(_NOTES)).get(name, initial)
+
+    def horizon_before(self, batch_id: int) -> int:
+        """The time below which rows had been settled when a batch began."""
+        return self.note_before(batch_id, _HORIZON, BEFORE_ALL_MS)
 
     def next_batch_id(self) -> int:
         """The id after that of the last batch stored."""
         return max(self.folder.numbers("version"), default=-1) + 1
 
+    def _store(self, rows: DataFrame, batch_id: int, notes: dict[str, Any]) -> None:
+        def fill(pending: Folder) -> None:
+            rows.select(*self.schema.names).write.parquet(pending.path)
+            if notes:
+                pending.write_text(_NOTES, json.dumps(notes))
+
+        self._written.append(publish(self.folder / f"version={batch_id}", fill))
+        while len(self._written) > 2:
+            self._written.pop(0).remove()
+
+    def _settled(self) -> AppendTable:
+        return AppendTable(self.folder / "settled", self.schema)
+
     def _version_before(self, batch_id: int) -> Folder | None:
         earlier = [number for number in self.folder.numbers("version") if number < batch_id]
         return self.folder / f"version={earlier[-1]}" if earlier else None
@@ -104,9 +149,13 @@ class MergedTable(SnapshotTable):
     """A table whose new content is ``merge`` of its stored rows together with a batch's."""
 
     def __init__(
-        self, folder: Folder, schema: StructType | None, merge: Callable[[DataFrame], DataFrame]
+        self,
+        folder: Folder,
+        schema: StructType | None,
+        merge: Callable[[DataFrame], DataFrame],
+        retention: Retention | None = None,
     ):
-        super().__init__(folder, schema)
+        super().__init__(folder, schema, retention)
         self._merge = merge
 
     def write(self, rows: DataFrame, batch_id: int) -> None:

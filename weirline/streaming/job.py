@@ -11,11 +11,13 @@ from itertools import islice
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from weirline.functions.times import SECOND
 from weirline.schemas import SEQ, Table
 from weirline.session import cached, default_settings, is_local
+from weirline.sinks.tables import Retention
 from weirline.sources.tables import InputFormat, Source, load, load_stream
 from weirline.storage import job_folder
 from weirline.streaming.replay import Replay
@@ -53,8 +55,9 @@ class RunOptions:
         batches: How many batches a replayed table is cut into.
         stop_after: Return after this many replayed batches, leaving the rest to a later run.
         checkpoint: The checkpoint folder, if it is not to lie in the output folder.
-        redelivery_ms: For how long, by the broker's clock, a message is recognised if it comes
-            again. By default for ever.
+        retention_ms: For jobs that accept rows however late, how far behind the newest event they
+            keep their state open; by default for ever. Setting it bounds the cost of a batch, but
+            changes results: a row later than that is no longer combined with the earlier ones.
     """
 
     until: Literal["ended", "caught_up", "stopped"] = "ended"
@@ -63,7 +66,7 @@ class RunOptions:
     batches: int = 2
     stop_after: int | None = None
     checkpoint: str | None = None
-    redelivery_ms: int | None = None
+    retention_ms: int | None = None
 
     def __post_init__(self) -> None:
         if self.until not in ("ended", "caught_up", "stopped"):
@@ -100,6 +103,11 @@ class StreamJob:
             raise ValueError("only Parquet tables, which record arrival order, can be followed")
         return self.stream(source, table)
 
+    def retention(self, time_ms: str) -> Retention | None:
+        """The run's retention, for a table whose rows have their time in a SQL expression."""
+        keep_ms = self.options.retention_ms
+        return None if keep_ms is None else Retention(F.expr(time_ms), keep_ms)
+
     def run(
         self,
         rows: DataFrame,

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from weirline.operators.columns import union_all
 from weirline.session import together
 from weirline.sinks.tables import SnapshotTable
-from weirline.storage import Folder
-from weirline.streaming.job import BatchHandler
+from weirline.streaming.job import BatchHandler, StreamJob
 
 # Each message has one bit in a 64-bit word, shared with its neighbours in the partition.
 _WORD = "shiftright(msg_offset, 6)"
@@ -23,20 +22,17 @@ class NewMessages:
 
     Copies of a message are equal rows. Unlike the streaming ``dropDuplicates``, this merges them
     before the shuffle and remembers a bit per message rather than a row. Messages may come in any
-    order. With ``memory_ms``, those that much older than the newest are forgotten. ``narrow`` can
-    decode or filter the messages row by row first, so that less is shuffled.
+    order. ``narrow`` can decode or filter them row by row first, so that less is shuffled.
     """
 
     def __init__(
         self,
-        folder: Folder,
+        job: StreamJob,
         handle: BatchHandler,
-        memory_ms: int | None = None,
         narrow: Callable[[DataFrame], DataFrame] | None = None,
     ):
-        self._seen = SnapshotTable(folder)
+        self._seen = SnapshotTable(job.state / "messages", retention=job.retention("seen_ms"))
         self._handle = handle
-        self._memory_ms = memory_ms
         self._narrow = narrow
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -45,24 +41,22 @@ class NewMessages:
         together(
             batch.sparkSession,
             lambda: self._handle(_without(messages.distinct(), seen), batch_id),
-            lambda: self._seen.replace(self._remembered(seen, batch), batch_id),
+            lambda: self._seen.replace(_remembered(seen, batch), batch_id),
         )
 
-    def _remembered(self, seen: DataFrame | None, batch: DataFrame) -> DataFrame:
-        bits = batch.selectExpr(
-            "partition_no AS seen_partition",
-            f"{_WORD} AS seen_word",
-            f"{_BIT} AS seen_bits",
-            "unix_millis(append_time) AS seen_ms",
-        )
-        entries = union_all(bits, seen)
-        words = entries.groupBy("seen_partition", "seen_word").agg(
-            F.bit_or("seen_bits").alias("seen_bits"), F.max("seen_ms").alias("seen_ms")
-        )
-        if self._memory_ms is None:
-            return words
-        newest_ms = entries.agg(F.max("seen_ms")).scalar()
-        return words.where(F.col("seen_ms") >= newest_ms - self._memory_ms)
+
+def _remembered(seen: DataFrame | None, messages: DataFrame) -> DataFrame:
+    bits = messages.selectExpr(
+        "partition_no AS seen_partition",
+        f"{_WORD} AS seen_word",
+        f"{_BIT} AS seen_bits",
+        "unix_millis(append_time) AS seen_ms",
+    )
+    return (
+        union_all(bits, seen)
+        .groupBy("seen_partition", "seen_word")
+        .agg(F.bit_or("seen_bits").alias("seen_bits"), F.max("seen_ms").alias("seen_ms"))
+    )
 
 
 def _without(messages: DataFrame, seen: DataFrame | None) -> DataFrame:

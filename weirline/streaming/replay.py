@@ -15,6 +15,8 @@ from weirline.storage import Folder, publish
 _PART = "part"
 _SOURCE_FILES = "_source_files"
 _QUANTILE_ACCURACY = 100
+# A stretch may come from few tasks. Small row groups let many tasks read it all the same.
+_ROW_GROUP_BYTES = 4 * 2**20
 
 
 class Replay:
@@ -75,4 +77,5 @@ def _write_parts(rows: DataFrame, order: str, parts: int, folder: Folder) -> Non
     # With a writer open for every part, a task need not sort its rows by part.
     open_writers = {"spark.sql.maxConcurrentOutputFileWriters": str(parts + 1)}
     with default_settings(folder.spark, open_writers):
-        with_range_number(rows, _PART, order, cuts).write.partitionBy(_PART).parquet(folder.path)
+        writer = with_range_number(rows, _PART, order, cuts).write.partitionBy(_PART)
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder.path)

@@ -3,39 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from weirline.operators.columns import union_all
 from weirline.operators.scan import Scan
 from weirline.session import together
 from weirline.sinks.tables import SnapshotTable
-from weirline.storage import Folder
 from weirline.streaming.job import BatchHandler
 
 
 class CarriedScan:
     """Runs a scan on each batch, continuing from the stored summary of the batches before.
 
-    Within a key, the rows of a batch must all come after those of earlier batches. Declare the
-    ``summary_schema`` if ``summaries`` is to be read, also before the first batch.
+    Within a key, the rows of a batch must all come after those of earlier batches.
     """
 
-    def __init__(
-        self,
-        scan: Scan,
-        folder: Folder,
-        emit: BatchHandler,
-        summary_schema: StructType | None = None,
-    ):
+    def __init__(self, scan: Scan, summaries: SnapshotTable, emit: BatchHandler):
         self._scan = scan
         self._emit = emit
-        self.summaries = SnapshotTable(folder, summary_schema)
+        self._summaries = summaries
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        scan, earlier = self._scan, self.summaries.before(batch_id)
+        scan, earlier = self._scan, self._summaries.before(batch_id)
 
         def carry_over() -> None:
             summary = scan.summary(union_all(scan.contributions(batch), earlier))
-            self.summaries.replace(summary, batch_id)
+            self._summaries.replace(summary, batch_id)
 
         together(batch.sparkSession, lambda: self._emit(scan(batch, earlier), batch_id), carry_over)
