@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tests.support import apply_changes, assert_same, duck, rows_of, write_table
 from weirline import plans
@@ -143,6 +144,15 @@ def test_a_run_without_new_input_writes_nothing(spark, awkward, tmp_path, output
     assert tmp_path / "elsewhere" / "commits" / "1" in files
 
 
+def test_stopping_the_last_batch_from_outside_loses_nothing(spark, awkward, output, monkeypatch):
+    plans.page_views_stream(spark, awkward, output, options=RunOptions(stop_after=1))
+    with monkeypatch.context() as patch:
+        patch.setattr(StreamingQuery, "awaitTermination", StreamingQuery.stop)
+        plans.page_views_stream(spark, awkward, output)
+    counts = plans.page_views_stream(spark, awkward, output)
+    assert_same(counts, duck(awkward, "FROM $page_views_stream"))
+
+
 def test_a_replay_refuses_a_table_that_has_grown(feed):
     feed(plans.stream_sensor_lines, SENSOR_LINES, [(1, "a,1,1")], RunOptions())
     with pytest.raises(ValueError, match="has changed"):

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import islice
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,7 @@ from weirline.schemas import SEQ, Table
 from weirline.session import cached, default_settings, is_local
 from weirline.sinks.tables import Retention
 from weirline.sources.tables import InputFormat, Source, load, load_stream
-from weirline.storage import job_folder
+from weirline.storage import Folder, job_folder
 from weirline.streaming.replay import Replay
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -86,7 +85,7 @@ class StreamJob:
         self.options = options
         self.folder = job_folder(spark, output, name)
         self.state = self.folder / "state"
-        self._checkpoint = options.checkpoint or (self.folder / "checkpoint").path
+        self._checkpoint = Folder(spark, options.checkpoint or (self.folder / "checkpoint").path)
 
     def stream(self, source: Source, table: Table) -> DataFrame:
         """The input of a job to which the order of rows makes no difference."""
@@ -161,19 +160,34 @@ class StreamJob:
         else:
             writer = writer.trigger(processingTime=f"{interval_ms} milliseconds")
         with default_settings(self.spark, settings):
-            return writer.option("checkpointLocation", self._checkpoint).start()
+            return writer.option("checkpointLocation", self._checkpoint.path).start()
 
     def _replay(self, rows: DataFrame, order: str, handle: BatchHandler) -> bool:
-        """Stream a table's stretches, each in a query of its own. Return whether none is left."""
+        """Stream a table's stretches, one batch each. Return whether all have been processed."""
         replay = Replay(rows, order, self.options.batches, self.folder / "replay")
         writer = replay.stream.writeStream.foreachBatch(handle)
-        for _ in islice(replay.deliveries(), self.options.stop_after):
+
+        def is_caught_up() -> bool:
+            return self._committed_batches() >= replay.delivered_count()
+
+        runs = 0
+        while not (is_caught_up() and replay.is_exhausted()):
+            if runs == self.options.stop_after:
+                return False
+            if is_caught_up():
+                replay.deliver_next()
             self._await(writer, may_wait=False)
-        if not replay.is_exhausted():
-            return False
+            if not is_caught_up():
+                # The query was stopped from outside.
+                return False
+            runs += 1
         replay.discard()
         return True
 
+    def _committed_batches(self) -> int:
+        names = (self._checkpoint / "commits").names()
+        return max((int(name) + 1 for name in names if name.isdigit()), default=0)
+
     def _await(self, writer: DataStreamWriter, may_wait: bool = True) -> None:
         waits = may_wait and self.options.until == "stopped"
         query = self.start(writer, self.options.batch_interval_ms if waits else None)

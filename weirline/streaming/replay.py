@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,22 +45,19 @@ class Replay:
         reader = self._delivered.spark.readStream.schema(self._rows.schema)
         return reader.parquet(self._delivered.path, recursiveFileLookup=True)
 
-    def deliveries(self) -> Iterator[None]:
-        """Deliver the stretches that are left, pausing after each so that it can be processed.
-
-        If none is left it still pauses once, as the last one may not have been processed yet.
-        """
-        parts = self._waiting.numbers(_PART)
-        if not parts:
-            yield
-        for part in parts:
-            (self._waiting / f"{_PART}={part}").move_to(self._delivered / f"{_PART}={part}")
-            yield
+    def delivered_count(self) -> int:
+        """How many stretches the stream holds."""
+        return len(self._delivered.numbers(_PART))
 
     def is_exhausted(self) -> bool:
         """Whether every stretch has been delivered."""
         return not self._waiting.numbers(_PART)
 
+    def deliver_next(self) -> None:
+        """Add the next stretch to the stream, all its files at once."""
+        name = f"{_PART}={self._waiting.numbers(_PART)[0]}"
+        (self._waiting / name).move_to(self._delivered / name)
+
     def discard(self) -> None:
         """Free the space of the processed copy, if this run made it."""
         if self._own_copy is not None:
