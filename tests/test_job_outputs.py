@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -86,6 +87,16 @@ def test_an_existing_output_is_never_cleared(spark, awkward, output):
     assert_same(spark.read.parquet(f"{output}/counts"), counts)
 
 
+def test_a_copy_needs_an_empty_folder_and_a_load_an_unused_name(spark, awkward, output):
+    relative = os.path.relpath(output)
+    plans.insert_into(spark, awkward, relative, target_table="taken")
+    assert_same(spark.read.parquet(f"{output}/table"), duck(awkward, "FROM sensor_readings"))
+    with pytest.raises(FileExistsError):
+        plans.insert_into(spark, awkward, output)
+    with pytest.raises(ValueError, match="already exists"):
+        plans.ingest_sensor_csv(spark, awkward, table="taken")
+
+
 @pytest.mark.parametrize("job", ["ingest_sensor_csv", "ingest_access_log", "ingest_sensor_topic"])
 def test_strict_mode_fails_on_invalid_input(spark, awkward, job):
     with pytest.raises(Exception, match="invalid input: "):

@@ -86,6 +86,8 @@ def _ingest(
     spark = parsed.sparkSession
     folder = job_folder(spark, output, subject)
     table = table or unused_name(subject)
+    if spark.catalog.tableExists(table):
+        raise ValueError(f"the table {table} already exists")
     if strict:
         parsed = refuse_invalid(parsed)
     loaded, quarantined = together(

@@ -19,6 +19,7 @@ from weirline.functions.named import register_aggregate, register_scalar, regist
 from weirline.operators.callbacks import map_in_tasks
 from weirline.plans.sensors.readings import SENSOR, stored_readings
 from weirline.schemas import BIGINT, DOUBLE, INT, SEQ, STRING, record
+from weirline.session import task_count
 from weirline.sources.tables import Source
 
 # The most partial sums that one call of the mean aggregate has to merge.
@@ -94,7 +95,7 @@ def avg_udaf(spark: SparkSession, source: Source, *, sql: bool = False) -> DataF
         .groupBy(*SENSOR, "part")
         .agg(F.sum("temperature").alias("total"), F.count("temperature").alias("cnt"))
         # Left alone, Spark would size the tasks by these few bytes and not by the Python calls.
-        .repartition(spark.sparkContext.defaultParallelism, *SENSOR)
+        .repartition(task_count(spark), *SENSOR)
         .groupBy(*SENSOR)
         .agg(avg_temp("total", "cnt").alias("avg_temp"))
     )

@@ -14,7 +14,7 @@ from weirline.operators.columns import union_all, with_computed
 from weirline.operators.layout import keep_together, spread_evenly, with_partition_no
 from weirline.plans.sensors.readings import HIGH_TEMPERATURE, READINGS, SENSOR, stored_readings
 from weirline.schemas import SENSOR_LINES, SENSOR_READING, SEQ
-from weirline.session import together
+from weirline.session import task_count, together
 from weirline.sinks.console import labelled, show
 from weirline.sinks.files import save
 from weirline.sources.literals import from_records
@@ -127,13 +127,13 @@ def add_literal_readings(
 def redistribute_readings(
     spark: SparkSession, source: Source, *, partitions: int | None = None
 ) -> DataFrame:
-    """Show where each reading lands in two layouts, by default over the shuffle partitions.
+    """Show where each reading lands in two layouts, by default over at least eight partitions.
 
     'spread' is even whatever the sensors' sizes. 'by_key' keeps each sensor's readings together,
     and is therefore as uneven as the sensors are.
     """
     if partitions is None:
-        partitions = max(_MIN_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        partitions = max(_MIN_PARTITIONS, task_count(spark))
     readings = stored_readings(spark, source).select(*READINGS.names)
     spread = with_partition_no(spread_evenly(readings, partitions))
     by_key = with_partition_no(keep_together(readings, partitions, SENSOR))

@@ -30,6 +30,14 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks to keep the session busy, also if its executors have yet to be started."""
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves unset, for the length of the block."""

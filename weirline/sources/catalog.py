@@ -27,11 +27,13 @@ def create_table(
     """Enter a table in the catalog. It is an error if the name is taken."""
     folder.make()
     options = CSV_OPTIONS if stored_as == "csv" else {}
-    folder.spark.catalog.createTable(name, folder.path, stored_as, schema, **options)
+    folder.spark.catalog.createTable(name, folder.full_path, stored_as, schema, **options)
 
 
 def create_table_like(name: str, model: str, folder: Folder) -> None:
-    """Create a Parquet table with the columns of the table ``model`` but none of its options."""
+    """Create an empty Parquet table with the columns of ``model``, but none of its options."""
+    if folder.names():
+        raise FileExistsError(f"{folder.path} already exists and is not empty")
     create_table(name, folder.spark.table(model).schema, folder)
 
 

@@ -34,6 +34,11 @@ class Folder:
         head, slash, _ = self.path.rpartition("/")
         return Folder(self.spark, head if slash else ".")
 
+    @property
+    def full_path(self) -> str:
+        """The path with its file system, and absolute."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
         return self._file_system.exists(self._hadoop_path)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from weirline.functions.times import SECOND
 from weirline.schemas import SEQ, Table
-from weirline.session import cached, default_settings, is_local
+from weirline.session import cached, default_settings, is_local, task_count
 from weirline.sinks.tables import Retention
 from weirline.sources.tables import InputFormat, Source, load, load_stream
 from weirline.storage import Folder, job_folder
@@ -153,8 +153,9 @@ class StreamJob:
         """Start a query from the job's checkpoint. Without an interval it ends once caught up."""
         settings = dict(_STATE_SETTINGS)
         if is_local(self.spark):
-            cores = self.spark.sparkContext.defaultParallelism
-            settings |= {"spark.sql.shuffle.partitions": str(cores), **_LOCAL_SETTINGS}
+            settings |= _LOCAL_SETTINGS
+            # Each partition has a state store of its own, and they are never merged.
+            settings["spark.sql.shuffle.partitions"] = str(task_count(self.spark))
         if interval_ms is None:
             writer = writer.trigger(availableNow=True)
         else:
