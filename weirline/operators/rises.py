@@ -9,11 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirline.operators.columns import union_all
-from weirline.operators.measures import row_count
 from weirline.operators.ranking import latest_rows
 from weirline.operators.slices import IS_CONTEXT, SLICE, Slices
 from weirline.schemas import SEQ
@@ -41,37 +40,27 @@ class Rises:
 
         ``earlier`` holds the :meth:`open_runs` of rows that all precede these.
         """
-        last = [self.time, self.order, self.value]
         slices = Slices.of(rows, self.keys, [self.time, self.order])
         no_rise = (F.expr(f"CAST(NULL AS BIGINT) AS {name}") for name in (_RISE_TIME, RISE_ORDER))
-        rows = union_all(rows.select(*self.keys, *last, *no_rise), earlier)
-        rows = slices.with_context(slices.assign(rows), preceding=1).withColumns(
-            {
-                "_previous": F.lag(self.value).over(slices.window),
-                # One number that orders a key's rows, so that runs can be hash-aggregated.
-                "_place": F.expr(f"{SLICE} * {2**32}") + F.row_number().over(slices.window),
-            }
-        )
+        rows = rows.select(*self.keys, self.time, self.order, self.value, *no_rise)
+        rows = slices.with_context(slices.assign(union_all(rows, earlier)), preceding=1)
+        rows = rows.withColumn("_previous", F.lag(self.value).over(slices.window))
         rises = F.col(self.value) > F.col("_previous")
         falls = F.col(self.value) < F.col("_previous")
-        fall_count = row_count(falls)
-        rows = rows.where(f"NOT {IS_CONTEXT}").withColumns(
+        pieces = rows.where(f"NOT {IS_CONTEXT}").withColumns(
             {
                 _RISE_TIME: F.when(rises, F.col(self.time)).otherwise(F.col(_RISE_TIME)),
                 RISE_ORDER: F.when(rises, F.col(self.order)).otherwise(F.col(RISE_ORDER)),
                 _FALL_TIME: F.when(falls, F.col(self.time)),
-                _RUN: fall_count.value,
             }
         )
-        # Counting only the falls before a row groups each fall with the run that it ends.
-        rows = slices.running(rows, {_RUN: fall_count}, inclusive=False).fillna(0, [_RUN])
-        first_rise = f"min_by({RISE_ORDER}, _place) FILTER (WHERE {RISE_ORDER} IS NOT NULL)"
-        return rows.groupBy(*self.keys, _RUN).agg(
-            F.min(_RISE_TIME).alias(_RISE_TIME),
-            F.expr(first_rise).alias(RISE_ORDER),
-            F.max(_FALL_TIME).alias(_FALL_TIME),
-            *(F.max_by(name, "_place").alias(name) for name in last),
-        )
+        runs = self._join_up_to_each_fall(pieces)
+        if not slices.cuts:
+            return runs
+        # Only the first and the unfinished run of a slice can go on in another. They are taken out
+        # of their slices and joined once more.
+        inner_slice = F.expr(f"if({_RUN} > 0 AND {_FALL_TIME} IS NOT NULL, {SLICE}, NULL)")
+        return self._join_up_to_each_fall(runs.withColumn(SLICE, inner_slice))
 
     def alerts(self, runs: DataFrame, intervals_ms: Sequence[int]) -> DataFrame:
         """For each interval, the runs that had not ended that long after their rise."""
@@ -92,5 +81,18 @@ class Rises:
             F.expr(f"if({_FALL_TIME} IS NULL, {name}, NULL) AS {name}")
             for name in (_RISE_TIME, RISE_ORDER)
         )
-        last_runs = latest_rows(runs, self.keys, [_RUN])
+        last_runs = latest_rows(runs, self.keys, [self.time, self.order])
         return last_runs.select(*self.keys, self.time, self.order, self.value, *still_open)
+
+    def _join_up_to_each_fall(self, pieces: DataFrame) -> DataFrame:
+        """Within a slice, join consecutive pieces of runs; a single row is the smallest piece."""
+        in_order = Window.partitionBy(*self.keys, SLICE).orderBy(self.time, self.order)
+        falls_before = F.count(_FALL_TIME).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        numbered = pieces.withColumns({_RUN: falls_before, "_place": F.row_number().over(in_order)})
+        first_rise = f"min_by({RISE_ORDER}, _place) FILTER (WHERE {RISE_ORDER} IS NOT NULL)"
+        return numbered.groupBy(*self.keys, SLICE, _RUN).agg(
+            F.min(_RISE_TIME).alias(_RISE_TIME),
+            F.expr(first_rise).alias(RISE_ORDER),
+            F.max(_FALL_TIME).alias(_FALL_TIME),
+            *(F.max_by(name, "_place").alias(name) for name in (self.time, self.order, self.value)),
+        )
