@@ -70,6 +70,11 @@ def test_no_slice_is_large_when_a_third_of_the_rows_share_key_and_time(spark):
     assert sliced.where(f"key != -1 AND {SLICE} >= 0").isEmpty()
 
 
+def test_an_order_that_cannot_be_cut_is_refused_even_for_a_small_table(spark):
+    with pytest.raises(TypeError, match="order column key"):
+        Slices.of(series(spark, (0, 1.0)), [], ["key"])
+
+
 @pytest.mark.parametrize("first_seq", [-300, 2**62 - 300])
 @pytest.mark.parametrize("size", [1, 3, 70])
 def test_frames_reach_back_over_any_number_of_slices(spark, first_seq, size):

@@ -15,7 +15,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, IntegralType
 
 from weirline.operators.measures import Measures, merges
 from weirline.operators.ranges import MAX_CUTS, with_tuple_range_number
@@ -58,6 +58,9 @@ class Slices:
         The cuts come from a sample whose size does not depend on the table's. It decides how the
         work is divided, never a result.
         """
+        for name in order:
+            if not isinstance(rows.schema[name].dataType, IntegralType | DoubleType):
+                raise TypeError(f"the order column {name} must be an integer or a double")
         total = rows.count()
         slices = _slice_count(rows.sparkSession, total)
         if slices < 2:
@@ -67,6 +70,7 @@ class Slices:
         number = F.row_number().over(Window.partitionBy(_KEY_HASH).orderBy(*order))
         slice_ends = (
             sample.select(_key_hash(keys), *order)
+            .dropna()
             .withColumn("_number", number)
             .where(f"_number % {per_slice} = 0")
         )

@@ -153,7 +153,8 @@ def upsert_search_index(
         sink.write(_documents(touched, index, key, TEMPERATURES.names), batch_id)
 
     consume_readings(job, job.stream(source, SENSOR_MESSAGES), upsert, is_kept)
-    return sink.read().select(F.from_json("document", TEMPERATURES).alias("it")).select("it.*")
+    stored = sink.read().withColumn("content", F.from_json("document", TEMPERATURES))
+    return stored.select("content.*")
 
 
 def upsert_hash_store(

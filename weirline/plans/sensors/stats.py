@@ -5,7 +5,7 @@ Jobs with the switch ``sql`` state the same computation both in SQL and with Dat
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.functions.times import SECOND, floor_to
@@ -107,7 +107,8 @@ def group_stats_changelog(
     changes = AppendTable(job.folder / "changes", STATS_CHANGES)
 
     def results(rows: DataFrame | None) -> DataFrame | None:
-        return None if rows is None else rows.select(*SENSOR, *_count_and_mean())
+        avg_temp = mean("temperature").alias("avg_temp")
+        return None if rows is None else rows.select(*SENSOR, COUNT, avg_temp)
 
     def publish(readings: DataFrame, batch_id: int) -> None:
         parts.write(readings.select(*SENSOR, *contributions(measures)), batch_id)
@@ -138,7 +139,9 @@ def export_stats_single_file(
     """
     file = job_folder(spark, output, "export_stats_single_file") / "sensor_stats.csv"
     write_single_csv(sensor_stats(stored_readings(spark, source, "id")), file)
-    written = read_csv(spark, file.path, record(**_STATS | {"avg_temp": STRING}), line_breaks=True)
+    # A missing mean is written as empty text, which Spark's CSV reader refuses for a number.
+    as_written = record(id=STRING, cnt=BIGINT, avg_temp=STRING)
+    written = read_csv(spark, file.path, as_written, line_breaks=True)
     return written.withColumn("avg_temp", F.col("avg_temp").try_cast(DOUBLE))
 
 
@@ -204,10 +207,6 @@ def moving_stats_stream(
     return stats.read()
 
 
-def _count_and_mean() -> list[Column]:
-    return [F.col(COUNT), mean("temperature").alias("avg_temp")]
-
-
 def _by_second(readings: DataFrame) -> DataFrame:
     return readings.select(SEQ, "id", floor_to(time_ms(), SECOND).alias("second_ms"), "temperature")
 

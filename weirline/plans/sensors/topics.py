@@ -120,11 +120,12 @@ def validate_json_strict(
     Writes every message's verdict to ``verdicts``, and the rejected messages with their payload
     and verdict to ``quarantine``.
     """
-    judged = with_verdict(load(spark, source, SENSOR_MESSAGES).distinct(), SENSOR_READING)
+    judged = with_verdict(load(spark, source, SENSOR_MESSAGES), SENSOR_READING)
     is_rejected = F.col(VERDICT) != "ok"
+    narrow = judged.withColumn("payload", F.when(is_rejected, F.col("payload")))
     folder = job_folder(spark, output, "validate_json_strict")
-    with cached(judged.withColumn("payload", F.when(is_rejected, F.col("payload")))) as judged:
-        verdicts, quarantine = judged.select(*POSITION, VERDICT), judged.where(is_rejected)
+    with cached(narrow.distinct()) as messages:
+        verdicts, quarantine = messages.select(*POSITION, VERDICT), messages.where(is_rejected)
         return save_all(folder, verdicts=verdicts, quarantine=quarantine)["verdicts"]
 
 

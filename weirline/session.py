@@ -53,7 +53,7 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Share one computation of ``rows`` among the actions of the block.
+    """Compute ``rows`` once, right away, so that even concurrent actions in the block share them.
 
     The lineage is kept, so partitions lost with an executor are computed again.
     """
@@ -65,6 +65,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     with default_settings(rows.sparkSession, may_coalesce):
         rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()
