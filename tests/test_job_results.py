@@ -15,10 +15,10 @@ JOBS = [name for name in plans.__all__ if has_expected_sql(name)]
 
 @pytest.fixture(scope="module")
 def results(request, spark):
-    """The selected cases, running ahead of their tests. Small jobs mostly wait, so they overlap."""
+    """The selected cases, running side by side in one session ahead of their tests."""
 
     def run(job, source):
-        return getattr(plans, job)(spark.newSession(), source).toArrow()
+        return getattr(plans, job)(spark, source).toArrow()
 
     tests = [item for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(8)

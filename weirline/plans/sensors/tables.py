@@ -12,7 +12,7 @@ from weirline.plans.sensors.readings import READINGS, stored_readings
 from weirline.schemas import DOUBLE, SENSOR_LINES, SENSOR_READING, SENSOR_READINGS, STRING, record
 from weirline.session import together
 from weirline.sinks.tables import AppendTable
-from weirline.sources.catalog import create_table, create_table_like, declare_view, unused_name
+from weirline.sources.catalog import create_table, create_table_like, declare_and_query, unused_name
 from weirline.sources.parsing import REJECTED_LINES, accepted, parse_delimited, rejected
 from weirline.sources.tables import InputFormat, Source, load
 from weirline.sources.text import KEEP_EMPTY_STRINGS
@@ -21,6 +21,7 @@ from weirline.streaming.job import WHOLE_TABLE, RunOptions, StreamJob
 
 TEMPERATURES = record(id=STRING, temperature=DOUBLE)
 
+ALL_ROWS_QUERY = "SELECT * FROM IDENTIFIER(:table)"
 ONE_SENSOR_QUERY = "SELECT seq, id, ts, temperature FROM sensor WHERE id = :sensor_id"
 
 
@@ -35,10 +36,11 @@ def insert_into(
 ) -> DataFrame:
     """Create a table with the readings' schema in ``<output>/table``, and copy all rows into it."""
     target_table = target_table or unused_name("sensor_copy")
-    declare_view(source_table, load(spark, source, SENSOR_READINGS, input_format))
+    readings = load(spark, source, SENSOR_READINGS, input_format)
+    all_rows = declare_and_query(source_table, readings, ALL_ROWS_QUERY, table=source_table)
     folder = job_folder(spark, output, "insert_into") / "table"
     create_table_like(target_table, source_table, folder)
-    spark.table(source_table).write.insertInto(target_table)
+    all_rows.write.insertInto(target_table)
     return spark.table(target_table)
 
 
@@ -81,8 +83,8 @@ def sql_on_view(
     """
     job = StreamJob(spark, "sql_on_view", output, options)
     readings = job.stream(source, SENSOR_READINGS).withColumn("event_time", event_time("ts"))
-    declare_view("sensor", readings.withWatermark("event_time", f"{delay_ms} milliseconds"))
-    return job.append(spark.sql(query, {"sensor_id": sensor_id}), "result")
+    readings = readings.withWatermark("event_time", f"{delay_ms} milliseconds")
+    return job.append(declare_and_query("sensor", readings, query, sensor_id=sensor_id), "result")
 
 
 def stream_sensor_lines(

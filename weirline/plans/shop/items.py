@@ -20,7 +20,7 @@ from weirline.operators.windows import (
 from weirline.plans.shop.events import is_view, parsed_lines, time_ms
 from weirline.schemas import SHOP_EVENT, USER_BEHAVIOR, Table
 from weirline.sinks.files import save, save_all, write_text_blocks
-from weirline.sources.catalog import declare_view
+from weirline.sources.catalog import declare_and_query
 from weirline.sources.parsing import accepted, rejected
 from weirline.sources.tables import InputFormat, Source, load
 from weirline.storage import job_folder
@@ -111,8 +111,8 @@ def hot_items_sql(
     The table has the computed column ``event_time`` and stays available for further queries.
     """
     events = load(spark, source, Table(USER_BEHAVIOR.name, SHOP_EVENT), input_format)
-    declare_view(table, events, {"event_time": event_time("ts", SECOND)})
-    return spark.sql(HOT_ITEMS_QUERY, {"table": table, "ranks": ranks})
+    events = events.withColumn("event_time", event_time("ts", SECOND))
+    return declare_and_query(table, events, HOT_ITEMS_QUERY, table=table, ranks=ranks)
 
 
 def hot_items_report(

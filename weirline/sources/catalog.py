@@ -5,20 +5,27 @@ Tables are always created over a folder of their own, so dropping one never dele
 
 from __future__ import annotations
 
+import threading
 import uuid
-from collections.abc import Mapping
-from typing import Literal
+from typing import Any, Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from weirline.sources.text import CSV_OPTIONS
 from weirline.storage import Folder
 
+_NAMING = threading.Lock()
 
-def declare_view(name: str, rows: DataFrame, computed: Mapping[str, Column] | None = None) -> None:
-    """Give a table or stream a name for the rest of the session, with any computed columns."""
-    (rows.withColumns(dict(computed)) if computed else rows).createOrReplaceTempView(name)
+
+def declare_and_query(name: str, rows: DataFrame, query: str, **parameters: Any) -> DataFrame:
+    """Give a table or stream a name for the rest of the session, and state a SQL query over it.
+
+    The query is bound to these rows, even if another thread gives the name to others.
+    """
+    with _NAMING:
+        rows.createOrReplaceTempView(name)
+        return rows.sparkSession.sql(query, parameters)
 
 
 def create_table(
