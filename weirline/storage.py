@@ -110,6 +110,10 @@ class OwnFolder(Folder):
         """Delete the folder with everything in it."""
         self._file_system.delete(self._hadoop_path, True)
 
+    def remove_at_exit(self) -> None:
+        """Delete the folder, which must exist by now, when the application ends."""
+        self._file_system.deleteOnExit(self._hadoop_path)
+
 
 def run_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new, uniquely named place in the folder that the whole cluster shares."""
