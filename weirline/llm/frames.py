@@ -74,6 +74,14 @@ def with_text(requests: DataFrame, docs: DataFrame) -> DataFrame:
     return requests.join(docs.select(document_key(), "text"), KEY).dropDuplicates([KEY])
 
 
+def rows_of_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each document key in ``chosen``."""
+    key = _unused_name()
+    keys = chosen.select(F.col(KEY).alias(key))
+    rows = docs.withColumn(key, document_key()).join(keys, key, "left_semi")
+    return rows.dropDuplicates([key]).drop(key)
+
+
 def record(fields: Mapping[str, Column]) -> Column:
     """A struct with the given fields."""
     return F.struct(*(value.alias(name) for name, value in fields.items()))

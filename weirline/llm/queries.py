@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from weirline.llm.decontamination import mark_leaks
 from weirline.llm.line_dedup import remove_repeated_chunks
 from weirline.llm.mixing import cyclic_weights, plan_mix
+from weirline.llm.near_dedup import group_near_duplicates
+from weirline.llm.quality_classifier import fit_quality
 from weirline.llm.quality_rules import RULES, clean_lines, with_text_statistics
 from weirline.llm.secret_scan import BASE_RULES, find_secrets
 from weirline.llm.substring_dedup import remove_repeated_passages
+from weirline.llm.toxicity import fit_severity_from_flags
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
+FOLDS = 4
+HELD_OUT_FOLD = 2
+MIN_QUALITY_SCORE = 0.7
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 
 
@@ -41,6 +47,15 @@ def quality_rule_report(spark: SparkSession, data_set: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_set: str) -> DataFrame:
+    """Score every text's quality, with a model that has not seen the labels of one fold of ids."""
+    docs = _texts(spark, data_set)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
+    model = fit_quality(docs, read_table(spark, data_set, "labels").where(~held_out))
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def deduplicated_lines(spark: SparkSession, data_set: str) -> DataFrame:
     """Every text without the chunks of lines that occurred before, and how much it lost."""
     return remove_repeated_chunks(_texts(spark, data_set))
@@ -58,6 +73,12 @@ def repeated_passage_report(spark: SparkSession, data_set: str) -> DataFrame:
     )
 
 
+def near_duplicate_report(spark: SparkSession, data_set: str) -> DataFrame:
+    """Name every document's group of near copies, and say whether it is the one that stays."""
+    groups = group_near_duplicates(_texts(spark, data_set))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def leak_report(spark: SparkSession, data_set: str) -> DataFrame:
     """Say which documents hold benchmark items, and which item matches best."""
     marked = mark_leaks(_texts(spark, data_set), read_table(spark, data_set, "benchmark"))
@@ -97,5 +118,12 @@ def mix_report(spark: SparkSession, data_set: str) -> DataFrame:
     return plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).usage()
 
 
+def toxicity_report(spark: SparkSession, data_set: str) -> DataFrame:
+    """Give every text's expected severity, and say whether it is rejected as toxic."""
+    docs = _texts(spark, data_set)
+    model = fit_severity_from_flags(docs, read_table(spark, data_set, "labels"))
+    return model.score(docs).withColumn("kept", ~F.col("toxic")).drop("text")
+
+
 def _texts(spark: SparkSession, data_set: str) -> DataFrame:
     return read_table(spark, data_set, "documents").select("doc_id", "text")

@@ -134,6 +134,11 @@ def ragged(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return run, np.arange(len(run)) - offsets(counts)[run]
 
 
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    """The logistic function, without overflow."""
+    return 0.5 + 0.5 * np.tanh(values / 2)
+
+
 def lists(owner: np.ndarray, values: pa.Array | np.ndarray, rows: int) -> pa.Array:
     """One list per row, from values that are ordered by the row that owns them."""
     bounds = np.searchsorted(owner, np.arange(rows + 1)).astype(np.int32)
