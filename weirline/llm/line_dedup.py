@@ -46,7 +46,7 @@ class LineChunks:
 
     def of(self, text: Column) -> Column:
         """The chunks, which joined by line feeds are the text again; null for null."""
-        return let(F.split(text, _LINE_BREAK), self._chunks)
+        return F.when(text.isNotNull(), let(F.split(text, _LINE_BREAK), self._chunks))
 
     def _chunks(self, lines: Column) -> Column:
         def chunk(start: Column, end: Column) -> Column:
