@@ -3,25 +3,44 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import pairwise
+from dataclasses import dataclass
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from weirline.operators.windows import WINDOW_END, with_window_end
 
-# The most rows that are handed to one call of a window function.
-MAX_WINDOW_ROWS = 1_000_000
+_RESULTS_PER_BATCH = 10_000
 
 Resource = TypeVar("Resource")
-WindowFunction = Callable[[tuple, tuple[int, int], Mapping[str, np.ndarray]], Sequence[Any]]
+
+
+@dataclass(frozen=True)
+class WindowRows:
+    """All rows of one window, sorted by their columns with nulls last.
+
+    Attributes:
+        count: The number of rows.
+        known: Per column, the number of values that are not null.
+        chunks: The rows, a batch at a time, as a NumPy array per column; as in pandas, a null
+            number is NaN. They can be read once, and need not be read to the end.
+    """
+
+    count: int
+    known: Mapping[str, int]
+    chunks: Iterator[Mapping[str, np.ndarray]]
+
+
+WindowFunction = Callable[[tuple, tuple[int, int], WindowRows], Sequence[Any]]
 
 
 def map_in_tasks(
@@ -57,86 +76,56 @@ def apply_to_windows(
     columns: Sequence[str],
     function: WindowFunction,
     results: StructType,
-    distributed: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None,
-    max_rows: int = MAX_WINDOW_ROWS,
 ) -> DataFrame:
     """Call ``function(key, (start_ms, end_ms), rows)`` for each key and tumbling window.
 
-    ``rows`` maps each of the ``columns`` to a NumPy array, in no particular row order; as in
-    pandas, a null number is NaN. The function returns one value per field of ``results``.
-
-    A window of more than ``max_rows`` rows is never brought to one task. Such windows go to
-    ``distributed(rows, group_columns)``, the same computation written with DataFrames; without
-    it they are an error.
+    The function returns one value per field of ``results``. A window of any size fits: Spark counts
+    and sorts it, on disk if need be, and Python holds one batch of it at a time. One call does read
+    a whole window, so prefer :func:`~weirline.operators.windows.window_measures` for whatever can
+    be merged from parts.
     """
     group = [*keys, WINDOW_END]
-    rows = with_window_end(rows, time_ms, size_ms).select(*group, *columns)
-    oversized = rows.groupBy(*group).count().where(f"count > {max_rows}")
-    if rows.count() <= max_rows or oversized.isEmpty():
-        return _call_per_window(rows, keys, size_ms, function, results)
-    if distributed is None:
-        raise ValueError(f"a window has more than {max_rows} rows and needs a distributed form")
-    oversized = oversized.select(F.struct(*group).alias("_group"))
-    is_listed = F.struct(*group) == F.col("_group")
-    small, large = (rows.join(oversized, is_listed, how) for how in ("anti", "semi"))
-    called = _call_per_window(small, keys, size_ms, function, results)
-    return called.unionByName(distributed(large, group))
-
-
-def _call_per_window(
-    rows: DataFrame,
-    keys: Sequence[str],
-    size_ms: int,
-    function: WindowFunction,
-    results: StructType,
-) -> DataFrame:
-    """Like ``applyInArrow``, but many small windows share one batch on their way to Python."""
-    group = [*keys, WINDOW_END]
-    columns = [name for name in rows.columns if name not in group]
+    rows = with_window_end(rows, time_ms, size_ms)
     schema = StructType([*(rows.schema[name] for name in group), *results])
     arrow_schema = to_arrow_schema(schema)
 
+    def outputs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        pieces = (piece for batch in batches for piece in _pieces(batch, group, columns))
+        for (*key, end, counts), window in groupby(pieces, itemgetter(0)):
+            known = dict(zip(columns, counts[1:], strict=True))
+            members = WindowRows(counts[0], known, map(itemgetter(1), window))
+            yield *key, end, *function(tuple(key), (end - size_ms, end), members)
+
     def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches, group):
-            starts = _group_starts(table, group)
-            heads = table.select(group).take(starts)
-            arrays = {name: table[name].to_numpy() for name in columns}
-            labels = zip(*heads.to_pydict().values(), strict=True)
-            bounds = pairwise([*starts.tolist(), len(table)])
-            outputs = [
-                function(
-                    tuple(key),
-                    (end - size_ms, end),
-                    {name: array[first:last] for name, array in arrays.items()},
-                )
-                for (*key, end), (first, last) in zip(labels, bounds, strict=True)
-            ]
-            values = [*heads.columns, *map(list, zip(*outputs, strict=True))]
-            yield from pa.table(values, schema=arrow_schema).to_batches()
-
-    return rows.repartition(*group).sortWithinPartitions(*group).mapInArrow(run_task, schema)
-
-
-def _whole_groups(batches: Iterator[pa.RecordBatch], group: Sequence[str]) -> Iterator[pa.Table]:
-    """Regroup sorted batches so that no group is split between two of them."""
-    held = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = table if held is None else pa.concat_tables([held, table])
-        last_start = _group_starts(table, group)[-1]
-        if last_start:
-            yield table.slice(0, last_start)
-        held = table.slice(last_start)
-    if held is not None:
-        yield held
-
-
-def _group_starts(table: pa.Table, group: Sequence[str]) -> np.ndarray:
-    """The index of each group's first row in a sorted table. Nulls are equal to each other."""
-    starts = np.zeros(len(table), dtype=bool)
-    starts[0] = True
+        pending = outputs(batches)
+        while some := list(islice(pending, _RESULTS_PER_BATCH)):
+            yield pa.record_batch([*map(list, zip(*some, strict=True))], schema=arrow_schema)
+
+    # Ordering the frame makes the one sort serve both the counts and the function.
+    whole = (
+        Window.partitionBy(*group)
+        .orderBy(*(F.asc_nulls_last(name) for name in columns))
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    counts = F.array(*(F.count(name).over(whole) for name in ("*", *columns))).alias("_counts")
+    return rows.select(*group, counts, *columns).mapInArrow(run_task, schema)
+
+
+def group_starts(batch: pa.RecordBatch, group: Sequence[str]) -> np.ndarray:
+    """The index of each group's first row in a sorted batch. Nulls are equal to each other."""
+    starts = np.zeros(len(batch), dtype=bool)
+    starts[:1] = True
     for name in group:
-        this, previous = table[name][1:], table[name][:-1]
+        this, previous = batch[name][1:], batch[name][:-1]
         one_is_null = pc.xor(this.is_null(), previous.is_null())
-        starts[1:] |= pc.coalesce(pc.not_equal(this, previous), one_is_null).to_numpy()
+        starts[1:] |= np.asarray(pc.coalesce(pc.not_equal(this, previous), one_is_null))
     return np.flatnonzero(starts)
+
+
+def _pieces(batch: pa.RecordBatch, group: Sequence[str], columns: Sequence[str]) -> Iterator[tuple]:
+    """For each window that has rows in a sorted batch, its label with its counts, and those rows."""
+    starts = group_starts(batch, group)
+    labels = zip(*batch.select([*group, "_counts"]).take(starts).to_pydict().values(), strict=True)
+    arrays = {name: np.asarray(batch[name]) for name in columns}
+    for label, (first, last) in zip(labels, pairwise([*starts.tolist(), len(batch)]), strict=True):
+        yield label, {name: array[first:last] for name, array in arrays.items()}

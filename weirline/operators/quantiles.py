@@ -28,10 +28,11 @@ def counts_and_medians(rows: DataFrame, by: Sequence[str], value: str, name: str
         .transform(Scan(by, [value], {"_rank": sum_of(F.col("_copies"))}))
         .select(group, value, "_copies", "_rank")
     )
+    low, high = F.min(value), F.max(value)
     medians = (
         ranked.join(sizes.select("_group", "_values"), "_group")
         .where("2 * (_rank - _copies) <= _values AND _values <= 2 * _rank")
         .groupBy("_group")
-        .agg(F.avg(value).alias(name))
+        .agg(F.when(low == high, low).otherwise(low / 2 + high / 2).alias(name))
     )
     return sizes.join(medians, "_group", "left").select(*by, COUNT, name)

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from weirline.functions.times import MINUTE, SECOND
-from weirline.operators.callbacks import MAX_WINDOW_ROWS, apply_to_windows
+from weirline.functions.times import HOUR, MINUTE, SECOND
+from weirline.operators.callbacks import WindowFunction, WindowRows, apply_to_windows
 from weirline.operators.lateness import Lateness
 from weirline.operators.measures import Measures, mean, mean_parts, row_count
 from weirline.operators.quantiles import counts_and_medians
@@ -38,6 +36,7 @@ from weirline.streaming.job import WHOLE_TABLE, RunOptions, StreamJob
 from weirline.streaming.windows import WindowQuery, WindowStream
 
 WINDOW_STATS = record(id=STRING, window_end_ms=BIGINT, cnt=BIGINT, avg_temp=DOUBLE)
+SIZE_AND_MEDIAN = record(cnt=BIGINT, median_temp=DOUBLE)
 
 
 def count_and_mean_parts() -> Measures:
@@ -116,42 +115,39 @@ def processing_time_sliding(spark: SparkSession, source: Source) -> DataFrame:
     return window_counts(stored_readings(spark, source, "id"), SENSOR, arrival_ms(), LAST_HOUR)
 
 
+def size_and_median(key: tuple, window: tuple[int, int], rows: WindowRows) -> tuple:
+    """A window's number of readings, and the exact median of its temperatures if it has any."""
+    known = rows.known["temperature"]
+    places, middle, passed = {(known - 1) // 2, known // 2}, [], 0
+    for chunk in rows.chunks if known else ():
+        values = chunk["temperature"]
+        middle += [values[place - passed] for place in places if 0 <= place - passed < len(values)]
+        passed += len(values)
+    return rows.count, sum(value / len(middle) for value in middle) if middle else None
+
+
 def window_apply(
     spark: SparkSession,
     source: Source,
     *,
     size_ms: int = 10 * SECOND,
-    max_rows: int = MAX_WINDOW_ROWS,
+    function: WindowFunction = size_and_median,
+    columns: tuple[str, ...] = ("temperature",),
+    results: StructType = SIZE_AND_MEDIAN,
 ) -> DataFrame:
-    """Give the size and exact median temperature of each sensor's windows of arrival time.
+    """Run a function over all readings of each sensor's windows of arrival time.
 
-    A median needs all rows of a window, so it is a function over them; give
-    :func:`~weirline.operators.callbacks.apply_to_windows` any other. Windows of more than
-    ``max_rows`` readings get the same result from a distributed ranking.
+    It gets the ``columns`` of a window of any size and returns the fields of ``results``. By default
+    these are the window's size and exact median temperature.
     """
-    return apply_to_windows(
-        stored_readings(spark, source, "id"),
-        SENSOR,
-        arrival_ms(),
-        size_ms,
-        columns=["temperature"],
-        function=_size_and_median,
-        results=record(cnt=BIGINT, median_temp=DOUBLE),
-        distributed=_sizes_and_medians,
-        max_rows=max_rows,
-    )
-
+    readings = stored_readings(spark, source, "id")
+    return apply_to_windows(readings, SENSOR, arrival_ms(), size_ms, columns, function, results)
 
-def _size_and_median(
-    key: tuple, window: tuple[int, int], rows: Mapping[str, np.ndarray]
-) -> tuple[int, float | None]:
-    temperatures = rows["temperature"]
-    known = temperatures[~np.isnan(temperatures)]
-    if not len(known):
-        return len(temperatures), None
-    known.sort()
-    return len(temperatures), (known[(len(known) - 1) // 2] + known[len(known) // 2]) / 2
 
+def window_medians(spark: SparkSession, source: Source, *, size_ms: int = HOUR) -> DataFrame:
+    """Give the size and exact median temperature of each sensor's long windows of arrival time.
 
-def _sizes_and_medians(rows: DataFrame, windows: Sequence[str]) -> DataFrame:
-    return counts_and_medians(rows, windows, "temperature", "median_temp")
+    Unlike :func:`window_apply`, this ranks even a single window with many tasks.
+    """
+    readings = with_window_end(stored_readings(spark, source, "id"), arrival_ms(), size_ms)
+    return counts_and_medians(readings, [*SENSOR, WINDOW_END], "temperature", "median_temp")
