@@ -5,10 +5,21 @@ from __future__ import annotations
 import json
 import math
 from datetime import UTC, datetime
+from functools import partial
 from random import Random
 
-from tests.support import assert_same
-from weirline.schemas import BIGINT, SENSOR_LINES, SENSOR_READING, STRING, record
+from tests.support import assert_same, write_table
+from weirline import plans
+from weirline.schemas import (
+    BEHAVIOR_LINES,
+    BIGINT,
+    SENSOR_LINES,
+    SENSOR_MESSAGES,
+    SENSOR_READING,
+    STRING,
+    record,
+)
+from weirline.session import together
 from weirline.sources.literals import from_records
 from weirline.sources.messages import decode, with_verdict
 from weirline.sources.parsing import accepted, parse_access_log, parse_delimited, rejected
@@ -102,6 +113,7 @@ def test_json_payloads(spark):
     originals = [
         '{"id":"a","ts":12,"temperature":-3.5}',
         ' {"ts": null, "id": "\\u00e9\\n", "x": [1,{"y":true}], "temperature": 1e2} ',
+        '{"id":{"a":1,"a":[{}]},"id":"b","ts":1}',
         '{"id":"a","id":"b","ts":922337203685477580}',
     ]
     payloads = corrupted(originals, [*'{}[]",:\\ \t\n019-+.eE/\0\f', "", "null", "true", '"ts":'])
@@ -110,3 +122,40 @@ def test_json_payloads(spark):
     assert_same(readings, readable(json_reading, payloads))
     verdicts = [(number, payload, json_verdict(payload)) for number, payload in payloads]
     assert_same(with_verdict(messages, SENSOR_READING), verdicts)
+
+
+def test_valid_json_is_taken_however_large_or_nested(spark, tmp_path):
+    ignored = [
+        '"id":{"a":1,"a":2}',
+        f'"x":{"7" * 5000}',
+        f'"x":{"[" * 50_000}{"]" * 50_000}',
+        f'"{"n" * 60_000}":1',
+    ]
+    valid = [f'{{{member},"id":"1009","temperature":40}}' for member in ignored]
+    valid.append(f'{{"id":"1009","temperature":40.{"0" * 1200}}}')
+    invalid = ['{"id":{"a":1,"a":2}}', '{"ts":{"a":1,"a":2},"x":1}', f'{{"ts":{"7" * 1200}}}']
+    invalid.append(f'{{"x":{"[" * 1100}}}')
+    now = datetime.now(UTC)
+    write_table(tmp_path, SENSOR_MESSAGES, [(n, 0, now, text) for n, text in enumerate(valid + invalid)])
+    jobs = (
+        plans.validate_json_strict,
+        plans.ingest_sensor_topic,
+        plans.relay_topic_json,
+        plans.sensor_alert_feed,
+        plans.upsert_search_index,
+    )
+    runs = (partial(job, spark, str(tmp_path)) for job in jobs)
+    verdicts, ingested, relayed, alerts, indexed = together(spark, *runs)
+    wanted = ["ok", *["unknown_member"] * 3, "ok", "wrong_type", "unknown_member", "wrong_type"]
+    assert_same(verdicts.drop("partition_no"), enumerate([*wanted, "malformed"]))
+    for result in (ingested.where("is_valid"), relayed, alerts):
+        readings = result.select("msg_offset", "id", "temperature")
+        assert_same(readings, [(offset, "1009", 40.0) for offset in range(len(valid))])
+    assert_same(indexed, [("1009", 40.0)])
+
+
+def test_a_line_whose_time_lies_in_no_window_is_quarantined(spark, output):
+    rows = [(1, "1,1,1,pv,1709251200000"), (2, "1,1,1,pv,+000000000000001")]
+    counts = plans.page_views(spark, from_records(spark, rows, BEHAVIOR_LINES.schema), output)
+    assert_same(counts, [("pv", 3_600_000, 1)])
+    assert_same(spark.read.parquet(f"{output}/quarantine"), rows[:1])

@@ -19,13 +19,13 @@ BEFORE_ALL_MS = -(2**62)
 AFTER_ALL_MS = 2**62
 
 
-def epoch_ms(column: str, unit_ms: int = MILLISECOND) -> Column:
+def epoch_ms(column: Column | str, unit_ms: int = MILLISECOND) -> Column:
     """A count of ``unit_ms`` since the epoch, as milliseconds.
 
     A value outside the years 1 to 9999 is no time at all and gives null, so that one corrupt
     row can neither overflow window arithmetic nor close every window.
     """
-    value = F.col(column)
+    value = F.col(column) if isinstance(column, str) else column
     return F.when(value.between(_EARLIEST_MS // unit_ms, _LATEST_MS // unit_ms), value * unit_ms)
 
 

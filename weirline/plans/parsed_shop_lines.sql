@@ -9,4 +9,5 @@ typed AS (
       AND regexp_full_match(f[3], '[+-]?[0-9]+') AND regexp_full_match(f[5], '[+-]?[0-9]+')
 )
 SELECT * FROM typed
-WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND category_id IS NOT NULL AND ts IS NOT NULL
+WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND category_id IS NOT NULL
+  AND ts BETWEEN -62135596800 AND 253402300799

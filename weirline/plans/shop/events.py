@@ -15,8 +15,12 @@ PAGE_VIEW = "pv"
 
 
 def parsed_lines(spark: SparkSession, source: Source, input_format: InputFormat) -> DataFrame:
-    """Raw lines ``user_id,item_id,category_id,behavior,ts``, parsed and marked valid or not."""
-    return parse_delimited(load(spark, source, BEHAVIOR_LINES, input_format), SHOP_EVENT)
+    """Raw lines ``user_id,item_id,category_id,behavior,ts``, parsed and marked valid or not.
+
+    A line whose ``ts`` lies in no window, such as one in milliseconds, is not valid.
+    """
+    lines = load(spark, source, BEHAVIOR_LINES, input_format)
+    return parse_delimited(lines, SHOP_EVENT, seconds="ts")
 
 
 def time_ms() -> Column:

@@ -5,20 +5,25 @@ and turns any value into a string. Here a payload must be exactly one standard J
 declared member must be null, absent or of its type. Of repeated members the last counts.
 
 Nearly all payloads are *plain*: nothing but declared members with ordinary values. One pattern
-proves those valid, and only the others get the slower, exact inspection.
+proves those valid, and only the others get the slower, exact inspection. The few of those that are
+large or nested are first shrunk in Python, because the reader has limits that JSON does not.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from weirline.operators.columns import with_computed
 from weirline.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, TIMESTAMP, record
+from weirline.sources.large_json import SAFE_LENGTH, shrunk
 from weirline.sources.parsing import IS_VALID
 
 POSITION = ("partition_no", "msg_offset")
@@ -28,6 +33,7 @@ VERDICT = "verdict"
 _IS_PLAIN = "_is_plain"
 _IS_OBJECT = "_is_object"
 _IS_TYPED = "_is_typed"
+_UNUSUAL = "_unusual"
 _SPACE = r"[ \t\r\n]*+"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -76,7 +82,7 @@ def with_verdict(messages: DataFrame, schema: StructType) -> DataFrame:
         CASE
             WHEN {_IS_PLAIN} THEN 'ok'
             WHEN NOT {_IS_OBJECT} THEN 'malformed'
-            WHEN size(array_except(json_object_keys(payload), array({declared}))) > 0
+            WHEN size(array_except(json_object_keys({_UNUSUAL}), array({declared}))) > 0
                 THEN 'unknown_member'
             WHEN NOT {_IS_TYPED} THEN 'wrong_type'
             ELSE 'ok'
@@ -88,11 +94,14 @@ def with_verdict(messages: DataFrame, schema: StructType) -> DataFrame:
 def _inspect(messages: DataFrame, schema: StructType) -> DataFrame:
     """Parse each payload once, and add its members and what is wrong with it."""
     payload, is_plain = F.col("payload"), F.col(_IS_PLAIN)
-    rows = messages.withColumn(_IS_PLAIN, payload.rlike(_plain_pattern(schema)).eqNullSafe(True))
-    has_braces = payload.rlike(rf"(?s)\A{_SPACE}\{{.*\}}{_SPACE}\z")
+    plain = payload.rlike(_plain_pattern(schema)).eqNullSafe(True)
+    unusual = F.when(~is_plain & payload.rlike(rf"(?s)\A{_SPACE}\{{.*\}}{_SPACE}\z"), payload)
+    is_large = (F.length(unusual) > SAFE_LENGTH) | unusual.rlike(r"\{[^{]*+\{")
+    readable = F.coalesce(_shrinker(schema)(F.when(is_large, payload)), F.when(~is_large, payload))
+    rows = with_computed(with_computed(messages, {_IS_PLAIN: plain}), {_UNUSUAL: readable})
     parsed = {
         "_plain": F.from_json(F.when(is_plain, payload), schema),
-        "_sealed": F.when(~is_plain & has_braces, _parse_sealed(schema)),
+        "_sealed": F.when(F.col(_UNUSUAL).isNotNull(), _parse_sealed(schema)),
     }
     document = "get(_sealed.items, 1)"
     is_object = f"""
@@ -111,6 +120,14 @@ def _inspect(messages: DataFrame, schema: StructType) -> DataFrame:
     return with_computed(rows, {_IS_TYPED: F.expr(is_typed)})
 
 
+def _shrinker(schema: StructType) -> Callable[[Column], Column]:
+    def shrink(payloads: pa.Array) -> pa.Array:
+        texts = [shrunk(payload, schema.names) for payload in payloads.drop_null().to_pylist()]
+        return pc.replace_with_mask(payloads, payloads.is_valid(), pa.array(texts, payloads.type))
+
+    return F.arrow_udf(shrink, STRING)
+
+
 def _plain_pattern(schema: StructType) -> str:
     forms = (
         rf'"{re.escape(field.name)}"{_SPACE}:{_SPACE}(?:{_member_type(field).ordinary}|null)'
@@ -127,7 +144,7 @@ def _parse_sealed(schema: StructType) -> Column:
     it is a single, complete value. Variants remember their JSON type.
     """
     seal = """concat('{"_seal":"', xxhash64(payload), '"}')"""
-    wrapped = F.expr(f"""concat('{{"items":[', {seal}, ',', payload, ',', {seal}, ']}}')""")
+    wrapped = F.expr(f"""concat('{{"items":[', {seal}, ',', {_UNUSUAL}, ',', {seal}, ']}}')""")
     members = ", ".join(f"`{name}` VARIANT" for name in schema.names)
     shape = f"items ARRAY<STRUCT<_seal STRING, {members}>>, error STRING"
     return F.from_json(wrapped, shape, _STANDARD_JSON)

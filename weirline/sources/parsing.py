@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from weirline.functions.numbers import parse_as
 from weirline.functions.text import split_fields
-from weirline.functions.times import parse_log_time
+from weirline.functions.times import SECOND, epoch_ms, parse_log_time
 from weirline.operators.columns import with_computed
 from weirline.schemas import BIGINT, DOUBLE, INT, STRING, record
 
@@ -29,22 +29,27 @@ _ORDINARY_FIELDS = {
     BIGINT: r"\d{1,18}+",
     DOUBLE: r"-?\d{1,18}+(?:\.\d++)?",
 }
+_ORDINARY_SECONDS = r"\d{1,11}+"
 # Where the parts of a request stand among the space-separated fields of an access log line.
 _LOG_FIELDS = {"ip": 0, "user_id": 1, "ts": 3, "http_method": 5, "url": 6}
 
 
-def parse_delimited(lines: DataFrame, schema: StructType) -> DataFrame:
+def parse_delimited(lines: DataFrame, schema: StructType, seconds: str | None = None) -> DataFrame:
     """Split ``line`` at commas into the schema's fields, without quoting or trimming.
 
     A line is valid if every field is there and of its type. Extra fields are ignored. One pattern
-    proves nearly all lines valid, and only the others are checked field by field.
+    proves nearly all lines valid, and only the others are checked field by field. The field named
+    ``seconds``, if any, must also be a time of the years 1 to 9999 in epoch seconds.
     """
-    line, kinds = F.col("line"), [field.dataType for field in schema]
+    line = F.col("line")
     fields = split_fields(line, ",", len(schema) + 1)
-    converts = (parse_as(F.get(fields, n), kind).isNotNull() for n, kind in enumerate(kinds))
-    is_valid = reduce(operator.and_, converts)
-    if all(kind in _ORDINARY_FIELDS for kind in kinds):
-        ordinary = ",".join(_ORDINARY_FIELDS[kind] for kind in kinds)
+    parsed = {f.name: parse_as(F.get(fields, n), f.dataType) for n, f in enumerate(schema)}
+    patterns = {field.name: _ORDINARY_FIELDS.get(field.dataType) for field in schema}
+    if seconds:
+        parsed[seconds], patterns[seconds] = epoch_ms(parsed[seconds], SECOND), _ORDINARY_SECONDS
+    is_valid = reduce(operator.and_, (value.isNotNull() for value in parsed.values()))
+    if all(patterns.values()):
+        ordinary = ",".join(patterns.values())
         is_valid = F.when(line.rlike(rf"\A{ordinary}(?:,|\z)"), True).otherwise(is_valid)
     values = {
         field.name: F.when(F.col(IS_VALID), F.get("_fields", position).try_cast(field.dataType))
