@@ -104,7 +104,8 @@ def test_times_are_written_in_utc_whatever_the_session_zone(check):
 
 
 @pytest.mark.parametrize(
-    "job", ["hash_code", "split_id", "avg_udaf", "group_stats", "moving_stats"]
+    "job",
+    ["hash_code", "split_id", "avg_udaf", "accumulators_in_sql", "group_stats", "moving_stats"],
 )
 def test_sql_form_gives_the_same_result(spark, awkward, job):
     assert_same(getattr(plans, job)(spark, awkward, sql=True), duck(awkward, f"FROM ${job}"))
@@ -115,5 +116,5 @@ def test_registered_functions_stay_callable_with_their_parameters(spark, no_rows
     plans.split_id(spark, no_rows, position=3)
     plans.avg_udaf(spark, no_rows)
     assert_same(spark.sql("SELECT hash_code('a'), * FROM split_id('1001')"), [(97, "100", "1")])
-    mean = spark.sql("SELECT avg_temp(t, 1) FROM VALUES (1D), (NULL), (4D) AS readings(t)")
+    mean = spark.sql("SELECT avg_temp(t) FROM VALUES (1D), (NULL), (4D) AS readings(t)")
     assert_same(mean, [(2.5,)])

@@ -6,7 +6,9 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import UTC, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -14,20 +16,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tests.support import apply_changes, assert_same, duck, rows_of, write_table
 from weirline import plans
-from weirline.functions.times import DAY, HOUR
+from weirline.operators.lateness import Lateness
+from weirline.operators.measures import Measure, distinct_sketch
+from weirline.operators.windows import Windows
+from weirline.plans.orders.payments import TRANSACTIONS
 from weirline.plans.shop.item_streams import COUNT_UPDATES, rank_count_updates
 from weirline.schemas import (
     ACCESS_LOG,
+    AD_CLICK_LOG,
+    BIGINT,
     ORDER_LOG,
     RECEIPT_LOG,
     SENSOR_LINES,
     SENSOR_MESSAGES,
     SENSOR_READINGS,
     USER_BEHAVIOR,
+    record,
 )
+from weirline.sinks.tables import AppendTable, RevisionTable
 from weirline.sources.literals import from_records
 from weirline.storage import Folder
 from weirline.streaming.job import RunOptions
+from weirline.streaming.windows import WindowQuery, WindowStream
 
 LIVE = RunOptions(live=True, until="caught_up")
 LIVE_TO_THE_END = replace(LIVE, until="ended")
@@ -68,6 +78,8 @@ def feed(spark, tmp_path, output):
         "sensor_alert_feed",
         "rising_alerts_stream",
         "upsert_relational_table",
+        "visitors_per_event_stream",
+        "table_aggregate_changelog",
     ],
 )
 def test_job_resumes_after_a_stop(spark, awkward, output, job):
@@ -87,8 +99,10 @@ def test_job_resumes_after_a_stop(spark, awkward, output, job):
         ("tumbling_stats", "stats/batch=2", False),
         ("page_views_late_merge", "hours/version=0", True),
         ("group_stats", "stats/version=0", True),
-        ("payment_reconciliation", "unmatched/version=0", False),
+        ("payment_reconciliation", "unmatched/batch=0", False),
         ("archive_topic_text", "archive/batch=0", False),
+        ("user_sessions_stream", "sessions/batch=1", True),
+        ("visitors_per_event_stream", "counts/batch=1", False),
     ],
 )
 def test_job_recovers_from_a_crash_within_a_batch(
@@ -130,9 +144,44 @@ def test_payments_match_whatever_the_pace_of_the_two_streams(spark, awkward, fol
     receipts = file_by_file(spark, awkward, RECEIPT_LOG)
     result = plans.payment_reconciliation(spark, orders, folder.path, receipts=receipts)
     assert_same(result, duck(awkward, "FROM $payment_reconciliation"))
-    assert {row.outcome for row in newest(folder / "matched").collect()} == {"matched"}
-    unmatched = {row.outcome for row in newest(folder / "unmatched").collect()}
-    assert unmatched == {"no_receipt", "no_payment", "out_of_time"}
+    matched, unmatched = (
+        {row.outcome for row in RevisionTable(folder / name, TRANSACTIONS, ["tx_id"]).read().collect()}
+        for name in ("matched", "unmatched")
+    )
+    assert matched - {None} == {"matched"}
+    assert unmatched - {None} == {"no_receipt", "no_payment", "out_of_time"}
+
+
+def test_a_bad_clock_does_not_part_a_payment_from_its_receipt(feed, tmp_path):
+    write_table(tmp_path, RECEIPT_LOG, [])
+    feed(plans.payment_reconciliation, ORDER_LOG, [(1, 1, "pay", "far", 10**11), (2, 2, "pay", "t", 5)])
+    result = feed(plans.payment_reconciliation, RECEIPT_LOG, [(1, "t", "card", 6)])
+    assert_same(result.select("tx_id", "outcome"), [("far", "no_receipt"), ("t", "matched")])
+
+
+@pytest.mark.parametrize(
+    "job", ["ingest_sensor_topic", "relay_topic_json", "upsert_search_index", "group_stats"]
+)
+def test_a_backlog_is_taken_in_bounded_batches_and_can_be_left(spark, awkward, folder, job):
+    run, options = getattr(plans, job), RunOptions(max_batch_bytes=1)
+    run(spark, awkward, folder.path, options=replace(options, stop_after=1))
+    assert (folder / "checkpoint" / "commits").names() == ["0"]
+    assert_same(run(spark, awkward, folder.path, options=options), duck(awkward, f"FROM ${job}"))
+    assert len((folder / "checkpoint" / "commits").names()) > 1
+
+
+def test_reach_is_the_same_in_one_batch_and_in_several(spark, awkward):
+    in_several = plans.channel_reach_approx(spark, awkward, options=RunOptions(max_batch_bytes=1))
+    assert_same(in_several, plans.channel_reach_approx(spark, awkward))
+
+
+def test_a_large_table_is_replayed_in_more_batches_and_leaves_no_copy(spark, awkward, folder):
+    size = sum(file.stat().st_size for file in Path(awkward, "sensor_lines.parquet").iterdir())
+    options = RunOptions(max_batch_bytes=size // 3 + 1)
+    result = plans.run_checkpointed(spark, awkward, folder.path, options=options)
+    assert_same(result, duck(awkward, "FROM $run_checkpointed"))
+    assert (folder / "readings").numbers("batch") == [0, 1, 2]
+    assert not list(Path(folder.path, "replay").rglob("*.parquet"))
 
 
 def test_a_run_without_new_input_writes_nothing(spark, awkward, tmp_path, output):
@@ -226,43 +275,75 @@ def test_a_message_delivered_again_after_a_restart_is_archived_once(feed):
     assert_same(archive, [(0, 4, "a"), (0, 5, "a"), (0, 69, None), (1, 5, "")])
 
 
-def test_old_messages_can_be_forgotten(feed, folder):
-    messages = [message(0, "old", second=0), message(1000, "new", second=100)]
-    feed(plans.archive_topic_text, SENSOR_MESSAGES, messages, replace(LIVE, retention_ms=60_000))
-    assert newest(folder / "state" / "messages").count() == 1
-
-
-def test_settled_sessions_stay_in_the_result_but_leave_the_state(feed, folder):
-    def events(*times):
-        rows = [(ts, 7, 1, 1, "buy", ts) for ts in times]
-        options = replace(LIVE, retention_ms=600_000)
-        visits = feed(plans.user_sessions_stream, USER_BEHAVIOR, rows, options)
-        return visits.select("session_start_ms", "cnt")
-
-    assert_same(events(0, 1000), [(0, 1), (1_000_000, 1)])
-    assert_same(events(10, 1010), [(0, 1), (10_000, 1), (1_000_000, 2)])
-    assert newest(folder / "sessions").count() == 1
-
-
-@pytest.mark.parametrize("job", ["payment_reconciliation", "ad_click_cap_alerts"])
-def test_a_retention_longer_than_any_delay_changes_no_result(spark, sample, tmp_path, output, job):
-    options = RunOptions(batches=3, retention_ms=DAY)
-    result = getattr(plans, job)(spark, sample, output, options=options)
-    assert_same(result, duck(sample, f"FROM ${job}"))
-    assert not spark.read.parquet(str(next(tmp_path.rglob("settled")))).isEmpty()
-
-
-def test_rankings_of_settled_windows_are_final(spark):
-    rows = [(1, 0, 1, 9), (2, 100, 1, 1), (3, 0, 2, 20), (4, 100, 2, 5)]
-    updates = from_records(spark, rows, COUNT_UPDATES)
-    ranking = rank_count_updates(updates, ranks=1, options=RunOptions(retention_ms=50))
-    assert_same(ranking, [(0, 1, 1, 9, 1), (100, 1, 2, 5, 4)])
-
-    views = [(1, 1, 0), (2, 1, 7200), (3, 0, 0), (4, 0, 7200)]
-    rows = [(seq, 1, item, 1, "pv", ts) for seq, item, ts in views]
-    events, options = from_records(spark, rows, USER_BEHAVIOR.schema), RunOptions(retention_ms=HOUR)
-    changes = plans.hot_items_rank_changelog(spark, events, ranks=1, options=options)
-    assert [item for _, _, item, _ in apply_changes(changes, "batch_no")] == [1] * 12 + [0] * 12
+@pytest.mark.parametrize(
+    ("job", "table", "row"),
+    [
+        ("user_sessions_stream", USER_BEHAVIOR, lambda n, ts: (n, n, n, 1, "pv", ts)),
+        ("hot_items_rank_changelog", USER_BEHAVIOR, lambda n, ts: (n, n, n, 1, "pv", ts)),
+        ("ad_click_cap_alerts", AD_CLICK_LOG, lambda n, ts: (n, n, 1, "p", "c", ts)),
+        ("payment_reconciliation", ORDER_LOG, lambda n, ts: (n, n, "pay", str(n), ts)),
+        ("archive_topic_text", SENSOR_MESSAGES, lambda n, ts: message(ts * 100 + n * 64, "a")),
+    ],
+    ids=lambda value: value if isinstance(value, str) else "",
+)
+def test_a_batch_of_one_row_does_not_rewrite_the_history(feed, tmp_path, output, job, table, row):
+    write_table(tmp_path, RECEIPT_LOG, [])
+    feed(getattr(plans, job), table, [row(number, 100 * number) for number in range(1000)])
+    earlier = set(Path(output).rglob("*.parquet"))
+    feed(getattr(plans, job), table, [row(1000, 900_000)])
+    written = set(Path(output).rglob("*.parquet")) - earlier
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in written) <= 25
+
+
+def test_an_older_reading_in_a_later_batch_does_not_replace_a_newer_one(feed, folder):
+    for seq in (1, 5, 2):
+        stored = feed(plans.upsert_hash_store, SENSOR_READINGS, [(seq, "a", 0, float(seq), 0)])
+    assert_same(stored, [("sensor_temperature", "a", "5.0")])
+    assert (folder / "hash").numbers("version") == [1, 2]
+
+
+@pytest.mark.parametrize("job", ["running_count", "jump_alerts", "table_aggregate_changelog"])
+def test_a_scan_refuses_a_batch_that_comes_out_of_order(feed, output, job):
+    feed(getattr(plans, job), SENSOR_READINGS, [(5, "a", 0, 1.0, 0)])
+    with pytest.raises(StreamingQueryException, match="belong before"):
+        feed(getattr(plans, job), SENSOR_READINGS, [(2, "a", 0, 9.0, 0)])
+    assert not list(Path(output).rglob("*=1"))
+
+
+def test_alerts_wait_for_a_partition_that_lags(spark, feed, output):
+    def readings(*entries, options=LIVE):
+        rows = [
+            message(second, f'{{"id":"a","temperature":{degrees}}}', second, partition)
+            for second, partition, degrees in entries
+        ]
+        alerts = feed(plans.sensor_alert_feed, SENSOR_MESSAGES, rows, options)
+        return alerts.select("msg_offset", "alert", "previous_temperature")
+
+    assert_same(readings((1, 0, 30.0), (3, 0, 33.0), (4, 0, 36.0)), [])
+    passed = readings((2, 1, 31.5), (100, 1, 36.5), (101, 0, 30.0))
+    assert_same(passed, [(4, "jump", 33.0)])
+    ended = readings((5, 2, 0.0), options=LIVE_TO_THE_END)
+    assert_same(ended, [(4, "jump", 33.0), (101, "jump", 36.5)])
+    assert_same(spark.read.parquet(f"{output}/late").select("msg_offset"), [(5,)])
+
+
+def test_windows_on_a_stream_start_their_measures_before_merging_them(spark, folder):
+    value = F.col("value")
+    query = WindowQuery(
+        keys=[],
+        time_ms=F.col("seq"),
+        windows=Windows.tumbling(10),
+        lateness=Lateness(),
+        counted=F.lit(True),
+        measures={"cnt": Measure(value, F.sum, start=F.count), "sketch": distinct_sketch(value)},
+        finish=lambda rows: rows.withColumn("different", F.hll_sketch_estimate("sketch")),
+    )
+    results = AppendTable(folder / "results", record(cnt=BIGINT, different=BIGINT))
+    windows = WindowStream(query, folder / "state", results)
+    for batch_id, rows in enumerate([[(1, 10), (2, 20)], [(3, 10)]]):
+        windows(from_records(spark, rows, record(seq=BIGINT, value=BIGINT)), batch_id)
+    windows.close()
+    assert_same(results.read(), [(3, 2)])
 
 
 def test_a_newer_count_replaces_the_older_even_if_it_is_lower(spark, folder):
@@ -270,7 +351,7 @@ def test_a_newer_count_replaces_the_older_even_if_it_is_lower(spark, folder):
     updates = from_records(spark, rows, COUNT_UPDATES)
     ranking = rank_count_updates(updates, folder.path, ranks=2, options=RunOptions(batches=3))
     assert_same(ranking, [(0, 1, 2, 6, 5), (0, 2, 3, 3, 4), (60, 1, 1, 4, 3)])
-    assert (folder / "counts").numbers("version") == [1, 2]
+    assert (folder / "counts").numbers("batch") == [1, 2]
 
 
 @pytest.mark.parametrize(

@@ -6,6 +6,7 @@ from collections import defaultdict
 from pathlib import Path
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -95,7 +96,9 @@ def test_window_function_gets_whole_windows_across_arrow_batches(spark):
     rows = from_records(spark, [(key, ts) for key in ("a", "", None) for ts in range(25)], EVENTS)
 
     def describe(key, window, members):
-        return [f"{key} {window} {sorted(members['ts'].tolist())}"]
+        times = [ts for chunk in members.chunks for ts in chunk["ts"].tolist()]
+        assert members.count == members.known["ts"] == len(times)
+        return [f"{key} {window} {times}"]
 
     with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
         found = apply_to_windows(rows, ["key"], F.col("ts"), 10, ["ts"], describe, record(x=STRING))
@@ -107,14 +110,29 @@ def test_window_function_gets_whole_windows_across_arrow_batches(spark):
         assert_same(found, expected)
 
 
-def test_oversized_windows_get_the_same_median_without_being_gathered(spark, awkward):
-    assert_same(plans.window_apply(spark, awkward, max_rows=1), duck(awkward, "FROM $window_apply"))
+def test_a_function_sees_all_of_a_huge_window_a_batch_at_a_time(spark):
+    readings = spark.range(1_200_001).selectExpr(
+        "'a' AS id", "0L AS arrival_ms", "double(id * 7 % 1200001) AS temperature"
+    )
+
+    def widest_gap(key, window, rows):
+        last, widest, largest_chunk = 0.0, 0.0, 0
+        for chunk in rows.chunks:
+            values = chunk["temperature"]
+            widest = max(widest, np.diff(values, prepend=last).max())
+            last, largest_chunk = values[-1], max(largest_chunk, len(values))
+        return rows.count, last, widest, largest_chunk
+
+    results = record(cnt=BIGINT, last=DOUBLE, gap=DOUBLE, held=BIGINT)
+    found = plans.window_apply(spark, readings, function=widest_gap, results=results)
+    assert_same(found, [("a", 10_000, 1_200_001, 1_200_000.0, 1.0, 10_000)])
 
 
-def test_oversized_window_without_a_distributed_form_is_an_error(spark):
-    rows = from_records(spark, [("a", 1)] * 3, EVENTS)
-    with pytest.raises(ValueError, match="more than 2 rows"):
-        apply_to_windows(rows, ["key"], F.col("ts"), 10, ["ts"], max, record(x=DOUBLE), max_rows=2)
+@pytest.mark.parametrize("job", [plans.window_apply, plans.window_medians])
+def test_medians_of_huge_values_do_not_overflow(spark, job):
+    rows = [("one", 0, 1e308), ("two", 0, 1e308), ("two", 0, 1.5e308), ("two", 0, None)]
+    readings = from_records(spark, rows, record(id=STRING, arrival_ms=BIGINT, temperature=DOUBLE))
+    assert_same(job(spark, readings, size_ms=5), [("one", 5, 1, 1e308), ("two", 5, 3, 1.25e308)])
 
 
 def test_each_task_sets_up_and_tears_down_once(spark, awkward):

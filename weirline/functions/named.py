@@ -8,10 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from weirline.operators.accumulators import Accumulator
+
+_VALUES_PER_STEP = 10_000
+
 
 def register_scalar(
     spark: SparkSession, name: str, parameters: str, returns: str, body: str
@@ -47,13 +53,23 @@ def register_table_function(
 
 
 def register_aggregate(
-    spark: SparkSession, name: str, function: Callable[..., object], returns: DataType
+    spark: SparkSession, name: str, aggregate: Accumulator
 ) -> Callable[..., Column]:
-    """Register a Python aggregate, and return it for use in ``agg``.
+    """Register an aggregate of one plain column, and return it for use in ``agg``.
+
+    A table aggregate gives an array of rows, which ``inline(name(column))`` unfolds.
 
-    The function's type hints must say that it takes ``pyarrow.Array`` values and returns a scalar.
-    Spark hands it a whole group at once, so where a group can be large, let it merge a few partial
-    results instead of reading the rows.
+    Spark brings a group's values together in one task before it calls a Python aggregate. Where a
+    group can be large, :func:`~weirline.operators.accumulators.accumulate` gives the same result
+    without doing so.
     """
-    spark.udf.register(name, F.arrow_udf(function, returns))
+
+    def call(values: pa.Array) -> object:
+        state = aggregate.of_each(pa.nulls(1))
+        for start in range(0, len(values), _VALUES_PER_STEP):
+            states = np.hstack([state, aggregate.of_each(values[start : start + _VALUES_PER_STEP])])
+            state = aggregate.running(states, [0])[:, -1:]
+        return aggregate.results(state)[0].as_py()
+
+    spark.udf.register(name, F.arrow_udf(call, aggregate.result_type))
     return lambda *arguments: F.call_function(name, *arguments)

@@ -41,6 +41,10 @@ class Scan:
     preceding: int = 0
     finish: Callable[[DataFrame], DataFrame] | None = None
 
+    def __post_init__(self) -> None:
+        if any(measure.start for measure in self.totals.values()):
+            raise ValueError("a running total merges values as they are, so it cannot have a start")
+
     def __call__(
         self, rows: DataFrame, earlier: DataFrame | None = None, slices: Slices | None = None
     ) -> DataFrame:

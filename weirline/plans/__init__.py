@@ -15,6 +15,11 @@ from weirline.plans.marketing.channels import (
 from weirline.plans.marketing.maps import rows_to_maps
 from weirline.plans.orders.logins import login_failure_alerts
 from weirline.plans.orders.payments import order_payment_timeouts, payment_reconciliation
+from weirline.plans.sensors.aggregates import (
+    accumulators_in_sql,
+    avg_udaf,
+    table_aggregate_changelog,
+)
 from weirline.plans.sensors.alerts import (
     deadline_events,
     jump_alerts,
@@ -30,7 +35,8 @@ from weirline.plans.sensors.delivery import (
     upsert_relational_table,
     upsert_search_index,
 )
-from weirline.plans.sensors.functions import avg_udaf, hash_code, map_with_context, split_id
+from weirline.plans.sensors.folders import follow_csv_table, follow_text_folder
+from weirline.plans.sensors.functions import hash_code, map_with_context, split_id
 from weirline.plans.sensors.late import (
     late_readings,
     tumbling_max_by,
@@ -83,6 +89,7 @@ from weirline.plans.sensors.windows import (
     tumbling_stats,
     window_aggregate,
     window_apply,
+    window_medians,
 )
 from weirline.plans.shop.item_streams import hot_items_rank_changelog, hot_items_stream
 from weirline.plans.shop.items import (
@@ -99,6 +106,7 @@ from weirline.plans.shop.traffic import (
     page_views_late_merge,
     page_views_stream,
 )
+from weirline.plans.shop.visitor_streams import visitors_per_event_stream
 from weirline.plans.shop.visitors import (
     emit_per_event,
     hashed_distinct,
@@ -113,6 +121,7 @@ from weirline.plans.text.words import running_word_count, word_count
 from weirline.plans.web.pages import hot_pages, hot_pages_late_requests, hot_pages_report
 
 __all__ = [
+    "accumulators_in_sql",
     "ad_click_cap_alerts",
     "ad_clicks_by_province",
     "append_search_index",
@@ -126,6 +135,8 @@ __all__ = [
     "export_json",
     "export_sensor_csv",
     "export_stats_single_file",
+    "follow_csv_table",
+    "follow_text_folder",
     "group_stats",
     "group_stats_changelog",
     "hash_code",
@@ -182,6 +193,7 @@ __all__ = [
     "split_id",
     "sql_on_view",
     "stream_sensor_lines",
+    "table_aggregate_changelog",
     "to_changelog",
     "top_two_per_key",
     "tumbling_count_window",
@@ -199,11 +211,13 @@ __all__ = [
     "upsert_search_index",
     "user_sessions_stream",
     "validate_json_strict",
+    "visitors_per_event_stream",
     "wall_clock_monitor",
     "watermark_ascending",
     "watermark_bounded",
     "window_aggregate",
     "window_apply",
+    "window_medians",
     "window_with_lateness",
     "word_count",
 ]

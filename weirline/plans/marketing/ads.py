@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weirline.functions.times import DAY, SECOND, epoch_ms
 from weirline.operators.sequences import numbering
 from weirline.operators.windows import COUNT, LAST_HOUR, WINDOW_END, window_counts, with_window_end
 from weirline.schemas import AD_CLICK_LOG, BIGINT, SEQ, record
 from weirline.session import cached, together
-from weirline.sinks.tables import AppendTable, SnapshotTable
+from weirline.sinks.tables import AppendTable, PartitionedTable
 from weirline.sources.tables import Source, load
 from weirline.streaming.job import WHOLE_TABLE, RunOptions, StreamJob
-from weirline.streaming.scans import CarriedScan
+from weirline.streaming.scans import LAST_POSITION, CarriedScan
 
 _CLICKER = {"user_id": BIGINT, "ad_id": BIGINT, "day_end_ms": BIGINT}
 CAP_ALERTS = record(**_CLICKER, alert_seq=BIGINT)
-_CLICK_COUNTS = record(**_CLICKER, cnt=BIGINT)
+_CLICK_COUNTS = record(**_CLICKER, cnt=BIGINT, **{LAST_POSITION: BIGINT})
 
 
 def ad_clicks_by_province(spark: SparkSession, source: Source) -> DataFrame:
@@ -53,7 +54,7 @@ def ad_click_cap_alerts(
 
     clicks = job.log(source, AD_CLICK_LOG).where("user_id IS NOT NULL AND ad_id IS NOT NULL")
     clicks = with_window_end(clicks, epoch_ms("ts", SECOND), DAY)
-    counts = SnapshotTable(job.state, _CLICK_COUNTS, job.retention("day_end_ms"))
+    counts = PartitionedTable(job.state, _CLICK_COUNTS, F.col("day_end_ms"))
     counter = CarriedScan(numbering([*_CLICKER], [SEQ]), counts, split)
     job.run(clicks.withColumnRenamed(WINDOW_END, "day_end_ms"), counter)
     excess = counts.read().selectExpr(*_CLICKER, f"{COUNT} - {cap} AS excess_cnt")

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from weirline.operators.columns import union_all
 from weirline.schemas import BIGINT, ORDER_LOG, RECEIPT_LOG, STRING, record
-from weirline.session import cached, together
+from weirline.session import together
 from weirline.sinks.files import save
-from weirline.sinks.tables import SnapshotTable
+from weirline.sinks.tables import RevisionTable
 from weirline.sources.tables import Source, load
 from weirline.storage import job_folder
 from weirline.streaming.job import WHOLE_TABLE, RunOptions, StreamJob
@@ -66,27 +66,33 @@ def payment_reconciliation(
     counts, however late it arrives. A transaction is kept in ``matched`` while their times differ
     by at most ``tolerance_seconds``, and otherwise in ``unmatched``, with the ``outcome``
     'no_receipt', 'no_payment' or 'out_of_time'.
+
+    Each batch appends only the transactions that it changes, and a transaction's row with the
+    highest ``batch_no`` counts. A row without an outcome says that it is in the other output.
     """
     job = StreamJob(spark, "payment_reconciliation", output, options)
-    retention = job.retention("try_multiply(greatest(paid_ts, receipt_ts), 1000)")
-    matched = SnapshotTable(job.folder / "matched", TRANSACTIONS, retention)
-    unmatched = SnapshotTable(job.folder / "unmatched", TRANSACTIONS, retention)
-
-    def reconcile(events: DataFrame, batch_id: int) -> None:
-        known = union_all(events, matched.before(batch_id), unmatched.before(batch_id))
-        with cached(_transactions(known, tolerance_seconds)) as transactions:
-            together(
-                events.sparkSession,
-                lambda: matched.write(transactions.where("outcome = 'matched'"), batch_id),
-                lambda: unmatched.write(transactions.where("outcome != 'matched'"), batch_id),
-            )
+    matched = RevisionTable(job.folder / "matched", TRANSACTIONS, ["tx_id"])
+    unmatched = RevisionTable(job.folder / "unmatched", TRANSACTIONS, ["tx_id"])
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        def revise(table: RevisionTable, belongs: Column) -> None:
+            details = {name: F.when(belongs, F.col(name)) for name in TRANSACTIONS.names[1:]}
+            rows = changed if batch_id else changed.where(belongs)
+            table.write(rows.withColumns(details), batch_id)
+
+        is_matched = F.col("outcome") == "matched"
+        together(
+            changed.sparkSession,
+            lambda: revise(matched, is_matched),
+            lambda: revise(unmatched, ~is_matched),
+        )
 
     paid = job.stream(source, ORDER_LOG).where("event_type = 'pay'")
     received = job.stream(source if receipts is None else receipts, RECEIPT_LOG)
-    job.run(union_all(_side(paid, *_PAYMENT), _side(received, *_RECEIPT)), reconcile)
-    return union_all(matched.read(), unmatched.read()).select(
-        "tx_id", "order_id", "paid_ts", "pay_channel", "receipt_ts", "outcome"
-    )
+    events = union_all(_side(paid, *_PAYMENT), _side(received, *_RECEIPT))
+    job.run_updates(_transactions(events, tolerance_seconds), publish)
+    current = union_all(matched.read(), unmatched.read()).where("outcome IS NOT NULL")
+    return current.select("tx_id", "order_id", "paid_ts", "pay_channel", "receipt_ts", "outcome")
 
 
 def _side(events: DataFrame, time: str, position: str, detail: str) -> DataFrame:

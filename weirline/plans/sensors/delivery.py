@@ -6,6 +6,8 @@ one, a table in the output folder stands in for it. The job returns what the des
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ from weirline.sinks.tables import AppendTable, MergedTable, UpsertTable
 from weirline.sources.kafka import topic_address
 from weirline.sources.messages import POSITION
 from weirline.sources.tables import Source
-from weirline.streaming.job import WHOLE_TABLE, RunOptions, StreamJob
+from weirline.streaming.job import WHOLE_TABLE, BatchHandler, RunOptions, StreamJob
 
 # The text form of a reading, with places for its id, time and temperature.
 READING_TEXT = "SensorReading{id='{}', timestamp={}, temperature={}}"
@@ -139,18 +141,17 @@ def upsert_search_index(
         lambda url: SearchIndex(spark, url, index),
         UpsertTable(job.folder / "index", DOCUMENTS, ["document_id"]),
     )
-    latest = MergedTable(
-        job.state / "latest", None, lambda rows: latest_rows(rows, SENSOR, TOPIC_ORDER)
-    )
     is_kept = has("id") if sensor_id is None else F.col("id") == sensor_id
 
-    def upsert(readings: DataFrame, batch_id: int) -> None:
-        readings = with_append_micros(readings)
-        latest.write(readings.select(*TEMPERATURES.names, *TOPIC_ORDER), batch_id)
-        touched = latest.read().join(readings.select(*SENSOR).distinct(), [*SENSOR], "semi")
+    def index_documents(current: DataFrame, batch_id: int) -> None:
         # An index refuses an empty document id, and a sensor's id may be empty.
         key = fill_template("sensor:{}", F.col("id"))
-        sink.write(_documents(touched, index, key, TEMPERATURES.names), batch_id)
+        sink.write(_documents(current, index, key, TEMPERATURES.names), batch_id)
+
+    keep_latest = _keeping_latest(job, TOPIC_ORDER, index_documents)
+
+    def upsert(readings: DataFrame, batch_id: int) -> None:
+        keep_latest(with_append_micros(readings), batch_id)
 
     consume_readings(job, job.stream(source, SENSOR_MESSAGES), upsert, is_kept)
     stored = sink.read().withColumn("content", F.from_json("document", TEMPERATURES))
@@ -174,12 +175,11 @@ def upsert_hash_store(
         UpsertTable(job.folder / "hash", HASH_FIELDS, ["hash_name", "field_name"]),
     )
 
-    def set_fields(readings: DataFrame, batch_id: int) -> None:
+    def set_fields(current: DataFrame, batch_id: int) -> None:
         fields = F.lit(hash_name), "id", F.col("temperature").cast("string")
-        current = latest_rows(readings, SENSOR, [SEQ])
         sink.write(current.select(*fields).toDF(*HASH_FIELDS.names), batch_id)
 
-    job.run(temperature_log(job, source), set_fields)
+    job.run(temperature_log(job, source), _keeping_latest(job, [SEQ], set_fields))
     return sink.read()
 
 
@@ -204,14 +204,28 @@ def upsert_relational_table(
         UpsertTable(job.folder / table, CURRENT_TEMPERATURES, ["sensor_id"]),
     )
 
-    def upsert(readings: DataFrame, batch_id: int) -> None:
-        current = latest_rows(readings, SENSOR, [SEQ])
+    def upsert(current: DataFrame, batch_id: int) -> None:
         sink.write(current.selectExpr("id AS sensor_id", "temperature"), batch_id)
 
-    job.run(temperature_log(job, source), upsert)
+    job.run(temperature_log(job, source), _keeping_latest(job, [SEQ], upsert))
     return sink.read()
 
 
+def _keeping_latest(job: StreamJob, order: Sequence[str], deliver: BatchHandler) -> BatchHandler:
+    """Give ``deliver`` the last temperature so far of each sensor that a batch has readings of.
+
+    Each sensor's last reading is stored, so one that comes in too late a batch cannot replace it.
+    """
+    latest = MergedTable(job.state / "latest", None, lambda rows: latest_rows(rows, SENSOR, order))
+
+    def handle(readings: DataFrame, batch_id: int) -> None:
+        latest.write(readings.select(*TEMPERATURES.names, *order), batch_id)
+        touched = readings.select(*SENSOR).distinct()
+        deliver(latest.read().join(touched, [*SENSOR], "semi"), batch_id)
+
+    return handle
+
+
 def _documents(rows: DataFrame, index: str, key: Column, members: list[str]) -> DataFrame:
     columns = F.lit(index), key.cast("string"), json_object(*members)
     return rows.select(*columns).toDF(*DOCUMENTS.names)

@@ -15,29 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.functions.hashing import hash_code_sql
-from weirline.functions.named import register_aggregate, register_scalar, register_table_function
+from weirline.functions.named import register_scalar, register_table_function
 from weirline.operators.callbacks import map_in_tasks
-from weirline.plans.sensors.readings import SENSOR, stored_readings
-from weirline.schemas import BIGINT, DOUBLE, INT, SEQ, STRING, record
-from weirline.session import task_count
+from weirline.plans.sensors.readings import stored_readings
+from weirline.schemas import BIGINT, INT, SEQ, STRING, record
 from weirline.sources.tables import Source
 
-# The most partial sums that one call of the mean aggregate has to merge.
-_PARTS = 16
-
 HASH_CODE_QUERY = "SELECT seq, id, ts, hash_code(id) AS hash_code FROM {readings}"
 
 SPLIT_ID_QUERY = "SELECT seq, id, ts, location_no, area_no FROM {readings}, LATERAL split_id(id)"
 
-MEAN_TEMPERATURE_QUERY = f"""
-    WITH parts AS (
-        SELECT id, sum(temperature) AS total, count(temperature) AS cnt
-        FROM (SELECT *, spark_partition_id() % {_PARTS} AS part FROM {{readings}})
-        GROUP BY id, part
-    )
-    SELECT id, avg_temp(total, cnt) AS avg_temp FROM parts GROUP BY id
-"""
-
 
 def hash_code(
     spark: SparkSession, source: Source, *, factor: int = 13, sql: bool = False
@@ -79,34 +66,6 @@ def split_id(
     return join_lateral(readings, "id")
 
 
-def avg_udaf(spark: SparkSession, source: Source, *, sql: bool = False) -> DataFrame:
-    """Register the Python aggregate ``avg_temp`` and give each sensor's mean temperature.
-
-    The aggregate merges accumulators of a sum and a count. A single reading is one, so
-    ``avg_temp(temperature, 1)`` works as it is. This job lets Spark add readings up first, so that
-    even the busiest sensor reaches Python as a handful of rows. Null ids form one group.
-    """
-    avg_temp = register_aggregate(spark, "avg_temp", _merged_mean, DOUBLE)
-    readings = stored_readings(spark, source)
-    if sql:
-        return spark.sql(MEAN_TEMPERATURE_QUERY, readings=readings)
-    return (
-        readings.withColumn("part", F.spark_partition_id() % _PARTS)
-        .groupBy(*SENSOR, "part")
-        .agg(F.sum("temperature").alias("total"), F.count("temperature").alias("cnt"))
-        # Left alone, Spark would size the tasks by these few bytes and not by the Python calls.
-        .repartition(task_count(spark), *SENSOR)
-        .groupBy(*SENSOR)
-        .agg(avg_temp("total", "cnt").alias("avg_temp"))
-    )
-
-
-def _merged_mean(totals: pa.Array, counts: pa.Array) -> float | None:
-    parts = zip(totals.to_pylist(), counts.to_pylist(), strict=True)
-    known = [(total, count) for total, count in parts if total is not None]
-    return sum(total for total, _ in known) / sum(count for _, count in known) if known else None
-
-
 def _open_task_log(task_index: int) -> logging.Logger:
     log = logging.getLogger(f"weirline.task.{task_index}")
     log.info("opened")

@@ -20,6 +20,7 @@ from weirline.operators.slices import Slices
 from weirline.operators.windows import WINDOW_END, Windows, with_window_end
 from weirline.plans.sensors.readings import READINGS, SENSOR, has, stored_readings, time_ms
 from weirline.schemas import BIGINT, DOUBLE, SENSOR_READINGS, SEQ, STRING, record
+from weirline.session import cached
 from weirline.sinks.files import save, save_all
 from weirline.sinks.tables import AppendTable, SnapshotTable
 from weirline.sources.tables import Source
@@ -51,10 +52,13 @@ def tumbling_max_by(
     """
     rule = Lateness(delay_ms, lateness_ms)
     readings = _judged(spark, source, size_ms, [rule]).where(has("temperature"))
-    kept = readings.where(~rule.has_closed(F.col(WINDOW_END)))
-    hottest = _unpack(kept.groupBy(*_WINDOW).agg(*partials(_hottest())))
+    # A late reading forms a group by itself, so one pass over the judged rows gives both outputs.
+    late_seq = F.when(rule.has_closed(F.col(WINDOW_END)), F.col(SEQ)).alias("late_seq")
     folder = job_folder(spark, output, "tumbling_max_by")
-    return save_all(folder, hottest=hottest, late=_late(readings, rule))["hottest"]
+    with cached(readings.groupBy(*_WINDOW, late_seq).agg(*partials(_hottest()))) as groups:
+        hottest = _unpack(groups.where("late_seq IS NULL"))
+        late = _unpack(groups.where(has("late_seq"))).select(*READINGS.names, WINDOW_END)
+        return save_all(folder, hottest=hottest, late=late)["hottest"]
 
 
 def tumbling_max_by_stream(

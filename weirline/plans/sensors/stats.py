@@ -30,7 +30,7 @@ from weirline.schemas import (
 )
 from weirline.sinks.files import write_single_csv
 from weirline.sinks.tables import AppendTable, MergedTable, SnapshotTable, UpsertTable
-from weirline.sources.tables import Source
+from weirline.sources.tables import InputFormat, Source
 from weirline.sources.text import read_csv
 from weirline.storage import job_folder
 from weirline.streaming.job import WHOLE_TABLE, RunOptions, StreamJob
@@ -80,12 +80,14 @@ def group_stats(
     output: str | None = None,
     *,
     sql: bool = False,
+    input_format: InputFormat = "parquet",
     options: RunOptions = WHOLE_TABLE,
 ) -> DataFrame:
     """Keep each sensor's count and mean up to date in the table ``stats``."""
     job = StreamJob(spark, "group_stats", output, options)
     stats = UpsertTable(job.folder / "stats", STATS, SENSOR)
-    job.run_updates(sensor_stats(job.stream(source, SENSOR_READINGS), sql), stats.write)
+    readings = job.stream(source, SENSOR_READINGS, input_format)
+    job.run_updates(sensor_stats(readings, sql), stats.write)
     return stats.read()
 
 
@@ -126,8 +128,13 @@ def to_changelog(spark: SparkSession, source: Source) -> DataFrame:
     Applied by ``seq``, retractions first, the rows leave each sensor's overall result.
     """
     readings = stored_readings(spark, source, "id").select(SEQ, "id", "temperature")
+    return readings.transform(stats_changes())
+
+
+def stats_changes() -> Scan:
+    """The scan behind :func:`to_changelog`."""
     finish = {COUNT: F.col(COUNT), "avg_temp": mean("temperature")}
-    return readings.transform(row_changes(SENSOR, [SEQ], count_and_mean_parts(), finish))
+    return row_changes(SENSOR, [SEQ], count_and_mean_parts(), finish)
 
 
 def export_stats_single_file(

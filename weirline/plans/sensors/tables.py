@@ -73,6 +73,7 @@ def sql_on_view(
     query: str = ONE_SENSOR_QUERY,
     sensor_id: str = "1001",
     delay_ms: int = 5 * SECOND,
+    input_format: InputFormat = "parquet",
     options: RunOptions = WHOLE_TABLE,
 ) -> DataFrame:
     """Run SQL over the stream of readings, named ``sensor``, and append its rows to ``result``.
@@ -82,7 +83,8 @@ def sql_on_view(
     ``event_time``, which carries a watermark of ``delay_ms``.
     """
     job = StreamJob(spark, "sql_on_view", output, options)
-    readings = job.stream(source, SENSOR_READINGS).withColumn("event_time", event_time("ts"))
+    readings = job.stream(source, SENSOR_READINGS, input_format)
+    readings = readings.withColumn("event_time", event_time("ts"))
     readings = readings.withWatermark("event_time", f"{delay_ms} milliseconds")
     return job.append(declare_and_query("sensor", readings, query, sensor_id=sensor_id), "result")
 

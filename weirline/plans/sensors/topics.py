@@ -7,11 +7,13 @@ invalid messages to ``quarantine``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirline.functions.times import MINUTE
 from weirline.operators.columns import union_all
 from weirline.operators.sequences import is_jump, numbering, with_previous
 from weirline.plans.sensors.readings import HIGH_TEMPERATURE, JUMP_DEGREES, SENSOR, has
@@ -24,7 +26,7 @@ from weirline.sources.parsing import IS_VALID, accepted, refuse_invalid, rejecte
 from weirline.sources.tables import Source, load
 from weirline.storage import job_folder
 from weirline.streaming.job import WHOLE_TABLE, BatchHandler, RunOptions, StreamJob
-from weirline.streaming.messages import NewMessages
+from weirline.streaming.messages import BrokerTimeOrder, NewMessages
 from weirline.streaming.scans import CarriedScan
 
 _POSITION = dict.fromkeys(POSITION, BIGINT)
@@ -50,6 +52,7 @@ def consume_readings(
     handle: BatchHandler,
     wanted: Column | None = None,
     strict: bool = False,
+    at_end: Callable[[], None] | None = None,
 ) -> AppendTable:
     """Give ``handle`` the ``wanted`` readings of each batch's new messages, by default all of them.
 
@@ -71,7 +74,7 @@ def consume_readings(
                 lambda: quarantine.write(rejected(new, MESSAGES), batch_id),
             )
 
-    job.run(messages, NewMessages(job, sort_out, read), order=_APPEND_MICROS)
+    job.run(messages, NewMessages(job, sort_out, read), at_end, order=_APPEND_MICROS)
     return quarantine
 
 
@@ -162,12 +165,16 @@ def sensor_alert_feed(
     *,
     high: float = HIGH_TEMPERATURE,
     jump: float = JUMP_DEGREES,
+    max_silence_ms: int = MINUTE,
     options: RunOptions = WHOLE_TABLE,
 ) -> DataFrame:
     """Append 'high' temperatures and sudden 'jump's from a topic to the one table ``alerts``.
 
     A sensor's messages are spread over the partitions, so they are ordered by the broker's time.
     One message can raise both alerts.
+
+    On a live topic a message waits until all partitions have passed it. A partition that delivers
+    nothing is waited for ``max_silence_ms``; readings from before that are appended to ``late``.
     """
     job = StreamJob(spark, "sensor_alert_feed", output, options)
     alerts = AppendTable(job.folder / "alerts", ALERT_FEED)
@@ -183,5 +190,11 @@ def sensor_alert_feed(
     def check(readings: DataFrame, batch_id: int) -> None:
         watch(with_append_micros(readings).select(*TOPIC_ORDER, "id", "temperature"), batch_id)
 
-    consume_readings(job, job.log(source, SENSOR_MESSAGES), check, has("id", "temperature"))
+    messages, wanted = job.log(source, SENSOR_MESSAGES), has("id", "temperature")
+    if messages.isStreaming:
+        late = AppendTable(job.folder / "late", DECODED_READINGS)
+        in_order = BrokerTimeOrder(job.state / "held", max_silence_ms, check, late)
+        consume_readings(job, messages, in_order, wanted, at_end=in_order.close)
+    else:
+        consume_readings(job, messages, check, wanted)
     return alerts.read()

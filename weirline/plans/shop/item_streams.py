@@ -1,11 +1,17 @@
-"""Item rankings on a stream: final ones, and ones that keep being revised."""
+"""Item rankings on a stream: final ones, and ones that keep being revised.
+
+No row is too late for a revised ranking. Counts and ranks are stored by the UTC day of their window,
+and a batch rewrites only the days that it touches.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirline.functions.times import DAY, floor_to
 from weirline.operators.changelog import table_changes
+from weirline.operators.columns import union_all
 from weirline.operators.lateness import Lateness
 from weirline.operators.ranking import latest_rows, top_n
 from weirline.operators.windows import (
@@ -20,7 +26,7 @@ from weirline.operators.windows import (
 from weirline.plans.shop.events import is_view, time_ms
 from weirline.plans.shop.items import RANKS
 from weirline.schemas import BIGINT, BOOLEAN, INT, SEQ, USER_BEHAVIOR, record
-from weirline.sinks.tables import AppendTable, MergedTable, UpsertTable
+from weirline.sinks.tables import AppendTable, PartitionedTable, TableParts
 from weirline.sources.tables import Source
 from weirline.streaming.job import WHOLE_TABLE, RunOptions, StreamJob
 from weirline.streaming.windows import WindowQuery, WindowStream
@@ -77,20 +83,20 @@ def hot_items_rank_changelog(
     as ``hot_items_sql`` computes it. That ranking is also kept in ``rankings``.
     """
     job = StreamJob(spark, "hot_items_rank_changelog", output, options)
-    spans = MergedTable(
-        job.state,
-        _VIEW_SPANS,
-        lambda rows: rows.groupBy("item_id", FIRST_END, LAST_END).agg(F.sum(COUNT).alias(COUNT)),
-        job.retention(LAST_END),
-    )
-    rankings = UpsertTable(job.folder / "rankings", RANKINGS, [WINDOW_END])
+    spans = PartitionedTable(job.state, _VIEW_SPANS, _day(FIRST_END))
+    rankings = PartitionedTable(job.folder / "rankings", RANKINGS, _day(WINDOW_END))
     changes = AppendTable(job.folder / "changes", RANK_CHANGES)
 
     def rank_again(views: DataFrame, batch_id: int) -> None:
-        spans.write(window_spans(views, ["item_id"], time_ms(), LAST_HOUR), batch_id)
-        ranking = _rank_windows_of(views, spans.written_by(batch_id), ranks)
-        rankings.write(_still_open(ranking, spans, batch_id), batch_id)
-        changed = table_changes(rankings.before(batch_id), rankings.read())
+        windows, reaching = _windows_of(views)
+        days, ranked_days = spans.touched_by(reaching), rankings.touched_by(windows)
+        new = window_spans(views, ["item_id"], time_ms(), LAST_HOUR)
+        known = union_all(new, days.before(batch_id)).groupBy("item_id", FIRST_END, LAST_END)
+        days.replace(known.agg(F.sum(COUNT).alias(COUNT)), batch_id)
+        needed = days.after(batch_id).join(reaching, FIRST_END, "semi")
+        ranking = rank_counts(needed, "item_id", LAST_HOUR, ranks).join(windows, WINDOW_END, "semi")
+        _replace_windows(ranked_days, windows, ranking, batch_id)
+        changed = table_changes(ranked_days.before(batch_id), ranked_days.after(batch_id))
         changes.write(changed.selectExpr(f"{batch_id}L AS batch_no", "*"), batch_id)
 
     events = job.log(source, USER_BEHAVIOR)
@@ -112,33 +118,32 @@ def rank_count_updates(
     ``last_seq`` names the update that each count came from.
     """
     job = StreamJob(updates.sparkSession, "rank_count_updates", output, options)
-    counts = MergedTable(
-        job.folder / "counts",
-        COUNT_UPDATES,
-        lambda rows: latest_rows(rows, [WINDOW_END, "item_id"], [SEQ]),
-        job.retention(WINDOW_END),
-    )
-    rankings = UpsertTable(job.folder / "rankings", REVISED_RANKINGS, [WINDOW_END])
+    counts = PartitionedTable(job.folder / "counts", COUNT_UPDATES, _day(WINDOW_END))
+    rankings = PartitionedTable(job.folder / "rankings", REVISED_RANKINGS, _day(WINDOW_END))
 
     def rank_again(batch: DataFrame, batch_id: int) -> None:
-        batch = _still_open(batch, counts, batch_id)
-        counts.write(batch, batch_id)
-        windows = batch.select(WINDOW_END).distinct()
-        touched = counts.written_by(batch_id).join(windows, WINDOW_END, "semi")
-        ranking = top_n(touched, [WINDOW_END], "item_id", ranks)
-        rankings.write(ranking.withColumnRenamed(SEQ, "last_seq"), batch_id)
+        days, windows = counts.touched_by(batch), batch.select(WINDOW_END).distinct()
+        known = union_all(batch, days.before(batch_id))
+        days.replace(latest_rows(known, [WINDOW_END, "item_id"], [SEQ]), batch_id)
+        touched = days.after(batch_id).join(windows, WINDOW_END, "semi")
+        ranking = top_n(touched, [WINDOW_END], "item_id", ranks).withColumnRenamed(SEQ, "last_seq")
+        _replace_windows(TableParts(rankings, days.parts), windows, ranking, batch_id)
 
     job.run(updates.select(*COUNT_UPDATES.names), rank_again)
     return rankings.read()
 
 
-def _still_open(rows: DataFrame, counts: MergedTable, batch_id: int) -> DataFrame:
-    """The rows of the windows whose counts had not been settled when the batch began."""
-    return rows.where(F.col(WINDOW_END) >= counts.horizon_before(batch_id))
+def _day(time_ms: str) -> Column:
+    return floor_to(F.col(time_ms), DAY)
+
+
+def _replace_windows(days: TableParts, windows: DataFrame, ranking: DataFrame, batch_id: int) -> None:
+    others = days.before(batch_id).join(windows, WINDOW_END, "anti")
+    days.replace(union_all(others, ranking), batch_id)
 
 
-def _rank_windows_of(views: DataFrame, spans: DataFrame, ranks: int) -> DataFrame:
-    """Rank the windows that hold any of ``views``, from just the spans that reach into them."""
+def _windows_of(views: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The windows that hold any of ``views``, and the first ends of the spans reaching into them."""
     slide, reach = LAST_HOUR.slide_ms, LAST_HOUR.size_ms - LAST_HOUR.slide_ms
     firsts = views.select(LAST_HOUR.first_end(time_ms()).alias("first")).distinct()
 
@@ -146,6 +151,4 @@ def _rank_windows_of(views: DataFrame, spans: DataFrame, ranks: int) -> DataFram
         ends = F.expr(f"sequence({start}, first + {reach}, {slide})")
         return firsts.select(F.explode(ends).alias(name)).distinct()
 
-    needed = spans.join(ends_from(f"first - {reach}", FIRST_END), FIRST_END, "semi")
-    ranking = rank_counts(needed, "item_id", LAST_HOUR, ranks)
-    return ranking.join(ends_from("first", WINDOW_END), WINDOW_END, "semi")
+    return ends_from("first", WINDOW_END), ends_from(f"first - {reach}", FIRST_END)

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirline.functions.times import MINUTE
+from weirline.functions.times import DAY, MINUTE, floor_to
+from weirline.operators.columns import union_all
 from weirline.operators.lateness import HIGH_WATER, with_high_water
 from weirline.operators.measures import row_count
-from weirline.operators.sessions import SESSION_END, join_sessions, session_pieces
+from weirline.operators.sessions import SESSION_START, join_sessions, session_pieces
 from weirline.operators.windows import COUNT
 from weirline.plans.shop.events import is_view, time_ms
 from weirline.schemas import BIGINT, SEQ, USER_BEHAVIOR, record
 from weirline.sinks.files import write_json_lines
-from weirline.sinks.tables import MergedTable
+from weirline.sinks.tables import PartitionedTable
 from weirline.sources.tables import Source, load
 from weirline.storage import job_folder
 from weirline.streaming.job import WHOLE_TABLE, RunOptions, StreamJob
@@ -63,19 +64,21 @@ def user_sessions_stream(
 
     A visit ends after more than ``gap_ms`` of silence. No event is too late: it extends a stored
     visit, or joins two if it falls in the gap between them.
+
+    Visits are stored by UTC day, and a batch rewrites only the days that it has events of. One that
+    runs past midnight is stored as two and joined when the table is read.
     """
     job = StreamJob(spark, "user_sessions_stream", output, options)
     user, measures = ["user_id"], {COUNT: row_count(), "pv_cnt": row_count(is_view())}
-    visits = MergedTable(
-        job.folder / "sessions",
-        VISITS,
-        lambda pieces: join_sessions(pieces, user, measures),
-        job.retention(SESSION_END),
-    )
+    day = floor_to(F.col(SESSION_START), DAY)
+    visits = PartitionedTable(job.folder / "sessions", VISITS, day)
 
     def extend(events: DataFrame, batch_id: int) -> None:
-        visits.write(session_pieces(events, user, time_ms(), gap_ms, measures), batch_id)
+        days = visits.touched_by(events.select(time_ms().alias(SESSION_START)))
+        pieces = session_pieces(events, user, time_ms(), gap_ms, measures)
+        known = union_all(pieces, days.before(batch_id)).withColumn("day", day)
+        days.replace(join_sessions(known, [*user, "day"], measures), batch_id)
 
     events = job.log(source, USER_BEHAVIOR).select(SEQ, "user_id", "behavior", "ts")
     job.run(events.where("user_id IS NOT NULL"), extend)
-    return visits.read()
+    return join_sessions(visits.read(), user, measures)

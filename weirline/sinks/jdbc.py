@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,9 @@ class JdbcTable:
     Tasks load the batch into a staging table in parallel. One transaction then updates the rows
     that match and inserts the rest, so a repeated batch changes nothing. Keys compare by the rules
     of their column in the database.
+
+    To read a large table back with many tasks, give ``read_predicates``: conditions in the
+    database's SQL of which every row meets exactly one.
     """
 
     def __init__(
@@ -23,12 +26,14 @@ class JdbcTable:
         table: str,
         key: str,
         properties: Mapping[str, str] | None = None,
+        read_predicates: Sequence[str] = ("1 = 1",),
     ):
         self._spark = spark
         self._url = url
         self._table = table
         self._key = key
         self._properties = dict(properties or {})
+        self._read_predicates = list(read_predicates)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Update the rows whose key the table has, and insert the others."""
@@ -45,7 +50,9 @@ class JdbcTable:
 
     def read(self) -> DataFrame:
         """The table's rows, with lower-case column names."""
-        rows = self._spark.read.jdbc(self._url, self._table, properties=self._properties)
+        rows = self._spark.read.jdbc(
+            self._url, self._table, predicates=self._read_predicates, properties=self._properties
+        )
         return rows.toDF(*(name.lower() for name in rows.columns))
 
     def execute(self, *statements: str) -> None:

@@ -7,7 +7,7 @@ run again finds its folder and changes nothing, which makes the output exactly-o
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -15,14 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weirline.functions.times import BEFORE_ALL_MS
 from weirline.operators.columns import empty, union_all
-from weirline.operators.lateness import final_high_water
+from weirline.operators.ranking import leading_rows
+from weirline.schemas import BIGINT, record
 from weirline.session import cached
-from weirline.storage import Folder, OwnFolder, publish
+from weirline.storage import Folder, publish, publish_temporary, take_back
 
 _NOTES = "_notes.json"
-_HORIZON = "horizon_ms"
+_PARTS = "_parts.json"
 
 
 class AppendTable:
@@ -45,32 +45,34 @@ class AppendTable:
         return spark.read.schema(self.schema).parquet(self.folder.path, recursiveFileLookup=True)
 
 
-@dataclass(frozen=True)
-class Retention:
-    """Rows stay open to change while their ``time_ms`` is within ``keep_ms`` of the newest."""
+class RevisionTable:
+    """A table to which every batch appends the rows that it changes, with its ``batch_no``."""
+
+    def __init__(self, folder: Folder, schema: StructType, keys: Sequence[str]):
+        self._revisions = AppendTable(folder, StructType([*schema, *record(batch_no=BIGINT)]))
+        self._keys = keys
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows, at most one per key."""
+        self._revisions.write(rows.selectExpr("*", f"{batch_id}L AS batch_no"), batch_id)
 
-    time_ms: Column
-    keep_ms: int
+    def read(self) -> DataFrame:
+        """Each key's latest row."""
+        latest = leading_rows(self._revisions.read(), self._keys, [F.desc("batch_no")], 1, "_age")
+        return latest.drop("batch_no", "_age")
 
 
 class SnapshotTable:
     """A table that every batch replaces: ``version=N`` holds its content after batch N.
 
-    The two newest versions are kept, since a batch that is run again starts from the one before.
+    It suits content that does not grow with the history. The two newest versions are kept, since a
+    batch that is run again starts from the one before; so are those that another process wrote.
     Without a ``schema`` the table takes that of its rows, and cannot be read before it has any.
-
-    With a ``retention``, older rows move to the append-only subfolder ``settled``. They are still
-    part of :meth:`read`, but later batches neither see nor rewrite them, so the cost of a batch
-    stops growing with the history.
     """
 
-    def __init__(
-        self, folder: Folder, schema: StructType | None = None, retention: Retention | None = None
-    ):
+    def __init__(self, folder: Folder, schema: StructType | None = None):
         self.folder = folder
         self.schema = schema
-        self._retention = retention
-        self._written: list[OwnFolder] = []
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Make the rows the table's content."""
@@ -82,80 +84,126 @@ class SnapshotTable:
             self.schema = rows.schema
         if batch_id < self.next_batch_id():
             return
-        if self._retention is None:
-            self._store(rows, batch_id, notes)
-            return
-        time_ms, keep_ms = self._retention.time_ms, self._retention.keep_ms
-        with cached(rows):
-            horizon_ms = final_high_water(rows, time_ms - keep_ms, self.horizon_before(batch_id))
-            is_old = (time_ms < horizon_ms).eqNullSafe(True)
-            self._settled().write(rows.where(is_old), batch_id)
-            self._store(rows.where(~is_old), batch_id, notes | {_HORIZON: horizon_ms})
+
+        def fill(pending: Folder) -> None:
+            rows.select(*self.schema.names).write.parquet(pending.path)
+            if notes:
+                pending.write_text(_NOTES, json.dumps(notes))
+
+        publish_temporary(self.folder / f"version={batch_id}", fill)
+        _remove_own(self.folder, "version", keep=self.folder.numbers("version")[-2:])
 
     def read(self) -> DataFrame:
         """The newest content."""
-        newest, settled = self.before(self.next_batch_id()), self._settled()
-        if newest is not None and not settled.folder.exists():
-            return newest
-        return union_all(newest, settled.read())
+        newest = self.before(self.next_batch_id())
+        return empty(self.folder.spark, self.schema) if newest is None else newest
+
+    def touched_by(self, rows: DataFrame) -> SnapshotTable:
+        """What a batch with these rows has to rewrite: all of it."""
+        return self
 
     def before(self, batch_id: int) -> DataFrame | None:
         """The content that a batch starts from; none before the first."""
-        version = self._version_before(batch_id)
+        version = _last_before(self.folder, "version", batch_id)
         if version is None:
             return None
         reader = self.folder.spark.read
         return (reader if self.schema is None else reader.schema(self.schema)).parquet(version.path)
 
-    def written_by(self, batch_id: int) -> DataFrame:
-        """The content that a batch left, including the rows that this very batch settled."""
-        settled_now = AppendTable(self._settled().folder / f"batch={batch_id}", self.schema)
-        return union_all(self.before(batch_id + 1), settled_now.read())
-
     def note_before(self, batch_id: int, name: str, initial: Any) -> Any:
         """A value stored with the content that a batch starts from, or ``initial``."""
-        version = self._version_before(batch_id)
+        version = _last_before(self.folder, "version", batch_id)
         if version is None or not (version / _NOTES).exists():
             return initial
         return json.loads(version.read_text(_NOTES)).get(name, initial)
 
-    def horizon_before(self, batch_id: int) -> int:
-        """The time below which rows had been settled when a batch began."""
-        return self.note_before(batch_id, _HORIZON, BEFORE_ALL_MS)
-
     def next_batch_id(self) -> int:
         """The id after that of the last batch stored."""
         return max(self.folder.numbers("version"), default=-1) + 1
 
-    def _store(self, rows: DataFrame, batch_id: int, notes: dict[str, Any]) -> None:
+
+class PartitionedTable:
+    """A table that grows with the history, of which a batch rewrites only the parts it touches.
+
+    ``part`` is an integer per row, such as its day. ``batch=N/part=P`` holds part P as batch N left
+    it, and ``batch=N/_parts.json`` says which batch holds each part of the table as it was then.
+    """
+
+    def __init__(self, folder: Folder, schema: StructType, part: Column):
+        self.folder = folder
+        self.schema = schema
+        self._part = F.coalesce(part.cast("string"), F.lit("none")).alias("part")
+
+    def touched_by(self, rows: DataFrame) -> TableParts:
+        """The parts that the rows fall in."""
+        return TableParts(self, {row.part for row in rows.select(self._part).distinct().collect()})
+
+    def read(self) -> DataFrame:
+        """The newest content."""
+        return self.content_before(self._next_batch_id())
+
+    def content_before(self, batch_id: int, parts: Collection[str] | None = None) -> DataFrame:
+        """What some parts, by default all, held when a batch began."""
+        paths = [
+            (self.folder / f"batch={holder}" / f"part={part}").path
+            for part, holder in self._holders_before(batch_id).items()
+            if parts is None or part in parts
+        ]
+        if not paths:
+            return empty(self.folder.spark, self.schema)
+        return self.folder.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def replace_parts(self, rows: DataFrame, batch_id: int, parts: Collection[str]) -> None:
+        """Make the rows the content of those parts."""
+        if batch_id < self._next_batch_id():
+            return
+        earlier = self._holders_before(batch_id)
+
         def fill(pending: Folder) -> None:
-            rows.select(*self.schema.names).write.parquet(pending.path)
-            if notes:
-                pending.write_text(_NOTES, json.dumps(notes))
+            labelled = rows.select(*self.schema.names, self._part)
+            labelled.write.partitionBy("part").parquet(pending.path)
+            filled = [name[len("part=") :] for name in pending.names() if name.startswith("part=")]
+            untouched = {part: holder for part, holder in earlier.items() if part not in parts}
+            pending.write_text(_PARTS, json.dumps(untouched | dict.fromkeys(filled, batch_id)))
 
-        self._written.append(publish(self.folder / f"version={batch_id}", fill))
-        while len(self._written) > 2:
-            self._written.pop(0).remove()
+        publish_temporary(self.folder / f"batch={batch_id}", fill)
+        _remove_own(self.folder, "batch", {*earlier.values(), *self.folder.numbers("batch")[-2:]})
 
-    def _settled(self) -> AppendTable:
-        return AppendTable(self.folder / "settled", self.schema)
+    def _next_batch_id(self) -> int:
+        return max(self.folder.numbers("batch"), default=-1) + 1
 
-    def _version_before(self, batch_id: int) -> Folder | None:
-        earlier = [number for number in self.folder.numbers("version") if number < batch_id]
-        return self.folder / f"version={earlier[-1]}" if earlier else None
+    def _holders_before(self, batch_id: int) -> dict[str, int]:
+        batch = _last_before(self.folder, "batch", batch_id)
+        return {} if batch is None else json.loads(batch.read_text(_PARTS))
+
+
+@dataclass(frozen=True)
+class TableParts:
+    """Some parts of a :class:`PartitionedTable`, to be read and replaced as a whole."""
+
+    table: PartitionedTable
+    parts: Collection[str]
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The content that a batch starts from."""
+        return self.table.content_before(batch_id, self.parts)
+
+    def after(self, batch_id: int) -> DataFrame:
+        """The content that a batch left."""
+        return self.before(batch_id + 1)
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Store new content, all of which must fall in these parts."""
+        self.table.replace_parts(rows, batch_id, self.parts)
 
 
 class MergedTable(SnapshotTable):
     """A table whose new content is ``merge`` of its stored rows together with a batch's."""
 
     def __init__(
-        self,
-        folder: Folder,
-        schema: StructType | None,
-        merge: Callable[[DataFrame], DataFrame],
-        retention: Retention | None = None,
+        self, folder: Folder, schema: StructType | None, merge: Callable[[DataFrame], DataFrame]
     ):
-        super().__init__(folder, schema, retention)
+        super().__init__(folder, schema)
         self._merge = merge
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
@@ -180,3 +228,14 @@ class UpsertTable(SnapshotTable):
         with cached(rows):
             untouched = stored.join(rows.select(key.alias("_key")), key == F.col("_key"), "anti")
             self.replace(union_all(untouched, rows), batch_id)
+
+
+def _last_before(folder: Folder, label: str, batch_id: int) -> Folder | None:
+    earlier = [number for number in folder.numbers(label) if number < batch_id]
+    return folder / f"{label}={earlier[-1]}" if earlier else None
+
+
+def _remove_own(folder: Folder, label: str, keep: Collection[int]) -> None:
+    for number in folder.numbers(label):
+        if number not in keep and (own := take_back(folder / f"{label}={number}")):
+            own.remove()

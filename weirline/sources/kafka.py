@@ -25,9 +25,11 @@ def topic_options(address: str) -> dict[str, str]:
     return {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
 
 
-def read_topic(spark: SparkSession, address: str) -> DataFrame:
-    """A stream of the topic's messages, in the shape of :func:`as_messages`."""
-    return as_messages(spark.readStream.format("kafka").options(**topic_options(address)).load())
+def read_topic(spark: SparkSession, address: str, max_messages: int | None = None) -> DataFrame:
+    """A stream of the topic's messages, shaped by :func:`as_messages`, so many to a batch."""
+    limit = {} if max_messages is None else {"maxOffsetsPerTrigger": max_messages}
+    reader = spark.readStream.format("kafka").options(**topic_options(address), **limit)
+    return as_messages(reader.load())
 
 
 def as_messages(records: DataFrame) -> DataFrame:

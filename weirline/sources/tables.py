@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weirline.schemas import Table
 from weirline.sources.kafka import is_topic_address, read_topic
-from weirline.sources.text import read_csv, read_lines
+from weirline.sources.text import follow_csv, follow_lines, read_csv, read_lines
 
 # What a job reads: a path, a ``kafka://servers/topic`` address, or a DataFrame with its columns.
 Source = str | DataFrame
@@ -33,12 +33,30 @@ def load(
     raise ValueError(f"unknown input format: {input_format}")
 
 
-def load_stream(spark: SparkSession, source: Source, table: Table) -> DataFrame:
-    """The table's rows as a stream, which also takes in files that are added later."""
-    if isinstance(source, DataFrame) or is_topic_address(source):
-        stream = load(spark, source, table)
-        if not stream.isStreaming:
+def load_stream(
+    spark: SparkSession,
+    source: Source,
+    table: Table,
+    input_format: InputFormat,
+    max_bytes: int,
+    max_messages: int,
+) -> DataFrame:
+    """The table's rows as a stream, which also takes in files that are added later.
+
+    A batch has at most ``max_messages`` of a topic, or files of ``max_bytes`` but at least one.
+    """
+    if isinstance(source, DataFrame):
+        if not source.isStreaming:
             raise ValueError("this job reads a path, a topic or a streaming DataFrame")
-        return stream
-    # The file source wants a folder or a pattern. As a pattern, the name may also be one file.
-    return spark.readStream.schema(table.schema).parquet(f"{source}/{{{table.name}.parquet}}")
+        return source
+    if is_topic_address(source):
+        return read_topic(spark, source, max_messages)
+    reader = spark.readStream.option("maxBytesPerTrigger", max_bytes)
+    if input_format == "text":
+        return follow_lines(reader, source)
+    if input_format == "csv":
+        return follow_csv(reader, source, table.schema)
+    if input_format == "parquet":
+        # The file source wants a folder or a pattern. As a pattern, the name may also be one file.
+        return reader.schema(table.schema).parquet(f"{source}/{{{table.name}.parquet}}")
+    raise ValueError(f"unknown input format: {input_format}")

@@ -1,4 +1,4 @@
-"""Reading plain text and CSV files."""
+"""Reading plain text and CSV files, and following a folder of them."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from weirline.schemas import SEQ
@@ -21,26 +22,53 @@ CSV_OPTIONS = {
 # no field equals, only a field of nothing at all is null.
 KEEP_EMPTY_STRINGS = {"nullValue": uuid.uuid4().hex}
 
+_SPLIT = ("_metadata.file_path", "_metadata.file_block_start")
+# A stream takes in files by the time at which they were last changed.
+_FOLLOWED_SPLIT = ("_metadata.file_modification_time", *_SPLIT)
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of text files, numbered in ``seq`` from 1 through the files in name order.
+    """The lines of text files, numbered in ``seq`` from 1 through the files in name order."""
+    lines = _as_lines(spark.read.text(str(path)), _SPLIT)
+    return numbered(lines, split_ends(lines))
+
+
+def follow_lines(reader: DataStreamReader, path: str) -> DataFrame:
+    """The lines of a growing folder. Until they are :func:`numbered`, ``seq`` names their split."""
+    return _as_lines(reader.text(str(path)), _FOLLOWED_SPLIT)
+
+
+def follow_csv(reader: DataStreamReader, path: str, schema: StructType) -> DataFrame:
+    """Like :func:`follow_lines`, for rows as :func:`read_csv` reads them with line breaks.
 
-    Each split of a file numbers its own lines. A count per split then says where it begins, so no
-    line is sorted.
+    If the files have a ``seq`` of their own, it stays.
     """
-    lines = spark.read.text(str(path)).selectExpr(
-        "value AS line",
-        "_metadata.file_path AS _file",
-        "_metadata.file_block_start AS _split",
-        "monotonically_increasing_id() AS _number",
-    )
-    splits = lines.groupBy("_file", "_split").agg(
-        F.count("*").alias("_lines"), F.max("_number").alias("_last")
+    rows = reader.schema(schema).options(**_reading_options(line_breaks=True)).csv(str(path))
+    return rows if SEQ in schema.names else rows.select(F.struct(*_FOLLOWED_SPLIT).alias(SEQ), "*")
+
+
+def needs_numbers(rows: DataFrame) -> bool:
+    """Whether ``seq`` still names the split of a file."""
+    return SEQ in rows.columns and isinstance(rows.schema[SEQ].dataType, StructType)
+
+
+def split_ends(rows: DataFrame, after: int = 0) -> DataFrame:
+    """For each split of a file, the number ``last_seq`` that its last row is to get.
+
+    Each task numbers its own rows. These counts then say where its splits begin, so no row is
+    sorted.
+    """
+    splits = _with_task_number(rows).groupBy(SEQ).agg(
+        F.count("*").alias("_rows"), F.max("_number").alias("_last")
     )
-    lines_through = F.sum("_lines").over(Window.orderBy("_file", "_split"))
-    shifts = splits.select("_file", "_split", (lines_through - F.col("_last")).alias("_shift"))
-    numbered = lines.join(shifts, ["_file", "_split"], "left")
-    return numbered.selectExpr(f"_number + _shift AS {SEQ}", "line")
+    return splits.withColumn("last_seq", after + F.sum("_rows").over(Window.orderBy(SEQ)))
+
+
+def numbered(rows: DataFrame, ends: DataFrame) -> DataFrame:
+    """Replace the split in ``seq`` by the row's number, given the rows' :func:`split_ends`."""
+    position = F.expr("_number - _last + last_seq")
+    joined = _with_task_number(rows).join(ends, SEQ, "left")
+    return joined.withColumn(SEQ, position).select(*rows.columns)
 
 
 def read_csv(
@@ -51,7 +79,17 @@ def read_csv(
     A row that does not fit the schema fails the read. With ``line_breaks`` quoted fields may span
     lines, at the price of one task per file.
     """
+    return spark.read.schema(schema).options(**_reading_options(line_breaks)).csv(str(path))
+
+
+def _reading_options(line_breaks: bool) -> dict[str, str]:
     options = {**CSV_OPTIONS, **KEEP_EMPTY_STRINGS, "mode": "FAILFAST"}
-    if line_breaks:
-        options |= {"multiLine": "true", "lineSep": "\n"}
-    return spark.read.schema(schema).options(**options).csv(str(path))
+    return options | ({"multiLine": "true", "lineSep": "\n"} if line_breaks else {})
+
+
+def _as_lines(text: DataFrame, split: tuple[str, ...]) -> DataFrame:
+    return text.select(F.struct(*split).alias(SEQ), F.col("value").alias("line"))
+
+
+def _with_task_number(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_number", F.monotonically_increasing_id())

@@ -14,6 +14,9 @@ from weirline.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# What this process has published as temporary and not yet discarded, by path.
+_TEMPORARY: dict[str, OwnFolder] = {}
+
 
 class Folder:
     """A path on any file system that the session's Hadoop configuration can reach."""
@@ -55,6 +58,10 @@ class Folder:
         matches = (re.fullmatch(rf"{label}=(\d+)", name) for name in self.names())
         return sorted(int(match[1]) for match in matches if match)
 
+    def size(self) -> int:
+        """The bytes stored at this path."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def make(self) -> None:
         """Create the folder and its parents, if they are missing."""
         self._file_system.mkdirs(self._hadoop_path)
@@ -139,6 +146,19 @@ def publish(target: Folder, write: Callable[[Folder], None]) -> OwnFolder | None
     return OwnFolder(target.spark, target.path)
 
 
+def publish_temporary(target: Folder, write: Callable[[Folder], None]) -> bool:
+    """:func:`publish` a folder that can later be taken back. Return whether it was written."""
+    published = publish(target, write)
+    if published:
+        _TEMPORARY[target.path] = published
+    return published is not None
+
+
+def take_back(folder: Folder) -> OwnFolder | None:
+    """The folder as one that may be removed, if this very process published it as temporary."""
+    return _TEMPORARY.pop(folder.path, None)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

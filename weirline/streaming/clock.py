@@ -92,6 +92,7 @@ class ClockTimers:
 
 def run_by_clock(job: StreamJob, stream: DataFrame, timers: ClockTimers) -> None:
     """Run timers on a stream. Unless the job waits for more input, it ends when all have fired."""
+    job.refuse_stop_after()
     query = job.start(with_clock(stream).writeStream.foreachBatch(timers), _POLL_MS)
     try:
         while not query.awaitTermination(_POLL_MS / SECOND):

@@ -5,10 +5,12 @@ All of a job's progress lies in its output folder. Running it again on that fold
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Literal
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -16,8 +18,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from weirline.functions.times import SECOND
 from weirline.schemas import SEQ, Table
 from weirline.session import cached, default_settings, is_local, task_count
-from weirline.sinks.tables import Retention
+from weirline.sinks.tables import SnapshotTable
 from weirline.sources.tables import InputFormat, Source, load, load_stream
+from weirline.sources.text import needs_numbers, numbered, split_ends
 from weirline.storage import Folder, job_folder
 from weirline.streaming.replay import Replay
 
@@ -51,27 +54,30 @@ class RunOptions:
         batch_interval_ms: The time between batches, and so between checkpoints, while waiting.
         live: Take the table's files as they are added, instead of replaying its rows in arrival
             order. The files must then be added in that order.
-        batches: How many batches a replayed table is cut into.
-        stop_after: Return after this many replayed batches, leaving the rest to a later run.
+        batches: The least number of batches that a replayed table is cut into.
+        max_batch_bytes: About the most input that a batch takes from files. The rest follows in
+            further batches, so this bounds both the size of a batch and what a failure costs.
+        max_batch_messages: The same for a topic.
+        stop_after: Return after this many batches, leaving the rest to a later run.
         checkpoint: The checkpoint folder, if it is not to lie in the output folder.
-        retention_ms: For jobs that accept rows however late, how far behind the newest event they
-            keep their state open; by default for ever. Setting it bounds the cost of a batch, but
-            changes results: a row later than that is no longer combined with the earlier ones.
     """
 
     until: Literal["ended", "caught_up", "stopped"] = "ended"
     batch_interval_ms: int = 10 * SECOND
     live: bool = False
     batches: int = 2
+    max_batch_bytes: int = 64 * 2**30
+    max_batch_messages: int = 200_000_000
     stop_after: int | None = None
     checkpoint: str | None = None
-    retention_ms: int | None = None
 
     def __post_init__(self) -> None:
         if self.until not in ("ended", "caught_up", "stopped"):
             raise ValueError(f"unknown way to end a run: {self.until}")
         if self.batches < 1 or (self.stop_after is not None and self.stop_after < 1):
             raise ValueError("a run has at least one batch")
+        if min(self.max_batch_bytes, self.max_batch_messages) < 1:
+            raise ValueError("a batch must have room for some input")
 
 
 WHOLE_TABLE = RunOptions()
@@ -87,9 +93,12 @@ class StreamJob:
         self.state = self.folder / "state"
         self._checkpoint = Folder(spark, options.checkpoint or (self.folder / "checkpoint").path)
 
-    def stream(self, source: Source, table: Table) -> DataFrame:
-        """The input of a job to which the order of rows makes no difference."""
-        return load_stream(self.spark, source, table)
+    def stream(
+        self, source: Source, table: Table, input_format: InputFormat = "parquet"
+    ) -> DataFrame:
+        """The input as its files or messages come, which need not be the order of its rows."""
+        limits = self.options.max_batch_bytes, self.options.max_batch_messages
+        return load_stream(self.spark, source, table, input_format, *limits)
 
     def log(self, source: Source, table: Table, input_format: InputFormat = "parquet") -> DataFrame:
         """The input of a job that needs arrival order: a live stream, or a table to replay.
@@ -98,14 +107,7 @@ class StreamJob:
         """
         if not self.options.live:
             return load(self.spark, source, table, input_format)
-        if input_format != "parquet":
-            raise ValueError("only Parquet tables, which record arrival order, can be followed")
-        return self.stream(source, table)
-
-    def retention(self, time_ms: str) -> Retention | None:
-        """The run's retention, for a table whose rows have their time in a SQL expression."""
-        keep_ms = self.options.retention_ms
-        return None if keep_ms is None else Retention(F.expr(time_ms), keep_ms)
+        return self.stream(source, table, input_format)
 
     def run(
         self,
@@ -116,7 +118,8 @@ class StreamJob:
     ) -> None:
         """Give every batch to ``handle``, and call ``at_end`` once the input has ended.
 
-        Rows that are not a stream yet are replayed by ``order``, a numeric SQL expression.
+        Rows that are not a stream yet are replayed by ``order``, a numeric SQL expression. Rows
+        of followed text or CSV files get their ``seq`` here, counting on from batch to batch.
         """
 
         def handle_batch(batch: DataFrame, batch_id: int) -> None:
@@ -124,11 +127,13 @@ class StreamJob:
                 raise RuntimeError("more input came after the job had closed its windows")
             handle(batch, batch_id)
 
-        if rows.isStreaming:
-            self._await(rows.writeStream.foreachBatch(handle_batch))
-        elif not self._replay(rows, order, handle_batch):
-            return
-        if at_end and self.options.until == "ended":
+        if not rows.isStreaming:
+            is_done = self._replay(rows, order, handle_batch)
+        elif needs_numbers(rows):
+            is_done = self._follow(rows.writeStream, self._numbering(handle_batch))
+        else:
+            is_done = self._follow(rows.writeStream, handle_batch)
+        if is_done and at_end and self.options.until == "ended":
             (self.folder / _ENDED).make()
             at_end()
 
@@ -137,17 +142,24 @@ class StreamJob:
 
         def handle_batch(changed: DataFrame, batch_id: int) -> None:
             # Reading the batch is what updates Spark's state, so it must be read exactly once.
-            with cached(changed):
-                handle(changed, batch_id)
+            # Coalescing forgets the batch's sort order, which Spark's cache may fail to resolve.
+            with cached(changed.coalesce(task_count(self.spark))) as rows:
+                handle(rows, batch_id)
 
-        self._await(aggregated.writeStream.outputMode("update").foreachBatch(handle_batch))
+        self._follow(aggregated.writeStream.outputMode("update"), handle_batch)
 
     def append(self, stream: DataFrame, name: str) -> DataFrame:
         """Write an insert-only stream to a subfolder exactly once, and return what it holds."""
+        self.refuse_stop_after()
         path = (self.folder / name).path
         self._await(stream.writeStream.outputMode("append").format("parquet").option("path", path))
         return self.spark.read.schema(stream.schema).parquet(path)
 
+    def refuse_stop_after(self) -> None:
+        """Fail if the run is to stop after some batches; for jobs that cannot count them."""
+        if self.options.stop_after is not None:
+            raise ValueError("this job cannot stop after a number of batches")
+
     def start(self, writer: DataStreamWriter, interval_ms: int | None) -> StreamingQuery:
         """Start a query from the job's checkpoint. Without an interval it ends once caught up."""
         settings = dict(_STATE_SETTINGS)
@@ -162,9 +174,41 @@ class StreamJob:
         with default_settings(self.spark, settings):
             return writer.option("checkpointLocation", self._checkpoint.path).start()
 
+    def _follow(self, writer: DataStreamWriter, handle: BatchHandler) -> bool:
+        """Give ``handle`` a stream's batches. Return false if ``stop_after`` left some out."""
+        begun, allowed = 0, self.options.stop_after or math.inf
+
+        def handle_batch(batch: DataFrame, batch_id: int) -> None:
+            nonlocal begun
+            begun += 1
+            if begun > allowed:
+                # Only a failure keeps Spark from recording the batch as done.
+                raise RuntimeError("the run has had its batches; this one is left to the next")
+            handle(batch, batch_id)
+
+        try:
+            self._await(writer.foreachBatch(handle_batch))
+        except StreamingQueryException:
+            if begun <= allowed:
+                raise
+        return begun <= allowed
+
+    def _numbering(self, handle: BatchHandler) -> BatchHandler:
+        progress = SnapshotTable(self.folder / "splits")
+
+        def handle_batch(rows: DataFrame, batch_id: int) -> None:
+            after = progress.note_before(batch_id, "last_seq", 0)
+            with cached(split_ends(rows, after)) as ends:
+                last_seq = ends.agg(F.max("last_seq")).first()[0] or after
+                progress.replace(ends, batch_id, last_seq=last_seq)
+                handle(numbered(rows, ends), batch_id)
+
+        return handle_batch
+
     def _replay(self, rows: DataFrame, order: str, handle: BatchHandler) -> bool:
         """Stream a table's stretches, one batch each. Return whether all have been processed."""
-        replay = Replay(rows, order, self.options.batches, self.folder / "replay")
+        sizes = self.options.batches, self.options.max_batch_bytes
+        replay = Replay(rows, order, *sizes, self.folder / "replay")
         writer = replay.stream.writeStream.foreachBatch(handle)
 
         def is_caught_up() -> bool:

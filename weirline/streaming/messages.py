@@ -1,4 +1,4 @@
-"""Consuming each message of a topic once, however often it is delivered."""
+"""Consuming each message of a topic once, however often it is delivered, and in order."""
 
 from __future__ import annotations
 
@@ -7,14 +7,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirline.functions.times import BEFORE_ALL_MS
 from weirline.operators.columns import union_all
+from weirline.schemas import BIGINT, record
 from weirline.session import together
-from weirline.sinks.tables import SnapshotTable
+from weirline.sinks.base import Sink
+from weirline.sinks.tables import PartitionedTable, SnapshotTable
+from weirline.storage import Folder
 from weirline.streaming.job import BatchHandler, StreamJob
 
 # Each message has one bit in a 64-bit word, shared with its neighbours in the partition.
 _WORD = "shiftright(msg_offset, 6)"
 _BIT = "shiftleft(1L, int(msg_offset & 63))"
+_SEEN = record(seen_partition=BIGINT, seen_word=BIGINT, seen_bits=BIGINT)
+# A part of the stored bits covers 2^24 offsets of one partition.
+_PART = "xxhash64(seen_partition, shiftright(seen_word, 18))"
 
 
 class NewMessages:
@@ -31,36 +38,60 @@ class NewMessages:
         handle: BatchHandler,
         narrow: Callable[[DataFrame], DataFrame] | None = None,
     ):
-        self._seen = SnapshotTable(job.state / "messages", retention=job.retention("seen_ms"))
+        self._seen = PartitionedTable(job.state / "messages", _SEEN, F.expr(_PART))
         self._handle = handle
         self._narrow = narrow
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self._seen.before(batch_id)
+        bits = batch.selectExpr("partition_no", _WORD, _BIT).toDF(*_SEEN.names)
+        parts = self._seen.touched_by(bits)
+        seen = parts.before(batch_id)
+        words = union_all(bits, seen).groupBy("seen_partition", "seen_word")
         messages = self._narrow(batch) if self._narrow else batch
         together(
             batch.sparkSession,
             lambda: self._handle(_without(messages.distinct(), seen), batch_id),
-            lambda: self._seen.replace(_remembered(seen, batch), batch_id),
+            lambda: parts.replace(words.agg(F.bit_or("seen_bits").alias("seen_bits")), batch_id),
         )
 
 
-def _remembered(seen: DataFrame | None, messages: DataFrame) -> DataFrame:
-    bits = messages.selectExpr(
-        "partition_no AS seen_partition",
-        f"{_WORD} AS seen_word",
-        f"{_BIT} AS seen_bits",
-        "unix_millis(append_time) AS seen_ms",
-    )
-    return (
-        union_all(bits, seen)
-        .groupBy("seen_partition", "seen_word")
-        .agg(F.bit_or("seen_bits").alias("seen_bits"), F.max("seen_ms").alias("seen_ms"))
-    )
+class BrokerTimeOrder:
+    """Holds messages back until every partition has passed them, since each has its own pace.
+
+    A partition that has messages in a batch has come as far as the last of them. One that has none
+    is taken to be at most ``max_silence_ms`` behind the newest. Should it deliver an older message
+    after all, that goes to ``late`` instead of being compared with the wrong neighbours.
+    """
+
+    def __init__(self, folder: Folder, max_silence_ms: int, handle: BatchHandler, late: Sink):
+        self._held = SnapshotTable(folder)
+        self._max_silence_ms = max_silence_ms
+        self._handle = handle
+        self._late = late
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        time_ms = F.unix_millis("append_time")
+        passed_ms = now_ms = self._held.note_before(batch_id, "passed_ms", BEFORE_ALL_MS)
+        reached = batch.groupBy("partition_no").agg(F.max(time_ms).alias("reached"))
+        slowest, newest = reached.agg(F.min("reached"), F.max("reached")).first()
+        if newest is not None:
+            now_ms = max(passed_ms, min(slowest, newest - self._max_silence_ms))
+        waiting = union_all(batch.where(time_ms >= passed_ms), self._held.before(batch_id))
+        together(
+            batch.sparkSession,
+            lambda: self._late.write(batch.where(time_ms < passed_ms), batch_id),
+            lambda: self._handle(waiting.where(time_ms < now_ms), batch_id),
+            lambda: self._held.replace(waiting.where(time_ms >= now_ms), batch_id, passed_ms=now_ms),
+        )
+
+    def close(self) -> None:
+        """Pass on the messages still held, because the input has ended."""
+        batch_id = self._held.next_batch_id()
+        held = self._held.before(batch_id)
+        if held is not None:
+            self._handle(held, batch_id)
 
 
-def _without(messages: DataFrame, seen: DataFrame | None) -> DataFrame:
-    if seen is None:
-        return messages
+def _without(messages: DataFrame, seen: DataFrame) -> DataFrame:
     is_seen = f"partition_no = seen_partition AND {_WORD} = seen_word AND seen_bits & {_BIT} != 0"
     return messages.join(seen, F.expr(is_seen), "anti")

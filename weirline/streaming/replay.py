@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import hashlib
+import math
+from statistics import fmean
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirline.operators.ranges import with_range_number
-from weirline.storage import Folder, publish
+from weirline.storage import Folder, publish_temporary, take_back
 
 _PART = "part"
 _SOURCE_FILES = "_source_files"
 _QUANTILE_ACCURACY = 100
+_MEASURED_FILES = 32
 # A stretch may come from few tasks. Small row groups let many tasks read it all the same.
 _ROW_GROUP_BYTES = 4 * 2**20
 
@@ -21,20 +25,24 @@ class Replay:
     """A table cut into consecutive stretches of an order, delivered one by one as a file stream.
 
     The files of a table are in no particular order, so it is copied once, without a shuffle. A
-    later run on the same folder carries on with the stretches that are left.
+    later run on the same folder carries on with the stretches that are left. There are ``parts``
+    of them, or as many as keep each within about ``max_bytes`` of the table's files.
     """
 
-    def __init__(self, rows: DataFrame, order: str, parts: int, folder: Folder):
-        self._rows = rows
+    def __init__(self, rows: DataFrame, order: str, parts: int, max_bytes: int, folder: Folder):
+        self._rows, self._folder = rows, folder
         self._waiting, self._delivered = folder / "waiting", folder / "delivered"
-        files = hashlib.sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()
+        files = sorted(rows.inputFiles())
+        digest = hashlib.sha256("\n".join(files).encode()).hexdigest()
 
         def stage(pending: Folder) -> None:
-            _write_parts(rows, order, parts, pending / "waiting")
-            pending.write_text(_SOURCE_FILES, files)
+            measured = files[:: len(files) // _MEASURED_FILES + 1]
+            sizes = [Folder(folder.spark, unquote(file)).size() for file in measured]
+            needed = math.ceil(len(files) * fmean(sizes or [0]) / max_bytes)
+            _write_parts(rows, order, max(parts, needed), pending / "waiting")
+            pending.write_text(_SOURCE_FILES, digest)
 
-        self._own_copy = publish(folder, stage)
-        if self._own_copy is None and folder.read_text(_SOURCE_FILES) != files:
+        if not publish_temporary(folder, stage) and folder.read_text(_SOURCE_FILES) != digest:
             raise ValueError("the table has changed since its replay began; follow it live instead")
         self._delivered.make()
 
@@ -58,9 +66,9 @@ class Replay:
         (self._waiting / name).move_to(self._delivered / name)
 
     def discard(self) -> None:
-        """Free the space of the processed copy, if this run made it."""
-        if self._own_copy is not None:
-            (self._own_copy / "delivered").remove()
+        """Free the space of the processed copy, if this process made it."""
+        if own := take_back(self._folder):
+            (own / "delivered").remove()
 
 
 def _write_parts(rows: DataFrame, order: str, parts: int, folder: Folder) -> None:

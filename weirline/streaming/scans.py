@@ -2,31 +2,69 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from weirline.operators.columns import union_all
+from weirline.operators.measures import max_of, min_of
 from weirline.operators.scan import Scan
+from weirline.operators.slices import Slices
+from weirline.schemas import SEQ
 from weirline.session import together
-from weirline.sinks.tables import SnapshotTable
+from weirline.sinks.tables import PartitionedTable, SnapshotTable
 from weirline.streaming.job import BatchHandler
 
+# The column of a stored summary that holds how far the key's first order column has come.
+LAST_POSITION = "last_position"
+
+_OUT_OF_ORDER = "a batch holds rows that belong before rows of an earlier batch"
+
 
 class CarriedScan:
     """Runs a scan on each batch, continuing from the stored summary of the batches before.
 
-    Within a key, the rows of a batch must all come after those of earlier batches.
+    Within a key, the rows of a batch must all come after those of earlier batches. A batch that
+    breaks this fails before it has written anything.
     """
 
-    def __init__(self, scan: Scan, summaries: SnapshotTable, emit: BatchHandler):
+    def __init__(self, scan: Scan, summaries: SnapshotTable | PartitionedTable, emit: BatchHandler):
         self._scan = scan
         self._emit = emit
         self._summaries = summaries
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        scan, earlier = self._scan, self._summaries.before(batch_id)
+        scan, summaries = self._scan, self._summaries.touched_by(batch)
+        stored = summaries.before(batch_id)
+        slices, _ = together(
+            batch.sparkSession,
+            lambda: Slices.of(batch, scan.keys, scan.order),
+            lambda: summaries.replace(self._checked_summary(batch, stored), batch_id),
+        )
+        earlier = None if stored is None else stored.drop(LAST_POSITION)
+        if earlier is not None and not scan.totals:
+            earlier = earlier.where(F.col(scan.order[0]).isNotNull())
+        self._emit(scan(batch, earlier, slices), batch_id)
+
+    def _checked_summary(self, batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+        position = F.col(self._scan.order[0])
+        bounds = {
+            "_first": min_of(position),
+            "_reached": max_of(F.when(F.lit(False), position)),
+            LAST_POSITION: max_of(position),
+        }
+        scan = replace(self._scan, totals={**self._scan.totals, **bounds})
+        earlier = None if stored is None else stored.withColumn("_reached", F.col(LAST_POSITION))
+        summary = scan.summary(union_all(scan.contributions(batch), earlier))
+        refusal = F.when(F.expr("_first < _reached"), F.raise_error(_OUT_OF_ORDER))
+        checked = summary.withColumn(LAST_POSITION, refusal.otherwise(F.col(LAST_POSITION)))
+        return checked.drop("_first", "_reached")
 
-        def carry_over() -> None:
-            summary = scan.summary(union_all(scan.contributions(batch), earlier))
-            self._summaries.replace(summary, batch_id)
 
-        together(batch.sparkSession, lambda: self._emit(scan(batch, earlier), batch_id), carry_over)
+def last_position(batch: DataFrame, reached: int | None) -> int | None:
+    """The largest ``seq`` so far. It is an error if the batch does not follow on ``reached``."""
+    first, last = batch.agg(F.min(SEQ), F.max(SEQ)).first()
+    if None not in (first, reached) and first <= reached:
+        raise ValueError(_OUT_OF_ORDER)
+    return reached if last is None else last

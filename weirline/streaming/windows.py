@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from weirline.functions.times import BEFORE_ALL_MS
 from weirline.operators.columns import union_all
 from weirline.operators.lateness import HIGH_WATER, Lateness, WindowClock
-from weirline.operators.measures import Measures, contributions, merges, row_count
+from weirline.operators.measures import Measures, merges, partials, row_count
 from weirline.operators.windows import (
     COUNT,
     FIRST_END,
@@ -29,7 +29,7 @@ from weirline.operators.windows import (
     spread_counts,
     with_span,
 )
-from weirline.session import together
+from weirline.session import cached, together
 from weirline.sinks.base import Sink
 from weirline.sinks.tables import SnapshotTable
 from weirline.storage import Folder
@@ -105,7 +105,8 @@ class WindowStream:
         if self._late:
             missed = rows.where(lateness.has_closed(windows.last_end(query.time_ms)))
             writes.append(partial(self._late.write, missed, batch_id))
-        together(batch.sparkSession, *writes)
+        with cached(spans):
+            together(batch.sparkSession, *writes)
 
     def close(self) -> None:
         """Write the windows that are still open, because the input has ended."""
@@ -122,8 +123,10 @@ class WindowStream:
         query, span = self._query, [*self._query.keys, FIRST_END, LAST_END]
         closed_ms = F.col(HIGH_WATER) - query.lateness.total_ms
         rows = with_span(rows, query.time_ms, query.windows, closed_ms)
-        rows = rows.select(*span, *contributions(self._measures))
-        return union_all(rows, spans).groupBy(*span).agg(*merges(self._measures))
+        new = rows.groupBy(*span).agg(*partials(self._measures))
+        if spans is None:
+            return new
+        return union_all(new, spans).groupBy(*span).agg(*merges(self._measures))
 
     def _finished(self, spans: DataFrame) -> DataFrame:
         query = self._query
