@@ -20,7 +20,7 @@ from tests.llm.support import (
 )
 from weirline.llm.decontamination import LeakSearch, mark_leaks
 from weirline.llm.queries import leak_report
-from weirline.llm.simhash import HammingBlocks, window_fingerprints
+from weirline.llm.simhash import HammingBlocks, hamming_distance, window_fingerprints
 
 
 def items_table(spark, items):
@@ -35,19 +35,21 @@ def leaked(spark, texts, items, search=LeakSearch()) -> list[list]:
 
 
 def buried(chance: random.Random, words: list[str]) -> str:
-    return " ".join(invent(chance, chance.randrange(9)) + words + invent(chance, chance.randrange(9)))
+    before, after = (invent(chance, chance.randrange(9)) for _ in range(2))
+    return " ".join(before + words + after)
 
 
 def test_fingerprints_are_the_majority_of_word_hashes(spark):
     sizes, words = (1, 3, 9, 13, 39), invent(random.Random(1), 50, vocabulary=30)
     rows = table(spark, "words array<string>", [(words,)])
-    hashes = rows.select(F.transform("words", lambda word: F.xxhash64(word))).first()[0]
+    features = F.transform("words", lambda word: F.xxhash64(word))
+    hashes = rows.select(features).first()[0]
 
     def majority(window: list[int]) -> int:
         votes = [sum(value >> bit & 1 for value in window) for bit in range(64)]
         return sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(window))
 
-    found = window_fingerprints(rows, F.lit(0), F.col("words"), sizes, stride=2).collect()
+    found = window_fingerprints(rows, F.lit(0), features, sizes, stride=2).collect()
     assert {(row.start, row.size): row.fingerprint % 2**64 for row in found} == {
         (start, size): majority(hashes[start : start + size])
         for size in sizes
@@ -65,7 +67,7 @@ def test_all_fingerprints_within_the_radius_share_a_key(spark, hamming):
     one, other, family = F.col("one"), F.col("other"), F.lit(39)
     meet = F.arrays_overlap(hamming.search_keys(one, family), hamming.index_keys(other, family))
     rows = table(spark, "one long, other long", pairs)
-    assert rows.where(meet & hamming.are_near(one, other)).count() == len(pairs)
+    assert rows.where(meet & (hamming_distance(one, other) == hamming.radius)).count() == len(pairs)
 
 
 @pytest.mark.parametrize("shortest", [1, 12])
@@ -108,8 +110,9 @@ def test_a_shared_template_weighs_little(spark):
 def test_odd_items_and_repeated_rows(spark):
     text = " ".join(invent(random.Random(5), 20))
     items = items_table(spark, [(1, text), (1, text), (None, text), (2, None), (3, "?!")])
-    rows = collected(mark_leaks(corpus(spark, [(1, text), (1, text), (2, "?!"), (None, text)]), items))
-    assert [[leak.item_id for leak in row.leaks] for row in rows] == [[None, 1]] * 2 + [[], [None, 1]]
+    docs = corpus(spark, [(1, text), (1, text), (2, "?!"), (None, text)])
+    found = [[leak.item_id for leak in row.leaks] for row in collected(mark_leaks(docs, items))]
+    assert found == [[None, 1]] * 2 + [[], [None, 1]]
 
 
 def test_empty_tables(spark):

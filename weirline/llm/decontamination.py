@@ -25,9 +25,10 @@ from weirline.llm.frames import (
     with_findings,
     with_text,
 )
-from weirline.llm.simhash import HammingBlocks, window_fingerprints
+from weirline.llm.simhash import HammingBlocks, hamming_distance, window_fingerprints
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+_SEPARATOR = r"[^a-z\p{L}\p{M}\p{N}]+"
+_SHORT_WORD_BYTES = 3
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,8 @@ class LeakSearch:
       the item holds that share of the item's shingles, by weight. A shingle's weight falls with the
       number of items that have it, so a question template counts for little.
     - ``max_broadcast_keys``: a larger index is cut into slices of about this size, each of which
-      costs a pass over the documents.
+      costs a pass over the documents. With the default radius an item takes about 2,000 keys; for
+      very many items, ``HammingBlocks(radius=2, blocks=3)`` needs a twentieth of that.
     """
 
     window_sizes: tuple[int, ...] = (1, 3, 5, 7, 9, 13, 19, 27, 39)
@@ -75,7 +77,7 @@ def mark_leaks(
     items = _weighted_items(benchmark, search)
     candidates = _candidates(docs, items, search)
     scored = _with_similarity(candidates, docs, items, search)
-    rank = F.struct((-F.col("similarity")).alias("rank"), "item", "start", "similarity")
+    rank = F.struct((-F.col("similarity")).alias("rank"), "item", "distance", "start", "similarity")
     best = scored.groupBy(KEY, "item").agg(F.min(rank).alias("best"))
     confirmed = best.where(F.col("best.similarity") >= search.min_similarity)
     leaks = F.transform(
@@ -96,7 +98,23 @@ def mark_leaks(
 
 
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+    return F.array_remove(F.split(F.lower(text), _SEPARATOR), "")
+
+
+def _features(words: Column, context: int) -> Column:
+    """One hash per word. A short word is hashed with the word ``context`` places before it.
+
+    Otherwise a few repeated function words outvote the rest, and unrelated windows look alike.
+    """
+
+    def hashes(words: Column) -> Column:
+        def feature(word: Column, at: Column) -> Column:
+            is_short = F.octet_length(word) <= _SHORT_WORD_BYTES
+            return F.xxhash64(word, F.when(is_short, F.get(words, at - context)))
+
+        return F.transform(words, feature)
+
+    return let(words, hashes)
 
 
 def _shingles(words: Column, start: Column, end: Column, width: Column) -> Column:
@@ -125,7 +143,8 @@ def _weighted_items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
         .groupBy("item")
         .agg(F.sort_array(F.collect_list(F.struct("weight", "texts"))).alias("shingles"))
     )
-    return stored(items.join(weighted, "item").withColumn("number", F.monotonically_increasing_id()))
+    number = F.monotonically_increasing_id()
+    return stored(items.join(weighted, "item").withColumn("number", number))
 
 
 def _candidates(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
@@ -133,20 +152,22 @@ def _candidates(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFr
     length = F.size("words")
     shortest = items.agg(F.min(length)).first()[0] or 1
     stride = max(1, min(search.max_stride, shortest // 3))
+    context = min(1, shortest - 1)
     ladder = F.lit(sorted(search.window_sizes, reverse=True))
-    fitting = F.slice(F.filter(ladder, lambda size: size <= length - stride + 1), 1, 2)
+    fitting = F.slice(F.filter(ladder, lambda size: size <= length - context - stride + 1), 1, 2)
     sizes = sorted(row[0] for row in items.select(F.explode(fitting)).distinct().collect()) or [1]
 
     owner = F.struct("number", fitting.alias("sizes"))
     entries = stored(
-        window_fingerprints(items, owner, F.col("words"), sizes, stride=1)
-        .where(F.array_contains("owner.sizes", F.col("size")))
+        window_fingerprints(items, owner, _features(F.col("words"), context), sizes, stride=1)
+        .where(F.array_contains("owner.sizes", F.col("size")) & (F.col("start") >= context))
         .select("owner.number", F.col("start").alias("offset"), "size", "fingerprint")
         .withColumnRenamed("fingerprint", "wanted")
     )
     hamming, size = search.hamming, F.col("size")
     slices = math.ceil(entries.count() * hamming.keys_per_entry / search.max_broadcast_keys) or 1
-    probes = window_fingerprints(docs, document_key(), _words("text"), sizes, stride).withColumn(
+    features = _features(_words("text"), context)
+    probes = window_fingerprints(docs, document_key(), features, sizes, stride).withColumn(
         "block", F.explode(hamming.search_keys(F.col("fingerprint"), size))
     )
 
@@ -157,10 +178,11 @@ def _candidates(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFr
             "number",
             "offset",
         )
-        near = hamming.are_near(F.col("fingerprint"), F.col("wanted"))
+        distance = hamming_distance(F.col("fingerprint"), F.col("wanted")).alias("distance")
         start = (F.col("start") - F.col("offset")).alias("start")
-        hits = probes.join(F.broadcast(index), "block").where(near)
-        return stored(hits.select(F.col("owner").alias(KEY), "number", start))
+        hits = probes.join(F.broadcast(index), "block")
+        hits = hits.select(F.col("owner").alias(KEY), "number", start, distance)
+        return stored(hits.where(F.col("distance") <= hamming.radius))
 
     return reduce(DataFrame.union, map(search_slice, range(slices)))
 
@@ -170,8 +192,9 @@ def _with_similarity(
 ) -> DataFrame:
     """Each candidate with the share of its item's weight that the passage at ``start`` holds."""
     lengths = items.select("number", F.size("words").alias("length"))
-    places = F.collect_set(F.struct("number", "start", "length")).alias("places")
-    requests = candidates.join(lengths, "number").groupBy(KEY).agg(places)
+    closest = candidates.groupBy(KEY, "number", "start").agg(F.min("distance").alias("distance"))
+    places = F.collect_list(F.struct("number", "start", "distance", "length")).alias("places")
+    requests = closest.join(lengths, "number").groupBy(KEY).agg(places)
 
     def passage(words: Column, place: Column) -> Column:
         # Inserted words push the item's ends outwards.
@@ -183,6 +206,7 @@ def _with_similarity(
             {
                 "number": place["number"],
                 "start": F.greatest(place["start"], F.lit(0)),
+                "distance": place["distance"],
                 "present": _shingles(words, start, end, width),
             }
         )
@@ -194,12 +218,14 @@ def _with_similarity(
             lambda total, group: total + group["weight"] * F.size(choose(group["texts"])),
         )
 
-    passages = let(_words("text"), lambda words: F.transform("places", lambda at: passage(words, at)))
+    passages = let(
+        _words("text"), lambda words: F.transform("places", lambda place: passage(words, place))
+    )
     held = weight_of(lambda texts: F.array_intersect(texts, "present"))
     similarity = F.round(held / weight_of(lambda texts: texts), 12)
     return (
         with_text(requests, docs)
         .select(KEY, F.inline(passages))
         .join(items, "number")
-        .select(KEY, "item", "start", once(similarity).alias("similarity"))
+        .select(KEY, "item", "start", "distance", once(similarity).alias("similarity"))
     )

@@ -18,20 +18,19 @@ _Tally = dict[int, list[Column]]
 
 
 def window_fingerprints(
-    rows: DataFrame, owner: Column, words: Column, sizes: Sequence[int], stride: int
+    rows: DataFrame, owner: Column, features: Column, sizes: Sequence[int], stride: int
 ) -> DataFrame:
-    """The SimHash of the windows of ``words`` that start at multiples of ``stride``.
+    """The SimHash of the windows of ``features``, an array of hashes, at multiples of ``stride``.
 
     Returns ``owner``, ``start``, ``size`` and ``fingerprint``, in which a bit is set if it is set
-    in the hashes of more than half of the window's words. Each size continues the tally of the
-    next smaller one. The tallies are unrolled into plain bitwise expressions, which Spark compiles,
-    while it would interpret a loop written with ``aggregate``.
+    in more than half of the window's features. Each size continues the tally of the next smaller
+    one. The tallies are unrolled into plain bitwise expressions, which Spark compiles, while it
+    would interpret a loop written with ``aggregate``.
     """
     hashes, start = F.col("hashes"), F.col("start")
-    hashed = F.transform(words, lambda word: F.xxhash64(word))
     starts = F.sequence(F.lit(0), F.size(hashes) - min(sizes), F.lit(stride))
     windows = (
-        rows.select(owner.alias("owner"), once(hashed).alias("hashes"))
+        rows.select(owner.alias("owner"), once(features).alias("hashes"))
         .where(F.size(hashes) >= min(sizes))
         .withColumn("start", F.explode(starts))
     )
@@ -46,10 +45,15 @@ def window_fingerprints(
 
     def window(size: int) -> Column:
         fields = {"owner": F.col("owner"), "start": start, "size": F.lit(size)}
-        return record({**fields, "fingerprint": F.col(f"of_{size}"), "words": F.size(hashes)})
+        return record({**fields, "fingerprint": F.col(f"of_{size}"), "length": F.size(hashes)})
 
     found = windows.select(F.inline(F.array(*map(window, sizes))))
-    return found.where(start + F.col("size") <= F.col("words")).drop("words")
+    return found.where(start + F.col("size") <= F.col("length")).drop("length")
+
+
+def hamming_distance(one: Column, other: Column) -> Column:
+    """The number of bits in which two fingerprints differ."""
+    return F.bit_count(one.bitwiseXOR(other))
 
 
 @dataclass(frozen=True)
@@ -87,10 +91,6 @@ class HammingBlocks:
 
         return F.concat(*map(around, self._keys(fingerprint, family), self._bounds()))
 
-    def are_near(self, one: Column, other: Column) -> Column:
-        """Whether two fingerprints lie within the radius."""
-        return F.bit_count(one.bitwiseXOR(other)) <= self.radius
-
     def _bounds(self) -> list[tuple[int, int]]:
         return list(pairwise(64 * block // self.blocks for block in range(self.blocks + 1)))
 
