@@ -61,7 +61,8 @@ def test_held_out_labels_change_no_score(spark, sample, tmp_path):
         label | {"quality": label["quality"] ^ is_held_out(label["doc_id"])}
         for label in sample_rows(sample, "labels")
     ]
-    other = write_data_set(tmp_path, documents=sample_rows(sample, "documents")[::-1], labels=flipped)
+    backwards = sample_rows(sample, "documents")[::-1]
+    other = write_data_set(tmp_path, documents=backwards, labels=flipped)
     scores = (sorted(quality_scores(spark, data_set).collect()) for data_set in (sample, other))
     assert next(scores) == next(scores)
 
@@ -118,4 +119,5 @@ def test_models_without_labels_are_neutral(spark, documents):
     docs, labels = corpus(spark, documents), table(spark, LABELS, [])
     scored = fit_quality(docs, labels, "label").score(docs)
     rows = collected(fit_severity_from_flags(docs, labels, "label").score(scored))
-    assert [(row.score, row.severity, row.toxic) for row in rows] == [(0.5, 0, False)] * len(documents)
+    found = [(row.score, row.severity, row.toxic) for row in rows]
+    assert found == [(0.5, 0, False)] * len(documents)

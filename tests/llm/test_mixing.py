@@ -24,7 +24,7 @@ def reshared(sizes: dict, weights: dict) -> dict:
     while True:
         free = {source: weight for source, weight in weights.items() if source not in full}
         unit = (sum(sizes.values()) - sum(full.values())) / sum(free.values())
-        over = {source: 3 * sizes[source] for source in free if unit * free[source] > 3 * sizes[source]}
+        over = {one: 3 * sizes[one] for one in free if unit * free[one] > 3 * sizes[one]}
         if not over:
             return full | {source: unit * weight for source, weight in free.items()}
         full |= over
@@ -44,7 +44,8 @@ def test_draws_follow_the_hypergeometric_distribution(spark):
 @pytest.mark.parametrize("shards", [1, 37])
 def test_quotas_are_dealt_exactly_and_evenly(spark, shards):
     quotas = {"a": 1_000_003, "b": 400, None: 1}
-    rows = deal_quotas(table(spark, "source string, quota long", quotas.items()), shards, 0).collect()
+    frame = table(spark, "source string, quota long", quotas.items())
+    rows = deal_quotas(frame, shards, seed=0).collect()
     totals, dealt = Counter(), Counter()
     for row in sorted(rows, key=lambda row: row.shard):
         assert row.first == dealt[row.source]
@@ -84,7 +85,8 @@ def test_pieces_are_the_documents_words_each_once_per_epoch(spark):
     per_shard = Counter(shard for shard, _ in blocks).values()
     assert max(blocks.values()) == 16 and min(per_shard) + 1 >= max(per_shard) <= 20
     used = Counter(doc_id for doc_id, _, _ in uses)
-    assert {row.doc_id: row.taken for row in mix.usage().collect()} == {id_: used[id_] for id_ in words}
+    usage = {row.doc_id: row.taken for row in mix.usage().collect()}
+    assert usage == {doc_id: used[doc_id] for doc_id in words}
 
     again = plan_mix(frame.repartition(5), table(spark, WEIGHTS, weights.items()), SMALL)
     assert Counter(again.texts(frame).collect()) == Counter(pieces)
@@ -108,7 +110,8 @@ def test_the_report_meets_its_targets(spark, sample, tmp_path):
     assert len(rows) == len(docs)
     for doc in docs:
         row, source = rows[doc["doc_id"]], doc["source"]
-        assert row[1:4] == (len(words_of(doc["text"])), sizes[source], pytest.approx(targets[source]))
+        assert row[1:3] == (len(words_of(doc["text"])), sizes[source])
+        assert row.target == pytest.approx(targets[source])
         assert row.taken <= 3 * row.size
         taken[source] += row.taken
     assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())

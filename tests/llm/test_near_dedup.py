@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -108,7 +108,7 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_components_of_chains_stars_and_loops(spark):
     shuffled = random.Random(7).sample(range(100, 160), 60)
-    chains = [*zip(range(40), range(1, 41), strict=True), *zip(shuffled, shuffled[1:], strict=False)]
+    chains = [*pairwise(range(41)), *pairwise(shuffled)]
     edges = [*chains, *((999, leaf) for leaf in range(900, 930)), (500, 500), (1, 0)]
     roots = smallest_reachable({vertex for edge in edges for vertex in edge}, edges)
     result = component_roots(table(spark, "one long, other long", edges))

@@ -33,7 +33,8 @@ def planted(tmp_path_factory) -> tuple[str, list[tuple]]:
     ]
     texts = numbered([*map(as_lines, clean), *insulting]) + numbered(planted, TOXIC)
     texts += [*numbered(ODD_TEXTS, 300), (None, "without an id"), texts[0]]
-    docs = [(id_, text, None, chance.choice(["a", "b", None]), text and len(text) or 0) for id_, text in texts]
+    sources = ["a", "b", None]
+    docs = [(id_, text, None, chance.choice(sources), len(text or "")) for id_, text in texts]
     data_set = write_data_set(
         tmp_path_factory.mktemp("planted"),
         documents=[dict(zip(DOCS.replace(",", "").split()[::2], doc, strict=True)) for doc in docs],

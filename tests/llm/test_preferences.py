@@ -67,7 +67,8 @@ def test_odd_turns_round_trip(spark):
         role = chance.choice(["user", "assistant", "assistant", None])
         return conv_id, chance.choice([number] * 8 + [0, None]), role, chance.choice(texts)
 
-    chosen = [turn(id_, number) for id_ in [*range(80), None] for number in range(chance.randrange(7))]
+    ids = [*range(80), None]
+    chosen = [turn(id_, number) for id_ in ids for number in range(chance.randrange(7))]
     rejected = [turn(*one[:2]) if chance.random() < 0.25 else one for one in chosen[5:]]
     rows = formatted(spark, chosen + chosen[::3], rejected)
     sides = {"chosen": conversations(chosen), "rejected": conversations(rejected)}

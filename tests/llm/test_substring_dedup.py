@@ -88,6 +88,7 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_report_digests_the_words_that_stay(spark, sample, tmp_path):
     data_set, docs = sample_with(sample, tmp_path, [])
     docs.sort(key=lambda doc: doc["doc_id"])
+    removed = removed_positions([doc["text"] for doc in docs], 20)
     wanted = [
         (
             doc["doc_id"],
@@ -95,6 +96,6 @@ def test_the_report_digests_the_words_that_stay(spark, sample, tmp_path):
             len(gone),
             hashlib.sha256(" ".join(staying(doc["text"], gone)).encode()).hexdigest(),
         )
-        for doc, gone in zip(docs, removed_positions([doc["text"] for doc in docs], 20), strict=True)
+        for doc, gone in zip(docs, removed, strict=True)
     ]
     assert sorted(row[:4] for row in repeated_passage_report(spark, data_set).collect()) == wanted

@@ -20,7 +20,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirline.llm import shingle_sets
@@ -99,7 +99,8 @@ def spanning_links(sets: DataFrame, docs: DataFrame, path: ChosenPath) -> DataFr
         links.append(compared.where("linked").select("set", F.col("pivot").alias("other")))
         blocks, unsettled = _settle(compared, path)
         leaves.append(blocks)
-        frontier = unsettled.groupBy("set").agg(F.collect_set("node").alias("nodes")).join(sets, "set")
+        nodes = F.collect_set("node").alias("nodes")
+        frontier = unsettled.groupBy("set").agg(nodes).join(sets, "set")
     likely = _likely_clusters(reduce(DataFrame.union, leaves), sets, path)
     return reduce(DataFrame.union, links, _confirm(_groups(likely, path), sets, docs, path))
 
@@ -122,8 +123,9 @@ def _descend(frontier: DataFrame, path: ChosenPath) -> DataFrame:
 
 
 def _fetch_shingles(sets: DataFrame, docs: DataFrame, path: ChosenPath) -> DataFrame:
-    of = batch_function(partial(shingle_sets.shingle_lists, width=path.shingle_words), "array<long>")
-    return stored(with_text(sets.select("set", KEY), docs).select("set", of("text").alias("mine")))
+    shingle = partial(shingle_sets.shingle_lists, width=path.shingle_words)
+    mine = batch_function(shingle, "array<long>")("text").alias("mine")
+    return stored(with_text(sets.select("set", KEY), docs).select("set", mine))
 
 
 def _against_pivots(crowded: DataFrame, shingles: DataFrame, path: ChosenPath) -> DataFrame:
@@ -183,10 +185,13 @@ def _likely_clusters(leaves: DataFrame, sets: DataFrame, path: ChosenPath) -> Da
         ]
         return pa.array(found, pa.list_(pa.list_(pa.int64())))
 
-    nodes = leaves.groupBy("node").agg(_sorted_set("set").alias("members")).select("members")
     signed = (
-        nodes.distinct()
-        .select(F.xxhash64("members").alias("node"), F.explode("members").alias("set"))
+        leaves.groupBy("node")
+        .agg(F.sort_array(F.collect_set("set")).alias("members"))
+        .select("members")
+        .distinct()
+        .withColumn("node", F.xxhash64("members"))
+        .select("node", F.explode("members").alias("set"))
         .join(sets.select("set", "signature"), "set")
         .groupBy("node")
         .agg(F.collect_list(F.struct("set", "signature")).alias("members"))
@@ -197,12 +202,9 @@ def _likely_clusters(leaves: DataFrame, sets: DataFrame, path: ChosenPath) -> Da
 
 
 def _groups(likely: DataFrame, path: ChosenPath) -> DataFrame:
-    """Each ``set`` of each ``group`` to confirm: a union of clusters if small, else its clusters."""
-    members = likely.select(
-        F.xxhash64("members").alias("cluster"),
-        F.col("members")[0].alias("head"),
-        F.explode("members").alias("set"),
-    )
+    """Each ``set`` of each ``group`` to confirm: a small union of clusters, or one cluster."""
+    named = likely.withColumns({"cluster": F.xxhash64("members"), "head": F.col("members")[0]})
+    members = named.select("cluster", "head", F.explode("members").alias("set"))
     roots = component_roots(members.select("set", "head"))
     large = stored(roots.groupBy("root").count().where(F.col("count") >= path.node_size))
     group = F.when(F.col("count").isNull(), F.col("root")).otherwise(F.col("cluster"))
@@ -217,7 +219,9 @@ def _confirm(groups: DataFrame, sets: DataFrame, docs: DataFrame, path: ChosenPa
         numbers = tile["set"].to_pylist()
         full = shingle_sets.shingle_sets(tile["text"].combine_chunks(), path.shingle_words)
         found = shingle_sets.alike_sets(full, path.min_percent)
-        pairs = [{"set": numbers[at], "other": numbers[rows[0]]} for rows in found for at in rows[1:]]
+        pairs = [
+            {"set": numbers[at], "other": numbers[head]} for head, *rest in found for at in rest
+        ]
         return pa.Table.from_pylist(pairs, pa.schema({"set": pa.int64(), "other": pa.int64()}))
 
     whole = Window.partitionBy("group")
@@ -238,9 +242,5 @@ def _confirm(groups: DataFrame, sets: DataFrame, docs: DataFrame, path: ChosenPa
         with_text(requests, docs)
         .select(F.explode("tiles").alias("tile"), "set", "text")
         .groupBy("tile")
-        .applyInArrow(lambda tile: compare(tile.sort_by("set")), "set long, other long")
+        .applyInArrow(compare, "set long, other long")
     )
-
-
-def _sorted_set(column: str) -> Column:
-    return F.sort_array(F.collect_set(column))

@@ -1,9 +1,9 @@
 """Mixing sources to target weights, in shuffled shards of equal-sized blocks of words.
 
 Each source's documents are laid end to end in a random order and cut into blocks. A source's target
-becomes a quota of blocks, which a hypergeometric tree deals out to the shards. Every shard draws its
-own stretch of a permutation of the source's blocks, and shuffles what it drew. So there is no global
-sort, and no block is drawn again before all others of its source have been.
+becomes a quota of blocks, which a hypergeometric tree deals out to the shards. Every shard draws
+its own stretch of a permutation of the source's blocks, and shuffles what it drew. So there is no
+global sort, and no block is drawn again before all others of its source have been.
 """
 
 from __future__ import annotations
@@ -95,7 +95,7 @@ class Mix:
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, options: MixOptions = MixOptions()) -> Mix:
-    """Plan a mix of ``docs``, which also have a ``source``, by ``weights`` (``source``, ``weight``).
+    """Plan a mix of ``docs``, which have a ``source``, by ``weights`` (``source``, ``weight``).
 
     Sources share the total by weight. What one cannot supply within ``max_epochs`` is shared among
     the others, again by weight; if none can, the mix is smaller. Each source gives its target to
@@ -147,10 +147,10 @@ def _targets(sizes: DataFrame, weights: DataFrame, options: MixOptions) -> DataF
         )
         .where(F.col("source_size").isNotNull())
     )
-    level = 0.0
+    total, level = F.sum("source_size") * options.total_share, 0.0
     while True:
         is_full = (weight > 0) & (cap <= weight * level)
-        unmet = F.sum("source_size") * options.total_share - F.sum(F.when(is_full, cap).otherwise(0))
+        unmet = total - F.sum(F.when(is_full, cap).otherwise(0))
         raised = sources.agg(F.try_divide(unmet, F.sum(F.when(~is_full, weight)))).first()[0]
         if raised is None or raised <= level:
             target = F.least(cap, weight * level).alias("target")

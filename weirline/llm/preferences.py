@@ -66,7 +66,7 @@ def _turns(conversations: DataFrame, side: str, template: ChatTemplate) -> DataF
 
 
 def _with_part(turns: DataFrame) -> DataFrame:
-    """Assign each turn to the prompt or to its side's completion, keeping one copy of the prompt."""
+    """Assign each turn to the prompt or to its side's completion, keeping the prompt once."""
     order = (F.col("turn").asc_nulls_last(), "role", "text")
     position = F.row_number().over(Window.partitionBy("conv_id", "side").orderBy(*order))
     alone = F.count("*").over(Window.partitionBy("conv_id", "position", "role", "text")) == 1

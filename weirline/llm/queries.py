@@ -94,7 +94,7 @@ def leak_report(spark: SparkSession, data_set: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_set: str) -> DataFrame:
-    """List each text's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
+    """List each text's secrets as ``kind:start:end``, and count and digest the base kinds."""
     base = [rule.kind for rule in BASE_RULES]
 
     def of_kinds(*kinds: str) -> Column:

@@ -196,7 +196,9 @@ def _training_data(
     return terms, matrix, table["label"].to_numpy().astype(np.intp)
 
 
-def _model(terms: np.ndarray, matrix: _Matrix, grades: np.ndarray, fit: OrdinalFit) -> SeverityModel:
+def _model(
+    terms: np.ndarray, matrix: _Matrix, grades: np.ndarray, fit: OrdinalFit
+) -> SeverityModel:
     weights, thresholds = _maximise_likelihood(matrix, len(terms), grades, fit)
     return SeverityModel(terms[weights > 0], weights[weights > 0], thresholds, fit.pivot_words)
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from weirline.llm.frames import stored
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_examples: int) -> DataFrame:
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, column: str, max_examples: int
+) -> DataFrame:
     """The different texts of at most ``max_examples`` labelled ids, which are chosen by hash.
 
     Returns ``example`` (a hash of the text), ``text`` and ``label``. Null ids, null labels and
