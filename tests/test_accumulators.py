@@ -33,7 +33,9 @@ def small_batches(spark):
 @pytest.mark.parametrize("sql", [False, True])
 def test_a_callers_aggregate_works_on_plain_values(small_batches, awkward, sql):
     spread = {"spread": Aggregate(**BOUNDS, finish=lambda state: state[1] - state[0])}
-    wanted = "SELECT id, max(temperature) - min(temperature) AS spread FROM sensor_readings GROUP BY id"
+    wanted = """
+        SELECT id, max(temperature) - min(temperature) AS spread FROM sensor_readings GROUP BY id
+    """
     found = plans.accumulators_in_sql(small_batches, awkward, aggregates=spread, sql=sql)
     assert_same(found, duck(awkward, wanted))
 
@@ -50,7 +52,10 @@ def test_a_table_aggregate_gives_the_top_two_on_tables_and_in_sql(spark, awkward
     per_sensor = accumulate(readings, ["id"], "temperature", {"top": TOP_TWO})
     assert_same(per_sensor.select("id", F.inline("top")), wanted)
     register_aggregate(spark, "top_two", TOP_TWO)
-    query = "SELECT id, inline(top) FROM (SELECT id, top_two(temperature) top FROM {rows} GROUP BY id)"
+    query = """
+        WITH sensors AS (SELECT id, top_two(temperature) AS top FROM {rows} GROUP BY id)
+        SELECT id, inline(top) FROM sensors
+    """
     assert_same(spark.sql(query, rows=readings), wanted)
 
 
@@ -71,7 +76,8 @@ def test_a_callers_table_aggregate_is_retracted_after_every_reading(small_batche
         SELECT seq, true AS is_add, side, id, degrees FROM results
         UNION ALL
         SELECT seq, false, side, id, lag(degrees) OVER in_order FROM results
-        WINDOW in_order AS (PARTITION BY id, side ORDER BY seq) QUALIFY row_number() OVER in_order > 1
+        WINDOW in_order AS (PARTITION BY id, side ORDER BY seq)
+        QUALIFY row_number() OVER in_order > 1
     """
     found = plans.table_aggregate_changelog(small_batches, awkward, name="bounds", aggregate=bounds)
     assert_same(found, duck(awkward, wanted))

@@ -135,8 +135,8 @@ def test_valid_json_is_taken_however_large_or_nested(spark, tmp_path):
     valid.append(f'{{"id":"1009","temperature":40.{"0" * 1200}}}')
     invalid = ['{"id":{"a":1,"a":2}}', '{"ts":{"a":1,"a":2},"x":1}', f'{{"ts":{"7" * 1200}}}']
     invalid.append(f'{{"x":{"[" * 1100}}}')
-    now = datetime.now(UTC)
-    write_table(tmp_path, SENSOR_MESSAGES, [(n, 0, now, text) for n, text in enumerate(valid + invalid)])
+    messages = [(n, 0, datetime.now(UTC), text) for n, text in enumerate(valid + invalid)]
+    write_table(tmp_path, SENSOR_MESSAGES, messages)
     jobs = (
         plans.validate_json_strict,
         plans.ingest_sensor_topic,

@@ -144,17 +144,17 @@ def test_payments_match_whatever_the_pace_of_the_two_streams(spark, awkward, fol
     receipts = file_by_file(spark, awkward, RECEIPT_LOG)
     result = plans.payment_reconciliation(spark, orders, folder.path, receipts=receipts)
     assert_same(result, duck(awkward, "FROM $payment_reconciliation"))
-    matched, unmatched = (
-        {row.outcome for row in RevisionTable(folder / name, TRANSACTIONS, ["tx_id"]).read().collect()}
-        for name in ("matched", "unmatched")
-    )
+    names = ("matched", "unmatched")
+    tables = (RevisionTable(folder / name, TRANSACTIONS, ["tx_id"]) for name in names)
+    matched, unmatched = ({row.outcome for row in table.read().collect()} for table in tables)
     assert matched - {None} == {"matched"}
     assert unmatched - {None} == {"no_receipt", "no_payment", "out_of_time"}
 
 
 def test_a_bad_clock_does_not_part_a_payment_from_its_receipt(feed, tmp_path):
     write_table(tmp_path, RECEIPT_LOG, [])
-    feed(plans.payment_reconciliation, ORDER_LOG, [(1, 1, "pay", "far", 10**11), (2, 2, "pay", "t", 5)])
+    payments = [(1, 1, "pay", "far", 10**11), (2, 2, "pay", "t", 5)]
+    feed(plans.payment_reconciliation, ORDER_LOG, payments)
     result = feed(plans.payment_reconciliation, RECEIPT_LOG, [(1, "t", "card", 6)])
     assert_same(result.select("tx_id", "outcome"), [("far", "no_receipt"), ("t", "matched")])
 

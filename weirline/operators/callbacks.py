@@ -123,7 +123,7 @@ def group_starts(batch: pa.RecordBatch, group: Sequence[str]) -> np.ndarray:
 
 
 def _pieces(batch: pa.RecordBatch, group: Sequence[str], columns: Sequence[str]) -> Iterator[tuple]:
-    """For each window that has rows in a sorted batch, its label with its counts, and those rows."""
+    """For each window with rows in a sorted batch: its label with its counts, and those rows."""
     starts = group_starts(batch, group)
     labels = zip(*batch.select([*group, "_counts"]).take(starts).to_pydict().values(), strict=True)
     arrays = {name: np.asarray(batch[name]) for name in columns}

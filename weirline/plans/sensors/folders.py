@@ -84,8 +84,8 @@ def follow_csv_table(
 ) -> DataFrame:
     """Declare headerless CSV files ``id,ts,temperature`` as a streaming table, and follow it.
 
-    For every row with an id, ``changes`` gets the retraction of its sensor's count and mean, and the
-    new ones. The temperatures of ``sensor_id`` are selected in SQL and appended to ``temperatures``.
+    For every row with an id, ``changes`` gets the retraction of its sensor's count and mean, and
+    the new ones. The rows of ``sensor_id`` are selected in SQL and appended to ``temperatures``.
     """
     job = StreamJob(spark, "follow_csv_table", output, options)
     changes = AppendTable(job.folder / "changes", ROW_CHANGES)
@@ -93,9 +93,9 @@ def follow_csv_table(
     revise = CarriedScan(stats_changes(), SnapshotTable(job.state), changes.write)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # In the stream's own session the name stands for the batch, so one read serves both outputs.
+        # In the stream's own session the name stands for the batch, so it is read only once.
+        one = declare_and_query(table, batch, TEMPERATURES_QUERY, table=table, sensor_id=sensor_id)
         with cached(batch):
-            one = declare_and_query(table, batch, TEMPERATURES_QUERY, table=table, sensor_id=sensor_id)
             together(
                 batch.sparkSession,
                 lambda: revise(batch.where(has("id")).drop("ts"), batch_id),

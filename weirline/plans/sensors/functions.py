@@ -12,7 +12,6 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weirline.functions.hashing import hash_code_sql
 from weirline.functions.named import register_scalar, register_table_function

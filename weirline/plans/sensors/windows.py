@@ -137,8 +137,8 @@ def window_apply(
 ) -> DataFrame:
     """Run a function over all readings of each sensor's windows of arrival time.
 
-    It gets the ``columns`` of a window of any size and returns the fields of ``results``. By default
-    these are the window's size and exact median temperature.
+    It gets the ``columns`` of a window of any size and returns the fields of ``results``. By
+    default these are the window's size and exact median temperature.
     """
     readings = stored_readings(spark, source, "id")
     return apply_to_windows(readings, SENSOR, arrival_ms(), size_ms, columns, function, results)

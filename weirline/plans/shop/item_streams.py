@@ -1,7 +1,7 @@
 """Item rankings on a stream: final ones, and ones that keep being revised.
 
-No row is too late for a revised ranking. Counts and ranks are stored by the UTC day of their window,
-and a batch rewrites only the days that it touches.
+No row is too late for a revised ranking. Counts and ranks are stored by the UTC day of their
+window, and a batch rewrites only the days that it touches.
 """
 
 from __future__ import annotations
@@ -137,13 +137,15 @@ def _day(time_ms: str) -> Column:
     return floor_to(F.col(time_ms), DAY)
 
 
-def _replace_windows(days: TableParts, windows: DataFrame, ranking: DataFrame, batch_id: int) -> None:
+def _replace_windows(
+    days: TableParts, windows: DataFrame, ranking: DataFrame, batch_id: int
+) -> None:
     others = days.before(batch_id).join(windows, WINDOW_END, "anti")
     days.replace(union_all(others, ranking), batch_id)
 
 
 def _windows_of(views: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The windows that hold any of ``views``, and the first ends of the spans reaching into them."""
+    """The windows that hold any of ``views``, and the first ends of spans reaching into them."""
     slide, reach = LAST_HOUR.slide_ms, LAST_HOUR.size_ms - LAST_HOUR.slide_ms
     firsts = views.select(LAST_HOUR.first_end(time_ms()).alias("first")).distinct()
 

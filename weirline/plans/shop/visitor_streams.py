@@ -21,7 +21,9 @@ from weirline.sources.tables import Source
 from weirline.streaming.job import WHOLE_TABLE, RunOptions, StreamJob
 from weirline.streaming.scans import last_position
 
-VIEW_COUNTS = record(seq=BIGINT, window_end_ms=BIGINT, pv_cnt=BIGINT, uv_cnt=BIGINT, slot_cnt=BIGINT)
+VIEW_COUNTS = record(
+    seq=BIGINT, window_end_ms=BIGINT, pv_cnt=BIGINT, uv_cnt=BIGINT, slot_cnt=BIGINT
+)
 
 _USERS = record(window_end_ms=BIGINT, user_id=BIGINT, views=BIGINT)
 # Each slot has one bit in a 64-bit word.
@@ -57,12 +59,13 @@ def visitors_per_event_stream(
         known_users = union_all(empty(spark, _USERS), users.before(batch_id))
         known_slots = union_all(empty(spark, _SLOTS), slots.before(batch_id))
         now_ms = clock.final_ms()
+        progress = {"last_seq": last_seq, "high_water_ms": now_ms}
         with cached(views.select(SEQ, WINDOW_END, "user_id", "slot")) as views:
             still_open = _users_after(views, known_users).where(F.col(WINDOW_END) > now_ms)
             together(
                 events.sparkSession,
                 lambda: counts.write(_counted(views, known_users, known_slots), batch_id),
-                lambda: users.replace(still_open, batch_id, last_seq=last_seq, high_water_ms=now_ms),
+                lambda: users.replace(still_open, batch_id, **progress),
                 lambda: slots.replace(_slots_after(views, known_slots), batch_id),
             )
 
@@ -92,7 +95,8 @@ def _counted(views: DataFrame, users: DataFrame, slots: DataFrame) -> DataFrame:
 
 
 def _with_bit(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", "shiftright(slot, 6) AS word", "shiftleft(1L, int(slot & 63)) AS bit")
+    bit = F.expr("shiftleft(1L, int(slot & 63))")
+    return rows.withColumns({"word": F.shiftright("slot", 6), "bit": bit})
 
 
 def _users_after(views: DataFrame, users: DataFrame) -> DataFrame:

@@ -77,11 +77,12 @@ class BrokerTimeOrder:
         if newest is not None:
             now_ms = max(passed_ms, min(slowest, newest - self._max_silence_ms))
         waiting = union_all(batch.where(time_ms >= passed_ms), self._held.before(batch_id))
+        still_held = waiting.where(time_ms >= now_ms)
         together(
             batch.sparkSession,
             lambda: self._late.write(batch.where(time_ms < passed_ms), batch_id),
             lambda: self._handle(waiting.where(time_ms < now_ms), batch_id),
-            lambda: self._held.replace(waiting.where(time_ms >= now_ms), batch_id, passed_ms=now_ms),
+            lambda: self._held.replace(still_held, batch_id, passed_ms=now_ms),
         )
 
     def close(self) -> None:
