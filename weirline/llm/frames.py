@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +20,11 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def document_key() -> Column:
     """What identifies and orders a document. Unlike its id, this is never null or ambiguous."""
-    return F.struct(
-        F.col("doc_id").isNull().alias("unnamed"),
-        F.col("doc_id").alias("doc_id"),
-        F.xxhash64("text").alias("text_hash"),
-    ).alias(KEY)
+    doc_id = F.col("doc_id")
+    fields = {"unnamed": doc_id.isNull(), "doc_id": doc_id, "text_hash": F.xxhash64("text")}
+    # The fields of a stored key are nullable. Joining it with another type would need a cast, which
+    # hides from Spark how the rows are partitioned.
+    return record({name: F.nullif(value, F.lit(None)) for name, value in fields.items()}).alias(KEY)
 
 
 def count_words(text: Column | str) -> Column:
@@ -83,8 +84,8 @@ def rows_of_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def record(fields: Mapping[str, Column]) -> Column:
-    """A struct with the given fields."""
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+    """A struct with the given fields. Unlike aliases, their names survive next to a generator."""
+    return F.named_struct(*chain.from_iterable((F.lit(name), fields[name]) for name in fields))
 
 
 def stored(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import operator
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirline.llm.frames import (
@@ -15,12 +15,12 @@ from weirline.llm.frames import (
     indexes,
     let,
     record,
-    repeats,
     shared,
     stored,
     with_findings,
     with_text,
 )
+from weirline.session import task_count
 
 # Only before a line with a word, so that blank lines stay with the line above them.
 _LINE_BREAK = r"\n(?=[^\S\n]*+\S)"
@@ -94,20 +94,21 @@ def remove_repeated_chunks(docs: DataFrame, chunks: LineChunks = LineChunks()) -
     empty and one-line texts are unchanged, and a text that loses all its chunks becomes empty.
     Repeated rows are one document and are rewritten alike.
     """
-    text = F.col("text")
+    text, texts = F.col("text"), docs.select(document_key(), "text")
     fingerprints = F.transform(chunks.of(text), _fingerprint)
-    places = docs.select(document_key(), F.posexplode(fingerprints).alias("at", "fingerprint"))
+    places = texts.select(KEY, F.posexplode(fingerprints).alias("at", "fingerprint"))
     suspects = shared(stored(places.where(F.col("fingerprint").isNotNull())), "fingerprint")
 
     def wanted(parts: Column) -> Column:
         return F.transform("places", lambda at: record({"at": at, "chunk": parts[at]}))
 
     fetched = with_text(_by_document(suspects), docs)
-    contents = stored(fetched.select(KEY, F.inline(let(chunks.of(text), wanted))))
-    removals = stored(_by_document(repeats(contents, ["chunk"], [KEY, "at"])))
+    contents = fetched.select(KEY, F.inline(let(chunks.of(text), wanted)))
+    # These texts have the columns of the fetched ones, so both joins read the same shuffle.
+    removals = texts.join(_by_document(_later_copies(contents)), KEY, "left").dropDuplicates([KEY])
 
     def rewrite(removal: Column) -> Column:
-        gone = removal["places"]
+        text, gone = removal["text"], removal["places"]
 
         def remainder(parts: Column) -> Column:
             staying = F.array_except(indexes(0, F.size(parts)), gone)
@@ -127,5 +128,25 @@ def _fingerprint(chunk: Column) -> Column:
     return F.when(chunk.rlike(_TWO_LINES), F.xxhash64(chunk))
 
 
+def _later_copies(contents: DataFrame) -> DataFrame:
+    """All but the first of the rows with the same bytes in ``chunk``.
+
+    They are compared within salted groups first. Only each group's winner takes its bytes along to
+    meet the other winners, so a chunk that a third of all documents have fills no task.
+    """
+
+    def if_first(*group: Column) -> Column:
+        in_order = Window.partitionBy("chunk", *group).orderBy(KEY, "at")
+        return F.when(F.row_number().over(in_order) == 1, F.col("chunk"))
+
+    salt = F.pmod(F.xxhash64(KEY), task_count(contents.sparkSession))
+    has_lost = F.col("chunk").isNull()
+    return (
+        contents.withColumn("chunk", if_first(salt))
+        .withColumn("chunk", if_first(F.when(has_lost, F.col(KEY))))
+        .where(has_lost)
+    )
+
+
 def _by_document(places: DataFrame) -> DataFrame:
     return places.groupBy(KEY).agg(F.collect_set("at").alias("places"))
