@@ -1,13 +1,16 @@
 """From raw documents to a shuffled training mix, in five stages.
 
-Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data set that also holds the
-``labels`` and the ``benchmark``. All but the last return rows of ``docs`` with the same columns,
-whatever their names. Null and empty texts pass those four, and have no words for the last to take.
-An empty table stays empty.
+Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data set with the
+``documents``, their ``labels`` and the ``benchmark``. All but the last return rows of ``docs`` with
+the same columns, whatever their names. Null and empty texts pass those four, and have no words for
+the last to take. Repeated rows stay until the third stage. An empty table stays empty.
+
+Run it as ``python corpus_pipeline.py <data set> <output folder>``.
 """
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +23,13 @@ from weirline.llm.mixing import cyclic_weights, plan_mix
 from weirline.llm.near_dedup import drop_near_duplicates
 from weirline.llm.queries import SOURCE_WEIGHTS, read_table
 from weirline.llm.toxicity import fit_severity_from_flags
+from weirline.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a severity model, fitted on their labels, rejects."""
-    model = fit_severity_from_flags(docs, read_table(spark, sf_dir, "labels"))
+    """Drop the documents that a severity model, fitted on the data set's labels, rejects."""
+    labelled, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    model = fit_severity_from_flags(labelled, labels)
     return model.score(_boxed(docs)).where(~F.col("toxic")).transform(_unboxed, docs)
 
 
@@ -66,11 +71,22 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
+    """Apply the stages to ``documents``. Each reads its predecessor's result from Parquet."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *cleaning, (_, mixing) = STAGES
+    for _, stage in cleaning:
         docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    return mixing(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Write the mix of the data set that the command line names, one subfolder per shard."""
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and mix a corpus.")
+    parser.add_argument("data_set", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="the folder to write to, which must not exist")
+    arguments = parser.parse_args()
+    pieces = run(build_session("corpus pipeline"), arguments.data_set)
+    pieces.write.partitionBy("shard").parquet(arguments.output)
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
@@ -85,3 +101,7 @@ def _unboxed(boxed: DataFrame, like: DataFrame) -> DataFrame:
 
 def _column(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
+
+
+if __name__ == "__main__":
+    main()

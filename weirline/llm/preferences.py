@@ -46,7 +46,7 @@ def format_preferences(
     ``template.missing_role``, and null ids form one conversation. Other columns are ignored.
     """
     turns = _turns(chosen, "chosen", template).union(_turns(rejected, "rejected", template))
-    # Equal turns of both sides are merged before the shuffle, so a prompt travels once.
+    # Repeated rows and the turns that both sides have are merged before a conversation is gathered.
     on_side = [F.bool_or(F.col("side") == side).alias(side) for side in _SIDES]
     merged = turns.groupBy("conv_id", "turn", "role", "text").agg(*on_side).repartition("conv_id")
     sides = F.array_compact(F.array(*(F.when(F.col(side), side) for side in _SIDES)))
