@@ -80,6 +80,15 @@ def test_side_outputs(spark, awkward, output, job):
         assert_same(spark.read.parquet(f"{output}/{name}").select(*expected.schema.names), expected)
 
 
+def test_maps_are_written_as_one_column_of_one_row_per_event(spark, awkward, output):
+    plans.rows_to_maps(spark, awkward, output)
+    wanted = {
+        event.pop("seq"): {name: str(value) for name, value in event.items() if value is not None}
+        for event in duck(awkward, "FROM marketing_events").to_pylist()
+    }
+    assert dict(spark.read.parquet(f"{output}/maps").collect()) == wanted
+
+
 def test_an_existing_output_is_never_cleared(spark, awkward, output):
     counts = rows_of(plans.word_count(spark, awkward, output))
     with pytest.raises(AnalysisException, match="already exists"):

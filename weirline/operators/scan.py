@@ -75,7 +75,13 @@ class Scan:
         """Reduce contributions and earlier summaries to what later rows need.
 
         That is, per key, one row of totals whose order is null and the last ``preceding`` rows.
+        A single last row carries the totals itself, so that one aggregate finds both.
         """
+        if self.preceding == 1:
+            position = F.struct(*self.order) if len(self.order) > 1 else self.order[0]
+            others = [name for name in rows.columns if name not in (*self.keys, *self.totals)]
+            latest = (F.max_by(name, position).alias(name) for name in others)
+            return rows.groupBy(*self.keys).agg(*latest, *merges(self.totals))
         parts = []
         if self.preceding:
             ordered = rows.where(F.col(self.order[0]).isNotNull()).drop(*self.totals)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from weirline.session import together
 from weirline.sources.text import CSV_OPTIONS
-from weirline.storage import Folder, run_folder
+from weirline.storage import Folder, hidden_beside
 
 
 def save(rows: DataFrame, folder: Folder, by: str | None = None) -> DataFrame:
@@ -42,11 +42,11 @@ def write_single_csv(rows: DataFrame, file: Folder) -> None:
     Only the writing happens in one task; what leads up to it stays parallel. Every field is
     quoted, so that no text can be taken for a comment or a byte order mark; a null is ``""``.
     """
-    scratch = run_folder(file.spark, "single-file")
+    scratch = hidden_beside(file)
     try:
         options = {**CSV_OPTIONS, "lineSep": "\n", "quoteAll": "true"}
         rows.repartition(1).write.options(**options).csv(scratch.path)
         (part,) = (name for name in scratch.names() if name.startswith("part-"))
-        scratch.copy_file(part, file)
+        (scratch / part).move_over(file)
     finally:
         scratch.remove()

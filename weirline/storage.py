@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import SparkSession
 
@@ -87,16 +87,14 @@ class Folder:
         finally:
             stream.close()
 
-    def copy_file(self, name: str, target: Folder) -> None:
-        """Copy a file of this folder to the file ``target``, replacing its content."""
-        getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").copy(
-            self._file_system,
-            (self / name)._hadoop_path,
-            target._file_system,
-            target._hadoop_path,
-            False,
-            self.spark._jsc.hadoopConfiguration(),
-        )
+    def move_over(self, target: Folder) -> None:
+        """Rename this file to ``target``, whose content it replaces in one step."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        settings = self.spark._jsc.hadoopConfiguration()
+        files = hadoop.FileContext.getFileContext(self._file_system.getUri(), settings)
+        files.rename(self._hadoop_path, target._hadoop_path, options)
 
     @cached_property
     def _hadoop_path(self):
@@ -132,6 +130,11 @@ def job_folder(spark: SparkSession, output: str | None, label: str) -> Folder:
     return Folder(spark, output or run_folder(spark, label).path)
 
 
+def hidden_beside(target: Folder) -> OwnFolder:
+    """A new, uniquely named place next to ``target`` that readers of their parent skip."""
+    return OwnFolder(target.spark, f"{target.parent.path}/.pending-{uuid.uuid4().hex}")
+
+
 def publish(target: Folder, write: Callable[[Folder], None]) -> OwnFolder | None:
     """Let ``write`` fill a hidden folder, then rename it to ``target``.
 
@@ -140,7 +143,7 @@ def publish(target: Folder, write: Callable[[Folder], None]) -> OwnFolder | None
     """
     if target.exists():
         return None
-    pending = target.parent / f".pending-{uuid.uuid4().hex}"
+    pending = hidden_beside(target)
     write(pending)
     pending.move_to(target)
     return OwnFolder(target.spark, target.path)
@@ -160,11 +163,17 @@ def take_back(folder: Folder) -> OwnFolder | None:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="weirline-"))
-    return context.getCheckpointDir()
+    return _local_root(spark)
+
+
+@cache
+def _local_root(spark: SparkSession) -> str:
+    """A temporary folder for a local session that names none. It ends with the application."""
+    folder = OwnFolder(spark, f"file:{tempfile.mkdtemp(prefix='weirline-')}")
+    folder.remove_at_exit()
+    return folder.path
