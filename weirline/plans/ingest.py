@@ -4,11 +4,14 @@ Every job here enters the valid rows in the catalog as ``table``, stored in ``<o
 sets the other lines aside in ``<output>/quarantine``; with ``strict`` it fails on them instead.
 It returns an account of the load: one row per input line with ``seq``, ``is_valid`` and the typed
 columns, which are null for an invalid line.
+
+The lines are read and parsed once, so the files of both outputs have the columns of both.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weirline.functions.times import SECOND, event_time
 from weirline.operators.columns import union_all
@@ -20,16 +23,15 @@ from weirline.schemas import (
     SEQ,
     SHOP_EVENT,
 )
-from weirline.session import together
-from weirline.sinks.files import save
+from weirline.sinks.files import save_apart
 from weirline.sources.catalog import create_table, unused_name
 from weirline.sources.parsing import (
     IS_VALID,
+    REJECTED_LINES,
     accepted,
     parse_access_log,
     parse_delimited,
     refuse_invalid,
-    rejected,
 )
 from weirline.sources.tables import InputFormat, Source, load
 from weirline.storage import job_folder
@@ -90,12 +92,12 @@ def _ingest(
         raise ValueError(f"the table {table} already exists")
     if strict:
         parsed = refuse_invalid(parsed)
-    loaded, quarantined = together(
-        spark,
-        lambda: save(accepted(parsed), folder / "table"),
-        lambda: save(rejected(parsed), folder / "quarantine"),
-    )
-    create_table(table, loaded.schema, folder / "table")
+    is_valid = F.col(IS_VALID)
+    narrow = parsed.withColumn("line", F.when(~is_valid, F.col("line")))
+    place = F.when(is_valid, "table").otherwise("quarantine")
+    save_apart(narrow, folder, place, ["table", "quarantine"])
+    create_table(table, accepted(parsed).schema, folder / "table")
+    quarantined = spark.read.schema(REJECTED_LINES).parquet((folder / "quarantine").path)
     return union_all(
         quarantined.selectExpr(SEQ, f"false AS {IS_VALID}"),
         spark.table(table).selectExpr("*", f"true AS {IS_VALID}"),

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
+from weirline.operators.columns import empty
 from weirline.session import together
 from weirline.sources.text import CSV_OPTIONS
 from weirline.storage import Folder, hidden_beside
@@ -26,6 +28,23 @@ def save_all(folder: Folder, **outputs: DataFrame) -> dict[str, DataFrame]:
     return dict(zip(outputs, together(folder.spark, *writes), strict=True))
 
 
+def save_apart(rows: DataFrame, folder: Folder, name: Column, names: Sequence[str]) -> None:
+    """In one pass, write each row to the subfolder that ``name`` gives, one of ``names``."""
+    taken = sorted(set(names) & set(folder.names()))
+    if taken:
+        raise FileExistsError(f"{(folder / taken[0]).path} already exists")
+    scratch = hidden_beside(folder / names[0])
+    try:
+        rows.withColumn("_name", name).write.partitionBy("_name").parquet(scratch.path)
+        for each in names:
+            part = scratch / f"_name={each}"
+            if not part.exists():
+                save(empty(rows.sparkSession, rows.schema), part)
+            part.move_to(folder / each)
+    finally:
+        scratch.remove()
+
+
 def write_json_lines(rows: DataFrame, folder: Folder) -> None:
     """Write one compact UTF-8 JSON object per line, leaving out null fields."""
     rows.write.json(folder.path, encoding="UTF-8", lineSep="\n", ignoreNullFields=True)
