@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, edited, invent, numbered, table, write_data_set
+from tests.support import assert_same
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 TOXIC, COPY, NEAR_COPY, QUOTING, LEAKING = range(200, 205)
@@ -67,6 +69,19 @@ def test_the_mix_is_made_of_what_the_stages_kept(spark, planted):
     assert len(taken) > 30 and not taken & {*range(60, 80), TOXIC, COPY, NEAR_COPY, LEAKING}
 
 
+@pytest.mark.parametrize("name", ["line_dedup", "mixing"])
+def test_tasks_that_fail_midway_and_run_again_change_nothing(spark, planted, name):
+    def fail_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    data_set, rows = planted
+    docs, stage = table(spark, DOCS, rows), dict(corpus_pipeline.STAGES)[name]
+    flaky = docs.mapInArrow(fail_the_first_attempt, docs.schema)
+    assert_same(stage(spark, flaky, data_set), stage(spark, docs, data_set))
+
+
 def test_an_empty_table_stays_empty(spark, planted):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, table(spark, DOCS, []), planted[0]).collect() == []
