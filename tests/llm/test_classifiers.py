@@ -75,7 +75,7 @@ def test_shards_together_learn_word_pairs(spark):
     ]
     docs = corpus(spark, numbered(texts))
     labels = table(spark, LABELS, [(number, number % 2) for number in range(400)])
-    model = fit_quality(docs, labels, "label", ftrl=Ftrl(shard_features=1500))
+    model = fit_quality(docs, labels, "label", ftrl=Ftrl(shard_bytes=1500))
     assert [round(row.score) for row in collected(model.score(docs))[400:]] == [0, 1] * 50
     scores = [row.score for row in collected(model.score(corpus(spark, ODD_DOCS)))]
     assert all(0 <= score <= 1 for score in scores)

@@ -9,24 +9,20 @@ from __future__ import annotations
 import math
 import string
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirline.llm.frames import once, stored
+from weirline.llm.frames import once
 from weirline.llm.training import labelled_sample
 from weirline.llm.words import (
     Words,
     batch_function,
-    elements,
     find_repeats,
     gram_hashes,
-    lists,
     mix,
-    records,
     run_starts,
     sigmoid,
 )
@@ -40,7 +36,6 @@ _BYTE_CLASSES = np.frombuffer(
     ),
     np.uint8,
 )
-_FEATURES = "array<struct<slot: int, value: float>>"
 
 
 @dataclass(frozen=True)
@@ -80,13 +75,13 @@ class Ftrl:
     """How the model is trained.
 
     At most ``max_examples`` labelled documents are used. They are cut into shards of about
-    ``shard_features`` entries. In each of ``mixes`` steps every shard makes ``passes`` online
+    ``shard_bytes`` of text. In each of ``mixes`` steps every shard makes ``passes`` online
     passes from the common state, and the resulting states are averaged. ``alpha`` and ``beta`` set
     the learning rate per slot; ``l1`` and ``l2`` regularise.
     """
 
     max_examples: int = 20_000
-    shard_features: int = 1_000_000
+    shard_bytes: int = 3_500_000
     mixes: int = 2
     passes: int = 4
     alpha: float = 1.0
@@ -131,14 +126,12 @@ def fit_quality(
     Null labels are ignored, and copies of a text count once. Without any label every score is 0.5.
     The model depends on the rows alone, not on their order or partitions.
     """
-    vectors = batch_function(partial(_vectors, hashing=hashing), _FEATURES)("text").alias("vector")
-    sample = labelled_sample(docs, labels, column, ftrl.max_examples)
-    examples = stored(sample.select("example", "label", vectors))
-    entries = examples.agg(F.sum(F.size("vector"))).first()[0] or 1
-    shards = math.ceil(entries / ftrl.shard_features)
+    examples = labelled_sample(docs, labels, column, ftrl.max_examples)
+    size = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    shards = math.ceil(size / ftrl.shard_bytes)
     state = np.zeros((2, 1 << hashing.bits))
     for _ in range(ftrl.mixes):
-        state = state + _summed_changes(examples, shards, state, ftrl) / shards
+        state = state + _summed_changes(examples, shards, state, hashing, ftrl) / shards
     return QualityModel(hashing, ftrl.weights(*state))
 
 
@@ -153,21 +146,25 @@ def _shapes(words: Words) -> np.ndarray:
     return mix(np.column_stack([*marks, stutters | echoes]).view(np.uint32).ravel())
 
 
-def _vectors(texts: pa.Array, hashing: NgramHashing) -> pa.Array:
+def _vectors(texts: pa.Array, hashing: NgramHashing) -> tuple[list, list]:
+    """Per text, its different slots and their values."""
     rows, slots, values = hashing.features(texts)
     cells, cell = np.unique(rows << hashing.bits | slots, return_inverse=True)
-    entries = records(
-        slot=(cells & (1 << hashing.bits) - 1).astype(np.int32),
-        value=np.bincount(cell, values).astype(np.float32),
-    )
-    return lists(cells >> hashing.bits, entries, len(texts))
+    cuts = run_starts(cells >> hashing.bits)[1:]
+    slots, values = cells & (1 << hashing.bits) - 1, np.bincount(cell, values)
+    return np.split(slots, cuts), np.split(values, cuts)
+
 
+def _summed_changes(
+    examples: DataFrame, shards: int, state: np.ndarray, hashing: NgramHashing, ftrl: Ftrl
+) -> np.ndarray:
+    """Train every shard from ``state``. One row per slot reaches the caller.
 
-def _summed_changes(examples: DataFrame, shards: int, state: np.ndarray, ftrl: Ftrl) -> np.ndarray:
-    """Train every shard from ``state``. One row per slot reaches the caller."""
+    Texts are shuffled rather than their vectors, which are four times as large.
+    """
 
     def train(shard):
-        change = _trained(shard.sort_by("example"), state, ftrl) - state
+        change = _trained(shard.sort_by("example"), state, hashing, ftrl) - state
         slots = np.flatnonzero(change.any(axis=0))
         return pa.table({"slot": slots, "z": change[0, slots], "n": change[1, slots]})
 
@@ -185,11 +182,8 @@ def _summed_changes(examples: DataFrame, shards: int, state: np.ndarray, ftrl: F
     return changes
 
 
-def _trained(shard: pa.Table, state: np.ndarray, ftrl: Ftrl) -> np.ndarray:
-    owner, entries = elements(shard["vector"].combine_chunks())
-    cuts = run_starts(owner)[1:]
-    slots = np.split(entries.field("slot").to_numpy().astype(np.intp), cuts)
-    values = np.split(entries.field("value").to_numpy(), cuts)
+def _trained(shard: pa.Table, state: np.ndarray, hashing: NgramHashing, ftrl: Ftrl) -> np.ndarray:
+    slots, values = _vectors(shard["text"].combine_chunks(), hashing)
     is_good = shard["label"].to_numpy() > 0
     z, n = state = state.copy()
     random = np.random.default_rng(0)
