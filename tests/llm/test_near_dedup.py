@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations, pairwise
+from collections import defaultdict
+from itertools import combinations, pairwise, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from tests.llm.support import (
     table,
     words_of,
 )
-from weirline.llm import shingle_sets
+from weirline.llm import chosen_path, shingle_sets
 from weirline.llm.chosen_path import ChosenPath
 from weirline.llm.components import component_roots
 from weirline.llm.near_dedup import drop_near_duplicates, group_near_duplicates
@@ -81,6 +82,38 @@ def test_groups_beyond_a_node_and_a_tile_are_whole(spark, most_edits):
     assert found(group_near_duplicates(corpus(spark, docs), path)) == all_pairs(docs)
 
 
+@pytest.mark.parametrize("count", [1, 2, 3, 40])
+def test_overlaps_are_the_sizes_of_the_intersections(count):
+    chance = random.Random(count)
+    sets = [{at for at in range(200) if chance.randrange(200) < at} for _ in range(count)]
+    sets.append({1000})
+    overlaps = shingle_sets.Overlaps([np.array(sorted(one), np.uint64) for one in sets])
+    for one, other in permutations(range(len(sets)), 2):
+        assert overlaps.of(one)[other] == len(sets[one] & sets[other])
+
+
+def test_a_family_meets_the_strays_but_not_itself(spark):
+    strays, family = range(12), range(12, 300)
+    rows = [(0, one, 7 if one in family else None) for one in (*strays, *family)]
+    groups = table(spark, "group long, set long, family long", rows)
+    sets = groups.selectExpr("set", "100L AS size", "set AS key")
+    tiles = chosen_path._tiles(groups, sets, ChosenPath(tile_shingles=1200)).collect()
+    tiles = {row.set: set(row.tiles) for row in tiles}
+    assert all(tiles[stray] & tiles[other] for stray in strays for other in (*strays, *family))
+    assert {len(tiles[member]) for member in family} == {2}
+
+
+def test_large_unions_are_merged_only_if_that_saves_comparisons(spark):
+    chain = [[one, one + 1] for one in range(100, 130)]
+    dense = [[one for one in range(9) if one != left_out] for left_out in range(9)]
+    likely = table(spark, "members array<long>", [(members,) for members in chain + dense])
+    no_families = table(spark, "set long, family long", [])
+    groups = defaultdict(list)
+    for row in chosen_path._groups(likely, no_families, ChosenPath(node_size=8)).collect():
+        groups[row.group].append(row.set)
+    assert sorted(map(sorted, groups.values())) == [list(range(9)), *chain]
+
+
 def test_the_trees_reach_their_target_recall_at_the_threshold():
     path, chance = ChosenPath(target_recall=0.95), random.Random(6)
     originals = [invent(chance, 104) for _ in range(400)]

@@ -6,8 +6,9 @@ branches its sets by their values, so similar sets tend to stay together and oth
 1. A node that is too large compares one central *pivot* with all its sets. If few are not linked
    with it, those few are put beside each block of the others; otherwise the node branches on.
 2. A small node compares its signatures exhaustively, which gives clusters of likely near copies.
-3. Overlapping clusters are merged as long as they stay small, and each is compared exhaustively
-   on full sets. Texts are thus fetched once, however many trees brought them together.
+3. Overlapping clusters are merged if they stay small or that saves comparisons, and each is
+   compared exhaustively on full sets. Texts are thus fetched once, however many trees brought them
+   together. A *family*, the sets that pivots have connected, is not compared with itself again.
 
 No task holds more than a small node's signatures or a tile's texts, and no pairs are listed.
 """
@@ -20,7 +21,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirline.llm import shingle_sets
@@ -86,7 +87,8 @@ def spanning_links(sets: DataFrame, docs: DataFrame, path: ChosenPath) -> DataFr
     roots = mix(np.arange(1, path.trees + 1)).view(np.int64).tolist()
     frontier = sets.withColumn("nodes", F.lit(roots))
     is_small = F.col("count") <= path.node_size
-    leaves, links, shingles = [], [], None
+    links = sets.select("set", F.col("set").alias("other")).limit(0)
+    leaves, shingles = [], None
     while True:
         members = _descend(frontier, path)
         leaves.append(members.where(is_small).select("node", "set"))
@@ -96,13 +98,14 @@ def spanning_links(sets: DataFrame, docs: DataFrame, path: ChosenPath) -> DataFr
         if shingles is None:
             shingles = _fetch_shingles(sets.join(crowded.select("set"), "set", "semi"), docs, path)
         compared = _against_pivots(crowded, shingles, path)
-        links.append(compared.where("linked").select("set", F.col("pivot").alias("other")))
+        links = links.union(compared.where("linked").select("set", "pivot"))
         blocks, unsettled = _settle(compared, path)
         leaves.append(blocks)
         nodes = F.collect_set("node").alias("nodes")
         frontier = unsettled.groupBy("set").agg(nodes).join(sets, "set")
     likely = _likely_clusters(reduce(DataFrame.union, leaves), sets, path)
-    return reduce(DataFrame.union, links, _confirm(_groups(likely, path), sets, docs, path))
+    families = component_roots(links).toDF("set", "family")
+    return _confirm(_tiles(_groups(likely, families, path), sets, path), docs, path).union(families)
 
 
 def _descend(frontier: DataFrame, path: ChosenPath) -> DataFrame:
@@ -201,19 +204,80 @@ def _likely_clusters(leaves: DataFrame, sets: DataFrame, path: ChosenPath) -> Da
     return stored(signed.select(F.explode(clusters).alias("members")).distinct())
 
 
-def _groups(likely: DataFrame, path: ChosenPath) -> DataFrame:
-    """Each ``set`` of each ``group`` to confirm: a small union of clusters, or one cluster."""
-    named = likely.withColumns({"cluster": F.xxhash64("members"), "head": F.col("members")[0]})
-    members = named.select("cluster", "head", F.explode("members").alias("set"))
+def _groups(likely: DataFrame, families: DataFrame, path: ChosenPath) -> DataFrame:
+    """Each ``set`` of each ``group`` to confirm, with its ``family`` if it has one.
+
+    A group is a union of overlapping clusters. If that is large and would take more comparisons
+    than its clusters together, each of them is a group.
+    """
+    members = likely.select(
+        F.xxhash64("members").alias("cluster"),
+        F.col("members")[0].alias("head"),
+        F.size("members").alias("meetings"),
+        "members",
+    ).select("cluster", "head", "meetings", F.explode("members").alias("set"))
     roots = component_roots(members.select("set", "head"))
-    large = stored(roots.groupBy("root").count().where(F.col("count") >= path.node_size))
-    group = F.when(F.col("count").isNull(), F.col("root")).otherwise(F.col("cluster"))
-    rooted = with_root(members, roots, "set", "root").join(large, "root", "left")
-    return rooted.select(group.alias("group"), "set").distinct()
+    meetings, count = F.sum("meetings").alias("meetings"), F.col("count")
+    sets = with_root(members.groupBy("set").agg(meetings), roots, "set", "root")
+    sets = stored(sets.join(families, "set", "left"))
+    largest_family = F.max(F.when(F.col("family").isNotNull(), count).otherwise(0))
+    sparse = stored(
+        sets.groupBy("root", "family")
+        .agg(meetings, F.count("*").alias("count"))
+        .groupBy("root")
+        .agg(meetings, F.sum(count).alias("count"), largest_family.alias("connected"))
+        .where((count > path.node_size) & (count - F.col("connected") > F.col("meetings") / count))
+        .select("root")
+    )
+    unions = sets.join(sparse, "root", "anti").select(F.col("root").alias("group"), "set", "family")
+    apart = sets.join(sparse, "root", "semi").join(members.select("cluster", "set"), "set")
+    return unions if sparse.isEmpty() else unions.union(apart.select("cluster", "set", "family"))
 
 
-def _confirm(groups: DataFrame, sets: DataFrame, docs: DataFrame, path: ChosenPath) -> DataFrame:
-    """Compare each group's full sets. A group with much text is cut into blocks, two to a tile."""
+def _tiles(groups: DataFrame, sets: DataFrame, path: ChosenPath) -> DataFrame:
+    """The ``tiles`` of each ``set``, such that a group's unconnected sets all meet in some tile.
+
+    A group is cut into blocks, two to a tile. Its largest family has blocks of its own, which meet
+    only the *open* blocks of the other sets. A few strays thus cost one pass over a huge family.
+    """
+    members = stored(groups.join(sets.select("set", "size", KEY), "set"))
+    is_open = ~F.coalesce(F.col("family") == F.col("largest"), F.lit(False))
+
+    def blocks(count: Column, size: Column) -> Column:
+        return F.least(count, F.ceil(2 * size / path.tile_shingles))
+
+    count, size = (F.zeroifnull(f"largest.{name}") for name in ("count", "size"))
+    totals = [F.sum(name).alias(name) for name in ("count", "size")]
+    family = F.when(F.col("family").isNotNull(), F.struct("count", "size", "family"))
+    layouts = stored(
+        members.groupBy("group", "family")
+        .agg(F.count("*").alias("count"), F.sum("size").alias("size"))
+        .groupBy("group")
+        .agg(*totals, F.max(family).alias("largest"))
+        .select(
+            "group",
+            F.col("largest.family").alias("largest"),
+            blocks(F.col("count") - count, F.col("size") - size).alias("open"),
+            blocks(count, size).alias("closed"),
+        )
+    )
+    block, partner, luck = F.col("block"), F.col("partner"), F.xxhash64("set")
+    own = F.when(is_open, F.pmod(luck, "open")).otherwise(F.col("open") + F.pmod(luck, "closed"))
+    total = F.col("open") + F.col("closed")
+    partners = indexes(0, F.when(is_open, total).otherwise(F.col("open")))
+    tile = F.xxhash64("group", F.least(block, partner), F.greatest(block, partner))
+    return (
+        members.join(layouts, "group")
+        .withColumn("block", own)
+        .withColumn("partner", F.explode(partners))
+        .where((block != partner) | (total == 1))
+        .groupBy(KEY, "set")
+        .agg(F.collect_set(tile).alias("tiles"))
+    )
+
+
+def _confirm(tiles: DataFrame, docs: DataFrame, path: ChosenPath) -> DataFrame:
+    """Compare the full sets within each tile, and link those that are connected there."""
 
     def compare(tile):
         numbers = tile["set"].to_pylist()
@@ -224,22 +288,8 @@ def _confirm(groups: DataFrame, sets: DataFrame, docs: DataFrame, path: ChosenPa
         ]
         return pa.Table.from_pylist(pairs, pa.schema({"set": pa.int64(), "other": pa.int64()}))
 
-    whole = Window.partitionBy("group")
-    before = F.sum("size").over(whole.orderBy("set")) - F.col("size")
-    block, partner = F.col("block"), F.col("partner")
-    tile = F.struct("group", F.least(block, partner), F.greatest(block, partner))
-    requests = (
-        groups.join(sets.select("set", "size", KEY), "set")
-        .withColumn("part", F.floor(2 * before / path.tile_shingles))
-        .withColumn("block", F.dense_rank().over(whole.orderBy("part")))
-        .withColumn("blocks", F.max(block).over(whole))
-        .withColumn("partner", F.explode(F.sequence(F.lit(1), "blocks")))
-        .where((block != partner) | (F.col("blocks") == 1))
-        .groupBy(KEY, "set")
-        .agg(F.collect_set(F.xxhash64(tile)).alias("tiles"))
-    )
     return (
-        with_text(requests, docs)
+        with_text(tiles, docs)
         .select(F.explode("tiles").alias("tile"), "set", "text")
         .groupBy("tile")
         .applyInArrow(compare, "set long, other long")

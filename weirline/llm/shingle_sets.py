@@ -8,7 +8,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from weirline.llm.words import Words, alphabet, distinct, gram_hashes, mix, offsets, records
+from weirline.llm.words import Words, alphabet, distinct, gram_hashes, mix, offsets, ragged, records
 
 _LOWER_CASE = alphabet(lower_case=True)
 _SLAB = 2048
@@ -101,14 +101,57 @@ def alike_signatures(matrix: np.ndarray, min_agreeing: int) -> list[list[int]]:
 
 def alike_sets(sets: list[np.ndarray], min_percent: int) -> list[list[int]]:
     """The groups of non-empty sets that are connected by that Jaccard similarity."""
-    sizes = np.array([len(shingles) for shingles in sets])
-    bounds = offsets(sizes)
-    vocabulary, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    overlaps = Overlaps(sets)
 
     def linked(item: int, others: np.ndarray) -> np.ndarray:
-        has = np.zeros(len(vocabulary), np.int32)
-        has[codes[bounds[item] : bounds[item + 1]]] = 1
-        common = np.add.reduceat(has[codes], bounds[:-1], dtype=np.int32)[others].astype(np.int64)
-        return 100 * common >= min_percent * (sizes[item] + sizes[others] - common)
+        common = overlaps.of(item)[others]
+        either = overlaps.sizes[item] + overlaps.sizes[others] - common
+        return 100 * common >= min_percent * either
 
     return clusters(len(sets), linked)
+
+
+class Overlaps:
+    """Exact intersection sizes among some sets, at a cost that follows how much they differ.
+
+    A shingle is *usual* if most sets have it. A set's *quirks* are the usual shingles that it lacks
+    and the others that it has. Two sets have in common the usual shingles, less those that each
+    lacks, plus the quirks that they share. Near copies have few quirks, and only those are indexed.
+    """
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.array([len(shingles) for shingles in sets])
+        owner = np.repeat(np.arange(len(sets)), self.sizes)
+        _, codes, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        is_usual = 2 * holders > len(sets)
+        usual = is_usual[codes]
+        lacks = np.ones((len(sets), is_usual.sum()), bool)
+        lacks[owner[usual], np.cumsum(is_usual)[codes[usual]] - 1] = False
+        self._usual, self._lacking = lacks.shape[1], lacks.sum(axis=1)
+
+        lacker, lacked = np.nonzero(lacks)
+        unusual = ~usual & (holders[codes] > 1)
+        whose = np.concatenate([lacker, owner[unusual]])
+        quirks = np.concatenate([np.flatnonzero(is_usual)[lacked], codes[unusual]])
+        self._quirks = _Postings(whose, quirks, len(sets))
+        self._sharers = _Postings(quirks, whose, len(holders))
+
+    def of(self, item: int) -> np.ndarray:
+        """How many shingles a set shares with each other one. Its own entry means nothing."""
+        sharers = self._sharers.of(self._quirks.of(np.array([item])))
+        shared_quirks = np.bincount(sharers, minlength=len(self.sizes))
+        return self._usual - self._lacking[item] - self._lacking + shared_quirks
+
+
+class _Postings:
+    """Values filed under keys, which are numbers below ``size``."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray, size: int):
+        self._values = values[np.argsort(keys)]
+        self._counts = np.bincount(keys, minlength=size)
+        self._starts = offsets(self._counts)
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        """All values of the keys."""
+        key, nth = ragged(self._counts[keys])
+        return self._values[self._starts[keys][key] + nth]
