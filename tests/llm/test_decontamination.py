@@ -65,9 +65,11 @@ def test_all_fingerprints_within_the_radius_share_a_key(spark, hamming):
         flips = sum(1 << bit for bit in chance.sample(range(64), hamming.radius))
         pairs.append((one - 2**63, (one ^ flips) - 2**63))
     one, other, family = F.col("one"), F.col("other"), F.lit(39)
-    meet = F.arrays_overlap(hamming.search_keys(one, family), hamming.index_keys(other, family))
     rows = table(spark, "one long, other long", pairs)
-    assert rows.where(meet & (hamming_distance(one, other) == hamming.radius)).count() == len(pairs)
+    wide = hamming.with_keys(rows, other, family, widened=True)
+    met = hamming.with_keys(rows, one, family, widened=False).intersect(wide).drop("block")
+    at_radius = met.where(hamming_distance(one, other) == hamming.radius)
+    assert at_radius.distinct().count() == len(pairs)
 
 
 @pytest.mark.parametrize("shortest", [1, 12])
@@ -99,6 +101,16 @@ def test_edited_and_shortened_copies_are_found(spark):
     assert all(0.75 <= leak.similarity < 1 for found in leaks for leak in found)
 
 
+def test_the_size_of_the_index_changes_no_leak(spark):
+    chance = random.Random(6)
+    items = [invent(chance, chance.randint(26, 60)) for _ in range(40)]
+    texts = [buried(chance, edited(chance, words, edits)) for words in items for edits in range(3)]
+    items = numbered(map(" ".join, items))
+    whole = leaked(spark, texts, items)
+    assert all(whole[::3])
+    assert leaked(spark, texts, items, LeakSearch(max_broadcast_keys=3000)) == whole
+
+
 def test_a_shared_template_weighs_little(spark):
     chance = random.Random(4)
     template = invent(chance, 40)

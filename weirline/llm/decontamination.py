@@ -29,6 +29,8 @@ from weirline.llm.simhash import HammingBlocks, hamming_distance, window_fingerp
 
 _SEPARATOR = r"[^a-z\p{L}\p{M}\p{N}]+"
 _SHORT_WORD_BYTES = 3
+# Beyond this many passes over the documents, one pass with widened lookups is cheaper.
+_MAX_WIDE_SLICES = 3
 
 
 @dataclass(frozen=True)
@@ -44,8 +46,8 @@ class LeakSearch:
       the item holds that share of the item's shingles, by weight. A shingle's weight falls with the
       number of items that have it, so a question template counts for little.
     - ``max_broadcast_keys``: a larger index is cut into slices of about this size, each of which
-      costs a pass over the documents. With the default radius an item takes about 2,000 keys; for
-      very many items, ``HammingBlocks(radius=2, blocks=3)`` needs a twentieth of that.
+      costs a pass over the documents. A small index lists every key within the radius, about 2,000
+      for an item. A large one leaves that to the lookups and takes about 120, with the same result.
     """
 
     window_sizes: tuple[int, ...] = (1, 3, 5, 7, 9, 13, 19, 27, 39)
@@ -164,20 +166,22 @@ def _candidates(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFr
         .select("owner.number", F.col("start").alias("offset"), "size", "fingerprint")
         .withColumnRenamed("fingerprint", "wanted")
     )
-    hamming, size = search.hamming, F.col("size")
-    slices = math.ceil(entries.count() * hamming.keys_per_entry / search.max_broadcast_keys) or 1
     features = _features(_words("text"), context)
-    probes = window_fingerprints(docs, document_key(), features, sizes, stride).withColumn(
-        "block", F.explode(hamming.search_keys(F.col("fingerprint"), size))
-    )
+    windows = window_fingerprints(docs, document_key(), features, sizes, stride)
+    return _near(windows, entries, search)
+
+
+def _near(windows: DataFrame, entries: DataFrame, search: LeakSearch) -> DataFrame:
+    """Join the documents' windows, unshuffled, with the items' ``entries`` within the radius."""
+    hamming, size = search.hamming, F.col("size")
+    load = entries.count() * hamming.blocks / search.max_broadcast_keys
+    wide_index = load * hamming.widening <= _MAX_WIDE_SLICES
+    slices = math.ceil(load * hamming.widening if wide_index else load) or 1
+    probes = hamming.with_keys(windows, F.col("fingerprint"), size, widened=not wide_index)
 
     def search_slice(number: int) -> DataFrame:
-        index = entries.where(F.pmod(F.xxhash64("number", "offset"), slices) == number).select(
-            F.explode(hamming.index_keys(F.col("wanted"), size)).alias("block"),
-            "wanted",
-            "number",
-            "offset",
-        )
+        part = entries.where(F.pmod(F.xxhash64("number", "offset"), slices) == number)
+        index = hamming.with_keys(part, F.col("wanted"), size, widened=wide_index).drop("size")
         distance = hamming_distance(F.col("fingerprint"), F.col("wanted")).alias("distance")
         start = (F.col("start") - F.col("offset")).alias("start")
         hits = probes.join(F.broadcast(index), "block")

@@ -61,9 +61,9 @@ class HammingBlocks:
     """Keys on which all fingerprints that differ in at most ``radius`` bits meet.
 
     A fingerprint is cut into ``blocks``. Two within the radius differ in at most
-    ``radius // blocks`` bits of some block. The indexed side lists every value that close to each
-    of its blocks, so the searching side needs only one key per block. Fewer blocks make the index
-    larger and chance meetings rarer.
+    ``radius // blocks`` bits of some block. One side of a join is *widened*: it lists every value
+    that close to each of its blocks, so the other needs only one key per block. Fewer blocks make
+    the widened side larger and chance meetings rarer.
     """
 
     radius: int = 7
@@ -74,41 +74,42 @@ class HammingBlocks:
             raise ValueError("radius must not be negative, and blocks must be from 2 to 64")
 
     @property
-    def keys_per_entry(self) -> int:
-        """The length of ``index_keys``."""
-        return sum(len(self._flips(high - low)) for low, high in self._bounds())
+    def widening(self) -> int:
+        """How many keys per block the widened side has."""
+        return len(self._flips())
+
+    def with_keys(
+        self, rows: DataFrame, fingerprint: Column, family: Column, widened: bool
+    ) -> DataFrame:
+        """Each row once per key, as ``block``. Join a widened side with one that is not.
+
+        Only fingerprints of the same ``family``, a small number, meet.
+        """
+        rows = rows.withColumn("block", F.explode(F.array(*self._keys(fingerprint, family))))
+        if not widened:
+            return rows
+        rows = rows.withColumn("flip", F.explode(F.lit(self._flips())))
+        return rows.withColumn("block", F.col("block").bitwiseXOR(F.col("flip"))).drop("flip")
 
-    def search_keys(self, fingerprint: Column, family: Column) -> Column:
-        """One key per block. Only fingerprints of the same ``family``, a small number, meet."""
-        return F.array(*self._keys(fingerprint, family))
-
-    def index_keys(self, fingerprint: Column, family: Column) -> Column:
-        """Keys among which every fingerprint within the radius has one of its search keys."""
-
-        def around(key: Column, bounds: tuple[int, int]) -> Column:
-            flips = F.lit(self._flips(bounds[1] - bounds[0]))
-            return F.transform(flips, lambda flip: key.bitwiseXOR(flip))
-
-        return F.concat(*map(around, self._keys(fingerprint, family), self._bounds()))
-
-    def _bounds(self) -> list[tuple[int, int]]:
-        return list(pairwise(64 * block // self.blocks for block in range(self.blocks + 1)))
+    @property
+    def _widest(self) -> int:
+        return -(-64 // self.blocks)
 
     def _keys(self, fingerprint: Column, family: Column) -> list[Column]:
-        widest = max(high - low for low, high in self._bounds())
-        prefix = F.shiftleft(family.cast("long"), widest + (self.blocks - 1).bit_length())
+        bounds = pairwise(64 * block // self.blocks for block in range(self.blocks + 1))
+        prefix = F.shiftleft(family.cast("long"), self._widest + (self.blocks - 1).bit_length())
         return [
             F.shiftrightunsigned(fingerprint, low)
             .bitwiseAND((1 << high - low) - 1)
-            .bitwiseOR(prefix.bitwiseOR(block << widest))
-            for block, (low, high) in enumerate(self._bounds())
+            .bitwiseOR(prefix.bitwiseOR(block << self._widest))
+            for block, (low, high) in enumerate(bounds)
         ]
 
-    def _flips(self, width: int) -> list[int]:
+    def _flips(self) -> list[int]:
         return [
             sum(1 << bit for bit in bits)
             for count in range(self.radius // self.blocks + 1)
-            for bits in combinations(range(width), count)
+            for bits in combinations(range(self._widest), count)
         ]
 
 
