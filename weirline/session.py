@@ -15,6 +15,11 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a call site for every column expression slows each micro-batch down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let a micro-batch reuse the code compiled for the one before. By default the cache is smaller
+    # than one batch needs, and each stream has a class loader, and so cache entries, of its own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 _CHANGING_SETTINGS = threading.RLock()
 
