@@ -53,6 +53,23 @@ def test_filters_on_parsed_fields_do_not_parse_a_line_again(spark, sample, plan_
     assert not re.search(r"Condition :.*split\(", plan_of(views))
 
 
+@pytest.mark.parametrize("job", ["hot_items", "page_views", "unique_visitors"])
+def test_counts_and_quarantine_come_from_one_read_of_the_lines(spark, output, job):
+    # Made-up lines, two of them broken.
+    lines = [*enumerate(["1,2,3,pv,1709251200"] * 3 + ["1,2,3,buy,1709251200", "broken", None])]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = spark.createDataFrame(lines, "seq long, line string").coalesce(1)
+    assert not getattr(plans, job)(spark, rows.mapInArrow(counted, rows.schema), output).isEmpty()
+    assert sorted(map(tuple, spark.read.parquet(f"{output}/quarantine").collect())) == lines[-2:]
+    assert reads.value == len(lines)
+
+
 def test_text_files_are_not_numbered_for_a_job_that_ignores_order(spark, tmp_path, plan_of):
     (tmp_path / "words.txt").write_text("a b\n")
     assert "Exchange" not in plan_of(words(read_lines(spark, str(tmp_path))).select("word"))

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.functions.times import HOUR, SECOND, epoch_ms
-from weirline.operators.windows import with_window_end
+from weirline.operators.windows import COUNT, WINDOW_END, Windows, with_window_end
 from weirline.schemas import BEHAVIOR_LINES, SHOP_EVENT
-from weirline.sources.parsing import parse_delimited
+from weirline.sources.parsing import parse_delimited, tallied
 from weirline.sources.tables import InputFormat, Source, load
 
 PAGE_VIEW = "pv"
@@ -37,3 +37,9 @@ def is_view(*present: str) -> Column:
 def hourly_views(events: DataFrame, *present: str) -> DataFrame:
     """The events that pass :func:`is_view`, each with the end of its UTC clock hour."""
     return with_window_end(events.where(is_view(*present)), time_ms(), HOUR)
+
+
+def tallied_views(lines: DataFrame, size_ms: int, *by: str) -> DataFrame:
+    """The page views in parsed lines, :func:`tallied` per tumbling window and columns ``by``."""
+    keys = {WINDOW_END: Windows.tumbling(size_ms).last_end(time_ms())}
+    return tallied(lines, is_view(), keys | {name: F.col(name) for name in by}, COUNT)

@@ -7,6 +7,7 @@ and ties go to the smaller item id. Repeated events count each time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weirline.functions.times import SECOND, event_time
 from weirline.operators.ranking import ReportLabels, ranking_report
@@ -16,9 +17,11 @@ from weirline.operators.windows import (
     rank_counts,
     window_counts,
     window_spans,
+    with_span,
 )
-from weirline.plans.shop.events import is_view, parsed_lines, time_ms
+from weirline.plans.shop.events import is_view, parsed_lines, tallied_views, time_ms
 from weirline.schemas import SHOP_EVENT, USER_BEHAVIOR, Table
+from weirline.session import cached
 from weirline.sinks.files import save, save_all, write_text_blocks
 from weirline.sources.catalog import declare_and_query
 from weirline.sources.parsing import accepted, rejected
@@ -94,8 +97,10 @@ def hot_items(
     """
     lines = parsed_lines(spark, source, input_format)
     folder = job_folder(spark, output, "hot_items")
-    rankings = item_ranking(accepted(lines), ranks)
-    return save_all(folder, rankings=rankings, quarantine=rejected(lines))["rankings"]
+    with cached(tallied_views(lines, LAST_HOUR.slide_ms, "item_id")) as panes:
+        spans = with_span(accepted(panes), F.col(WINDOW_END) - LAST_HOUR.slide_ms, LAST_HOUR)
+        rankings = rank_counts(spans.drop(WINDOW_END), "item_id", LAST_HOUR, ranks)
+        return save_all(folder, rankings=rankings, quarantine=rejected(panes))["rankings"]
 
 
 def hot_items_sql(

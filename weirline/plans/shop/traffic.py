@@ -9,8 +9,9 @@ from weirline.functions.times import HOUR
 from weirline.operators.lateness import Lateness
 from weirline.operators.measures import contributions, max_of, merges, row_count
 from weirline.operators.windows import COUNT, WINDOW_END, Windows
-from weirline.plans.shop.events import hourly_views, is_view, parsed_lines, time_ms
+from weirline.plans.shop.events import hourly_views, is_view, parsed_lines, tallied_views, time_ms
 from weirline.schemas import BIGINT, SEQ, STRING, USER_BEHAVIOR, record
+from weirline.session import cached
 from weirline.sinks.console import labelled
 from weirline.sinks.files import save_all
 from weirline.sinks.tables import AppendTable, MergedTable
@@ -37,10 +38,10 @@ def page_views(
 
     Each task counts its own rows first, so a busy hour needs no salting.
     """
-    lines = parsed_lines(spark, source, input_format)
-    counts = hourly_views(accepted(lines)).groupBy(WINDOW_END).agg(F.count("*").alias(COUNT))
     folder = job_folder(spark, output, "page_views")
-    return save_all(folder, counts=labelled(counts, _LABEL), quarantine=rejected(lines))["counts"]
+    with cached(tallied_views(parsed_lines(spark, source, input_format), HOUR)) as hours:
+        counts = labelled(accepted(hours).select(WINDOW_END, COUNT), _LABEL)
+        return save_all(folder, counts=counts, quarantine=rejected(hours))["counts"]
 
 
 def page_views_stream(

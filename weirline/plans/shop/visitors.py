@@ -24,7 +24,7 @@ from weirline.operators.distinct import (
 from weirline.operators.lateness import Lateness
 from weirline.operators.measures import distinct_sketch, partials
 from weirline.operators.windows import COUNT, WINDOW_END, Windows, with_window_end
-from weirline.plans.shop.events import hourly_views, is_view, parsed_lines, time_ms
+from weirline.plans.shop.events import hourly_views, is_view, parsed_lines, tallied_views, time_ms
 from weirline.plans.shop.traffic import HOURLY_COUNTS
 from weirline.schemas import SEQ, USER_BEHAVIOR
 from weirline.session import cached
@@ -51,11 +51,10 @@ def unique_visitors(
 
     Writes ``counts`` and, for the lines that cannot be parsed, ``quarantine``.
     """
-    lines = parsed_lines(spark, source, input_format)
-    visitors = F.count_distinct("user_id").alias(COUNT)
-    counts = labelled(hourly_views(accepted(lines)).groupBy(WINDOW_END).agg(visitors), _LABEL)
     folder = job_folder(spark, output, "unique_visitors")
-    return save_all(folder, counts=counts, quarantine=rejected(lines))["counts"]
+    with cached(tallied_views(parsed_lines(spark, source, input_format), HOUR, "user_id")) as users:
+        counts = _count_users(accepted(users))
+        return save_all(folder, counts=counts, quarantine=rejected(users))["counts"]
 
 
 def unique_visitors_stream(
@@ -71,17 +70,13 @@ def unique_visitors_stream(
     An hour's users are remembered until then, and views that come later are dropped.
     """
     job = StreamJob(spark, "unique_visitors_stream", output, options)
-
-    def count_users(views_per_user: DataFrame) -> DataFrame:
-        return labelled(views_per_user.groupBy(WINDOW_END).agg(F.count("*").alias(COUNT)), _LABEL)
-
     query = WindowQuery(
         keys=["user_id"],
         time_ms=time_ms(),
         windows=Windows.tumbling(HOUR),
         lateness=Lateness(delay_ms),
         counted=is_view("user_id"),
-        finish=count_users,
+        finish=_count_users,
     )
     counts = AppendTable(job.folder / "counts", HOURLY_COUNTS)
     hours = WindowStream(query, job.state, counts)
@@ -173,5 +168,9 @@ def estimates_from_sketches(hourly: DataFrame) -> DataFrame:
     return sketches.select("grain", WINDOW_END, F.hll_sketch_estimate("sketch").alias("approx_cnt"))
 
 
+def _count_users(views_per_user: DataFrame) -> DataFrame:
+    return labelled(views_per_user.groupBy(WINDOW_END).agg(F.count("*").alias(COUNT)), _LABEL)
+
+
 def _with_slot(events: DataFrame, seed: int, bits: int) -> DataFrame:
     return with_computed(events, {"slot": integer_slot("user_id", seed, bits)})

@@ -7,9 +7,10 @@ whether they can be used.
 from __future__ import annotations
 
 import operator
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -83,6 +84,19 @@ def rejected(parsed: DataFrame, kept: StructType = REJECTED_LINES) -> DataFrame:
     return parsed.where(f"NOT {IS_VALID}").select(*kept.names)
 
 
+def tallied(parsed: DataFrame, wanted: Column, keys: Mapping[str, Column], count: str) -> DataFrame:
+    """Count the ``wanted`` valid rows by ``keys``, and keep the invalid lines beside the counts.
+
+    The result is small enough to cache, and :func:`accepted` and :func:`rejected` both work on it.
+    A job with a quarantine thus reads and parses its lines only once.
+    """
+    is_valid = F.col(IS_VALID)
+    lines = (F.when(~is_valid, F.col(name)).alias(name) for name in REJECTED_LINES.names)
+    values = (value.alias(name) for name, value in keys.items())
+    grouped = parsed.where(~is_valid | wanted).groupBy(IS_VALID, *lines, *values)
+    return grouped.agg(F.count("*").alias(count))
+
+
 def refuse_invalid(parsed: DataFrame, shown: StructType = REJECTED_LINES) -> DataFrame:
     """Strict mode: make the first invalid row fail the job, with a message that shows it."""
     row = f"to_json(struct({', '.join(shown.names)}))"
