@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tests.support import apply_changes, assert_same, duck, rows_of, write_table
 from weirline import plans
+from weirline.operators import lateness
 from weirline.operators.lateness import Lateness
 from weirline.operators.measures import Measure, distinct_sketch
 from weirline.operators.windows import Windows
@@ -67,6 +68,27 @@ def feed(spark, tmp_path, output):
     return run
 
 
+@pytest.fixture
+def reads_per_row(spark, awkward, output):
+    """Run a job on a live table, and tell how often it read each row to get the right result."""
+
+    def run(job, table):
+        reads = spark.sparkContext.accumulator(0)
+
+        def counted(batches):
+            for batch in batches:
+                reads.add(len(batch))
+                yield batch
+
+        rows = spark.readStream.schema(table.schema).parquet(f"{awkward}/{table.name}.parquet")
+        rows = rows.mapInArrow(counted, rows.schema)
+        result = getattr(plans, job)(spark, rows, output, options=LIVE_TO_THE_END)
+        assert_same(result, duck(awkward, f"FROM ${job}"))
+        return reads.value / len(duck(awkward, f"FROM {table.name}"))
+
+    return run
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -222,6 +244,43 @@ def test_windows_are_written_when_they_close_and_then_forgotten(feed, folder):
         views((7, 2, "pv", 3602))
 
 
+def test_visitor_counts_read_a_batch_for_its_clock_and_for_its_views(reads_per_row):
+    assert reads_per_row("visitors_per_event_stream", USER_BEHAVIOR) == 2
+
+
+def test_visitor_counts_carry_over_hours_without_new_users_and_batches_without_views(feed):
+    def counts(*events):
+        rows = [(seq, user, 1, 1, behavior, ts) for seq, user, behavior, ts in events]
+        # With two bits, users 1 and 5 share a slot.
+        found = feed(plans.visitors_per_event_stream, USER_BEHAVIOR, rows, bits=2)
+        return found.drop("window_end_ms")
+
+    expected = [(1, 1, 0, 0), (2, 2, 1, 1), (3, 3, 1, 1), (4, 4, 2, 1)]
+    assert_same(
+        counts((1, None, "pv", 0), (2, 1, "pv", 1), (3, 1, "pv", 1), (4, 5, "pv", 2)), expected
+    )
+    assert_same(counts(), expected)
+    assert_same(counts((5, 2, "pv", None), (6, 2, None, 3)), expected)
+    expected += [(7, 5, 2, 1), (8, 1, 0, 1), (10, 1, 1, 1), (11, 2, 2, 2), (12, 1, 1, 2)]
+    later = [(7, 1, 4), (8, None, 3600), (9, 3, 5), (10, 5, 7200), (11, 3, 7200), (12, 3, 10_800)]
+    assert_same(counts(*((seq, user, "pv", ts) for seq, user, ts in later)), expected)
+
+
+@pytest.mark.parametrize("max_steps", [10, 1], ids=["lookup", "too many steps"])
+def test_visitor_counts_refuse_a_batch_out_of_order_by_rows_without_a_time(
+    feed, output, monkeypatch, max_steps
+):
+    def views(*events):
+        rows = [(seq, 1, 1, 1, "pv", ts) for seq, ts in events]
+        return feed(plans.visitors_per_event_stream, USER_BEHAVIOR, rows)
+
+    monkeypatch.setattr(lateness, "MAX_CUTS", max_steps)
+    assert_same(views((1, 0), (5, None)), [(1, 3_600_000, 1, 1, 1)])
+    with pytest.raises(StreamingQueryException, match="belong before"):
+        views((4, None), (6, 0))
+    assert not list(Path(output).rglob("*=1"))
+
+
 def test_a_slightly_late_request_revises_the_provisional_ranking(spark, feed, folder):
     def requests(*entries):
         # These log lines are made up for the test.

visitors_per_event_stream: stop repeating passes over a batch

Symptom: Each batch was read three times, its views were shuffled seven times, and its new hash slots were worked out three times.
Evidence: On 2,613,000 events the job read 15,667,322 rows in 82 stages, shuffled 163 MB (165 read) and took 1367 CPU seconds a GB; the largest task held 50 MB.
Fix: The window clock's pass also gives the batch's first and last position. Each user's first view of an hour is found once and shared. Kept views of two hours never interleave, so one scan by hour gives all three counts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 740 -> 698 s, shuffle 1.98 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 6.70 -> 3.32 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2399 -> 1717 s, shuffle 11.78 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 37.84 -> 18.84 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 700 -> 577 s, shuffle 1.98 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 6.70 -> 3.32 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from weirline.functions.numbers import long_array_sql
@@ -93,6 +93,7 @@ class WindowClock:
         moments = [windows.latest_end(time_ms - wait) + wait for wait in sorted(waits)]
         self._moment = F.greatest(*moments) if len(moments) > 1 else moments[0]
         self._rows, self._start_ms, self._order = rows, start_ms, order
+        self._reached = self._find_moments()
         self._steps = self._find_steps()
 
     def marked_rows(self) -> DataFrame:
@@ -111,12 +112,24 @@ class WindowClock:
         _, levels = self._steps
         return levels[-1]
 
+    def bounds(self) -> tuple[int | None, int | None] | None:
+        """The first and last position of all the rows, unless there were too many steps to tell."""
+        if self._reached is None:
+            return None
+        positions = [end for _, *ends in self._reached for end in ends if end is not None]
+        return min(positions, default=None), max(positions, default=None)
+
+    def _find_moments(self) -> list[Row] | None:
+        """Each moment with the first and last position of its rows; it is null without a time."""
+        ends = F.min(self._order), F.max(self._order)
+        reached = self._rows.groupBy(self._moment.alias("moment")).agg(*ends).take(MAX_CUTS + 1)
+        return reached if len(reached) <= MAX_CUTS else None
+
     def _find_steps(self) -> tuple[list[int], list[int | None]] | None:
         """The positions at which the high water rises, and its levels before and after each."""
-        reached = self._rows.groupBy(self._moment.alias("moment")).agg(F.min(self._order))
-        firsts = reached.where("moment IS NOT NULL").take(MAX_CUTS + 1)
-        if len(firsts) > MAX_CUTS:
+        if self._reached is None:
             return None
+        firsts = [(moment, first) for moment, first, _ in self._reached if moment is not None]
         positions, levels = [], [self._start_ms]
         for moment, position in sorted(firsts, key=lambda first: first[1]):
             if levels[-1] is None or moment > levels[-1]:

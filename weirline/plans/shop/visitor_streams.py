@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weirline.functions.hashing import SLOT_BITS, SLOT_SEED, integer_slot
 from weirline.functions.times import BEFORE_ALL_MS, HOUR
 from weirline.operators.columns import empty, union_all, with_computed
 from weirline.operators.lateness import Lateness, WindowClock
-from weirline.operators.measures import row_count
+from weirline.operators.measures import contributions, row_count, sum_of
 from weirline.operators.scan import Scan
 from weirline.operators.slices import Slices
 from weirline.operators.windows import WINDOW_END, Windows
@@ -51,47 +51,86 @@ def visitors_per_event_stream(
     no_wait = Lateness()
 
     def report(events: DataFrame, batch_id: int) -> None:
-        last_seq = last_position(events, users.note_before(batch_id, "last_seq", None))
         start_ms = users.note_before(batch_id, "high_water_ms", BEFORE_ALL_MS)
         clock = WindowClock(events, time_ms(), Windows.tumbling(HOUR), [no_wait], start_ms)
+        reached = users.note_before(batch_id, "last_seq", None)
+        last_seq = last_position(events, reached, clock.bounds())
         views = hourly_views(clock.marked_rows()).where(~no_wait.has_closed(F.col(WINDOW_END)))
-        views = with_computed(views, {"slot": integer_slot("user_id", seed, bits).cast(BIGINT)})
+        slot = integer_slot("user_id", seed, bits).cast(BIGINT)
         known_users = union_all(empty(spark, _USERS), users.before(batch_id))
         known_slots = union_all(empty(spark, _SLOTS), slots.before(batch_id))
         now_ms = clock.final_ms()
         progress = {"last_seq": last_seq, "high_water_ms": now_ms}
-        with cached(views.select(SEQ, WINDOW_END, "user_id", "slot")) as views:
+        with (
+            cached(views.select(SEQ, WINDOW_END, "user_id")) as views,
+            cached(_first_views(views, slot, known_users, known_slots)) as firsts,
+        ):
             still_open = _users_after(views, known_users).where(F.col(WINDOW_END) > now_ms)
             together(
                 events.sparkSession,
-                lambda: counts.write(_counted(views, known_users, known_slots), batch_id),
+                lambda: counts.write(_counted(views, firsts, known_users, known_slots), batch_id),
                 lambda: users.replace(still_open, batch_id, **progress),
-                lambda: slots.replace(_slots_after(views, known_slots), batch_id),
+                lambda: slots.replace(_slots_after(firsts, known_slots), batch_id),
             )
 
     job.run(job.log(source, USER_BEHAVIOR).select(SEQ, "user_id", "behavior", "ts"), report)
     return counts.read()
 
 
-def _counted(views: DataFrame, users: DataFrame, slots: DataFrame) -> DataFrame:
-    """The views with their running counts, which go on from the stored users and slots."""
-    named, first = views.where("user_id IS NOT NULL"), F.min(SEQ).alias(SEQ)
+def _first_views(views: DataFrame, slot: Column, users: DataFrame, slots: DataFrame) -> DataFrame:
+    """The first view of each user who is new to an hour, and whether it occupies a new slot.
+
+    An hour's first view without a user is among them, so that every hour has a row here or in
+    ``users``. Only for that view is ``is_new_slot`` null.
+    """
     visitor = [WINDOW_END, "user_id"]
-    new_users = named.groupBy(*visitor).agg(first).join(users, visitor, "anti")
-    new_slots = _with_bit(named.groupBy("slot").agg(first)).join(slots, "word", "left")
-    new_slots = new_slots.where("coalesce(occupied, 0) & bit = 0")
+    firsts = views.groupBy(*visitor).agg(F.min(SEQ).alias(SEQ)).join(users, visitor, "anti")
+    # A word gets one row per hour from each user of its 64 slots, however many views they have.
+    before = Window.partitionBy("word").orderBy(SEQ).rowsBetween(Window.unboundedPreceding, -1)
+    is_free = "(coalesce(occupied, 0) | coalesce(taken, 0)) & bit = 0"
+    return (
+        _with_bit(with_computed(firsts, {"slot": slot}))
+        .withColumn("taken", F.bit_or("bit").over(before))
+        .join(slots, "word", "left")
+        .selectExpr(SEQ, WINDOW_END, "word", "bit", f"{is_free} AS is_new_slot")
+    )
 
-    def running(firsts: DataFrame, keys: list[str], name: str, earlier: DataFrame) -> DataFrame:
-        flagged = views.join(firsts.selectExpr(SEQ, "true AS is_new"), SEQ, "left")
-        scan = Scan(keys, [SEQ], {"pv_cnt": row_count(), name: row_count(F.col("is_new"))})
-        return scan(flagged, earlier, Slices.of(views, keys, [SEQ]))
 
-    hours = users.groupBy(WINDOW_END).agg(
-        F.sum("views").alias("pv_cnt"), F.count("user_id").alias("uv_cnt")
+def _counted(views: DataFrame, firsts: DataFrame, users: DataFrame, slots: DataFrame) -> DataFrame:
+    """The views with their running counts, which go on from the stored users and slots.
+
+    An hour closes as soon as a later one begins, so the kept views of two hours never interleave.
+    The slots can therefore be counted hour by hour too, in the same scan as the views and users.
+    """
+    counts = {
+        "pv_cnt": row_count(),
+        "uv_cnt": row_count(F.col("is_new_slot").isNotNull()),
+        "slot_cnt": row_count(F.col("is_new_slot")),
+    }
+    flagged = views.join(firsts.select(SEQ, "is_new_slot"), SEQ, "left")
+    each = flagged.select(SEQ, WINDOW_END, *contributions(counts))
+    # A start has no position: it sorts first, and no further column is needed to mark it.
+    rows = union_all(each, _hour_starts(firsts, users, slots))
+    scan = Scan([WINDOW_END], [SEQ], {name: sum_of(F.col(name)) for name in counts})
+    return scan(rows, slices=Slices.of(views, scan.keys, scan.order)).where(f"{SEQ} IS NOT NULL")
+
+
+def _hour_starts(firsts: DataFrame, users: DataFrame, slots: DataFrame) -> DataFrame:
+    """Each hour's counts before its first view in the batch."""
+    parts = union_all(
+        firsts.select(WINDOW_END, "is_new_slot"),
+        users,
+        # The stored slots have no hour, which puts them before all hours.
+        slots.select("occupied"),
+    )
+    hours = parts.groupBy(WINDOW_END).agg(
+        F.sum("views").alias("pv_cnt"),
+        F.count("user_id").alias("uv_cnt"),
+        F.expr("coalesce(sum(bit_count(occupied)), count_if(is_new_slot)) AS slot_cnt"),
     )
-    occupied = slots.agg(F.sum(F.bit_count("occupied")).alias("slot_cnt"))
-    overall = running(new_slots, [], "slot_cnt", occupied).select(SEQ, "slot_cnt")
-    return running(new_users, [WINDOW_END], "uv_cnt", hours).join(overall, SEQ)
+    # One row per hour is left: the calendar bounds this sum, not the traffic.
+    before = Window.orderBy(WINDOW_END).rowsBetween(Window.unboundedPreceding, -1)
+    return hours.withColumn("slot_cnt", F.sum("slot_cnt").over(before)).dropna(subset=WINDOW_END)
 
 
 def _with_bit(rows: DataFrame) -> DataFrame:
@@ -104,6 +143,6 @@ def _users_after(views: DataFrame, users: DataFrame) -> DataFrame:
     return union_all(each, users).groupBy(WINDOW_END, "user_id").agg(F.sum("views").alias("views"))
 
 
-def _slots_after(views: DataFrame, slots: DataFrame) -> DataFrame:
-    each = _with_bit(views.where("user_id IS NOT NULL")).selectExpr("word", "bit AS occupied")
+def _slots_after(firsts: DataFrame, slots: DataFrame) -> DataFrame:
+    each = firsts.where("is_new_slot").selectExpr("word", "bit AS occupied")
     return union_all(each, slots).groupBy("word").agg(F.bit_or("occupied").alias("occupied"))

@@ -62,9 +62,14 @@ class CarriedScan:
         return checked.drop("_first", "_reached")
 
 
-def last_position(batch: DataFrame, reached: int | None) -> int | None:
-    """The largest ``seq`` so far. It is an error if the batch does not follow on ``reached``."""
-    first, last = batch.agg(F.min(SEQ), F.max(SEQ)).first()
+def last_position(
+    batch: DataFrame, reached: int | None, bounds: tuple[int | None, int | None] | None = None
+) -> int | None:
+    """The largest ``seq`` so far. It is an error if the batch does not follow on ``reached``.
+
+    Pass the batch's first and last ``seq`` as ``bounds`` if they are known, and it is not read.
+    """
+    first, last = bounds or batch.agg(F.min(SEQ), F.max(SEQ)).first()
     if None not in (first, reached) and first <= reached:
         raise ValueError(_OUT_OF_ORDER)
     return reached if last is None else last
