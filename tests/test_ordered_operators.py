@@ -70,6 +70,25 @@ def test_no_slice_is_large_when_a_third_of_the_rows_share_key_and_time(spark):
     assert sliced.where(f"key != -1 AND {SLICE} >= 0").isEmpty()
 
 
+def test_a_single_order_is_cut_evenly_despite_gaps_and_uneven_tasks(spark):
+    rows = spark.range(80_000, numPartitions=1).union(spark.range(80_000, 90_000, numPartitions=3))
+    rows = rows.selectExpr("id * id * id AS seq")
+    sizes = Slices.of(rows, [], ["seq"]).assign(rows).groupBy(SLICE).count().collect()
+    assert len(sizes) == 32 and max(size for _, size in sizes) < 2 * 90_000 / 32
+
+
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_slices_find_the_exact_peak(spark, keys):
+    def peak(rows):
+        return Slices.of(rows, keys, ["seq"], peak_of=F.col("ts")).peak
+
+    rows = spark.range(50_000).selectExpr("id AS seq", "id % 3 AS key", "id * 7 % 50000 AS ts")
+    assert peak(rows) == peak(rows.withColumn("seq", F.lit(None).cast(BIGINT))) == 49_999
+    assert peak(rows.where("seq = 2")) == 14
+    assert peak(rows.where("seq < 0")) is None
+    assert peak(series(spark, (None, 1.0))) is None
+
+
 def test_an_order_that_cannot_be_cut_is_refused_even_for_a_small_table(spark):
     with pytest.raises(TypeError, match="order column key"):
         Slices.of(series(spark, (0, 1.0)), [], ["key"])

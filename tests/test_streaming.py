@@ -307,6 +307,21 @@ def test_a_rise_alerts_only_after_event_time_has_passed_its_deadline(feed):
     assert_same(readings((4, None, 11_500, None)), [(1, "a", 10_500)])
 
 
+@pytest.mark.parametrize("job", ["rising_alerts_stream", "moving_stats_stream"])
+def test_reordering_reads_a_batch_for_its_cuts_its_totals_and_its_rows(reads_per_row, job):
+    assert reads_per_row(job, SENSOR_READINGS) == 3
+
+
+def test_a_rise_outlasts_repeats_empty_batches_and_batches_without_a_time(feed):
+    def readings(*rows):
+        return feed(plans.rising_alerts_stream, SENSOR_READINGS, [(*row, 0) for row in rows])
+
+    assert_same(readings((1, "a", 0, 1.0), (2, "a", 500, 2.0), (3, "a", 500, 2.0)), [])
+    assert_same(readings(), [])
+    assert_same(readings((4, "a", None, 0.0), (5, "a", 2**62, 0.0)), [])
+    assert_same(readings((6, None, 11_500, 1.0), (7, "a", 10_500, 0.0)), [(2, "a", 10_500)])
+
+
 def test_sql_over_the_stream_emits_a_window_once_the_watermark_passes_it(feed):
     query = """
         SELECT id, unix_millis(window.end) AS window_end_ms, avg(temperature) AS avg_temp

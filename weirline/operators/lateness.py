@@ -54,21 +54,30 @@ class Lateness:
 
 
 def with_high_water(
-    rows: DataFrame, time: Column, start: int | None = None, order: str = SEQ
+    rows: DataFrame,
+    time: Column,
+    start: int | None = None,
+    order: str = SEQ,
+    slices: Slices | None = None,
 ) -> DataFrame:
     """Add ``HIGH_WATER``: the largest ``time`` of the earlier rows, or ``start`` if larger.
 
-    It is null until there is a time. The rows are sorted in slices of the arrival order.
+    It is null until there is a time. The rows are sorted in slices of the arrival order; pass
+    ``slices`` if they have been found already.
     """
-    slices = Slices.of(rows, [], [order])
+    slices = slices or Slices.of(rows, [], [order])
     rows = slices.assign(rows).withColumn(HIGH_WATER, time)
     rows = slices.running(rows, {HIGH_WATER: max_of(time)}, inclusive=False)
     return rows.withColumn(HIGH_WATER, F.greatest(HIGH_WATER, F.lit(start))).drop(SLICE)
 
 
-def final_high_water(rows: DataFrame, time: Column, start: int | None = None) -> int | None:
-    """The high water after all the rows."""
-    return rows.agg(F.greatest(F.max(time), F.lit(start))).first()[0]
+def final_high_water(
+    rows: DataFrame, time: Column, start: int | None = None, latest: int | None = None
+) -> int | None:
+    """The high water after all the rows. They are not read if their ``latest`` time is given."""
+    if latest is None:
+        latest = rows.agg(F.max(time)).first()[0]
+    return max((level for level in (start, latest) if level is not None), default=None)
 
 
 class WindowClock:

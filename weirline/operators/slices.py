@@ -8,6 +8,7 @@ few rows. Ordinary keys stay whole, and results are exact wherever the cuts fall
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -35,6 +36,7 @@ _SAMPLE_SEED = 1
 # The slice number of every key that is not cut.
 _WHOLE = -1
 _KEY_HASH = "_key_hash"
+_NO_KEY_HASH = 0
 
 
 @dataclass(frozen=True)
@@ -45,26 +47,38 @@ class Slices:
         keys: The grouping columns; none for a single order over the whole table.
         order: Numeric columns that order the rows of a key without ties.
         cuts: Ascending ``(key hash, *order)`` positions, at most about ``MAX_CUTS``.
+        peak: The table's largest value of the column given to :meth:`of` as ``peak_of``, if any.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     cuts: Sequence[tuple] = ()
+    peak: int | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        peak_of: Column | None = None,
+    ) -> Slices:
         """Find the hot keys and their cuts. This reads the key and order columns right away.
 
         The cuts come from a sample whose size does not depend on the table's. It decides how the
-        work is divided, never a result.
+        work is divided, never a result. The exact :attr:`peak` of an integer column is found on
+        the way, which saves a caller who needs it a read of the table.
         """
         for name in order:
             if not isinstance(rows.schema[name].dataType, IntegralType | DoubleType):
                 raise TypeError(f"the order column {name} must be an integer or a double")
-        total = rows.count()
+        peak_of = F.lit(None).cast("bigint") if peak_of is None else peak_of
+        if not keys and len(order) == 1:
+            return cls(keys, order, *_even_cuts_and_peak(rows, order[0], peak_of))
+        total, peak = rows.agg(F.count("*"), F.max(peak_of)).first()
         slices = _slice_count(rows.sparkSession, total)
         if slices < 2:
-            return cls(keys, order)
+            return cls(keys, order, peak=peak)
         per_slice = min(_SAMPLES_PER_SLICE, total // slices)
         sample = rows.sample(slices * per_slice / total, _SAMPLE_SEED)
         number = F.row_number().over(Window.partitionBy(_KEY_HASH).orderBy(*order))
@@ -77,7 +91,7 @@ class Slices:
         cuts = sorted(tuple(row)[:-1] for row in slice_ends.collect())
         cuts_per_key = Counter(cut[0] for cut in cuts)
         hot_from = min(_SLICES_PER_PARTITION, slices * _HOT_SHARE)
-        return cls(keys, order, [cut for cut in cuts if cuts_per_key[cut[0]] >= hot_from])
+        return cls(keys, order, [cut for cut in cuts if cuts_per_key[cut[0]] >= hot_from], peak)
 
     @cached_property
     def window(self) -> WindowSpec:
@@ -171,11 +185,51 @@ class Slices:
 
 def _key_hash(keys: Sequence[str]) -> Column:
     """A hash short enough to be exact as a double. Keys that share one merely share their cuts."""
-    return (F.shiftright(F.xxhash64(*keys), 12) if keys else F.lit(0)).alias(_KEY_HASH)
+    return (F.shiftright(F.xxhash64(*keys), 12) if keys else F.lit(_NO_KEY_HASH)).alias(_KEY_HASH)
+
+
+def _even_cuts_and_peak(
+    rows: DataFrame, order: str, peak_of: Column
+) -> tuple[list[tuple], int | None]:
+    """Cut a single order over the whole table in one read, without counting the rows first.
+
+    Each task deals its rows into a fixed number of random groups. One random row of each group is
+    sampled, and weighs as many rows as the group has.
+    """
+    most = _max_slices(rows.sparkSession)
+    groups = math.ceil(most * _SAMPLES_PER_SLICE / max(rows.rdd.getNumPartitions(), 1))
+    lot = F.xxhash64(order)
+    sample = rows.groupBy(F.spark_partition_id(), F.pmod(lot, F.lit(groups))).agg(
+        F.min_by(order, lot).alias("position"),
+        F.count("*").alias("weight"),
+        F.max(peak_of).alias("peak"),
+    )
+    in_order = Window.orderBy("position")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    share = F.sum("weight").over(in_order) / F.sum("weight").over(whole)
+    stretches = (
+        sample.withColumn("number", F.ceil(share * most))
+        .groupBy("number")
+        .agg(
+            F.max("position").alias("end"),
+            F.sum("weight").alias("size"),
+            F.max("peak").alias("peak"),
+        )
+        .collect()
+    )
+    peak = max((row.peak for row in stretches if row.peak is not None), default=None)
+    ends = sorted(row.end for row in stretches if row.end is not None and not math.isnan(row.end))
+    slices = min(_slice_count(rows.sparkSession, sum(row.size for row in stretches)), len(ends))
+    cuts = (ends[len(ends) * number // slices - 1] for number in range(1, slices))
+    return [(_NO_KEY_HASH, cut) for cut in cuts], peak
 
 
 def _slice_count(spark: SparkSession, total: int) -> int:
     """How many slices the whole table would make if it were a single key."""
     min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
+    return min(total // min_rows, _max_slices(spark))
+
+
+def _max_slices(spark: SparkSession) -> int:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(total // min_rows, partitions * _SLICES_PER_PARTITION, MAX_CUTS)
+    return min(partitions * _SLICES_PER_PARTITION, MAX_CUTS)

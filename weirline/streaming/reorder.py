@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from weirline.functions.times import AFTER_ALL_MS, BEFORE_ALL_MS
 from weirline.operators.columns import union_all
 from weirline.operators.lateness import HIGH_WATER, final_high_water, with_high_water
-from weirline.session import cached, together
+from weirline.operators.slices import Slices
+from weirline.schemas import SEQ
+from weirline.session import cached
 from weirline.sinks.tables import SnapshotTable
 from weirline.storage import Folder
 
@@ -36,13 +38,11 @@ class EventTimeOrder:
         self._handle = handle
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark, time_ms = batch.sparkSession, self._time_ms
+        time_ms = self._time_ms
         start_ms = self._held.note_before(batch_id, "high_water_ms", BEFORE_ALL_MS)
-        marked, now_ms = together(
-            spark,
-            lambda: with_high_water(batch, time_ms, start_ms),
-            lambda: final_high_water(batch, time_ms, start_ms),
-        )
+        slices = Slices.of(batch, [], [SEQ], peak_of=time_ms)
+        marked = with_high_water(batch, time_ms, start_ms, slices=slices)
+        now_ms = final_high_water(batch, time_ms, start_ms, latest=slices.peak)
         in_time = time_ms + self._delay_ms > marked[HIGH_WATER]
         accepted = marked.where(self._wanted & in_time).drop(HIGH_WATER)
         settled_ms = now_ms - self._delay_ms
