@@ -34,6 +34,13 @@ def test_rankings_are_cut_before_their_shuffle(spark, sample, plan_of, job):
     assert ", Partial" in plan_of(getattr(plans, job)(spark, sample))
 
 
+def test_category_counts_are_not_shuffled_once_per_window(spark, awkward, plan_of):
+    plan = plan_of(plans.hot_items_by_category(spark, awkward))
+    shuffle_keys = re.findall(r"hashpartitioning\((.*)\)", plan)
+    assert shuffle_keys and not any("window_end_ms" in keys for keys in shuffle_keys)
+    assert "Broadcast" not in plan
+
+
 @pytest.mark.parametrize(
     "job", ["hash_code", "split_id", "merge_streams", "rows_to_maps", "sensor_line_transforms"]
 )

@@ -62,6 +62,22 @@ def test_dropping_items_early_does_not_change_a_ranking(spark):
     assert_same(rank_counts(window_spans(*arguments), "key", Windows(12, 3), 9), expected)
 
 
+@pytest.mark.parametrize(("size", "slide"), [(10, 10), (12, 3), (10, 4), (3, 10)])
+def test_rankings_within_groups_hold_across_blocks_nulls_and_repeats(spark, size, slide):
+    random, windows = Random(size), Windows(size, slide)
+    groups, items = ["hot"] * 6 + ["a", "", None], [None, *range(12)]
+    events = [
+        (random.choice(groups), random.choice(items), random.randrange(-200, 200))
+        for _ in range(1500)
+    ]
+    schema = record(group=STRING, item=BIGINT, ts=BIGINT)
+    rows = from_records(spark, [*events, *events[:200], ("a", 1, None)], schema)
+    for table in (rows, rows.where("ts IS NULL")):
+        arguments = table, ["group", "item"], F.col("ts"), windows
+        expected = top_n(window_counts(*arguments), [WINDOW_END, "group"], "item", 3)
+        assert_same(rank_counts(window_spans(*arguments), "item", windows, 3, ["group"]), expected)
+
+
 def test_a_pause_of_exactly_the_gap_continues_a_session(spark):
     rows = from_records(spark, [("a", ts) for ts in (-10, 0, 0, 10, 21, None)], EVENTS)
     found = sessions(rows, ["key"], F.col("ts"), 10, {"cnt": row_count()})

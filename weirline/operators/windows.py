@@ -166,11 +166,21 @@ def rank_counts(
 
     An item that ``n`` others beat over the very same stretch of windows ranks in none of them, so
     most items are dropped before they are spread over their windows.
+
+    ``within`` makes many small rankings, of which a task holds too little to drop rows before a
+    shuffle. Their contenders are therefore brought together first, and spread where they are
+    ranked. A block has at most ``n`` of them per stretch, however many items it had.
     """
     stretches = _steady_counts(spans, [*within, item], windows)
     contenders = top_n(stretches, [FIRST_END, LAST_END, *within], item, n)
-    counts = _each_window(contenders, windows).select(WINDOW_END, *within, item, COUNT)
-    return top_n(counts, [WINDOW_END, *within], item, n)
+    ranking = [WINDOW_END, *within]
+    if within:
+        # Without a number, Spark would merge partitions by their size before the spreading.
+        tasks = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        contenders = _in_blocks(contenders, within, windows, tasks)
+        ranking.append(_BLOCK)
+    counts = _each_window(contenders, windows).select(*ranking, item, COUNT)
+    return top_n(counts, ranking, item, n).drop(_BLOCK)
 
 
 def _steady_counts(spans: DataFrame, keys: Sequence[str], windows: Windows) -> DataFrame:
@@ -204,7 +214,9 @@ def _latest_end(windows: Windows, time_ms: int) -> int:
     return time_ms - (time_ms - windows.size_ms) % windows.slide_ms
 
 
-def _in_blocks(spans: DataFrame, keys: Sequence[str], windows: Windows) -> DataFrame:
+def _in_blocks(
+    spans: DataFrame, keys: Sequence[str], windows: Windows, tasks: int | None = None
+) -> DataFrame:
     """Cut spans at the borders of blocks of time, and bring each block of a key to one task.
 
     A block holds a fixed number of windows, so it is a bounded unit of work for any key.
@@ -217,8 +229,6 @@ def _in_blocks(spans: DataFrame, keys: Sequence[str], windows: Windows) -> DataF
         FIRST_END: F.expr(f"greatest({FIRST_END}, {_BLOCK})"),
         LAST_END: F.expr(f"least({LAST_END}, {_BLOCK} + {length - windows.slide_ms}L)"),
     }
-    return (
-        spans.selectExpr("*", f"explode(sequence({first}, {last}, {length}L)) AS {_BLOCK}")
-        .withColumns(ends)
-        .repartition(*keys, _BLOCK)
-    )
+    blocks = f"explode(sequence({first}, {last}, {length}L)) AS {_BLOCK}"
+    cut = spans.selectExpr("*", blocks).withColumns(ends)
+    return cut.repartition(tasks, *keys, _BLOCK) if tasks else cut.repartition(*keys, _BLOCK)
