@@ -133,6 +133,15 @@ def test_a_fall_at_the_deadline_cancels_and_a_plateau_does_not(spark):
     assert_same(rises.alerts(rises.runs(rows), [10]), [(10, 4, "k", 40), (10, 7, "k", 60)])
 
 
+@pytest.mark.parametrize("interval_ms", [0, 60])
+def test_leaving_out_short_runs_changes_neither_alerts_nor_open_runs(spark, interval_ms):
+    rows, rises = skewed(spark), Rises(["key"], "ts", "value")
+    every, fewer = rises.runs(rows), rises.runs(rows, interval_ms=interval_ms)
+    assert fewer.count() < every.count()
+    assert_same(rises.alerts(fewer, [interval_ms]), rises.alerts(every, [interval_ms]))
+    assert_same(rises.open_runs(fewer), rises.open_runs(every))
+
+
 def test_only_the_first_row_of_a_value_is_unseen(spark):
     values = ["abc", "abc", "abce", "abc", None, None]
     rows = from_records(spark, enumerate(values), record(seq=BIGINT, value=STRING))

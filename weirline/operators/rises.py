@@ -24,6 +24,7 @@ RISE_ORDER = "rise_seq"
 _RISE_TIME = "rise_ms"
 _FALL_TIME = "fall_ms"
 _RUN = "run_no"
+_IS_LAST = "_is_last"
 
 
 @dataclass(frozen=True)
@@ -35,10 +36,13 @@ class Rises:
     value: str
     order: str = SEQ
 
-    def runs(self, rows: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    def runs(
+        self, rows: DataFrame, earlier: DataFrame | None = None, interval_ms: int | None = None
+    ) -> DataFrame:
         """One row per run, with its rise, the fall that ended it and the last row read for it.
 
-        ``earlier`` holds the :meth:`open_runs` of rows that all precede these.
+        ``earlier`` holds the :meth:`open_runs` of rows that all precede these. Given an interval,
+        runs may be left out that neither its :meth:`alerts` nor :meth:`open_runs` would use.
         """
         slices = Slices.of(rows, self.keys, [self.time, self.order])
         no_rise = (F.expr(f"CAST(NULL AS BIGINT) AS {name}") for name in (_RISE_TIME, RISE_ORDER))
@@ -55,12 +59,17 @@ class Rises:
             }
         )
         runs = self._join_up_to_each_fall(pieces)
+        if interval_ms is not None:
+            # A slice's first run may have risen in the slice before, and its last holds the value
+            # that later rows are compared with.
+            lasted = f"{_FALL_TIME} > {_RISE_TIME} + {int(interval_ms)}L"
+            runs = runs.where(f"{_RUN} = 0 OR {_IS_LAST} OR {lasted}")
         if not slices.cuts:
-            return runs
+            return runs.drop(_IS_LAST)
         # Only the first and the unfinished run of a slice can go on in another. They are taken out
         # of their slices and joined once more.
         inner_slice = F.expr(f"if({_RUN} > 0 AND {_FALL_TIME} IS NOT NULL, {SLICE}, NULL)")
-        return self._join_up_to_each_fall(runs.withColumn(SLICE, inner_slice))
+        return self._join_up_to_each_fall(runs.withColumn(SLICE, inner_slice)).drop(_IS_LAST)
 
     def alerts(self, runs: DataFrame, intervals_ms: Sequence[int]) -> DataFrame:
         """For each interval, the runs that had not ended that long after their rise."""
@@ -88,11 +97,19 @@ class Rises:
         """Within a slice, join consecutive pieces of runs; a single row is the smallest piece."""
         in_order = Window.partitionBy(*self.keys, SLICE).orderBy(self.time, self.order)
         falls_before = F.count(_FALL_TIME).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        numbered = pieces.withColumns({_RUN: falls_before, "_place": F.row_number().over(in_order)})
+        numbered = pieces.withColumns(
+            {
+                _RUN: falls_before,
+                "_place": F.row_number().over(in_order),
+                _IS_LAST: F.lead(self.time).over(in_order).isNull(),
+            }
+        )
         first_rise = f"min_by({RISE_ORDER}, _place) FILTER (WHERE {RISE_ORDER} IS NOT NULL)"
         return numbered.groupBy(*self.keys, SLICE, _RUN).agg(
             F.min(_RISE_TIME).alias(_RISE_TIME),
             F.expr(first_rise).alias(RISE_ORDER),
             F.max(_FALL_TIME).alias(_FALL_TIME),
-            *(F.max_by(name, "_place").alias(name) for name in (self.time, self.order, self.value)),
+            F.max(self.time).alias(self.time),
+            *(F.max_by(name, "_place").alias(name) for name in (self.order, self.value)),
+            F.bool_or(_IS_LAST).alias(_IS_LAST),
         )

@@ -28,7 +28,7 @@ class RiseAlerts:
     def __call__(self, rows: DataFrame, batch_id: int, settled_ms: int) -> None:
         rises, open_runs = self._rises, self._open_runs
         alerted_ms = open_runs.note_before(batch_id, "settled_ms", BEFORE_ALL_MS)
-        with cached(rises.runs(rows, open_runs.before(batch_id))) as runs:
+        with cached(rises.runs(rows, open_runs.before(batch_id), self._interval_ms)) as runs:
             alerts = rises.alerts(runs, [self._interval_ms])
             due = alerts.where(f"{alerted_ms} < {ALERT_TIME} AND {ALERT_TIME} <= {settled_ms}")
             together(
